@@ -26,9 +26,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Creates a UTF-8 file without running a job, and fails if it exists."""
+    """Writes a small UTF-8 file without running a job."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location)
     try:
         stream.write(text.encode())
     finally:

@@ -49,7 +49,8 @@ def normalize_carrier(name: str, rules: Sequence[CarrierRule] = CARRIER_RULES) -
         branches.append(f"WHEN {_mentions(name, rule)} THEN {outcome}")
     rewritten = name
     for rule in rules:
-        rewritten = f"regexp_replace({rewritten}, {literal(rule.pattern)}, {literal(rule.official)})"
+        pattern, official = literal(rule.pattern), literal(rule.official)
+        rewritten = f"regexp_replace({rewritten}, {pattern}, {official})"
     return f"coalesce(CASE {' '.join(branches)} ELSE {name} END, {rewritten})"
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "DECIMAL(28,2)"
@@ -61,8 +61,3 @@ def ascii_lower(text: str) -> str:
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for `agg` and `select`."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
-
-
-def listed_rows(spark: SparkSession, column: str, values: Iterable[Value]) -> DataFrame:
-    """A one-column frame of a few constants, which needs no Python worker to scan."""
-    return spark.sql(f"SELECT explode(array({', '.join(map(literal, values))})) AS {column}")

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from shopgauge.frames import Schema
 from shopgauge.functions.ratings import RATINGS, SEGMENT_LABELS, UNKNOWN_SEGMENT, WHOLE_SITE
 from shopgauge.functions.refunds import FAULT, NO_FAULT
 from shopgauge.rules import STANDARD, Rules
-from shopgauge.sources.schemas import Schema
 
 # A report row is identified by its day, and by the epoch second at which that day begins.
 DAY_KEY = {"id": "bigint", "stat_date": "date"}
@@ -67,9 +67,10 @@ def review_layout(rules: Rules = STANDARD) -> Layout:
     ]
 
     def ratings(prefix: str, family: str, dimension: str | None, label: str) -> list[Field]:
+        line = f"rating+{label}"
         return [
-            Field(f"{prefix}_{name}", _MEAN, (f"{family}_{name}", dimension), (f"rating+{label}", n))
-            for n, name in enumerate(RATINGS, start=1)
+            Field(f"{prefix}_{name}", _MEAN, (f"{family}_{name}", dimension), (line, position))
+            for position, name in enumerate(RATINGS, start=1)
         ]
 
     for prefix, code in rules.report_segments.items():

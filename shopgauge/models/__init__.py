@@ -1,5 +1,6 @@
 """Predictions and statistical profiles of service quality.
 
 The predictive models take a `cutoff` date, learn only from what was paid or filed before it, and
-return their predictions for the rest beside what really happened.
+return their predictions for the rest beside what really happened. With nothing to learn from they
+warn and give a neutral answer.
 """

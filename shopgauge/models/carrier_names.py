@@ -1,5 +1,6 @@
 """Which carrier a typed name means, learned from who actually scanned the parcel."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
@@ -8,17 +9,19 @@ from pyspark.sql import DataFrame
 
 from shopgauge.functions.shipping import REAL_WAYBILL
 from shopgauge.functions.sql import ascii_lower, literal, named
-from shopgauge.models.linear import NothingToLearn
 from shopgauge.operators.joins import join_summary
+from shopgauge.operators.tracking import with_carrier
 from shopgauge.session import materialize
 
+logger = logging.getLogger(__name__)
+
 _HASHED_FEATURES = 1 << 14
 # Small, so that a carrier with few parcels is not drowned by the features it never had.
 _SMOOTHING = 0.01
 
 
 def _examples(sales_orders: DataFrame, scans: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Each waybill and typed name, `dated` by its first filing, with the carrier that scanned it."""
+    """Each waybill and typed name, `dated` by its first filing, and who scanned the parcel."""
     names = carriers.groupBy("express_code").agg(*named(name="min(express_company)"))
     scanned_by = (
         scans.where(REAL_WAYBILL)
@@ -36,15 +39,29 @@ def _examples(sales_orders: DataFrame, scans: DataFrame, carriers: DataFrame) ->
 
 def _with_features(spellings: DataFrame) -> DataFrame:
     """Hashes a name's characters, its pairs of neighbouring characters and the name as a whole."""
-    characters = f"split({ascii_lower('express_company')}, '')"
-    pairs = "zip_with(characters, slice(characters, 2, size(characters)), (a, b) -> concat_ws('', a, b))"
-    pieces = spellings.selectExpr("*", f"{characters} AS characters").selectExpr(
-        "*", f"concat(characters, {pairs}, array(concat('=', express_company))) AS pieces"
-    )
+    name = ascii_lower("express_company")
+    runs = (f"regexp_extract_all({name}, '(?s)(?=(.{{{length}}})).')" for length in (1, 2))
+    pieces = f"concat({', '.join(runs)}, array(concat('==', express_company)))"
     hashing = HashingTF(
         inputCol="pieces", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
     )
-    return hashing.transform(pieces)
+    return hashing.transform(spellings.selectExpr("*", f"{pieces} AS pieces"))
+
+
+def _meanings(training: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Adds `predicted_carrier` to distinct spellings."""
+    known = sorted(row[0] for row in training.select("actual_carrier").distinct().collect())
+    if not known:
+        logger.warning("no scanned waybill before the cutoff; using the fixed rewrite rules")
+        return with_carrier(spellings).withColumnRenamed("carrier", "predicted_carrier")
+    names = f"array({', '.join(map(literal, known))})"
+    counted = training.groupBy("express_company", "actual_carrier").agg(
+        *named(weight="count(*)", label=f"array_position({names}, actual_carrier) - 1")
+    )
+    model = NaiveBayes(weightCol="weight", smoothing=_SMOOTHING).fit(_with_features(counted))
+    return model.transform(_with_features(spellings)).selectExpr(
+        "express_company", f"{names}[INT(prediction)] AS predicted_carrier"
+    )
 
 
 def predict_carriers(
@@ -58,19 +75,7 @@ def predict_carriers(
     examples = materialize(_examples(sales_orders, scans, carriers))
     earlier = examples.where(f"dated < {literal(cutoff)}")
     later = examples.where(f"dated >= {literal(cutoff)}")
-
-    known = sorted(name for name, in earlier.select("actual_carrier").distinct().collect())
-    if not known:
-        raise NothingToLearn("there are no scanned waybills before the cutoff")
-    names = f"array({', '.join(map(literal, known))})"
-    counted = earlier.groupBy("express_company", "actual_carrier").agg(
-        *named(weight="count(*)", label=f"array_position({names}, actual_carrier) - 1")
-    )
-    model = NaiveBayes(weightCol="weight", smoothing=_SMOOTHING).fit(_with_features(counted))
-
-    meanings = model.transform(_with_features(later.select("express_company").distinct())).selectExpr(
-        "express_company", f"{names}[INT(prediction)] AS predicted_carrier"
-    )
+    meanings = _meanings(earlier, later.select("express_company").distinct())
     return join_summary(later, meanings, ["express_company"]).select(
         "express_id", "express_company", "actual_carrier", "predicted_carrier"
     )

@@ -9,11 +9,11 @@ shops, so the solution is exact without iterating and only the short list of cod
 import numpy as np
 from pyspark.sql import DataFrame
 
+from shopgauge.frames import no_rows, stack
 from shopgauge.functions.ratings import VISIBLE
 from shopgauge.functions.sql import literal, named
-from shopgauge.operators.joins import join_summary, stack
+from shopgauge.operators.joins import join_summary
 from shopgauge.session import materialize
-from shopgauge.sources.tables import no_rows
 
 _EFFECTS = {
     "kind": "string",
@@ -91,7 +91,7 @@ def shipping_score_effects(
     effects = zip(codes, _carrier_effects(shops, codes, mean, float(penalty)))
     effect_of = f"map({', '.join(f'{literal(code)}, {literal(size)}' for code, size in effects)})"
 
-    carried = f"aggregate(cells, 0D, (sum, cell) -> sum + cell.cell_reviews * {effect_of}[cell.code])"
+    carried = f"aggregate(cells, 0D, (sum, c) -> sum + c.cell_reviews * {effect_of}[c.code])"
     shop_effect = f"(stars - {literal(mean)} * reviews - {carried}) / (reviews + {penalty})"
 
     def described(members: DataFrame, kind: str, member: str, effect: str) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shopgauge.days import Days
-from shopgauge.functions.sql import listed_rows, literal, named
-from shopgauge.models.linear import NothingToLearn, fit_value
-from shopgauge.operators.joins import stack
+from shopgauge.frames import listed_rows, stack
+from shopgauge.functions.sql import literal, named
+from shopgauge.models.linear import fit_value, training_mean
 from shopgauge.session import materialize
 
 # Each feature is a count, summed over the days from so many to so many before the forecast day.
@@ -43,9 +43,9 @@ def forecast_requests(
         .agg(*named(requests="sum(if(age = 0, refunds, 0))", **features))
         .selectExpr("*", f"dt < {literal(cutoff)} AS training")
     )
-    if examples.where("training").isEmpty():
-        raise NothingToLearn("there are no days before the cutoff")
-    forecast = fit_value(examples, "requests", list(features), intercept=False)
+    forecast = literal(0.0)
+    if training_mean(examples, "requests"):
+        forecast = fit_value(examples, "requests", list(features), intercept=False)
     return examples.where(Days(cutoff, last_day).holds("dt")).selectExpr(
         "dt", "requests", f"greatest({forecast}, 0) AS forecast"
     )

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a table."""
+"""Transformations from DataFrames to DataFrames, which know nothing of where tables are kept."""

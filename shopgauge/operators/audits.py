@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shopgauge.days import Days
+from shopgauge.frames import listed_rows, stack
 from shopgauge.functions.refunds import (
     NO_FAULT,
     REASON,
@@ -13,8 +14,7 @@ from shopgauge.functions.refunds import (
     refund_class,
     seller_at_fault,
 )
-from shopgauge.functions.sql import listed_rows, literal, money_total, named, only_if
-from shopgauge.operators.joins import stack
+from shopgauge.functions.sql import literal, money_total, named, only_if
 from shopgauge.operators.refunds import with_exemptions
 from shopgauge.operators.shipping import paid_orders
 from shopgauge.rules import STANDARD, Rules
@@ -83,7 +83,7 @@ def window_sizes(rows: DataFrame, last_day: date, windows: Sequence[int]) -> Dat
     return (
         stack([*scans, listed_rows(rows.sparkSession, "window_days", scopes)])
         .groupBy("window_days")
-        .agg(*named(row_count="count(stored)", day_count="BIGINT(size(collect_set(dt)))"))
+        .agg(*named(row_count="count(stored)", day_count="count(DISTINCT dt)"))
     )
 
 

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shopgauge.days import ALL_DAYS, Days
+from shopgauge.frames import stack
 from shopgauge.functions.refunds import (
     PAID_OUT,
     TIMES_COUNTED,
@@ -22,7 +23,7 @@ from shopgauge.functions.refunds import (
 )
 from shopgauge.functions.sql import MONEY, literal, money_total, named, only_if, ratio
 from shopgauge.functions.times import local_day
-from shopgauge.operators.joins import join_summary, prefilter, stack
+from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.operators.refunds import in_reported_classes, with_exemptions
 from shopgauge.rules import STANDARD, Rules
 

@@ -7,8 +7,9 @@ pass at most. Neighbours are only ever aggregated or joined, never gathered per
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgauge.functions.sql import named
-from shopgauge.operators.joins import join_summary, stack
+from shopgauge.frames import stack
+from shopgauge.functions.sql import named, only_if
+from shopgauge.operators.joins import join_summary
 from shopgauge.session import materialize
 
 _HOPS_PER_CHECKPOINT = 6
@@ -61,21 +62,13 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     return stack([leaves, links.selectExpr("low AS node", "low AS component").distinct()])
 
 
-def _one_hop_further(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """Follows the edges out of the nodes whose distance has just `improved`."""
-    known = "min(if(offered, NULL, distance))"
+def _one_hop_further(reached: DataFrame, moves: DataFrame) -> DataFrame:
+    """Keeps every node, and follows the edges out of those whose distance has just `improved`."""
+    best, known = "min(distance + length)", f"min({only_if('stays', 'distance')})"
     return (
-        reached.join(edges, F.expr("improved AND node = tail"), "left")
-        .selectExpr(
-            "origin",
-            """stack(2,
-                node, distance, FALSE,
-                head, distance + length, TRUE
-            ) AS (node, distance, offered)""",
-        )
-        .where("node IS NOT NULL")
-        .groupBy("origin", "node")
-        .agg(*named(distance="min(distance)", improved=f"NOT min(distance) <=> {known}"))
+        reached.join(moves, F.expr("node = tail AND (stays OR improved)"))
+        .groupBy("origin", *named(node="head"))
+        .agg(*named(distance=best, improved=f"NOT {best} <=> {known}"))
     )
 
 
@@ -83,11 +76,15 @@ def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """The `distance` from each `origin` to every `node` it reaches, itself included.
 
     Edges run from `tail` to `head` and have a non-negative integer `length`. Cycles are fine.
+    Staying put is an edge too, which makes a hop one join and lets several share a checkpoint.
     """
-    edges = materialize(edges)
+    nodes = stack([edges.select("head"), origins.selectExpr("origin AS head")])
+    standstills = nodes.selectExpr("head AS tail", "head", "0 AS length", "TRUE AS stays")
+    moves = materialize(stack([edges.selectExpr("*", "FALSE AS stays"), standstills]).distinct())
+
     reached = origins.selectExpr("origin", "origin AS node", "0 AS distance", "TRUE AS improved")
     while not reached.where("improved").isEmpty():
         for _ in range(_HOPS_PER_CHECKPOINT):
-            reached = _one_hop_further(reached, edges)
+            reached = _one_hop_further(reached, moves)
         reached = materialize(reached)
     return reached.drop("improved")

@@ -5,8 +5,7 @@ summary with a bounded number of rows per key, and repeats become a weight. Whet
 is broadcast is left to Spark, which checks its size.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ def join_summary(
     before and after the join ensures both, at the price of shuffling the reduced side again.
     """
     key = keys[0]
-    same_key = F.expr(f"coalesce({key}, {key})")
+    same_key = F.expr(f"greatest({key}, {key})")
     return rows.join(summary.withColumn(key, same_key), list(keys), how).withColumn(key, same_key)
 
 
@@ -38,13 +37,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     are hashed into a bitmap of bounded size. A matching row is never dropped, so the join that
     follows stays exact however full the bitmap gets.
     """
-    word = f"pmod(shiftright(xxhash64({key}), 6), {BITMAP_WORDS})"
-    bit = f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS INT))"
+    # Equal numbers hash alike only if they have the same width.
+    is_text = dict(rows.dtypes)[key] == "string"
+    hashed = f"xxhash64({key})" if is_text else f"xxhash64(BIGINT({key}))"
+    word = f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})"
+    bit = f"shiftleft(1L, INT({hashed} & 63))"
     bitmap = wanted.groupBy(*named(bitmap_word=word)).agg(*named(bitmap_bits=f"bit_or({bit})"))
     is_set = F.expr(f"bitmap_word = {word} AND bitmap_bits & {bit} != 0")
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, by column name; columns that a frame lacks are null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

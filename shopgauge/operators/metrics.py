@@ -4,8 +4,8 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from shopgauge.frames import stack
 from shopgauge.functions.sql import literal, named, only_if
-from shopgauge.operators.joins import stack
 
 KEY = ("run_date", "metric", "dimension")
 # Holds counts and money exactly, and means to the last digit of a double.

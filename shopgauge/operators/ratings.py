@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgauge.days import ALL_DAYS, Days
+from shopgauge.frames import stack
 from shopgauge.functions.ratings import (
     COUNTED_RATING,
     RATINGS,
@@ -17,7 +18,7 @@ from shopgauge.functions.ratings import (
 from shopgauge.functions.shipping import PAID
 from shopgauge.functions.sql import literal, named, ratio
 from shopgauge.functions.times import elapsed_days
-from shopgauge.operators.joins import join_summary, stack
+from shopgauge.operators.joins import join_summary
 from shopgauge.operators.ranks import with_rows_before
 from shopgauge.rules import STANDARD, Rules
 from shopgauge.session import materialize

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from shopgauge.frames import stack
 from shopgauge.functions.refunds import EXEMPT, PAID_OUT, REASON, seller_at_fault, settled_amount
 from shopgauge.functions.shipping import PAID
 from shopgauge.functions.sql import MONEY, named, only_if, ratio
 from shopgauge.functions.times import delay, local_day
 from shopgauge.operators.catalog import top_categories
-from shopgauge.operators.joins import join_summary, prefilter, stack
+from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.operators.refunds import with_exemptions
 from shopgauge.rules import DAY, STANDARD, WEEK, Rules
 

@@ -20,7 +20,7 @@ from shopgauge.functions.refunds import (
 )
 from shopgauge.functions.sql import literal, money_sum, named, only_if
 from shopgauge.functions.times import local_day
-from shopgauge.operators.joins import join_summary
+from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.rules import STANDARD, Rules
 
 REQUESTED = "requested"
@@ -45,11 +45,10 @@ def exclude_exempt(refunds: DataFrame, exemptions: DataFrame) -> DataFrame:
     return join_summary(refunds, _exemption_counts(exemptions), ["rid"], "left_anti")
 
 
-def with_units(refunds: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Adds the `units` of the refunded line, null if it is unknown, and neither drops nor repeats
-    a refund."""
-    units = order_lines.groupBy("mid").agg(*named(units="sum(amount)"))
-    return join_summary(refunds, units, ["mid"], "left")
+def _line_units(order_lines: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The `units` of each line that `refunds` names, and of a few others."""
+    refunded = prefilter(order_lines, refunds, "mid")
+    return refunded.groupBy("mid").agg(*named(units="sum(amount)"))
 
 
 def orders_refunded_for_fault(
@@ -68,7 +67,8 @@ def refund_details(
     refunds: DataFrame, exemptions: DataFrame, order_lines: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
     """Every refund row with its cause, exemptions, fault class, units and settled sum."""
-    return with_units(with_exemptions(refunds, exemptions), order_lines).selectExpr(
+    units = _line_units(order_lines, refunds).join(refunds.select("mid").distinct(), "mid")
+    return join_summary(with_exemptions(refunds, exemptions), units, ["mid"], "left").selectExpr(
         "rid",
         "mid",
         "order_id",
@@ -113,10 +113,15 @@ def event_totals(
 
     An exempt refund counts once per ruling. Refunds without a class stay, under a null one.
     """
+    per_line = (
+        with_exemptions(events, exemptions)
+        .groupBy("mid", "period", "stat_date", *named(refund_class=refund_class(rules)))
+        .agg(*named(times=f"sum({TIMES_COUNTED})", money=f"sum(money * {TIMES_COUNTED})"))
+    )
     return (
-        with_units(with_exemptions(events, exemptions), order_lines)
-        .groupBy("period", "stat_date", *named(refund_class=refund_class(rules)))
-        .agg(*named(units=f"sum(units * {TIMES_COUNTED})", money=f"sum(money * {TIMES_COUNTED})"))
+        per_line.join(_line_units(order_lines, events), "mid", "left")
+        .groupBy("period", "stat_date", "refund_class")
+        .agg(*named(units="sum(units * times)", money="sum(money)"))
     )
 
 
@@ -136,9 +141,8 @@ def in_reported_classes(
 ) -> DataFrame:
     """Gives each key a row for every reported class, with null sums where it had no refund."""
     classes = ", ".join(map(literal, reported_classes(rules)))
-    belongs = (
-        f"found = refund_class OR (refund_class = {literal(FAULT)} AND found != {literal(NO_FAULT)})"
-    )
+    any_cause = f"refund_class = {literal(FAULT)} AND found != {literal(NO_FAULT)}"
+    belongs = f"found = refund_class OR ({any_cause})"
     return (
         totals.withColumnRenamed("refund_class", "found")
         .selectExpr("*", f"explode(array({classes})) AS refund_class")

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shopgauge.days import ALL_DAYS, Days
+from shopgauge.frames import stack
 from shopgauge.functions.ratings import ACTIVELY_RATED, POSITIVE, SHIPPING_RATED, VISIBLE
 from shopgauge.functions.sql import named
 from shopgauge.operators.catalog import LEVELS, listing_counts, top_categories
-from shopgauge.operators.joins import prefilter, stack
+from shopgauge.operators.joins import prefilter
 
 
 def visible(reviews: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
@@ -73,7 +74,7 @@ def category_reviews(
 ) -> DataFrame:
     """All and positive reviews per day and top-level category, null for unknown products."""
     reviews = visible(item_reviews, days)
-    if days.is_bounded:
+    if days.is_short:
         goods = prefilter(goods, reviews, "goods_id")
     listings = listing_counts(goods, categories, ["catalog1"])
     return (

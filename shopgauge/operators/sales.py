@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shopgauge.frames import stack
 from shopgauge.functions.shipping import ORDINARY_AND_PAID, PAID, in_time
 from shopgauge.functions.sql import literal, money_sum, named
 from shopgauge.functions.times import day_id, format_epoch, local_day
-from shopgauge.operators.joins import join_summary, stack
+from shopgauge.operators.joins import join_summary
 from shopgauge.operators.ratings import shop_ratings
 from shopgauge.operators.refunds import orders_refunded_for_fault
 from shopgauge.rules import STANDARD, Rules

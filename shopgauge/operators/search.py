@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgauge.functions.sql import ascii_lower, listed_rows, literal, named
+from shopgauge.frames import listed_rows
+from shopgauge.functions.sql import ascii_lower, literal, named
 from shopgauge.operators.graphs import shortest_distances
 from shopgauge.operators.joins import join_summary
 from shopgauge.session import materialize
@@ -88,7 +89,6 @@ def _dependency_edges(usage: DataFrame) -> DataFrame:
             f"if(access = 'write', table_name, if(outputs = 1, output, {script})) AS head",
             "if(access = 'read', 1, 0) AS length",
         )
-        .distinct()
     )
 
 

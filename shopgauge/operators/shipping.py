@@ -51,7 +51,7 @@ def tracked_orders(
 ) -> DataFrame:
     """The `reported_orders` with their first scans, whenever those were made."""
     orders = reported_orders(sales_orders, days, rules)
-    if days.is_bounded:
+    if days.is_short:
         scans = prefilter(scans, orders, "express_id")
     return attach_first_scan(orders, scans, carriers, rules)
 

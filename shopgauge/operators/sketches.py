@@ -105,8 +105,8 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.005) -> DataFrame:
     return (
         values.groupBy(*named(candidate=only_if(one_of(key, candidates), key)))
         .agg(*named(key_rows="count(*)"))
-        .agg(*named(counted="collect_list(struct(candidate, key_rows))", total_rows="sum(key_rows)"))
-        .selectExpr("inline(counted)", "total_rows")
+        .agg(*named(found="collect_list(struct(candidate, key_rows))", total_rows="sum(key_rows)"))
+        .selectExpr("inline(found)", "total_rows")
         .where(f"candidate IS NOT NULL AND key_rows >= total_rows * {share}")
         .selectExpr("CAST(candidate AS STRING) AS key_value", "key_rows", "total_rows")
     )

@@ -81,7 +81,7 @@ def carrier_spellings(
     return (
         with_carrier(spellings, rules)
         .join(official_names(carriers), F.expr("carrier = official_name"), "left")
-        .selectExpr("express_company", "carrier", "official_name IS NOT NULL AS known", "order_rows")
+        .selectExpr("express_company", "carrier", "isnotnull(official_name) AS known", "order_rows")
     )
 
 
@@ -96,7 +96,9 @@ def stalled_parcels(scans: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         _timed(scans.where(f"express_id != {literal(PLACEHOLDER_WAYBILL)}"), rules)
         .distinct()
         .groupBy(*PARCEL, *named(slot=f"scanned_at DIV {limit}"))
-        .agg(*named(earliest="min(scanned_at)", latest="max(scanned_at)", scans="count(scanned_at)"))
+        .agg(
+            *named(earliest="min(scanned_at)", latest="max(scanned_at)", scans="count(scanned_at)")
+        )
         .where("scans > 0")
     )
     in_order = f"PARTITION BY {', '.join(PARCEL)} ORDER BY slot"

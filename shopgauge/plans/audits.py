@@ -5,9 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from shopgauge.frames import stack
 from shopgauge.functions.sql import literal
 from shopgauge.operators.audits import key_profile, link_profile, window_sizes
-from shopgauge.operators.joins import stack
 from shopgauge.session import concurrently
 from shopgauge.sources.schemas import REPORT_SOURCES
 from shopgauge.sources.tables import Tables

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shopgauge.days import Days
+from shopgauge.frames import listed_rows, stack
 from shopgauge.functions.ratings import RATINGS
-from shopgauge.functions.sql import listed_rows, literal, one_of
+from shopgauge.functions.sql import literal, one_of
 from shopgauge.layouts import Layout
 from shopgauge.operators import cohorts, ratings, refunds, reviews, shipping
-from shopgauge.operators.joins import prefilter, stack
 from shopgauge.operators.metrics import (
     by_column_name,
     expected_metrics,
@@ -24,47 +24,38 @@ from shopgauge.sources.tables import Tables
 
 def review_metrics(tables: Tables, days: Days, rules: Rules = STANDARD) -> DataFrame:
     """Review counts and seller ratings of `days`, for every category and segment that occurs."""
-    items, orders = tables.item_reviews, tables.order_reviews
+    items, orders, goods, categories, shops = tables.open_all(
+        "item_reviews", "order_reviews", "goods", "categories", "shops"
+    )
+    counts = reviews.review_counts(items, orders, days)
+    by_category = reviews.category_reviews(items, goods, categories, days)
+    site = ratings.site_ratings(orders, days)
+    by_segment = ratings.segment_ratings(orders, shops, days)
+
     run_date = "date_add(dt, 1)"
+    category_counts = by_column_name(["reviews", "positive"], prefix="category_")
     return stack(
         [
-            metrics_long(
-                reviews.review_counts(items, orders, days),
-                run_date,
-                by_column_name(reviews.REVIEW_COUNTS),
-            ),
-            metrics_long(
-                reviews.category_reviews(items, tables.goods, tables.categories, days),
-                run_date,
-                by_column_name(["reviews", "positive"], prefix="category_"),
-                dimension="catalog1",
-            ).where("value > 0"),
-            metrics_long(
-                ratings.site_ratings(orders, days), run_date, by_column_name(RATINGS, "site_")
-            ),
-            metrics_long(
-                ratings.segment_ratings(orders, tables.shops, days),
-                run_date,
-                by_column_name(RATINGS, prefix="segment_"),
-                dimension="mayjor",
-            ),
+            metrics_long(counts, run_date, by_column_name(reviews.REVIEW_COUNTS)),
+            metrics_long(by_category, run_date, category_counts, "catalog1").where("value > 0"),
+            metrics_long(site, run_date, by_column_name(RATINGS, prefix="site_")),
+            metrics_long(by_segment, run_date, by_column_name(RATINGS, "segment_"), "mayjor"),
         ]
     )
 
 
 def refund_metrics(tables: Tables, days: Days, rules: Rules = STANDARD) -> DataFrame:
     """Refunds requested and paid out on `days`, and the refunds and sales of their cohorts."""
-    events = stack(
-        [refunds.requests(tables.refunds, days), refunds.payouts(tables.refunds, days, rules)]
+    rows, exemptions, lines, orders = tables.open_all(
+        "refunds", "exemptions", "order_lines", "sales_orders"
     )
-    lines = prefilter(tables.order_lines, events, "mid")
-    daily = refunds.event_totals(events, tables.exemptions, lines, rules)
+    events = stack([refunds.requests(rows, days), refunds.payouts(rows, days, rules)])
+    daily = refunds.event_totals(events, exemptions, lines, rules)
 
     window = f"{rules.cohort_days}d"
-    refunded = cohorts.refunded_per_day(
-        tables.refunds, tables.exemptions, tables.order_lines, tables.sales_orders, days, rules
-    ).selectExpr("*", f"{literal(window)} AS period")
-    sold = cohorts.sold_per_day(tables.sales_orders, tables.order_lines, days, rules)
+    refunded = cohorts.refunded_per_day(rows, exemptions, lines, orders, days, rules)
+    refunded = refunded.selectExpr("*", f"{literal(window)} AS period")
+    sold = cohorts.sold_per_day(orders, lines, days, rules)
 
     def metric_name(measure: str) -> str:
         series = f"if(period = '{window}', '{measure}_{window}', concat(period, '_{measure}'))"
@@ -82,10 +73,11 @@ def refund_metrics(tables: Tables, days: Days, rules: Rules = STANDARD) -> DataF
 
 def delivery_metrics(tables: Tables, days: Days, rules: Rules = STANDARD) -> DataFrame:
     """Shipping figures of the orders paid on `days`."""
-    tracked = shipping.tracked_orders(
-        tables.sales_orders, tables.tracking_scans, tables.carriers, days, rules
+    orders, scans, carriers, refund_rows = tables.open_all(
+        "sales_orders", "tracking_scans", "carriers", "refunds"
     )
-    return delivery_metrics_of(tracked, tables.refunds, days, rules)
+    tracked = shipping.tracked_orders(orders, scans, carriers, days, rules)
+    return delivery_metrics_of(tracked, refund_rows, days, rules)
 
 
 def delivery_metrics_of(
@@ -134,5 +126,4 @@ def run_metrics(
         days = Days.spanning(run_dates).earlier(layout.lag_days)
         return _METRICS_OF_REPORT[layout.name](tables, days, rules)
 
-    # Opening a table lists its files, which is worth overlapping.
     return for_run_dates(stack(concurrently(tables.spark, of_report, layouts)), run_dates, layouts)

@@ -5,12 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from shopgauge.frames import spread, stack
 from shopgauge.functions.ratings import SEGMENT_LABELS, UNKNOWN_SEGMENT, segment_label
 from shopgauge.functions.sql import literal, named, one_of, only_if
 from shopgauge.functions.times import day_id
 from shopgauge.layouts import Layout
 from shopgauge.operators import ratings, reviews
-from shopgauge.operators.joins import stack
 from shopgauge.operators.metrics import KEY_TEXT, compare_keys, key_text
 from shopgauge.plans.metrics import run_metrics
 from shopgauge.rules import STANDARD, Rules
@@ -26,16 +26,17 @@ def assemble(metrics: DataFrame, layout: Layout, rules: Rules = STANDARD) -> Dat
     """
     keys = {field: key_text(field.key) for field in layout.fields}
     entry = only_if(one_of(KEY_TEXT, keys.values()), f"struct({KEY_TEXT}, value)")
-    stat_date = f"date_sub(run_date, {layout.lag_days})"
+    dated = metrics.selectExpr("*", f"date_sub(run_date, {layout.lag_days}) AS stat_date")
     values = (
         f"CAST(if(map_contains_key(found, {literal(key)}), found[{literal(key)}], 0) "
         f"AS {field.type}) AS {field.name}"
         for field, key in keys.items()
     )
     return (
-        metrics.groupBy("run_date")
+        spread(dated, "stat_date")
+        .groupBy("stat_date")
         .agg(*named(found=f"map_from_entries(collect_list({entry}))"))
-        .selectExpr(f"{day_id(stat_date, rules.zone)} AS id", f"{stat_date} AS stat_date", *values)
+        .selectExpr(f"{day_id('stat_date', rules.zone)} AS id", "stat_date", *values)
     )
 
 
@@ -80,10 +81,11 @@ def layout_findings(tables: Tables, rules: Rules = STANDARD) -> DataFrame:
     items, orders = tables.item_reviews, tables.order_reviews
     categories = reviews.category_reviews(items, tables.goods, tables.categories)
     segments = ratings.segment_ratings(orders, tables.shops)
+    label = segment_label("mayjor")
     found = stack(
         [
             categories.selectExpr("dt", "'category' AS kind", "catalog1 AS dimension"),
-            segments.selectExpr("dt", "'segment' AS kind", f"{segment_label('mayjor')} AS dimension"),
+            segments.selectExpr("dt", "'segment' AS kind", f"{label} AS dimension"),
         ]
     )
     shown = [("category", name) for name in rules.report_categories.values()] + [

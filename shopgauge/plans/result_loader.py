@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shopgauge.frames import table_of
 from shopgauge.functions.sql import literal
 from shopgauge.layouts import Field, Layout
 from shopgauge.operators.metrics import VALUE_TYPE
@@ -21,27 +22,20 @@ logger = logging.getLogger(__name__)
 def _as_metrics(results: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per value, with the metric it stands for; that is null under an unexpected key."""
     widths = Counter(field.file_key[0] for field in fields)
-    meanings = ", ".join(
-        f"({', '.join(map(literal, (*field.file_key, widths[field.file_key[0]], *field.key)))})"
-        for field in fields
-    )
-    expected = results.sparkSession.sql(
-        f"VALUES {meanings} AS expected(metric_key, position, width, metric, dimension)"
+    expected = table_of(
+        results.sparkSession,
+        "metric_key, position, width, metric, dimension",
+        [(*field.file_key, widths[field.file_key[0]], *field.key) for field in fields],
     )
     number = f"try_cast(text AS {VALUE_TYPE})"
-    readable = f"size(values) = width AND (text = '{NULL_TEXT}' OR {number} IS NOT NULL)"
-    complaint = "concat_ws(' ', 'unreadable result for', STRING(run_date), metric_key, values)"
-    return (
-        results.selectExpr("*", "posexplode(values) AS (offset, text)")
-        .selectExpr("*", "offset + 1 AS position")
-        .join(expected, ["metric_key", "position"], "left")
-        .selectExpr(
-            "run_date",
-            "metric_key",
-            "metric",
-            "STRING(dimension) AS dimension",
-            f"if(metric IS NULL OR {readable}, {number}, raise_error({complaint})) AS value",
-        )
+    readable = f"values = width AND (text = '{NULL_TEXT}' OR {number} IS NOT NULL)"
+    complaint = "concat('unreadable result for ', metric_key, ' on ', run_date, ': ', text)"
+    return results.join(expected, ["metric_key", "position"], "left").selectExpr(
+        "run_date",
+        "metric_key",
+        "metric",
+        "STRING(dimension) AS dimension",
+        f"if(metric IS NULL OR {readable}, {number}, raise_error({complaint})) AS value",
     )
 
 
@@ -65,7 +59,7 @@ def load_results(
 
 
 def values_by_file_key(store: ReportStore, layout: Layout) -> DataFrame:
-    """A stored report as `stat_date`, `metric_key`, `position` and `value`, keyed like its files."""
+    """A stored report as `stat_date`, `metric_key`, `position` and `value`, as in its files."""
     values = ", ".join(
         f"{literal(field.file_key[0])}, {field.file_key[1]}, DOUBLE({field.name})"
         for field in layout.fields

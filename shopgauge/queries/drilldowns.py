@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.days import DateLike
+from shopgauge.frames import stack
 from shopgauge.functions.ratings import (
     ACTIVELY_RATED,
     SCORES,
@@ -25,7 +26,7 @@ from shopgauge.functions.shipping import in_time, scan_time
 from shopgauge.functions.sql import literal, named, one_of, only_if
 from shopgauge.functions.times import day_id, elapsed_days, format_epoch
 from shopgauge.operators import catalog, cohorts, ratings, refunds, shipping, tracking
-from shopgauge.operators.joins import join_summary, stack
+from shopgauge.operators.joins import join_summary
 from shopgauge.queries.common import RUN_DATE, open_tables, reported_day
 from shopgauge.queries.reviews import category_review_rollup
 from shopgauge.rules import STANDARD

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.days import ALL_DAYS, Days
+from shopgauge.frames import stack
 from shopgauge.functions.sql import literal
 from shopgauge.operators import sketches
-from shopgauge.operators.joins import stack
 from shopgauge.queries.common import open_tables
 from shopgauge.session import concurrently, new_folder
 from shopgauge.sinks.tables import KeyedTable
 
-_WATCHED_KEYS = ("tracking_scans.express_id", "item_reviews.goods_id", "order_reviews.shop_id")
+WATCHED_KEYS = ("tracking_scans.express_id", "item_reviews.goods_id", "order_reviews.shop_id")
 
 
 def approx_dispatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) ->
         found = sketches.hot_keys(tables.open(table), key, share)
         return found.selectExpr(f"{literal(source)} AS source", "*")
 
-    return stack(concurrently(spark, hot_keys, _WATCHED_KEYS))
+    return stack(concurrently(spark, hot_keys, WATCHED_KEYS))

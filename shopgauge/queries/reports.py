@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.days import DateLike, Days, parse_run_date
-from shopgauge.layouts import Layout, delivery_layout, refund_layout, review_layout
+from shopgauge.layouts import Layout, delivery_layout, refund_layout, report_layouts, review_layout
 from shopgauge.operators.cohorts import order_days
 from shopgauge.operators.sales import shop_scorecards
 from shopgauge.plans.dashboard import service_rates
+from shopgauge.plans.metrics import run_metrics
 from shopgauge.plans.publish import Publisher
 from shopgauge.plans.reports import report_rows, stored_values
 from shopgauge.queries.common import RUN_DATE, open_tables
 from shopgauge.session import new_folder
 from shopgauge.sinks.reports import ReportFolder
+from shopgauge.sinks.result_files import write_results
+from shopgauge.sources.result_files import read_results
 from shopgauge.sources.tables import Tables
 
 
@@ -110,6 +113,21 @@ def daily_metric_log(
     return _publisher(spark, data_dir, target).log_metrics(run_date)
 
 
+def export_result_files(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: DateLike | None = RUN_DATE,
+    target: str | None = None,
+) -> DataFrame:
+    """Writes one run's metrics as a tab-separated result file, and returns what it reads as."""
+    folder, layouts = target or new_folder(spark, "results"), report_layouts()
+    metrics = run_metrics(Tables.from_folder(spark, data_dir), [parse_run_date(run_date)], layouts)
+    write_results(metrics, folder, layouts)
+    return read_results(spark, folder).selectExpr(
+        "run_date", "metric_key", "position", "try_cast(text AS DOUBLE) AS value"
+    )
+
+
 def service_dashboard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's positive-review rate, site rating, 90-day fault rates and shipping compliance."""
     return service_rates(open_tables(spark, data_dir))

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopgauge.frames import stack
 from shopgauge.functions.sql import literal, named, only_if
-from shopgauge.operators.joins import stack
 from shopgauge.operators.tracking import PARCEL, USABLE
 from shopgauge.sources.schemas import SCHEMAS
 from shopgauge.sources.tables import read_if_present

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge import files
-from shopgauge.functions.sql import literal, named, one_of
-from shopgauge.operators.joins import stack
+from shopgauge.frames import Schema, spread, stack
+from shopgauge.functions.sql import named, one_of
 from shopgauge.session import materialize
-from shopgauge.sources.schemas import Schema
 from shopgauge.sources.tables import read_if_present
 
 logger = logging.getLogger(__name__)
@@ -61,7 +60,7 @@ class KeyedTable:
         if self._monthly:
             self.upsert(rows, self._values)
         else:
-            self._write(self._by_partition(self._typed(rows, self.schema)))
+            self._write(spread(self._typed(rows, self.schema), self._partition))
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Adds the rows whose key is new, and returns the keys it refused as already stored."""
@@ -126,7 +125,7 @@ class KeyedTable:
             column: f"{'max_by' if column in columns else 'min_by'}({column}, offered)"
             for column in self._values
         }
-        ambiguous = f"raise_error({literal(f'several rows were offered for one key of {self.path}')})"
+        ambiguous = "raise_error('several rows were offered for one key')"
         kept = "TRUE" if insert else "NOT every(offered)"
         self._write(
             self._stored_and_offered(stored, changes)
@@ -137,12 +136,9 @@ class KeyedTable:
         )
 
     def _stored_and_offered(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
-        sides = [stored.selectExpr("*", "FALSE AS offered"), offered.selectExpr("*", "TRUE AS offered")]
-        return self._by_partition(stack(sides))
-
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """One file per partition, written by all cores. Judged by size, one task would get all."""
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, self._partition)
+        old = stored.selectExpr("*", "FALSE AS offered")
+        new = offered.selectExpr("*", "TRUE AS offered")
+        return spread(stack([old, new]), self._partition)
 
     def _write(self, rows: DataFrame) -> None:
         (

@@ -13,7 +13,7 @@ def load_warehouse(tables: Tables, namespace: str, location: str | None = None)
     quiet day one file and spreads a peak day over as many tasks as its size calls for.
     """
     spark = tables.spark
-    sources = dict(zip(REPORT_SOURCES, concurrently(spark, tables.open, REPORT_SOURCES)))
+    sources = dict(zip(REPORT_SOURCES, tables.open_all(*REPORT_SOURCES)))
     place = f" LOCATION {literal(location)}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{place}")
 

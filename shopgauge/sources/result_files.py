@@ -1,4 +1,4 @@
-"""Tab-separated result files, as written by metric jobs that run outside this library.
+"""Tab-separated result files, in which metric jobs hand their figures to the report loader.
 
 Files lie in `<folder>/run_date=YYYY-MM-DD/`. A line is a key of one or two fields followed by
 its values, and reruns append to the file or add another.
@@ -15,11 +15,13 @@ _KEY_FIELDS = {2: 1, 3: 2, 4: 1, 5: 1, 7: 2}
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
-    """The `values`, as text, on the last line of each `run_date` and `metric_key`.
+    """The values on the last line of each `run_date` and `metric_key`, one row each.
 
+    A row has the value's `position` from 1, its `text`, and the line's number of `values`.
     Files are read whole, which is what keeps their lines in order; each holds one day's results.
     """
     widths = ", ".join(f"{width}, {fields}" for width, fields in _KEY_FIELDS.items())
+    values = "slice(fields, key_fields + 1, size(fields))"
     return (
         spark.read.schema("value string, run_date date")
         .text(folder, wholetext=True)
@@ -32,11 +34,7 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr("*", f"try_element_at(map({widths}), size(fields)) AS key_fields")
         .where("key_fields IS NOT NULL")
         .groupBy("run_date", *named(metric_key="array_join(slice(fields, 1, key_fields), '+')"))
-        .agg(
-            *named(
-                values="""max_by(
-                    slice(fields, key_fields + 1, size(fields)), struct(file, line_number)
-                )"""
-            )
-        )
+        .agg(*named(last=f"max_by({values}, struct(file, line_number))"))
+        .selectExpr("*", "posexplode(last) AS (n, text)")
+        .selectExpr("run_date", "metric_key", "n + 1 AS position", "text", "size(last) AS values")
     )

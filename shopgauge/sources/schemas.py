@@ -1,10 +1,8 @@
 """Schemas of the source tables. Any column may be null, and no key is unique."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
-Schema = Mapping[str, str]
+from shopgauge.frames import Schema
 
 _PRICE = "decimal(18,2)"
 
@@ -84,7 +82,7 @@ SCHEMAS: dict[str, Schema] = {
 }
 
 # Links that the daily reports do not follow. Without them only the analyses that do will fail.
-_OPTIONAL = {("sales_orders", "shop_id"), ("order_lines", "goods_id"), ("order_reviews", "order_id")}
+_OPTIONAL = {"sales_orders.shop_id", "order_lines.goods_id", "order_reviews.order_id"}
 
 _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 _STORED_AS = {
@@ -100,17 +98,13 @@ class SchemaMismatch(ValueError):
     """A source table lacks a column or holds it in an unusable type."""
 
 
-def ddl(schema: Schema) -> str:
-    return ", ".join(f"`{column}` {kind}" for column, kind in schema.items())
-
-
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """The columns of `table` from `rows`, in their declared order and types."""
     stored = {column.lower(): kind for column, kind in rows.dtypes}
     columns, problems = [], []
     for column, kind in SCHEMAS[table].items():
         if column not in stored:
-            if (table, column) not in _OPTIONAL:
+            if f"{table}.{column}" not in _OPTIONAL:
                 problems.append(f"{column} is missing")
         elif stored[column] == kind:
             columns.append(column)

@@ -8,13 +8,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge import files
-from shopgauge.sources.schemas import SCHEMAS, Schema, conform, ddl
-
-
-def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
-    return spark.sql(f"SELECT {columns} WHERE FALSE")
+from shopgauge.frames import Schema, ddl, no_rows
+from shopgauge.session import concurrently
+from shopgauge.sources.schemas import SCHEMAS, conform
 
 
 def read_if_present(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -64,6 +60,10 @@ class Tables:
         given = {name: conform(rows, name) for name, rows in frames.items()}
         return Tables(self.spark, lambda name: given[name] if name in given else self.open(name))
 
+    def open_all(self, *names: str) -> list[DataFrame]:
+        """Opens several tables side by side, since listing and verifying each takes a while."""
+        return concurrently(self.spark, self.open, names)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no source table is called {name}")

@@ -16,8 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge import files
-from shopgauge.functions.sql import listed_rows
-from shopgauge.operators.joins import stack
+from shopgauge.frames import listed_rows, spread, stack
 from shopgauge.session import materialize
 
 # The task functions below travel with their tasks, so executors need not have this package.
@@ -80,7 +79,7 @@ def list_files(spark: SparkSession, root: str, folders_per_task: int = 500) -> D
     or crowded branch does not stay with one task.
     """
     if not files.exists(spark, root):
-        raise FileNotFoundError(root)
+        raise FileNotFoundError(f"there is no folder {root}")
     walk = partial(_walk, files.qualified(spark, root), folders_per_task)
     folders, listings = listed_rows(spark, "path", [""]), []
     while True:
@@ -88,13 +87,10 @@ def list_files(spark: SparkSession, root: str, folders_per_task: int = 500) -> D
         left_over = listings[-1].where("is_folder")
         if left_over.isEmpty():
             return stack(listings).where("NOT is_folder").select("path")
-        folders = left_over.repartition(spark.sparkContext.defaultParallelism, "path")
+        folders = spread(left_over, "path")
 
 
 def scan_text_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root` as `path` and whole `text`; bytes that are not UTF-8 become U+FFFD."""
-    return (
-        list_files(spark, root)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(partial(_read, files.qualified(spark, root)), "path string, text string")
-    )
+    """Every file under `root` as `path` and whole `text`, with U+FFFD for undecodable bytes."""
+    read = partial(_read, files.qualified(spark, root))
+    return spread(list_files(spark, root), "path").mapInArrow(read, "path string, text string")

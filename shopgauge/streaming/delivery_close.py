@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shopgauge.days import Days
 from shopgauge.functions.refunds import BEFORE_DELIVERY
 from shopgauge.functions.shipping import ORDINARY_AND_PAID, scan_time
-from shopgauge.functions.sql import literal, named, only_if
+from shopgauge.functions.sql import literal, only_if
 from shopgauge.functions.times import local_day
 from shopgauge.layouts import delivery_layout
 from shopgauge.operators.joins import prefilter
@@ -16,7 +16,7 @@ from shopgauge.operators.tracking import match_parcels, parcel_scans, with_carri
 from shopgauge.plans.metrics import delivery_metrics_of
 from shopgauge.plans.reports import assemble
 from shopgauge.rules import STANDARD, Rules
-from shopgauge.session import together
+from shopgauge.session import cached, together
 from shopgauge.sources.schemas import SCHEMAS
 from shopgauge.streaming.jobs import StreamJob, interleave
 from shopgauge.streaming.scans import FirstScans
@@ -41,11 +41,8 @@ class DeliveryClose:
         self._spark = spark = carriers.sparkSession
         self._carriers, self._folder, self._rules = carriers, folder, rules
         self._layout = delivery_layout(rules)
-
-        def open_rows(table: str) -> MergedTable:
-            return MergedTable(spark, f"{folder}/{table}", _DATED | SCHEMAS[table], lambda rows: rows)
-
-        self._orders, self._refunds = open_rows("sales_orders"), open_rows("refunds")
+        self._orders = MergedTable(spark, f"{folder}/orders", _DATED | SCHEMAS["sales_orders"])
+        self._refunds = MergedTable(spark, f"{folder}/refunds", _DATED | SCHEMAS["refunds"])
         self._parcels = FirstScans(spark, f"{folder}/parcels", rules)
         self._latest_days = by_key(["feed"], event_day="max(event_day)")
         self._clocks = MergedTable(spark, f"{folder}/clocks", _DATED, self._latest_days)
@@ -56,16 +53,15 @@ class DeliveryClose:
     def job(
         self, sales_orders: DataFrame, tracking_scans: DataFrame, refunds: DataFrame
     ) -> StreamJob:
-        feeds = interleave(sales_orders=sales_orders, tracking_scans=tracking_scans, refunds=refunds)
+        feeds = interleave(
+            sales_orders=sales_orders, tracking_scans=tracking_scans, refunds=refunds
+        )
         return StreamJob(feeds, self._folder, self.store_batch, self.report.read)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         was_closed = self._closed_through(self._clocks.read(before=batch_id))
-        dated = self._dated(batch).persist()
-        try:
+        with cached(self._dated(batch)) as dated:
             self._land(dated, batch_id, was_closed)
-        finally:
-            dated.unpersist()
         now_closed = self._closed_through(self._clocks.read())
         if now_closed != was_closed:
             closing = Days(was_closed and was_closed + timedelta(1), now_closed)

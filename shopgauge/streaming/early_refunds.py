@@ -9,7 +9,9 @@ from shopgauge.streaming.jobs import LARGE_STATE, StreamJob
 from shopgauge.streaming.tables import BatchFolder
 
 
-def early_refunds(sales_orders: DataFrame, refunds: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def early_refunds(
+    sales_orders: DataFrame, refunds: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
     """Each distinct payment and request to cancel it that came within the deadline.
 
     Both sides are cut into time slots as long as the deadline, and a request meets only the
@@ -32,7 +34,8 @@ def early_refunds(sales_orders: DataFrame, refunds: DataFrame, rules: Rules = ST
     )
     return (
         payments.join(requests, ["order_id", "slot"])
-        .selectExpr("order_id", "rid", "pay_time", "apply_time", "apply_time - pay_time AS wait_seconds")
+        .select("order_id", "rid", "pay_time", "apply_time")
+        .selectExpr("*", "apply_time - pay_time AS wait_seconds")
         .where(f"wait_seconds BETWEEN 0 AND {deadline}")
     )
 

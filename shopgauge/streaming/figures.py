@@ -43,7 +43,9 @@ def live_refund_payouts(
     return _kept_current(payouts, folder, ["finish_day", "refund_class"], "finish_day")
 
 
-def live_dispatch_windows(sales_orders: DataFrame, folder: str, rules: Rules = STANDARD) -> StreamJob:
+def live_dispatch_windows(
+    sales_orders: DataFrame, folder: str, rules: Rules = STANDARD
+) -> StreamJob:
     """Payments and timely dispatches over sliding windows."""
     windows = dispatch_windows(sales_orders, rules=rules)
     return _kept_current(windows, folder, ["window_start"], local_day("window_start", "UTC"))

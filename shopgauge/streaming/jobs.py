@@ -7,9 +7,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopgauge.frames import ddl, stack
 from shopgauge.functions.sql import literal
-from shopgauge.operators.joins import stack
-from shopgauge.sources.schemas import SCHEMAS, ddl
+from shopgauge.sources.schemas import SCHEMAS
+from shopgauge.sources.tables import Tables
 
 # For state that grows with the data: on disk rather than on the heap, saved as increments.
 LARGE_STATE = {
@@ -30,6 +31,11 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def feed_tables(spark: SparkSession, root: str, max_bytes_per_batch: int | None = None) -> Tables:
+    """Every source table as a stream, from the folder of its name under `root`."""
+    return Tables(spark, lambda name: read_feed(spark, f"{root}/{name}", name, max_bytes_per_batch))
+
+
 def interleave(**feeds: DataFrame) -> DataFrame:
     """Several source tables as one stream, so that one checkpoint covers them all."""
     return stack(rows.selectExpr(f"{literal(name)} AS feed", "*") for name, rows in feeds.items())
@@ -76,7 +82,7 @@ class StreamJob:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Applies the settings that the session leaves open, for as long as a query takes to copy them."""
+    """Applies the settings that the session leaves open, while a starting query copies them."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from shopgauge.frames import stack
 from shopgauge.functions.shipping import ORDINARY_AND_PAID, in_time
 from shopgauge.functions.sql import named
-from shopgauge.operators.joins import join_summary, prefilter, stack
+from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.operators.tracking import match_parcels, with_carrier
 from shopgauge.rules import STANDARD, Rules
-from shopgauge.session import together
+from shopgauge.session import cached, together
 from shopgauge.streaming.jobs import StreamJob, interleave, rows_of
 from shopgauge.streaming.scans import FirstScans
 from shopgauge.streaming.tables import MergedTable, by_key
@@ -17,7 +18,9 @@ _VERDICT = {"deadline": "bigint", "first_scan": "bigint", "timely": "boolean", "
 
 
 def _having(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return join_summary(rows, wanted.select(key).distinct(), [key], "left_semi")
+    """The stored `rows` whose key is `wanted`, found without shuffling the others."""
+    keys = wanted.select(key).distinct()
+    return join_summary(prefilter(rows, wanted, key), keys, [key], "left_semi")
 
 
 class PickupAlerts:
@@ -31,7 +34,7 @@ class PickupAlerts:
     def __init__(self, carriers: DataFrame, folder: str, rules: Rules = STANDARD) -> None:
         self._spark = spark = carriers.sparkSession
         self._carriers, self._folder, self._rules = carriers, folder, rules
-        self._orders = MergedTable(spark, f"{folder}/orders", _ORDER, lambda rows: rows)
+        self._orders = MergedTable(spark, f"{folder}/orders", _ORDER)
         self._parcels = FirstScans(spark, f"{folder}/parcels", rules)
         self._verdicts = MergedTable(
             spark,
@@ -58,8 +61,10 @@ class PickupAlerts:
             lambda: self._parcels.take_in(rows_of(batch, "tracking_scans"), batch_id),
         )
         orders = self._orders.read()
-        affected = stack([new_orders, _having(orders, changed_parcels, "express_id")])
-        self._verdicts.merge(self._judge(_having(orders, affected, "order_id"), batch_id), batch_id)
+        rescanned = _having(orders, changed_parcels, "express_id")
+        with cached(stack([new_orders, rescanned]).select("order_id")) as affected:
+            with cached(_having(orders, affected, "order_id")) as their_rows:
+                self._verdicts.merge(self._judge(their_rows, batch_id), batch_id)
 
     def _judge(self, orders: DataFrame, batch_id: int) -> DataFrame:
         parcels = prefilter(self._parcels.read(), orders, "express_id")

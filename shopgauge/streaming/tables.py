@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge import files
+from shopgauge.frames import Schema, ddl, no_rows
 from shopgauge.functions.sql import named
-from shopgauge.sources.schemas import Schema, ddl
-from shopgauge.sources.tables import no_rows
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -55,6 +54,7 @@ class MergedTable:
 
     A merge stores the batch's changes, and reading combines them with the latest snapshot. A new
     snapshot is taken every `snapshot_every` batches, after which older folders are no longer read.
+    Without `combine`, rows only accumulate.
     """
 
     def __init__(
@@ -62,7 +62,7 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        combine: Combine,
+        combine: Combine | None = None,
         snapshot_every: int = 32,
     ) -> None:
         self._spark, self._path, self._schema = spark, path, schema
@@ -86,7 +86,7 @@ class MergedTable:
         rows = changes.read([n for n in changes.batch_ids() if n < before])
         if base != _NO_SNAPSHOT:
             rows = rows.unionByName(self._snapshots.read([base]))
-        return self._combine(rows)
+        return self._combine(rows) if self._combine else rows
 
     def _changes_after(self, snapshot: int) -> BatchFolder:
         return BatchFolder(self._spark, f"{self._path}/changes-from-{snapshot + 1}", self._schema)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import tempfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -9,11 +10,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgauge.sources.schemas import SCHEMAS
+from shopgauge.sources.schemas import REPORT_SOURCES, SCHEMAS
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -25,10 +28,52 @@ _ARROW_TYPES = {
 _SPARK_TYPES = {"integer": "int", "varchar": "string"}
 
 
+def local_session() -> SparkSession:
+    """A session in a zone with daylight saving, on which no result may depend."""
+    spark = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="warehouse-"))
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.memory", "4g")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def sample_tables(size: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
+def roughened(data_dir: str, folder: Path) -> str:
+    """A copy of the tables with more nulls, repeated rows, and keys repeated with other values."""
+    chance = np.random.default_rng(7)
+    for name in SCHEMAS:
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        if name in REPORT_SOURCES:
+            blanked = [
+                pc.if_else(chance.random(len(table)) < 0.03, None, column) for column in table
+            ]
+            table = pa.table(blanked, schema=table.schema)
+            repeats, keys, others = (
+                table.take(chance.integers(len(table), size=len(table) // 20 + 1)) for _ in range(3)
+            )
+            conflicts = others.set_column(0, table.field(0), keys.column(0))
+            table = pa.concat_tables([table, repeats, conflicts])
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if the frame has been collected."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def epoch(text: str) -> int:
     return int(datetime.fromisoformat(text).replace(tzinfo=UTC).timestamp())
 
@@ -67,6 +112,11 @@ def connect(data_dir: str):
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(cell) for cell in row if not isinstance(cell, float)]
     return exact, [round(cell, 7) for cell in row if isinstance(cell, float)]
