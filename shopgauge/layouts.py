@@ -4,36 +4,56 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from shopgauge.frames import Schema
-from shopgauge.functions.ratings import RATINGS, SEGMENT_LABELS, UNKNOWN_SEGMENT, WHOLE_SITE
+from shopgauge.functions.ratings import (
+    RATINGS,
+    REVIEW_COUNTS,
+    SEGMENT_LABELS,
+    UNKNOWN_SEGMENT,
+    WHOLE_SITE,
+)
 from shopgauge.functions.refunds import FAULT, NO_FAULT
 from shopgauge.rules import STANDARD, Rules
 
 # A report row is identified by its day, and by the epoch second at which that day begins.
 DAY_KEY = {"id": "bigint", "stat_date": "date"}
 
-_COUNT, _MEAN = "bigint", "double"
 _MEASURE_TYPES = {"units": "bigint", "money": "decimal(28,2)"}
 
 
+@dataclass(frozen=True)
+class Cell:
+    """Where a value stands in a result file: on which line, and as which of that line's values."""
+
+    line: str
+    label: str | None = None
+    position: int = 1
+
+    @property
+    def key(self) -> str:
+        return self.line if self.label is None else f"{self.line}+{self.label}"
+
+
 @dataclass(frozen=True)
 class Field:
-    """One value column of a report.
+    """One value column of a report, filled from a metric of the whole site or of one dimension.
 
-    Attributes:
-        key: The metric and dimension that hold its value.
-        file_key: The key of its line in a result file, and its position among that line's values.
-        on_quiet_day: Its value when a day has no rows at all: 0 for counts, else null.
+    `on_quiet_day` is a site-wide metric's value when a day has no rows: 0 for counts, else null.
     """
 
     name: str
     type: str
-    key: tuple[str, str | None]
-    file_key: tuple[str, int]
+    cell: Cell
+    metric: str
+    dimension: str | None = None
     on_quiet_day: int | None = None
 
+    @property
+    def key(self) -> tuple[str, str | None]:
+        return self.metric, self.dimension
+
     @property
     def is_site_wide(self) -> bool:
-        return self.key[1] is None
+        return self.dimension is None
 
 
 @dataclass(frozen=True)
@@ -56,26 +76,32 @@ class Layout:
         return run_date - timedelta(self.lag_days)
 
 
+def _count(name: str, cell: Cell) -> Field:
+    return Field(name, "bigint", cell, metric=name, on_quiet_day=0)
+
+
+def _mean(name: str, cell: Cell) -> Field:
+    return Field(name, "double", cell, metric=name)
+
+
+def _ratings(prefix: str, label: str, family: str, dimension: str | None = None) -> list[Field]:
+    return [
+        Field(f"{prefix}_{name}", "double", Cell("rating", label, n), f"{family}_{name}", dimension)
+        for n, name in enumerate(RATINGS, start=1)
+    ]
+
+
 def review_layout(rules: Rules = STANDARD) -> Layout:
     """Review counts overall and per category, then ratings per segment and for the site."""
-    counts = ("reviews_rated", "reviews_total", "order_reviews_total", "reviews_positive")
-    fields = [Field(name, _COUNT, (name, None), (name, 1), on_quiet_day=0) for name in counts]
+    fields = [_count(name, Cell(name)) for name in REVIEW_COUNTS]
     fields += [
-        Field(f"{count}_{suffix}", _COUNT, (f"category_{count}", name), (f"{count}+{name}", 1))
+        Field(f"{count}_{suffix}", "bigint", Cell(count, category), f"category_{count}", category)
         for count in ("reviews", "positive")
-        for suffix, name in rules.report_categories.items()
+        for suffix, category in rules.report_categories.items()
     ]
-
-    def ratings(prefix: str, family: str, dimension: str | None, label: str) -> list[Field]:
-        line = f"rating+{label}"
-        return [
-            Field(f"{prefix}_{name}", _MEAN, (f"{family}_{name}", dimension), (line, position))
-            for position, name in enumerate(RATINGS, start=1)
-        ]
-
     for prefix, code in rules.report_segments.items():
-        fields += ratings(prefix, "segment", str(code), SEGMENT_LABELS.get(code, UNKNOWN_SEGMENT))
-    fields += ratings("site", "site", None, WHOLE_SITE)
+        fields += _ratings(prefix, SEGMENT_LABELS.get(code, UNKNOWN_SEGMENT), "segment", str(code))
+    fields += _ratings("site", WHOLE_SITE, "site")
     return Layout("review", 1, tuple(fields))
 
 
@@ -98,31 +124,22 @@ def refund_layout(rules: Rules = STANDARD) -> Layout:
         for series, kind in types.items()
         for suffix in suffixes
     }
-    fields = [Field(name, kind, (name, None), (name, 1)) for name, kind in columns.items()]
+    fields = [Field(name, kind, Cell(name), metric=name) for name, kind in columns.items()]
     return Layout("refund", 1, tuple(fields))
 
 
 def delivery_layout(rules: Rules = STANDARD) -> Layout:
     """Compliance with the shipping deadline, then mean delays and tracking anomalies."""
-    lines = {
-        "shipping_sla": {
-            "all_orders": _COUNT,
-            "send_intime_orders": _COUNT,
-            "express_intime_orders": _COUNT,
-        },
-        "shipping_latency": {
-            "send_time_avg": _MEAN,
-            "express_time_avg": _MEAN,
-            "non_express_num": _COUNT,
-            "bad_express_num": _COUNT,
-        },
-    }
-    fields = [
-        Field(name, kind, (name, None), (line, position), 0 if kind == _COUNT else None)
-        for line, columns in lines.items()
-        for position, (name, kind) in enumerate(columns.items(), start=1)
-    ]
-    return Layout("delivery", rules.delivery_lag_days, tuple(fields))
+    fields = (
+        _count("all_orders", Cell("shipping_sla", position=1)),
+        _count("send_intime_orders", Cell("shipping_sla", position=2)),
+        _count("express_intime_orders", Cell("shipping_sla", position=3)),
+        _mean("send_time_avg", Cell("shipping_latency", position=1)),
+        _mean("express_time_avg", Cell("shipping_latency", position=2)),
+        _count("non_express_num", Cell("shipping_latency", position=3)),
+        _count("bad_express_num", Cell("shipping_latency", position=4)),
+    )
+    return Layout("delivery", rules.delivery_lag_days, fields)
 
 
 def report_layouts(rules: Rules = STANDARD) -> tuple[Layout, ...]:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 
 from shopgauge.days import ALL_DAYS, Days
 from shopgauge.frames import stack
-from shopgauge.functions.ratings import ACTIVELY_RATED, POSITIVE, SHIPPING_RATED, VISIBLE
+from shopgauge.functions.ratings import (
+    ACTIVELY_RATED,
+    POSITIVE,
+    REVIEW_COUNTS,
+    SHIPPING_RATED,
+    VISIBLE,
+)
 from shopgauge.functions.sql import named
 from shopgauge.operators.catalog import LEVELS, listing_counts, top_categories
 from shopgauge.operators.joins import prefilter
@@ -41,9 +47,6 @@ def order_review_counts(order_reviews: DataFrame, days: Days = ALL_DAYS) -> Data
     )
 
 
-REVIEW_COUNTS = ("reviews_rated", "reviews_total", "order_reviews_total", "reviews_positive")
-
-
 def review_counts(
     item_reviews: DataFrame, order_reviews: DataFrame, days: Days = ALL_DAYS
 ) -> DataFrame:

@@ -13,9 +13,15 @@ from shopgauge.functions.shipping import (
 )
 from shopgauge.functions.sql import named, only_if, ratio
 from shopgauge.functions.times import day_id, delay, local_day
-from shopgauge.operators.joins import join_summary, prefilter
+from shopgauge.operators.joins import join_summary
 from shopgauge.operators.ranks import median, with_rows_before
-from shopgauge.operators.tracking import attach_first_scan, official_names
+from shopgauge.operators.tracking import (
+    match_parcels,
+    official_names,
+    parcel_scans,
+    parcels_of,
+    with_carrier,
+)
 from shopgauge.rules import DAY, HOUR, STANDARD, Rules
 from shopgauge.session import materialize
 
@@ -50,10 +56,10 @@ def tracked_orders(
     rules: Rules = STANDARD,
 ) -> DataFrame:
     """The `reported_orders` with their first scans, whenever those were made."""
-    orders = reported_orders(sales_orders, days, rules)
+    orders = with_carrier(reported_orders(sales_orders, days, rules), rules)
     if days.is_short:
-        scans = prefilter(scans, orders, "express_id")
-    return attach_first_scan(orders, scans, carriers, rules)
+        return match_parcels(orders, parcels_of(orders, scans, carriers, rules), carriers)
+    return match_parcels(orders, parcel_scans(scans, rules), carriers)
 
 
 def _withdrawals(refunds: DataFrame, days: Days, rules: Rules) -> DataFrame:

@@ -10,7 +10,7 @@ from shopgauge.functions.shipping import (
     scan_time,
 )
 from shopgauge.functions.sql import literal, named
-from shopgauge.operators.joins import join_summary
+from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.rules import STANDARD, Rules
 
 # A waybill number is unique only at its carrier.
@@ -49,6 +49,20 @@ def with_carrier(orders: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return orders.selectExpr("*", f"{carrier} AS carrier")
 
 
+def parcels_of(
+    orders: DataFrame, scans: DataFrame, carriers: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
+    """The `parcel_scans` of a few days' `orders`, which have a `carrier`, out of a long history.
+
+    If the orders are too many for the prefilter, other parcels are still dropped right where
+    they were aggregated, and do not go through the join with the orders.
+    """
+    shipped = orders.select("express_id", "carrier")
+    wanted = shipped.join(carriers, F.expr("carrier <=> express_company")).select(*PARCEL)
+    candidates = parcel_scans(prefilter(scans, shipped, "express_id"), rules)
+    return candidates.join(wanted.distinct(), list(PARCEL))
+
+
 def match_parcels(orders: DataFrame, parcels: DataFrame, carriers: DataFrame) -> DataFrame:
     """Adds `express_code` and `first_scan` to orders that have a `carrier`, null if untracked.
 
@@ -89,16 +103,16 @@ def stalled_parcels(scans: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Parcels that lay longer than the shipping deadline between two scans.
 
     Time is cut into slots as long as the deadline. A longer wait must cross from one slot to
-    another, so only each slot's first and last scan are sorted, not a parcel's every scan.
+    another, so only each slot's first and last scan are sorted, not a parcel's every scan. A
+    slot's set of times is bounded by its number of seconds.
     """
     limit = rules.deadline_seconds
+    of_slot = named(earliest="array_min(times)", latest="array_max(times)", scans="size(times)")
     slots = (
         _timed(scans.where(f"express_id != {literal(PLACEHOLDER_WAYBILL)}"), rules)
-        .distinct()
         .groupBy(*PARCEL, *named(slot=f"scanned_at DIV {limit}"))
-        .agg(
-            *named(earliest="min(scanned_at)", latest="max(scanned_at)", scans="count(scanned_at)")
-        )
+        .agg(*named(times="collect_set(scanned_at)"))
+        .select(*PARCEL, "slot", *of_slot)
         .where("scans > 0")
     )
     in_order = f"PARTITION BY {', '.join(PARCEL)} ORDER BY slot"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from shopgauge.days import Days
 from shopgauge.frames import listed_rows, stack
-from shopgauge.functions.ratings import RATINGS
+from shopgauge.functions.ratings import RATINGS, REVIEW_COUNTS
 from shopgauge.functions.sql import literal, one_of
 from shopgauge.layouts import Layout
 from shopgauge.operators import cohorts, ratings, refunds, reviews, shipping
@@ -36,7 +36,7 @@ def review_metrics(tables: Tables, days: Days, rules: Rules = STANDARD) -> DataF
     category_counts = by_column_name(["reviews", "positive"], prefix="category_")
     return stack(
         [
-            metrics_long(counts, run_date, by_column_name(reviews.REVIEW_COUNTS)),
+            metrics_long(counts, run_date, by_column_name(REVIEW_COUNTS)),
             metrics_long(by_category, run_date, category_counts, "catalog1").where("value > 0"),
             metrics_long(site, run_date, by_column_name(RATINGS, prefix="site_")),
             metrics_long(by_segment, run_date, by_column_name(RATINGS, "segment_"), "mayjor"),

@@ -21,11 +21,11 @@ logger = logging.getLogger(__name__)
 
 def _as_metrics(results: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per value, with the metric it stands for; that is null under an unexpected key."""
-    widths = Counter(field.file_key[0] for field in fields)
+    widths = Counter(field.cell.key for field in fields)
     expected = table_of(
         results.sparkSession,
         "metric_key, position, width, metric, dimension",
-        [(*field.file_key, widths[field.file_key[0]], *field.key) for field in fields],
+        [(each.cell.key, each.cell.position, widths[each.cell.key], *each.key) for each in fields],
     )
     number = f"try_cast(text AS {VALUE_TYPE})"
     readable = f"values = width AND (text = '{NULL_TEXT}' OR {number} IS NOT NULL)"
@@ -61,7 +61,7 @@ def load_results(
 def values_by_file_key(store: ReportStore, layout: Layout) -> DataFrame:
     """A stored report as `stat_date`, `metric_key`, `position` and `value`, as in its files."""
     values = ", ".join(
-        f"{literal(field.file_key[0])}, {field.file_key[1]}, DOUBLE({field.name})"
+        f"{literal(field.cell.key)}, {field.cell.position}, DOUBLE({field.name})"
         for field in layout.fields
     )
     return store.read(layout).selectExpr(

@@ -85,6 +85,7 @@ def _refund_series(by_class: Series, day: str, measure: str, refund_class: str)
         figures = by_class(spark, data_dir, days)
         return figures.where(f"refund_class = {literal(refund_class)}").select(day, measure)
 
+    refund_series.__doc__ = f"The {measure} of class {refund_class} in `{by_class.__name__}`."
     return refund_series
 
 

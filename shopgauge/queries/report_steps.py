@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.days import ALL_DAYS, DateLike, Days, parse_run_date
+from shopgauge.functions.sql import MONEY, named
 from shopgauge.functions.times import day_id
-from shopgauge.layouts import report_layouts, review_layout
+from shopgauge.layouts import DAY_KEY, report_layouts, review_layout
 from shopgauge.operators import metrics
+from shopgauge.operators.refunds import COMPLETED, REQUESTED, payouts, requests
 from shopgauge.plans.metrics import review_metrics, run_metrics
 from shopgauge.queries import reviews, shipping
 from shopgauge.queries.common import RUN_DATE, open_tables, reported_day
@@ -116,3 +118,22 @@ def refreshed_tracking_gaps(
     table.insert_missing(rows)
     table.update(rows, ["untracked_now"])
     return table.read()
+
+
+def upsert_report_in_stages(
+    spark: SparkSession, data_dir: str, target: str | None = None, days: Days = ALL_DAYS
+) -> DataFrame:
+    """Keeps each day's refund requests and payouts in one row, which each fills on its own."""
+    rows = open_tables(spark, data_dir).refunds
+    deliveries = {REQUESTED: requests(rows, days), COMPLETED: payouts(rows, days)}
+    schema = dict(DAY_KEY)
+    for period in deliveries:
+        schema |= {period: "bigint", f"{period}_money": MONEY}
+    path = f"{target or new_folder(spark, 'history')}/refund_totals"
+    table = KeyedTable(spark, path, schema, monthly=True)
+
+    key = named(id=day_id("stat_date", STANDARD.zone))
+    for period, events in deliveries.items():
+        totals = {period: "count(*)", f"{period}_money": "sum(money)"}
+        table.upsert(events.groupBy("stat_date").agg(*key, *named(**totals)), list(totals))
+    return table.read()

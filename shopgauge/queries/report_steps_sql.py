@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `queries.report_steps`."""
 
-from shopgauge.queries import reports_sql, shipping_sql
+from shopgauge.queries import refunds_sql, reports_sql, shipping_sql
 from shopgauge.queries.reviews_sql import (
     CATEGORY_REVIEWS_DAILY,
     REVIEW_COUNTS_DAILY,
@@ -63,3 +63,14 @@ def _keyed_by_day(figures: str, day: str) -> str:
 STORED_REVIEW_COUNTS = _keyed_by_day(REVIEW_COUNTS_DAILY, "dt")
 FIRST_REPORTED_COMPLIANCE = _keyed_by_day(shipping_sql.SHIPPING_SLA_DAILY, "pay_day")
 REFRESHED_TRACKING_GAPS = _keyed_by_day(shipping_sql.TRACKING_GAPS_AS_OF_RUN, "pay_day")
+
+REFUND_TOTALS = f"""
+    SELECT epoch(stat_date)::BIGINT AS id, * FROM (
+        SELECT dt AS stat_date, count(*) AS requested,
+               sum(refund_price_apply)::DECIMAL(28,2) AS requested_money
+        FROM refunds WHERE dt IS NOT NULL GROUP BY ALL)
+    FULL JOIN (
+        SELECT {refunds_sql.utc_day("finish_time")} AS stat_date, count(*) AS completed,
+               sum({refunds_sql.SETTLED})::DECIMAL(28,2) AS completed_money
+        FROM refunds WHERE refund_status = 41 AND finish_time > 0 GROUP BY ALL) USING (stat_date)
+"""

@@ -7,38 +7,37 @@ from pyspark.sql import DataFrame
 from shopgauge.frames import spread, table_of
 from shopgauge.functions.ratings import WHOLE_SITE, segment_label
 from shopgauge.functions.sql import literal, named
-from shopgauge.layouts import Layout
+from shopgauge.layouts import Field, Layout
 from shopgauge.sources.result_files import NULL_TEXT
 
 
-def write_results(metrics: DataFrame, folder: str, layouts: Sequence[Layout]) -> None:
-    """Adds one file per run date, with every category and segment, reported or not."""
-    formats = set()
-    for field in (field for layout in layouts for field in layout.fields):
-        (metric, _), (key, position) = field.key, field.file_key
-        name, has_label = key.split("+")[0], "+" in key
-        formats.add((metric, name, has_label, position, field.type))
-    lines = metrics.join(
-        table_of(metrics.sparkSession, "metric, name, has_label, position, type", sorted(formats)),
-        "metric",
+def _as_cells(metrics: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Adds to each metric its `line`, `label` and `position`, and its value as `text`."""
+    places = table_of(
+        metrics.sparkSession,
+        "metric, line, position, type",
+        sorted({(each.metric, each.cell.line, each.cell.position, each.type) for each in fields}),
     )
-
-    label = f"""CASE
-        WHEN NOT has_label THEN NULL
-        WHEN startswith(metric, 'site_') THEN {literal(WHOLE_SITE)}
-        WHEN startswith(metric, 'segment_') THEN {segment_label("BIGINT(dimension)")}
-        ELSE coalesce(translate(dimension, '\\t\\r\\n', '   '), '{NULL_TEXT}')
+    label = rf"""CASE split_part(metric, '_', 1)
+        WHEN 'site' THEN {literal(WHOLE_SITE)}
+        WHEN 'segment' THEN {segment_label("BIGINT(dimension)")}
+        WHEN 'category' THEN coalesce(translate(dimension, '\t\r\n', '   '), '{NULL_TEXT}')
     END"""
-    types = sorted({kind for *_, kind in formats})
+    types = sorted({each.type for each in fields})
     number = " ".join(f"WHEN '{kind}' THEN STRING(CAST(value AS {kind}))" for kind in types)
-    text = f"coalesce(CASE type {number} END, '{NULL_TEXT}')"
-    (
-        spread(lines, "run_date")
-        .groupBy("run_date", "name", "dimension", *named(label=label))
-        .agg(*named(cells=f"array_sort(collect_list(struct(position, {text} AS text)))"))
-        .sortWithinPartitions("run_date", "name", "dimension", "label")
-        .selectExpr("run_date", r"concat_ws('\t', name, label, cells.text)")
-        .write.mode("append")
-        .partitionBy("run_date")
-        .text(folder)
+    return metrics.join(places, "metric").selectExpr(
+        "*", f"{label} AS label", f"coalesce(CASE type {number} END, '{NULL_TEXT}') AS text"
+    )
+
+
+def write_results(metrics: DataFrame, folder: str, layouts: Sequence[Layout]) -> None:
+    """Adds one file per run date, with every category and segment, reported or not."""
+    cells = _as_cells(metrics, [field for layout in layouts for field in layout.fields])
+    lines = (
+        spread(cells, "run_date")
+        .groupBy("run_date", "line", "label", "dimension")
+        .agg(*named(cells="array_sort(collect_list(struct(position, text)))"))
+        .sortWithinPartitions("run_date", "line", "label", "dimension")
+        .selectExpr("run_date", r"concat_ws('\t', line, label, cells.text)")
     )
+    lines.write.mode("append").partitionBy("run_date").text(folder)

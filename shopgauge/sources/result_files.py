@@ -6,6 +6,7 @@ its values, and reruns append to the file or add another.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopgauge.frames import no_rows
 from shopgauge.functions.sql import named
 
 NULL_TEXT = "NULL"
@@ -13,6 +14,14 @@ NULL_TEXT = "NULL"
 # The number of key fields on a line of each width. Lines of any other width are not results.
 _KEY_FIELDS = {2: 1, 3: 2, 4: 1, 5: 1, 7: 2}
 
+_RESULT = {
+    "run_date": "date",
+    "metric_key": "string",
+    "position": "int",
+    "text": "string",
+    "values": "int",
+}
+
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """The values on the last line of each `run_date` and `metric_key`, one row each.
@@ -20,13 +29,16 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
     A row has the value's `position` from 1, its `text`, and the line's number of `values`.
     Files are read whole, which is what keeps their lines in order; each holds one day's results.
     """
+    texts = spark.read.text(folder, wholetext=True)
+    if "run_date" not in texts.columns:
+        if texts.inputFiles():
+            raise FileNotFoundError(f"the files of {folder} are not in run_date=YYYY-MM-DD folders")
+        return no_rows(spark, _RESULT)
     widths = ", ".join(f"{width}, {fields}" for width, fields in _KEY_FIELDS.items())
     values = "slice(fields, key_fields + 1, size(fields))"
     return (
-        spark.read.schema("value string, run_date date")
-        .text(folder, wholetext=True)
-        .selectExpr(
-            "run_date",
+        texts.selectExpr(
+            "DATE(run_date) AS run_date",
             "struct(_metadata.file_modification_time, _metadata.file_name) AS file",
             r"posexplode(split(value, '\r?\n')) AS (line_number, line)",
         )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shopgauge.functions.refunds import BEFORE_DELIVERY
 from shopgauge.functions.shipping import ORDINARY_AND_PAID
 from shopgauge.rules import STANDARD, Rules
-from shopgauge.streaming.jobs import LARGE_STATE, StreamJob
+from shopgauge.streaming.jobs import StreamJob, large_state
 from shopgauge.streaming.tables import BatchFolder
 
 
@@ -44,6 +44,6 @@ def live_early_refunds(
     sales_orders: DataFrame, refunds: DataFrame, folder: str, rules: Rules = STANDARD
 ) -> StreamJob:
     """Appends each of the `early_refunds` once, whichever side arrives first."""
-    matches = early_refunds(sales_orders, refunds, rules)
-    output = BatchFolder(matches.sparkSession, f"{folder}/matches", dict(matches.dtypes))
-    return StreamJob(matches, folder, output.append, output.read, "append", LARGE_STATE)
+    spark, matches = refunds.sparkSession, early_refunds(sales_orders, refunds, rules)
+    output = BatchFolder(spark, f"{folder}/matches", dict(matches.dtypes))
+    return StreamJob(matches, folder, output.append, output.read, "append", large_state(spark))

@@ -12,15 +12,23 @@ from shopgauge.functions.sql import literal
 from shopgauge.sources.schemas import SCHEMAS
 from shopgauge.sources.tables import Tables
 
-# For state that grows with the data: on disk rather than on the heap, saved as increments.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
+def large_state(spark: SparkSession) -> Mapping[str, str]:
+    """Settings for state that grows with the data, unless the session has chosen a state store.
+
+    State lives on disk rather than on the heap, is saved in increments, and takes one store per
+    partition for a join instead of four.
+    """
+    return {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK
+
+
 def read_feed(
     spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:

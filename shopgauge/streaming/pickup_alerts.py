@@ -60,11 +60,13 @@ class PickupAlerts:
             lambda: self._orders.merge(with_carrier(paid, self._rules), batch_id),
             lambda: self._parcels.take_in(rows_of(batch, "tracking_scans"), batch_id),
         )
-        orders = self._orders.read()
-        rescanned = _having(orders, changed_parcels, "express_id")
-        with cached(stack([new_orders, rescanned]).select("order_id")) as affected:
-            with cached(_having(orders, affected, "order_id")) as their_rows:
-                self._verdicts.merge(self._judge(their_rows, batch_id), batch_id)
+        old_orders = self._orders.read(before=batch_id)
+        rescanned = _having(old_orders, changed_parcels, "express_id")
+        with (
+            cached(stack([new_orders, rescanned]).select("order_id")) as affected,
+            cached(_having(old_orders, affected, "order_id")) as reopened,
+        ):
+            self._verdicts.merge(self._judge(stack([new_orders, reopened]), batch_id), batch_id)
 
     def _judge(self, orders: DataFrame, batch_id: int) -> DataFrame:
         parcels = prefilter(self._parcels.read(), orders, "express_id")

@@ -6,7 +6,7 @@ from shopgauge.functions.sql import named
 from shopgauge.operators.joins import prefilter
 from shopgauge.operators.tracking import PARCEL, parcel_scans
 from shopgauge.rules import STANDARD, Rules
-from shopgauge.streaming.jobs import LARGE_STATE, StreamJob
+from shopgauge.streaming.jobs import StreamJob, large_state
 from shopgauge.streaming.tables import BatchFolder, MergedTable, by_key
 
 _FIRST_SCAN = {"express_id": "string", "express_code": "string", "first_scan": "bigint"}
@@ -24,8 +24,9 @@ def land_distinct_scans(scans: DataFrame, folder: str) -> StreamJob:
         .agg(*named(is_new="min(batch_time) = max(batch_time)"))
         .where("is_new")
     )
-    landed = BatchFolder(scans.sparkSession, f"{folder}/scans", dict(scans.dtypes))
-    return StreamJob(new_rows, folder, landed.append, landed.read, "update", LARGE_STATE)
+    spark = scans.sparkSession
+    landed = BatchFolder(spark, f"{folder}/scans", dict(scans.dtypes))
+    return StreamJob(new_rows, folder, landed.append, landed.read, "update", large_state(spark))
 
 
 def live_parcel_scans(scans: DataFrame, folder: str, rules: Rules = STANDARD) -> StreamJob:

@@ -7,13 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge import files
-from shopgauge.frames import Schema, ddl, no_rows
+from shopgauge.frames import Schema, ddl, no_rows, stack
 from shopgauge.functions.sql import named
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_NO_SNAPSHOT = -1
-
 
 @dataclass(frozen=True)
 class BatchFolder:
@@ -52,9 +50,10 @@ def by_key(keys: Sequence[str], **merged: str) -> Combine:
 class MergedTable:
     """A keyed table too large to rewrite for each batch.
 
-    A merge stores the batch's changes, and reading combines them with the latest snapshot. A new
-    snapshot is taken every `snapshot_every` batches, after which older folders are no longer read.
-    Without `combine`, rows only accumulate.
+    A merge stores the batch's rows, and reading combines them with those stored before. To keep
+    that quick, every `fan_in` batches are compacted into one folder of the next level, every
+    `fan_in` of those into one above, and so on. A row is thus rewritten only a few times ever.
+    Without `combine`, rows simply accumulate.
     """
 
     def __init__(
@@ -62,35 +61,36 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        combine: Combine | None = None,
-        snapshot_every: int = 32,
+        combine: Combine = lambda rows: rows,
+        fan_in: int = 16,
     ) -> None:
         self._spark, self._path, self._schema = spark, path, schema
-        self._combine, self._snapshot_every = combine, snapshot_every
-        self._snapshots = BatchFolder(spark, f"{path}/snapshots", schema)
+        self._combine, self._fan_in = combine, fan_in
 
     def merge(self, rows: DataFrame, batch_id: int, keep: str = "TRUE") -> DataFrame:
-        """Merges `rows` and returns them as stored. Snapshots hold only rows that meet `keep`."""
-        snapshots = self._snapshots.batch_ids()
-        base = _last_before(snapshots, batch_id)
-        changes = self._changes_after(base)
-        changes.append(rows, batch_id)
-        if batch_id - base >= self._snapshot_every and batch_id not in snapshots:
-            self._snapshots.append(self.read().where(keep), batch_id)
-        return changes.read([batch_id])
+        """Merges `rows` and returns them as stored. Compaction drops the rows that fail `keep`."""
+        level, number = 0, batch_id
+        newest = group = self._group(level, number)
+        group.append(rows, number)
+        while (number + 1) % self._fan_in == 0:
+            compacted = self._combine(group.read()).where(keep)
+            level, number = level + 1, number // self._fan_in
+            group = self._group(level, number)
+            group.append(compacted, number)
+        return newest.read([batch_id])
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before the batch with the given id."""
-        base = _last_before(self._snapshots.batch_ids(), before)
-        changes = self._changes_after(base)
-        rows = changes.read([n for n in changes.batch_ids() if n < before])
-        if base != _NO_SNAPSHOT:
-            rows = rows.unionByName(self._snapshots.read([base]))
-        return self._combine(rows) if self._combine else rows
-
-    def _changes_after(self, snapshot: int) -> BatchFolder:
-        return BatchFolder(self._spark, f"{self._path}/changes-from-{snapshot + 1}", self._schema)
-
-
-def _last_before(snapshots: Sequence[int], batch_id: float) -> int:
-    return max((each for each in snapshots if each < batch_id), default=_NO_SNAPSHOT)
+        parts, covered = [no_rows(self._spark, self._schema)], 0
+        for level in reversed(range(len(files.matching(self._spark, f"{self._path}/level-*")))):
+            batches = self._fan_in**level
+            group = self._group(level, covered // batches)
+            if numbers := [n for n in group.batch_ids() if (n + 1) * batches <= before]:
+                parts.append(group.read(numbers))
+                covered += len(numbers) * batches
+        return self._combine(stack(parts))
+
+    def _group(self, level: int, number: int) -> BatchFolder:
+        """The folders of a level that will be compacted together with the one numbered."""
+        path = f"{self._path}/level-{level}/group-{number // self._fan_in}"
+        return BatchFolder(self._spark, path, self._schema)

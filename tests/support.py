@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.sources.schemas import REPORT_SOURCES, SCHEMAS
+from tests.edge_rows import edge_rows
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -50,7 +51,7 @@ def sample_tables(size: str) -> str:
 
 
 def roughened(data_dir: str, folder: Path) -> str:
-    """A copy of the tables with more nulls, repeated rows, and keys repeated with other values."""
+    """A copy of the tables with more nulls, repeated rows, conflicting keys and edge cases."""
     chance = np.random.default_rng(7)
     for name in SCHEMAS:
         table = pq.read_table(f"{data_dir}/{name}.parquet")
@@ -63,7 +64,7 @@ def roughened(data_dir: str, folder: Path) -> str:
                 table.take(chance.integers(len(table), size=len(table) // 20 + 1)) for _ in range(3)
             )
             conflicts = others.set_column(0, table.field(0), keys.column(0))
-            table = pa.concat_tables([table, repeats, conflicts])
+            table = pa.concat_tables([table, repeats, conflicts, _as_table(name, edge_rows(name))])
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
@@ -82,9 +83,7 @@ def clock(seconds: int) -> str:
     return f"{datetime.fromtimestamp(seconds, UTC):%Y-%m-%d %H:%M:%S}"
 
 
-def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Writes rows of a source table as one Parquet file. Columns left out are null."""
-
+def _as_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     def typed(value, kind: str):
         if kind == "date" and isinstance(value, str):
             return date.fromisoformat(value)
@@ -93,8 +92,13 @@ def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     schema = SCHEMAS[table]
     cells = [{name: typed(value, schema[name]) for name, value in row.items()} for row in rows]
     columns = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
+    return pa.Table.from_pylist(cells, columns)
+
+
+def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
+    """Writes rows of a source table as one Parquet file. Columns left out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(cells, columns), path)
+    pq.write_table(_as_table(table, rows), path)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:

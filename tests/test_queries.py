@@ -22,6 +22,7 @@ _SQL_NAMES = {
     "publish_latest_reports": "LATEST_PUBLISHED_VALUES",
     "quarantine_bad_scans": "SCAN_VERDICT_COUNTS",
     "search_documents": "DOCUMENT_MATCHES",
+    "upsert_report_in_stages": "REFUND_TOTALS",
 }
 _TESTED_BY_READING_BACK = {"export_result_files"}
 _NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")

@@ -6,10 +6,9 @@ from decimal import Decimal
 import pytest
 
 from shopgauge.days import ALL_DAYS, Days
-from shopgauge.functions.ratings import RATINGS
+from shopgauge.functions.ratings import RATINGS, REVIEW_COUNTS
 from shopgauge.layouts import Layout, delivery_layout, refund_layout, report_layouts, review_layout
 from shopgauge.operators.cohorts import sold_per_day
-from shopgauge.operators.reviews import REVIEW_COUNTS
 from shopgauge.operators.shipping import due_orders, late_dispatches
 from shopgauge.plans.reports import report_rows
 from shopgauge.rules import DAY, HOUR, STANDARD, Rules

@@ -17,7 +17,7 @@ from shopgauge.operators.tracking import parcel_scans
 from shopgauge.rules import STANDARD
 from shopgauge.sources.tables import Tables
 from shopgauge.streaming.delivery_close import DeliveryClose
-from shopgauge.streaming.jobs import LARGE_STATE, StreamJob, feed_tables
+from shopgauge.streaming.jobs import StreamJob, feed_tables
 from shopgauge.streaming.live_jobs import LIVE_JOBS
 from shopgauge.streaming.pickup_alerts import PickupAlerts
 from shopgauge.streaming.scans import land_distinct_scans
@@ -98,7 +98,7 @@ def test_a_stream_ends_like_the_batch_despite_a_crash(spark, rough_tables, feeds
     _crash_then_catch_up(job)
 
     assert_same_rows(job.result(), expected(tables))
-    assert all(spark.conf.get(setting, None) is None for setting in LARGE_STATE)
+    assert all(spark.conf.get(setting, None) is None for setting in job.default_settings)
 
 
 def test_a_running_job_takes_bounded_batches_into_state_on_disk(spark, feeds, tmp_path):
@@ -117,15 +117,19 @@ def test_a_running_job_takes_bounded_batches_into_state_on_disk(spark, feeds, tm
     assert job.result().count() == len(EXAMPLE["tracking_scans"])
 
 
-def test_a_merged_table_reads_the_same_across_snapshots_and_replays(spark, tmp_path):
+def test_a_merged_table_reads_the_same_across_compactions_and_replays(spark, tmp_path):
     schema, summed = {"k": "int", "n": "bigint"}, by_key(["k"], n="sum(n)")
-    table = MergedTable(spark, str(tmp_path), schema, summed, snapshot_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 4, 4):
+    table = MergedTable(spark, str(tmp_path), schema, summed, fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5):
         table.merge(spark.sql(f"SELECT explode(array(1, 2)) AS k, {2**batch_id}L AS n"), batch_id)
-    assert_same_rows(table.read(), [(1, 31), (2, 31)])
+    assert_same_rows(table.read(), [(1, 63), (2, 63)])
     assert_same_rows(table.read(before=3), [(1, 7), (2, 7)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
+    interrupted_compaction = tmp_path / "level-1" / "group-1" / "batch=2"
+    (interrupted_compaction / "_SUCCESS").unlink()
+    assert_same_rows(table.read(), [(1, 63), (2, 63)])
+
 
 def _scan(waybill: str, hours: int) -> dict:
     time = clock(hours_after_payment(hours))
