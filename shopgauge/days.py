@@ -12,10 +12,14 @@ from shopgauge.functions.sql import literal
 DateLike = date | str
 
 
+def today(zone: str) -> date:
+    return datetime.now(ZoneInfo(zone)).date()
+
+
 def parse_run_date(value: DateLike | None, zone: str = "UTC") -> date:
     """A calendar date from a date or ISO text; today in `zone` when there is no value."""
     if value is None:
-        return datetime.now(ZoneInfo(zone)).date()
+        return today(zone)
     if isinstance(value, date) and not isinstance(value, datetime):
         return value
     try:

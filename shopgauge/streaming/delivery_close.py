@@ -4,10 +4,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from shopgauge.days import Days
+from shopgauge.days import Days, today
+from shopgauge.frames import stack
 from shopgauge.functions.refunds import BEFORE_DELIVERY
 from shopgauge.functions.shipping import ORDINARY_AND_PAID, scan_time
-from shopgauge.functions.sql import literal, only_if
+from shopgauge.functions.sql import literal
 from shopgauge.functions.times import local_day
 from shopgauge.layouts import delivery_layout
 from shopgauge.operators.joins import prefilter
@@ -16,14 +17,15 @@ from shopgauge.operators.tracking import match_parcels, parcel_scans, with_carri
 from shopgauge.plans.metrics import delivery_metrics_of
 from shopgauge.plans.reports import assemble
 from shopgauge.rules import STANDARD, Rules
-from shopgauge.session import cached, together
+from shopgauge.session import together
 from shopgauge.sources.schemas import SCHEMAS
-from shopgauge.streaming.jobs import StreamJob, interleave
-from shopgauge.streaming.scans import FirstScans
+from shopgauge.streaming.jobs import StreamJob, interleave, rows_of
+from shopgauge.streaming.scans import parcel_table
 from shopgauge.streaming.tables import BatchFolder, MergedTable, by_key
 
 _FEEDS = ("sales_orders", "tracking_scans", "refunds")
-_DATED = {"feed": "string", "event_day": "date"}
+_CLOCK = {"feed": "string", "reached": "date"}
+_latest_per_feed = by_key(["feed"], reached="max(reached)")
 
 
 class DeliveryClose:
@@ -41,13 +43,12 @@ class DeliveryClose:
         self._spark = spark = carriers.sparkSession
         self._carriers, self._folder, self._rules = carriers, folder, rules
         self._layout = delivery_layout(rules)
-        self._orders = MergedTable(spark, f"{folder}/orders", _DATED | SCHEMAS["sales_orders"])
-        self._refunds = MergedTable(spark, f"{folder}/refunds", _DATED | SCHEMAS["refunds"])
-        self._parcels = FirstScans(spark, f"{folder}/parcels", rules)
-        self._latest_days = by_key(["feed"], event_day="max(event_day)")
-        self._clocks = MergedTable(spark, f"{folder}/clocks", _DATED, self._latest_days)
+        self._orders = MergedTable(spark, f"{folder}/orders", SCHEMAS["sales_orders"])
+        self._refunds = MergedTable(spark, f"{folder}/refunds", SCHEMAS["refunds"])
+        self._parcels = parcel_table(spark, folder)
+        self._clocks = MergedTable(spark, f"{folder}/clocks", _CLOCK, _latest_per_feed)
         any_row = {column: kind for feed in _FEEDS for column, kind in SCHEMAS[feed].items()}
-        self.late_rows = BatchFolder(spark, f"{folder}/late_rows", _DATED | any_row)
+        self.late_rows = BatchFolder(spark, f"{folder}/late_rows", {"feed": "string"} | any_row)
         self.report = BatchFolder(spark, f"{folder}/{self._layout.table}", self._layout.schema)
 
     def job(
@@ -60,40 +61,50 @@ class DeliveryClose:
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         was_closed = self._closed_through(self._clocks.read(before=batch_id))
-        with cached(self._dated(batch)) as dated:
-            self._land(dated, batch_id, was_closed)
+        open_days = Days(first=was_closed and was_closed + timedelta(1))
+        together(
+            self._spark,
+            lambda: self._land(batch, batch_id, open_days),
+            lambda: self.late_rows.append(batch.where(self._is_late(was_closed)), batch_id),
+        )
         now_closed = self._closed_through(self._clocks.read())
         if now_closed != was_closed:
-            closing = Days(was_closed and was_closed + timedelta(1), now_closed)
-            self.report.append(self._report_rows(closing), batch_id)
-
-    def _dated(self, batch: DataFrame) -> DataFrame:
-        """The rows that can matter to the report, with the `event_day` each speaks of."""
-        zone = self._rules.zone
-        event_day = f"""CASE feed
-            WHEN 'sales_orders' THEN {only_if(ORDINARY_AND_PAID, local_day("pay_time", zone))}
-            WHEN 'tracking_scans' THEN {local_day(scan_time(zone), zone)}
-            WHEN 'refunds' THEN {only_if(BEFORE_DELIVERY, "dt")}
-        END"""
-        return batch.selectExpr("*", f"{event_day} AS event_day").where("event_day IS NOT NULL")
+            self.report.append(self._report_rows(Days(open_days.first, now_closed)), batch_id)
 
     def _closed_through(self, clocks: DataFrame) -> date | None:
-        reached = [row.event_day for row in clocks.collect()]
+        reached = [row.reached for row in clocks.collect()]
         return self._layout.stat_date(min(reached)) if len(reached) == len(_FEEDS) else None
 
-    def _land(self, dated: DataFrame, batch_id: int, closed: date | None) -> None:
-        is_open = "TRUE" if closed is None else f"event_day > {literal(closed)}"
-        last_seen = f"date_add({literal(closed)}, {self._rules.days_filed_after_payment})"
-        is_late = f"event_day <= if(feed = 'sales_orders', {literal(closed)}, {last_seen})"
-        orders, scans, refunds = (dated.where(f"feed = {literal(feed)}") for feed in _FEEDS)
-        together(
+    def _is_late(self, closed_through: date | None) -> str:
+        if closed_through is None:
+            return "FALSE"
+        zone, closed = self._rules.zone, Days(last=closed_through)
+        seen = closed.widened(after=self._rules.days_filed_after_payment)
+        return f"""CASE feed
+            WHEN 'sales_orders' THEN {ORDINARY_AND_PAID} AND {closed.holds_epoch("pay_time", zone)}
+            WHEN 'refunds' THEN {BEFORE_DELIVERY} AND {seen.holds("dt")}
+            ELSE {local_day(scan_time(zone), zone)} <= {literal(seen.last)}
+        END"""
+
+    def _land(self, batch: DataFrame, batch_id: int, open_days: Days) -> None:
+        """Keeps what the open days will need, and moves each feed's clock on."""
+        zone = self._rules.zone
+        open_order = f"{ORDINARY_AND_PAID} AND {open_days.holds_epoch('pay_time', zone)}"
+        open_refund = f"{BEFORE_DELIVERY} AND {open_days.holds('dt')}"
+        orders, scans, refunds = (rows_of(batch, feed) for feed in _FEEDS)
+        landed = together(
             self._spark,
-            lambda: self._orders.merge(orders.where(is_open), batch_id, keep=is_open),
-            lambda: self._refunds.merge(refunds.where(is_open), batch_id, keep=is_open),
+            lambda: self._orders.merge(orders.where(open_order), batch_id, keep=open_order),
             lambda: self._parcels.merge(parcel_scans(scans, self._rules), batch_id),
-            lambda: self._clocks.merge(self._latest_days(dated), batch_id),
-            lambda: self.late_rows.append(dated.where(is_late), batch_id),
+            lambda: self._refunds.merge(refunds.where(open_refund), batch_id, keep=open_refund),
+        )
+        days = (local_day("pay_time", zone), local_day("last_scan", zone), "dt")
+        reached = stack(
+            rows.selectExpr(f"{literal(feed)} AS feed", f"{day} AS reached")
+            for feed, rows, day in zip(_FEEDS, landed, days)
         )
+        not_in_future = Days(last=today(zone)).holds("reached")
+        self._clocks.merge(_latest_per_feed(reached.where(not_in_future)), batch_id)
 
     def _report_rows(self, days: Days) -> DataFrame:
         rules = self._rules

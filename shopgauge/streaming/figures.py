@@ -5,6 +5,7 @@ stored table and replaces the months in which a row changed.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,10 @@ from shopgauge.operators.reviews import item_review_counts
 from shopgauge.operators.sales import dispatch_windows
 from shopgauge.rules import STANDARD, Rules
 from shopgauge.sinks.tables import KeyedTable
-from shopgauge.streaming.jobs import StreamJob
+from shopgauge.streaming.jobs import StreamJob, state_partitions
+
+# A job without a join shuffles only each task's daily totals, however large the cluster is.
+_WITHOUT_JOIN = state_partitions(2)
 
 
 def _kept_current(figures: DataFrame, folder: str, keys: Sequence[str], day: str) -> StreamJob:
@@ -27,7 +31,8 @@ def _kept_current(figures: DataFrame, folder: str, keys: Sequence[str], day: str
 
 def live_review_counts(item_reviews: DataFrame, folder: str) -> StreamJob:
     """Each day's item review counts."""
-    return _kept_current(item_review_counts(item_reviews), folder, ["dt"], "dt")
+    job = _kept_current(item_review_counts(item_reviews), folder, ["dt"], "dt")
+    return replace(job, settings=_WITHOUT_JOIN)
 
 
 def live_segment_ratings(order_reviews: DataFrame, shops: DataFrame, folder: str) -> StreamJob:
@@ -48,4 +53,5 @@ def live_dispatch_windows(
 ) -> StreamJob:
     """Payments and timely dispatches over sliding windows."""
     windows = dispatch_windows(sales_orders, rules=rules)
-    return _kept_current(windows, folder, ["window_start"], local_day("window_start", "UTC"))
+    job = _kept_current(windows, folder, ["window_start"], local_day("window_start", "UTC"))
+    return replace(job, settings=_WITHOUT_JOIN)

@@ -1,7 +1,6 @@
 """Reading feeds, and running a job over them continuously or until it has caught up."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.frames import ddl, stack
 from shopgauge.functions.sql import literal
+from shopgauge.session import configured
 from shopgauge.sources.schemas import SCHEMAS
 from shopgauge.sources.tables import Tables
 
@@ -16,6 +16,7 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
@@ -23,12 +24,17 @@ _STATE_ON_DISK = {
 def large_state(spark: SparkSession) -> Mapping[str, str]:
     """Settings for state that grows with the data, unless the session has chosen a state store.
 
-    State lives on disk rather than on the heap, is saved in increments, and takes one store per
-    partition for a join instead of four.
+    State lives on disk rather than on the heap, is saved in increments, is not counted on every
+    write, and takes one store per partition for a join instead of four.
     """
     return {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK
 
 
+def state_partitions(count: int) -> Mapping[str, str]:
+    """The setting for how many stores hold a job's state, which its first run fixes for good."""
+    return {"spark.sql.shuffle.partitions": str(count)}
+
+
 def read_feed(
     spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
@@ -59,7 +65,7 @@ class StreamJob:
     """A stream, what to do with each of its batches, and how to read the outcome.
 
     After a stop Spark replays the unfinished batch under the same id, so `store_batch` must give
-    the same outcome when it is called twice.
+    the same outcome when it is called twice. `settings` apply to this job's queries only.
     """
 
     stream: DataFrame
@@ -67,7 +73,7 @@ class StreamJob:
     store_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
-    default_settings: Mapping[str, str] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keeps running, and looks for new rows at the given interval."""
@@ -78,7 +84,7 @@ class StreamJob:
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with _defaults(self.stream.sparkSession, self.default_settings):
+        with configured(self.stream.sparkSession, self.settings):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -86,16 +92,3 @@ class StreamJob:
                 .trigger(**trigger)
                 .start()
             )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Applies the settings that the session leaves open, while a starting query copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

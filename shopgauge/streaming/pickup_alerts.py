@@ -6,11 +6,11 @@ from shopgauge.frames import stack
 from shopgauge.functions.shipping import ORDINARY_AND_PAID, in_time
 from shopgauge.functions.sql import named
 from shopgauge.operators.joins import join_summary, prefilter
-from shopgauge.operators.tracking import match_parcels, with_carrier
+from shopgauge.operators.tracking import PARCEL, match_parcels, parcel_scans, with_carrier
 from shopgauge.rules import STANDARD, Rules
 from shopgauge.session import cached, together
 from shopgauge.streaming.jobs import StreamJob, interleave, rows_of
-from shopgauge.streaming.scans import FirstScans
+from shopgauge.streaming.scans import parcel_table
 from shopgauge.streaming.tables import MergedTable, by_key
 
 _ORDER = {"order_id": "bigint", "pay_time": "bigint", "express_id": "string", "carrier": "string"}
@@ -35,7 +35,7 @@ class PickupAlerts:
         self._spark = spark = carriers.sparkSession
         self._carriers, self._folder, self._rules = carriers, folder, rules
         self._orders = MergedTable(spark, f"{folder}/orders", _ORDER)
-        self._parcels = FirstScans(spark, f"{folder}/parcels", rules)
+        self._parcels = parcel_table(spark, folder)
         self._verdicts = MergedTable(
             spark,
             f"{folder}/alerts",
@@ -58,7 +58,7 @@ class PickupAlerts:
         new_orders, changed_parcels = together(
             self._spark,
             lambda: self._orders.merge(with_carrier(paid, self._rules), batch_id),
-            lambda: self._parcels.take_in(rows_of(batch, "tracking_scans"), batch_id),
+            lambda: self._merge_first_scans(rows_of(batch, "tracking_scans"), batch_id),
         )
         old_orders = self._orders.read(before=batch_id)
         rescanned = _having(old_orders, changed_parcels, "express_id")
@@ -68,6 +68,16 @@ class PickupAlerts:
         ):
             self._verdicts.merge(self._judge(stack([new_orders, reopened]), batch_id), batch_id)
 
+    def _merge_first_scans(self, scans: DataFrame, batch_id: int) -> DataFrame:
+        """Stores and returns the parcels whose first scan is new, or earlier than the known one."""
+        known = prefilter(self._parcels.read(before=batch_id), scans, "express_id")
+        earlier = (
+            parcel_scans(scans, self._rules)
+            .join(known.selectExpr(*PARCEL, "first_scan AS known_scan"), list(PARCEL), "left")
+            .where("known_scan IS NULL OR first_scan < known_scan")
+        )
+        return self._parcels.merge(earlier, batch_id)
+
     def _judge(self, orders: DataFrame, batch_id: int) -> DataFrame:
         parcels = prefilter(self._parcels.read(), orders, "express_id")
         return (

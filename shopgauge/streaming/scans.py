@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.functions.sql import named
-from shopgauge.operators.joins import prefilter
 from shopgauge.operators.tracking import PARCEL, parcel_scans
 from shopgauge.rules import STANDARD, Rules
 from shopgauge.streaming.jobs import StreamJob, large_state
 from shopgauge.streaming.tables import BatchFolder, MergedTable, by_key
 
-_FIRST_SCAN = {"express_id": "string", "express_code": "string", "first_scan": "bigint"}
+_PARCEL_SCANS = dict.fromkeys(PARCEL, "string") | {"first_scan": "bigint", "last_scan": "bigint"}
 
 
 def land_distinct_scans(scans: DataFrame, folder: str) -> StreamJob:
@@ -29,34 +28,17 @@ def land_distinct_scans(scans: DataFrame, folder: str) -> StreamJob:
     return StreamJob(new_rows, folder, landed.append, landed.read, "update", large_state(spark))
 
 
+def parcel_table(spark: SparkSession, folder: str) -> MergedTable:
+    """A job's table of each parcel's first and last scan, into which `parcel_scans` merge."""
+    extremes = by_key(PARCEL, first_scan="min(first_scan)", last_scan="max(last_scan)")
+    return MergedTable(spark, f"{folder}/parcels", _PARCEL_SCANS, extremes)
+
+
 def live_parcel_scans(scans: DataFrame, folder: str, rules: Rules = STANDARD) -> StreamJob:
     """Keeps the first and last valid scan of every parcel, in whatever order scans arrive."""
-    parcels = MergedTable(
-        scans.sparkSession,
-        f"{folder}/parcels",
-        _FIRST_SCAN | {"last_scan": "bigint"},
-        by_key(PARCEL, first_scan="min(first_scan)", last_scan="max(last_scan)"),
-    )
+    parcels = parcel_table(scans.sparkSession, folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parcels.merge(parcel_scans(batch, rules), batch_id)
 
     return StreamJob(scans, folder, merge, parcels.read)
-
-
-class FirstScans(MergedTable):
-    """The first scan of every parcel seen so far, for jobs that match orders against it."""
-
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD) -> None:
-        super().__init__(spark, path, _FIRST_SCAN, by_key(PARCEL, first_scan="min(first_scan)"))
-        self._rules = rules
-
-    def take_in(self, scans: DataFrame, batch_id: int) -> DataFrame:
-        """Merges a batch of raw scans, and returns the parcels whose first scan it changed."""
-        known = prefilter(self.read(before=batch_id), scans, "express_id")
-        earlier = (
-            parcel_scans(scans, self._rules)
-            .join(known.withColumnRenamed("first_scan", "known_scan"), list(PARCEL), "left")
-            .where("known_scan IS NULL OR first_scan < known_scan")
-        )
-        return self.merge(earlier, batch_id)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from datetime import date, timedelta
 from itertools import product
@@ -13,15 +14,20 @@ from shopgauge.frames import listed_rows, table_of
 from shopgauge.functions.ratings import SCORES
 from shopgauge.functions.shipping import PLACEHOLDER_WAYBILL
 from shopgauge.functions.sql import literal, named
+from shopgauge.layouts import report_layouts
 from shopgauge.operators import joins
 from shopgauge.operators.cohorts import refunded_per_day
 from shopgauge.operators.graphs import connected_components, shortest_distances
 from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.operators.ranks import median, with_rows_before
 from shopgauge.operators.ratings import rank_in_segment
+from shopgauge.operators.reviews import worst_products
 from shopgauge.operators.tracking import attach_first_scan, stalled_parcels
+from shopgauge.plans.metrics import run_metrics
 from shopgauge.rules import HOUR
-from tests.support import assert_same_rows, clock, epoch, executed_plan, settings
+from shopgauge.session import configured
+from shopgauge.sources.tables import Tables
+from tests.support import assert_same_rows, clock, epoch, executed_plan
 
 # Spark's limits, scaled down until a test's few rows count as large.
 _AS_IF_LARGE = {
@@ -37,7 +43,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
         "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload"
     )
     summary = rows.groupBy("key").count()
-    with settings(spark, _AS_IF_LARGE):
+    with configured(spark, _AS_IF_LARGE):
         joined = join_summary(rows, summary, ["key"], "left")
         per_key = joined.groupBy("key").agg(*named(pairs="sum(count)", payload="max(payload)"))
         totals = per_key.selectExpr("sum(pairs)", "max(payload)")
@@ -51,7 +57,7 @@ def test_orders_on_the_placeholder_waybill_are_split(spark):
     orders = ids.selectExpr("xxhash64(id) AS order_id", waybill, "'中通' AS express_company")
     scans = ids.selectExpr(waybill, "'zt' AS express_code", "'2015-01-24 09:30:00' AS express_time")
     carriers = table_of(spark, "express_code, express_company", [("zt", "中通快递")])
-    with settings(spark, _AS_IF_LARGE):
+    with configured(spark, _AS_IF_LARGE):
         tracked = attach_first_scan(orders, scans, carriers)
         totals = tracked.selectExpr("count(first_scan)", "max(order_id)")
         assert totals.collect()[0][0] == 90_000
@@ -98,6 +104,24 @@ def test_prefilter_matches_keys_of_different_widths(spark):
     assert prefilter(spark.range(10), wanted, "id").count() == 10
 
 
+def test_top_products_are_cut_before_the_shuffle_by_category(spark, example_tables):
+    tables = Tables.from_folder(spark, example_tables)
+    plan = executed_plan(worst_products(tables.item_reviews, tables.goods, tables.categories))
+    assert "row_number(), 10, Partial" in plan
+    assert "goods_img" not in plan
+
+
+def test_a_run_reads_only_what_it_needs_and_broadcasts_only_bitmaps(spark, example_tables):
+    tables = Tables.from_folder(spark, example_tables)
+    with configured(spark, _AS_IF_LARGE):
+        plan = executed_plan(run_metrics(tables, [date(2015, 1, 28)], report_layouts()))
+    assert "GreaterThanOrEqual(finish_time,1422316800)" in plan
+    assert "GreaterThanOrEqual(dt,2014-10-20)" in plan
+    assert not re.search("goods_price|Cartesian|NestedLoop|EvalPython|SinglePartition", plan)
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput .*", plan)
+    assert broadcasts and all("bitmap_word" in each for each in broadcasts)
+
+
 def test_banded_median_is_exact(spark):
     chance = random.Random(1)
     sizes = {"odd": 301, "even": 300, "single": 1, None: 2}

@@ -15,6 +15,7 @@ from shopgauge.operators.reviews import item_review_counts
 from shopgauge.operators.sales import dispatch_windows
 from shopgauge.operators.tracking import parcel_scans
 from shopgauge.rules import STANDARD
+from shopgauge.session import configured
 from shopgauge.sources.tables import Tables
 from shopgauge.streaming.delivery_close import DeliveryClose
 from shopgauge.streaming.jobs import StreamJob, feed_tables
@@ -23,12 +24,12 @@ from shopgauge.streaming.pickup_alerts import PickupAlerts
 from shopgauge.streaming.scans import land_distinct_scans
 from shopgauge.streaming.tables import MergedTable, by_key
 from tests.example import EXAMPLE, hours_after_payment
-from tests.support import assert_same_rows, clock, settings, write_rows
+from tests.support import assert_same_rows, clock, write_rows
 
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
@@ -91,6 +92,7 @@ def test_a_stream_ends_like_the_batch_despite_a_crash(spark, rough_tables, feeds
     tables, (fed, expected) = Tables.from_folder(spark, rough_tables), _AS_BATCH[name]
     rows = {table: tables.open(table).toArrow().to_pylist() for table in fed}
 
+    session_settings = spark.conf.getAll
     feeds.deliver(**{table: each[::2] for table, each in rows.items()})
     job = LIVE_JOBS[name](feeds.tables, tables, f"{tmp_path}/job", STANDARD)
     job.catch_up()
@@ -98,7 +100,7 @@ def test_a_stream_ends_like_the_batch_despite_a_crash(spark, rough_tables, feeds
     _crash_then_catch_up(job)
 
     assert_same_rows(job.result(), expected(tables))
-    assert all(spark.conf.get(setting, None) is None for setting in job.default_settings)
+    assert spark.conf.getAll == session_settings
 
 
 def test_a_running_job_takes_bounded_batches_into_state_on_disk(spark, feeds, tmp_path):
