@@ -34,12 +34,13 @@ def positive_or_null(score: str) -> str:
     return only_if(f"{score} > 0", score)
 
 
-def score_means(weight: str = "1") -> dict[str, str]:
-    """Aggregates for the mean of each score, over the reviews that gave that score."""
-    return {
-        score: f"sum({positive_or_null(score)} * {weight}) / sum({only_if(f'{score} > 0', weight)})"
-        for score in SCORES
-    }
+def score_totals(weight: str = "1") -> dict[str, str]:
+    """Aggregates for the `reviews`, and for each score its stars and how often it was given."""
+    totals = {"reviews": f"sum({weight})"}
+    for score in SCORES:
+        totals[f"{score}_stars"] = f"sum({positive_or_null(score)} * {weight})"
+        totals[f"{score}_given"] = f"sum({only_if(f'{score} > 0', weight)})"
+    return totals
 
 
 def overall_rating(

@@ -11,8 +11,7 @@ from shopgauge.functions.ratings import (
     SCORES,
     WHOLE_SITE,
     overall_rating,
-    positive_or_null,
-    score_means,
+    score_totals,
     segment_label,
 )
 from shopgauge.functions.shipping import PAID
@@ -28,15 +27,22 @@ TIE_TOLERANCE = 1e-9
 _RATING_BAND = 0.001
 
 
-def _ratings_per(reviews: DataFrame, *keys: str, weight: str = "1") -> DataFrame:
-    return (
-        reviews.where(COUNTED_RATING)
-        .groupBy(*keys)
-        .agg(*named(reviews=f"sum({weight})", **score_means(weight)))
-        .selectExpr("*", f"{overall_rating()} AS overall")
+def _totals_per(reviews: DataFrame, *keys: str, weight: str = "1") -> DataFrame:
+    return reviews.where(COUNTED_RATING).groupBy(*keys).agg(*named(**score_totals(weight)))
+
+
+def as_ratings(totals: DataFrame, *keys: str) -> DataFrame:
+    """Turns `score_totals` into the mean of each score, where it was given, and their `overall`."""
+    means = (f"{ratio(f'{score}_stars', f'{score}_given')} AS {score}" for score in SCORES)
+    return totals.selectExpr(*keys, "reviews", *means).selectExpr(
+        "*", f"{overall_rating()} AS overall"
     )
 
 
+def _ratings_per(reviews: DataFrame, key: str) -> DataFrame:
+    return as_ratings(_totals_per(reviews, key), key)
+
+
 def with_segments(order_reviews: DataFrame, shops: DataFrame) -> DataFrame:
     """Each review of a known shop once per segment (`mayjor`), weighted by `shop_rows`."""
     segments = shops.groupBy("shop_id", "mayjor").agg(*named(shop_rows="count(*)"))
@@ -48,10 +54,15 @@ def site_ratings(order_reviews: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     return _ratings_per(order_reviews.where(days.holds("dt")), "dt")
 
 
-def segment_ratings(order_reviews: DataFrame, shops: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
-    """Ratings per day and segment code. Works on a stream of reviews too."""
+def segment_totals(order_reviews: DataFrame, shops: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+    """`score_totals` per day and segment code, which unlike means can be added up."""
     reviews = with_segments(order_reviews.where(days.holds("dt")), shops)
-    return _ratings_per(reviews, "dt", "mayjor", weight="shop_rows")
+    return _totals_per(reviews, "dt", "mayjor", weight="shop_rows")
+
+
+def segment_ratings(order_reviews: DataFrame, shops: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+    """Ratings per day and segment code."""
+    return as_ratings(segment_totals(order_reviews, shops, days), "dt", "mayjor")
 
 
 def labelled_ratings(
@@ -76,25 +87,16 @@ def rolling_shop_ratings(order_reviews: DataFrame, rules: Rules = STANDARD) -> D
     A shop has one row per day before the window is applied, however many reviews it gets. A
     window is the difference of two running totals, so its length costs nothing.
     """
-    totals = {"reviews": "count(*)"}
-    for score in SCORES:
-        totals[f"{score}_stars"] = f"sum({positive_or_null(score)})"
-        totals[f"{score}_given"] = f"count_if({score} > 0)"
-    daily = (
-        order_reviews.where(f"{COUNTED_RATING} AND shop_id IS NOT NULL AND dt IS NOT NULL")
-        .groupBy("shop_id", "dt")
-        .agg(*named(day_number="unix_date(dt)", **totals))
-    )
+    keys = ("shop_id", "dt")
+    daily = _totals_per(order_reviews.dropna(subset=keys), *keys)
 
     def trailing(total: str) -> str:
         up_to = "PARTITION BY shop_id ORDER BY day_number RANGE BETWEEN UNBOUNDED PRECEDING AND"
         expired = f"sum({total}) OVER ({up_to} {rules.cohort_days} PRECEDING)"
-        return f"sum({total}) OVER ({up_to} CURRENT ROW) - coalesce({expired}, 0)"
+        return f"sum({total}) OVER ({up_to} CURRENT ROW) - coalesce({expired}, 0) AS {total}"
 
-    means = {s: ratio(trailing(f"{s}_stars"), trailing(f"{s}_given")) for s in SCORES}
-    return daily.select("shop_id", "dt", *named(reviews=trailing("reviews"), **means)).selectExpr(
-        "*", f"{overall_rating()} AS overall"
-    )
+    numbered = daily.selectExpr("*", "unix_date(dt) AS day_number")
+    return as_ratings(numbered.selectExpr(*keys, *map(trailing, score_totals())), *keys)
 
 
 def rank_in_segment(order_reviews: DataFrame, shops: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def event_totals(
 
 
 def payout_counts(refunds: DataFrame, exemptions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Number and money of payouts per day and class that occurs. Works on a stream too."""
+    """Number and money of payouts per day and class that occurs."""
     return (
         with_exemptions(payouts(refunds, rules=rules), exemptions)
         .selectExpr("*", "stat_date AS finish_day", f"{refund_class(rules)} AS refund_class")

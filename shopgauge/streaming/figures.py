@@ -1,57 +1,96 @@
 """Daily figures kept current by the very operators that the batch reports use.
 
-Their state is a few rows per calendar day, so it needs no expiry. Each batch compares it with the
-stored table and replaces the months in which a row changed.
+Their running totals are a few rows per calendar day, so they need no expiry. Each batch compares
+them with the stored table and replaces the months in which a row changed.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shopgauge.frames import no_rows
 from shopgauge.functions.times import local_day
-from shopgauge.operators.ratings import segment_ratings
+from shopgauge.operators.joins import prefilter
+from shopgauge.operators.ratings import as_ratings, segment_totals
 from shopgauge.operators.refunds import payout_counts
 from shopgauge.operators.reviews import item_review_counts
 from shopgauge.operators.sales import dispatch_windows
 from shopgauge.rules import STANDARD, Rules
 from shopgauge.sinks.tables import KeyedTable
 from shopgauge.streaming.jobs import StreamJob, state_partitions
+from shopgauge.streaming.tables import MergedTable, Transform, by_key
 
-# A job without a join shuffles only each task's daily totals, however large the cluster is.
-_WITHOUT_JOIN = state_partitions(2)
+# Only each task's daily totals are shuffled, however large the cluster is.
+_SMALL_STATE = state_partitions(2)
 
 
-def _kept_current(figures: DataFrame, folder: str, keys: Sequence[str], day: str) -> StreamJob:
-    table = KeyedTable(
-        figures.sparkSession, f"{folder}/table", dict(figures.dtypes), keys, day, monthly=True
+def _table_for(figures: DataFrame, folder: str, keys: Sequence[str], day: str) -> KeyedTable:
+    schema = dict(figures.dtypes)
+    return KeyedTable(figures.sparkSession, f"{folder}/table", schema, keys, day, monthly=True)
+
+
+def _aggregated_in_state(figures: DataFrame, folder: str, key: str, day: str) -> StreamJob:
+    table = _table_for(figures, folder, [key], day)
+    return StreamJob(
+        figures, folder, lambda rows, _: table.sync(rows), table.read, "complete", _SMALL_STATE
     )
-    return StreamJob(figures, folder, lambda rows, _: table.sync(rows), table.read, "complete")
+
+
+def _summed_per_batch(
+    stream: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    totals_of: Transform,
+    figures_of: Transform = lambda totals: totals,
+) -> StreamJob:
+    """Adds up each batch's totals, whose first key is their day, outside Spark's state store.
+
+    This is for figures that join a lookup: only a stateless query can split a hot key.
+    """
+    spark = stream.sparkSession
+    no_totals = totals_of(no_rows(spark, dict(stream.dtypes)))
+    schema = dict(no_totals.dtypes)
+    sums = {name: f"CAST(sum({name}) AS {schema[name]})" for name in schema if name not in keys}
+    totals = MergedTable(spark, f"{folder}/totals", schema, by_key(keys, **sums))
+    table = _table_for(figures_of(no_totals), folder, keys, day=keys[0])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals.merge(totals_of(batch), batch_id)
+        table.sync(figures_of(totals.read()))
+
+    return StreamJob(stream, folder, add, table.read)
 
 
 def live_review_counts(item_reviews: DataFrame, folder: str) -> StreamJob:
     """Each day's item review counts."""
-    job = _kept_current(item_review_counts(item_reviews), folder, ["dt"], "dt")
-    return replace(job, settings=_WITHOUT_JOIN)
+    return _aggregated_in_state(item_review_counts(item_reviews), folder, key="dt", day="dt")
+
+
+def live_dispatch_windows(
+    sales_orders: DataFrame, folder: str, rules: Rules = STANDARD
+) -> StreamJob:
+    """Payments and timely dispatches over sliding windows."""
+    windows = dispatch_windows(sales_orders, rules=rules)
+    return _aggregated_in_state(windows, folder, "window_start", local_day("window_start", "UTC"))
 
 
 def live_segment_ratings(order_reviews: DataFrame, shops: DataFrame, folder: str) -> StreamJob:
     """Each day's seller ratings per segment; `shops` is a static table."""
-    return _kept_current(segment_ratings(order_reviews, shops), folder, ["dt", "mayjor"], "dt")
+    keys = ("dt", "mayjor")
+    totals_of = partial(segment_totals, shops=shops)
+    return _summed_per_batch(
+        order_reviews, folder, keys, totals_of, lambda totals: as_ratings(totals, *keys)
+    )
 
 
 def live_refund_payouts(
     refunds: DataFrame, exemptions: DataFrame, folder: str, rules: Rules = STANDARD
 ) -> StreamJob:
     """Each day's payouts per fault class; `exemptions` is a static table."""
-    payouts = payout_counts(refunds, exemptions, rules)
-    return _kept_current(payouts, folder, ["finish_day", "refund_class"], "finish_day")
 
+    def totals_of(batch: DataFrame) -> DataFrame:
+        rulings = prefilter(exemptions, batch.selectExpr("rid AS refund_id"), "refund_id")
+        return payout_counts(batch, rulings, rules)
 
-def live_dispatch_windows(
-    sales_orders: DataFrame, folder: str, rules: Rules = STANDARD
-) -> StreamJob:
-    """Payments and timely dispatches over sliding windows."""
-    windows = dispatch_windows(sales_orders, rules=rules)
-    job = _kept_current(windows, folder, ["window_start"], local_day("window_start", "UTC"))
-    return replace(job, settings=_WITHOUT_JOIN)
+    return _summed_per_batch(refunds, folder, ("finish_day", "refund_class"), totals_of)

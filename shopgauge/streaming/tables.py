@@ -10,7 +10,7 @@ from shopgauge import files
 from shopgauge.frames import Schema, ddl, no_rows, stack
 from shopgauge.functions.sql import named
 
-Combine = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class BatchFolder:
         return f"{self.path}/batch={batch_id}"
 
 
-def by_key(keys: Sequence[str], **merged: str) -> Combine:
+def by_key(keys: Sequence[str], **merged: str) -> Transform:
     """Combines the rows of each key into one, with an aggregate per other column."""
     return lambda rows: rows.groupBy(*keys).agg(*named(**merged))
 
@@ -61,7 +61,7 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        combine: Combine = lambda rows: rows,
+        combine: Transform = lambda rows: rows,
         fan_in: int = 16,
     ) -> None:
         self._spark, self._path, self._schema = spark, path, schema
