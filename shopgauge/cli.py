@@ -56,7 +56,8 @@ def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
 def _load_results(spark: SparkSession, arguments: Arguments) -> None:
     """Store reports from tab-separated result files."""
     layouts = [each for each in report_layouts(arguments.rules) if each.name in arguments.reports]
-    load_results(arguments.folder, _store(spark, arguments), layouts, arguments.rules)
+    aliases = arguments.aliases and json.loads(arguments.aliases.read_text())
+    load_results(arguments.folder, _store(spark, arguments), layouts, arguments.rules, aliases)
 
 
 def _export_results(spark: SparkSession, arguments: Arguments) -> None:
@@ -108,7 +109,8 @@ def _store(spark: SparkSession, arguments: Arguments) -> ReportStore:
     if arguments.database is None:
         return ReportFolder(spark, arguments.target)
     options = json.loads(arguments.database.read_text())
-    return ReportDatabase(spark, options.pop("url"), options)
+    url, table_names = options.pop("url"), options.pop("tables", {})
+    return ReportDatabase(spark, url, options, table_names)
 
 
 def _publisher(spark: SparkSession, arguments: Arguments) -> Publisher:
@@ -211,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     loader.add_argument("folder", help="holds a run_date=YYYY-MM-DD folder of files per run date")
     reports = [layout.name for layout in report_layouts()]
     loader.add_argument("--reports", nargs="+", choices=reports, default=reports)
+    loader.add_argument("--aliases", type=Path, metavar="FILE", help="JSON of other metric names")
 
     export = add("export-results", _export_results, _add_sources, _add_zone)
     export.add_argument("folder", help="gets a run_date=YYYY-MM-DD folder")

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +40,11 @@ def _as_metrics(results: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def load_results(
-    folder: str, store: ReportStore, layouts: Sequence[Layout], rules: Rules = STANDARD
+    folder: str,
+    store: ReportStore,
+    layouts: Sequence[Layout],
+    rules: Rules = STANDARD,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replaces the rows of every run date that has files, and returns the keys it had no use for.
 
@@ -48,7 +52,7 @@ def load_results(
     the wrong number of values, or with one that is no number, fails the load before any write.
     """
     fields = [field for layout in layouts for field in layout.fields]
-    metrics = materialize(_as_metrics(read_results(store.spark, folder), fields))
+    metrics = materialize(_as_metrics(read_results(store.spark, folder, aliases), fields))
     concurrently(
         store.spark, lambda each: store.replace_days(each, assemble(metrics, each, rules)), layouts
     )

@@ -56,7 +56,7 @@ class KeyedTable:
         return self._stored().selectExpr(*self.schema)
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Stores `rows`, which hold their days in full, in place of what those days had."""
+        """Stores `rows`, one per day, in place of the rows that those days had."""
         if self._monthly:
             self.upsert(rows, self._values)
         else:
@@ -142,7 +142,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> None:
         (
-            rows.write.mode("overwrite" if self._exists() else "errorifexists")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self._partition)
             .parquet(self.path)

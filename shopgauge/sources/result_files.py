@@ -4,10 +4,12 @@ Files lie in `<folder>/run_date=YYYY-MM-DD/`. A line is a key of one or two fiel
 its values, and reruns append to the file or add another.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgauge.frames import no_rows
-from shopgauge.functions.sql import named
+from shopgauge.functions.sql import literal, named
 
 NULL_TEXT = "NULL"
 
@@ -23,11 +25,14 @@ _RESULT = {
 }
 
 
-def read_results(spark: SparkSession, folder: str) -> DataFrame:
+def read_results(
+    spark: SparkSession, folder: str, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """The values on the last line of each `run_date` and `metric_key`, one row each.
 
     A row has the value's `position` from 1, its `text`, and the line's number of `values`.
     Files are read whole, which is what keeps their lines in order; each holds one day's results.
+    `aliases` translates the first fields of files that name their metrics differently.
     """
     texts = spark.read.text(folder, wholetext=True)
     if "run_date" not in texts.columns:
@@ -35,6 +40,9 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
             raise FileNotFoundError(f"the files of {folder} are not in run_date=YYYY-MM-DD folders")
         return no_rows(spark, _RESULT)
     widths = ", ".join(f"{width}, {fields}" for width, fields in _KEY_FIELDS.items())
+    renamed = ", ".join(literal(name) for pair in (aliases or {}).items() for name in pair)
+    name = f"coalesce(try_element_at(map({renamed}), fields[0]), fields[0])"
+    key = f"concat_ws('+', {name}, slice(fields, 2, key_fields - 1))"
     values = "slice(fields, key_fields + 1, size(fields))"
     return (
         texts.selectExpr(
@@ -45,7 +53,7 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr("*", r"split(line, '\t') AS fields")
         .selectExpr("*", f"try_element_at(map({widths}), size(fields)) AS key_fields")
         .where("key_fields IS NOT NULL")
-        .groupBy("run_date", *named(metric_key="array_join(slice(fields, 1, key_fields), '+')"))
+        .groupBy("run_date", *named(metric_key=key))
         .agg(*named(last=f"max_by({values}, struct(file, line_number))"))
         .selectExpr("*", "posexplode(last) AS (n, text)")
         .selectExpr("run_date", "metric_key", "n + 1 AS position", "text", "size(last) AS values")

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from shopgauge.plans.publish import Publisher
 from shopgauge.plans.reports import stored_values
 from shopgauge.plans.result_loader import load_results
 from shopgauge.queries.reports import export_result_files
+from shopgauge.session import concurrently
 from shopgauge.sinks.database import ReportDatabase
 from shopgauge.sinks.reports import ReportFolder
 from shopgauge.sources.schemas import SchemaMismatch
@@ -74,6 +76,14 @@ def test_a_rerun_replaces_its_day_and_adds_to_the_log(spark, example, published,
     ]
 
 
+def test_runs_for_different_dates_can_overlap(spark, example, tmp_path):
+    publisher, dates = _publisher(example, tmp_path), [date(2015, 1, 27), RUN_DATE]
+    concurrently(spark, publisher.publish_daily, dates)
+    assert len(_stored_files(tmp_path)) == 6
+    logged = publisher.metric_log.read().where("metric = 'reviews_total'")
+    assert_same_rows(logged.select("run_date", "run_seq", "value"), zip(dates, (1, 1), (1.0, 5.0)))
+
+
 def test_a_failed_metric_stores_nothing_and_is_logged(example, tmp_path):
     unreadable = F.expr("if(amount > 0, raise_error('disk on fire'), amount)")
     broken = example.replacing(order_lines=example.order_lines.withColumn("amount", unreadable))
@@ -144,10 +154,11 @@ def test_the_last_line_wins_and_absent_keys_are_zero(spark, tmp_path):
         tmp_path,
         "2015-01-27\nreviews_total\t-1\nreviews_total\t7\nreviews_rated\t1\n"
         "reviews_positive\t1\t2\t3\t4\t5\nrating\t鞋子\t4\tNULL\t4\t1\t3.0\n",
-        "reviews_rated\t2\r\nreviews\t女装 \t9",
+        "scored\t2\r\nreviews\t女装 \t9",
     )
     store, layout = ReportFolder(spark, str(tmp_path)), review_layout()
-    assert_same_rows(load_results(folder, store, [layout]), [("reviews+女装 ",)])
+    unexpected = load_results(folder, store, [layout], aliases={"scored": "reviews_rated"})
+    assert_same_rows(unexpected, [("reviews+女装 ",)])
     (row,) = store.read(layout).collect()
     assert (row.reviews_total, row.reviews_rated, row.reviews_positive) == (7, 2, 0)
     assert (row.shoes_accord, row.shoes_overall, row.site_overall) == (None, 3, 0)
