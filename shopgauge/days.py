@@ -46,6 +46,7 @@ class Days:
 
     @classmethod
     def spanning(cls, days: Iterable[date]) -> Days:
+        """The shortest range that holds all of `days`."""
         days = list(days)
         return cls(min(days), max(days))
 
@@ -67,6 +68,7 @@ class Days:
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
     def widened(self, before: int = 0, after: int = 0) -> Days:
+        """The range with more days at either end; an open end stays open."""
         return Days(
             self.first and self.first - timedelta(before),
             self.last and self.last + timedelta(after),

@@ -37,9 +37,9 @@ def scan_time(zone: str) -> str:
 def normalize_carrier(name: str, rules: Sequence[CarrierRule] = CARRIER_RULES) -> str:
     """The typed carrier name after every rule has been applied in turn.
 
-    Rewriting takes time quadratic in the name's length, once per rule. Nearly all names are one
-    line, which the first rule they mention replaces whole, so a substring search settles them.
-    Only names with several lines or a partial rewrite go through the regular expressions.
+    Nearly all names are one line, which the first rule they mention replaces whole, so a
+    substring search settles them. Only names with several lines or a partial rewrite go through
+    all the regular expressions, which takes several times as long.
     """
     branches = [f"WHEN {_contains_any(name, _LINE_BREAKS)} THEN NULL"]
     for position, rule in enumerate(rules):
@@ -49,8 +49,9 @@ def normalize_carrier(name: str, rules: Sequence[CarrierRule] = CARRIER_RULES) -
         branches.append(f"WHEN {_mentions(name, rule)} THEN {outcome}")
     rewritten = name
     for rule in rules:
-        pattern, official = literal(rule.pattern), literal(rule.official)
-        rewritten = f"regexp_replace({rewritten}, {pattern}, {official})"
+        # Unanchored, a whole-line pattern would be tried again from every character.
+        pattern = rule.pattern if rule.span else f"(?m:^){rule.pattern}"
+        rewritten = f"regexp_replace({rewritten}, {literal(pattern)}, {literal(rule.official)})"
     return f"coalesce(CASE {' '.join(branches)} ELSE {name} END, {rewritten})"
 
 

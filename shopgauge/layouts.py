@@ -73,6 +73,7 @@ class Layout:
         return DAY_KEY | {field.name: field.type for field in self.fields}
 
     def stat_date(self, run_date: date) -> date:
+        """The day that this report describes when it is run on `run_date`."""
         return run_date - timedelta(self.lag_days)
 
 

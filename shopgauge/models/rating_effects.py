@@ -2,12 +2,15 @@
 
 A score is modelled as the site's mean plus a shop effect plus a carrier effect, with a ridge
 penalty on all effects. Given the carriers' effects, each shop's follows from its own reviews.
-Substituting that leaves one equation per carrier code, whose coefficients Spark sums over all
-shops, so the solution is exact without iterating and only the short list of codes is collected.
+Substituting that leaves one equation per carrier code. Spark sums their terms over all shops, so
+only values per carrier code are ever collected.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from shopgauge.frames import no_rows, stack
 from shopgauge.functions.ratings import VISIBLE
@@ -15,6 +18,10 @@ from shopgauge.functions.sql import literal, named
 from shopgauge.operators.joins import join_summary
 from shopgauge.session import materialize
 
+# Up to this many carrier codes, one pass sums all coefficients. More are solved by iteration.
+DIRECT_LIMIT = 64
+_TOLERANCE = 1e-10
+
 _EFFECTS = {
     "kind": "string",
     "member": "string",
@@ -47,28 +54,62 @@ def _shop_totals(order_reviews: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
-def _carrier_effects(shops: DataFrame, codes: list[str], mean: float, penalty: float) -> np.ndarray:
-    share = f"cell_reviews / (reviews + {literal(penalty)})"
-    overlaps = (f"sum({share} * coalesce(used[{literal(code)}], 0))" for code in codes)
-    surplus, shop_surplus = (
-        f"({stars} - {literal(mean)} * {reviews})"
-        for stars, reviews in (("cell_stars", "cell_reviews"), ("stars", "reviews"))
-    )
-    equations = (
-        shops.selectExpr("*", "map_from_arrays(cells.code, cells.cell_reviews) AS used")
-        .selectExpr("reviews", "stars", "used", "inline(cells)")
+def _by_code(codes: Sequence[str], values: np.ndarray, code: str) -> str:
+    """An expression that looks up the value of a carrier `code`."""
+    entries = (f"{literal(each)}, {literal(value)}" for each, value in zip(codes, values) if value)
+    return f"coalesce(try_element_at(map({', '.join(entries)}), {code}), 0D)"
+
+
+def _carried(codes: Sequence[str], effects: np.ndarray) -> str:
+    """The stars that carriers with these effects add to a shop's reviews."""
+    effect = _by_code(codes, effects, "cell.code")
+    return f"aggregate(cells, 0D, (total, cell) -> total + cell.cell_reviews * {effect})"
+
+
+def _absorbed(
+    shops: DataFrame, codes: Sequence[str], penalty: float, surpluses: Sequence[str]
+) -> np.ndarray:
+    """Per carrier and given surplus of shops' stars, the part that the shops' effects take up."""
+    effects = ", ".join(f"({surplus}) / (reviews + {literal(penalty)})" for surplus in surpluses)
+    sums = ", ".join(f"sum(cell_reviews * effects[{n}])" for n in range(len(surpluses)))
+    per_code = dict(
+        shops.selectExpr("cells", f"array({effects}) AS effects")
+        .selectExpr("effects", "inline(cells)")
         .groupBy("code")
-        .agg(
-            *named(
-                own=f"sum(cell_reviews) + {literal(penalty)}",
-                overlaps=f"array({', '.join(overlaps)})",
-                unexplained=f"sum({surplus} - {share} * {shop_surplus})",
-            )
-        )
+        .agg(*named(absorbed=f"array({sums})"))
         .collect()
     )
-    _, own, overlaps, unexplained = zip(*sorted(equations, key=lambda row: codes.index(row.code)))
-    return np.linalg.solve(np.diag(own) - np.array(overlaps), unexplained)
+    return np.array([per_code[code] for code in codes])
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    """Solves a symmetric positive definite system whose diagonal is about `scale`."""
+    solution, residual, direction = np.zeros_like(target), target, target / scale
+    while np.abs(residual / scale).max() > _TOLERANCE:
+        image, error = multiply(direction), residual @ (residual / scale)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual / scale + residual @ (residual / scale) / error * direction
+    return solution
+
+
+def _carrier_effects(
+    shops: DataFrame, carriers: Sequence[Row], mean: float, penalty: float
+) -> np.ndarray:
+    codes = [row.code for row in carriers]
+    reviews, stars = np.array([(row.reviews, row.stars) for row in carriers], dtype=float).T
+    absorbed = partial(_absorbed, shops, codes, penalty)
+    own = reviews + penalty
+    unexplained = stars - mean * reviews - absorbed([f"stars - {literal(mean)} * reviews"])[:, 0]
+
+    if len(codes) <= DIRECT_LIMIT:
+        overlaps = absorbed([_carried(codes, alone) for alone in np.eye(len(codes))])
+        return np.linalg.solve(np.diag(own) - overlaps, unexplained)
+    return _conjugate_gradients(
+        lambda effects: own * effects - absorbed([_carried(codes, effects)])[:, 0], unexplained, own
+    )
 
 
 def shipping_score_effects(
@@ -88,11 +129,8 @@ def shipping_score_effects(
         return no_rows(shops.sparkSession, _EFFECTS)
     codes = [row.code for row in totals]
     mean = sum(row.stars for row in totals) / sum(row.reviews for row in totals)
-    effects = zip(codes, _carrier_effects(shops, codes, mean, float(penalty)))
-    effect_of = f"map({', '.join(f'{literal(code)}, {literal(size)}' for code, size in effects)})"
-
-    carried = f"aggregate(cells, 0D, (sum, c) -> sum + c.cell_reviews * {effect_of}[c.code])"
-    shop_effect = f"(stars - {literal(mean)} * reviews - {carried}) / (reviews + {penalty})"
+    effects = _carrier_effects(shops, totals, mean, penalty)
+    surplus = f"stars - {literal(mean)} * reviews - {_carried(codes, effects)}"
 
     def described(members: DataFrame, kind: str, member: str, effect: str) -> DataFrame:
         return members.selectExpr(
@@ -105,7 +143,7 @@ def shipping_score_effects(
 
     return stack(
         [
-            described(shops, "shop", "shop_id", shop_effect),
-            described(carriers, "carrier", "code", f"{effect_of}[code]"),
+            described(shops, "shop", "shop_id", f"({surplus}) / (reviews + {literal(penalty)})"),
+            described(carriers, "carrier", "code", _by_code(codes, effects, "code")),
         ]
     )

@@ -67,12 +67,8 @@ def reason_breakdown(refunds: DataFrame, exemptions: DataFrame) -> DataFrame:
     )
 
 
-def backlog(refunds: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The requests open at the end of each filing day, and those of them over a week old.
-
-    A request changes the backlog on at most three days: when it opens, ages and closes. The
-    running total of these changes is taken last, over one row per calendar day.
-    """
+def _backlog_changes(refunds: DataFrame, rules: Rules) -> DataFrame:
+    """What each request adds to the backlog on the days it opens, turns a week old and closes."""
     requests = (
         refunds.where("rid IS NOT NULL")
         .groupBy("rid")
@@ -86,16 +82,23 @@ def backlog(refunds: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         .where("opened IS NOT NULL AND (closed IS NULL OR closed > opened)")
         .selectExpr("*", "if(closed <= date_add(opened, 7), 0, 1) AS ages")
     )
-    changes = requests.selectExpr(
+    return requests.selectExpr(
         """stack(3,
             opened, 1, asked, 0,
             date_add(opened, 7), 0, NULL, ages,
             closed, -1, -asked, -ages
         ) AS (stat_date, requests, money, aged)"""
     )
+
+
+def backlog(refunds: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The requests open at the end of each filing day, and those of them over a week old.
+
+    The running total of the changes is taken last, over one row per calendar day.
+    """
     filing_days = refunds.selectExpr("dt AS stat_date", "1 AS filed")
     per_day = (
-        stack([changes, filing_days])
+        stack([_backlog_changes(refunds, rules), filing_days])
         .where("stat_date IS NOT NULL")
         .groupBy("stat_date")
         .agg(*named(**{name: f"sum({name})" for name in ("requests", "money", "aged", "filed")}))

@@ -53,6 +53,7 @@ class Tables:
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Tables:
+        """Tables that have their schemas but no rows."""
         return cls(spark, lambda name: no_rows(spark, SCHEMAS[name]))
 
     def replacing(self, **frames: DataFrame) -> Tables:

@@ -54,12 +54,14 @@ class DeliveryClose:
     def job(
         self, sales_orders: DataFrame, tracking_scans: DataFrame, refunds: DataFrame
     ) -> StreamJob:
+        """The job over these three streams; its result is the rows of the closed days."""
         feeds = interleave(
             sales_orders=sales_orders, tracking_scans=tracking_scans, refunds=refunds
         )
         return StreamJob(feeds, self._folder, self.store_batch, self.report.read)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores a batch of the feeds, and reports the pay days that it moves the clock past."""
         was_closed = self._closed_through(self._clocks.read(before=batch_id))
         open_days = Days(first=was_closed and was_closed + timedelta(1))
         together(

@@ -44,6 +44,7 @@ class PickupAlerts:
         )
 
     def job(self, sales_orders: DataFrame, tracking_scans: DataFrame) -> StreamJob:
+        """The job over these two streams; its result is the alerts `standing` now."""
         feeds = interleave(sales_orders=sales_orders, tracking_scans=tracking_scans)
         return StreamJob(feeds, self._folder, self.store_batch, self.standing)
 
@@ -54,6 +55,7 @@ class PickupAlerts:
         return overdue.select("order_id", "deadline", "first_scan")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores a batch of both feeds, and judges the orders that are new or scanned earlier."""
         paid = rows_of(batch, "sales_orders").where(f"{ORDINARY_AND_PAID} AND order_id IS NOT NULL")
         new_orders, changed_parcels = together(
             self._spark,

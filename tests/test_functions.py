@@ -42,6 +42,7 @@ def test_known_carrier_spellings(spark):
         "百世快递": "汇通快运",
         "百世汇通": "汇通快运汇通快运",
         "到付\r\n顺丰 陆运": "到付\r\n顺丰速运",
+        "韵达\r到付\u2028圆通 1": "韵达快运\r到付\u2028圆通快递",
         "": "",
         None: None,
     }

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shopgauge.frames import stack
+from shopgauge.models import rating_effects
 from shopgauge.models.orders import fault_refund_risk, late_dispatch_risk
 from shopgauge.models.refund_volume import forecast_requests
 from shopgauge.queries import predictions
@@ -116,7 +117,9 @@ def test_shop_clusters_are_tight(spark, data_dir):
     assert own.sum() <= 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_rating_effects_equal_a_dense_ridge_regression(spark, rough_tables):
+@pytest.mark.parametrize("limit", [rating_effects.DIRECT_LIMIT, 0], ids=["direct", "iterated"])
+def test_rating_effects_equal_a_dense_ridge_regression(spark, rough_tables, monkeypatch, limit):
+    monkeypatch.setattr(rating_effects, "DIRECT_LIMIT", limit)
     scored = f"""
         SELECT shop_id::VARCHAR, code, fast FROM order_reviews
         JOIN (SELECT order_id, min(express_code) AS code FROM ({ORDER_FIRST_SCANS}) GROUP BY ALL)
