@@ -23,7 +23,7 @@ from shopgauge.functions.refunds import (
 )
 from shopgauge.functions.sql import MONEY, literal, money_total, named, only_if, ratio
 from shopgauge.functions.times import local_day
-from shopgauge.operators.joins import join_summary, prefilter
+from shopgauge.operators.joins import join_summary, narrowed, prefilter
 from shopgauge.operators.refunds import in_reported_classes, with_exemptions
 from shopgauge.rules import STANDARD, Rules
 
@@ -33,7 +33,7 @@ _SPAN = ("since", "until")
 def _with_span(rows: DataFrame, days: Days, windows: Mapping[str, int]) -> DataFrame:
     """Adds the part of `days` on which each date of `windows` is younger than its window."""
     if days.is_single:
-        # The callers' filters have settled the matter, and constants drop out of group keys.
+        # The callers' filters have already dropped the rows that do not count.
         return rows.selectExpr("*", *(f"{literal(days.first)} AS {end}" for end in _SPAN))
     starts = ", ".join([*windows, literal(days.first)])
     expiries = [f"date_add({day}, {length - 1})" for day, length in windows.items()]
@@ -43,9 +43,20 @@ def _with_span(rows: DataFrame, days: Days, windows: Mapping[str, int]) -> DataF
     )
 
 
-def _summary(rows: DataFrame, key: str, **totals: str) -> DataFrame:
-    """Totals per key and span. The calendar bounds how many rows one key can have."""
-    return rows.groupBy(key, *named(other_since="since", other_until="until")).agg(*named(**totals))
+def _per_span(rows: DataFrame, days: Days, keys: Sequence[str], **totals: str) -> DataFrame:
+    """Totals per key and span. The calendar bounds how many rows one key can have.
+
+    A single day is grouped by the key alone, so that a join on that key need not shuffle again.
+    """
+    if days.is_single:
+        return _with_span(rows.groupBy(*keys).agg(*named(**totals)), days, {})
+    return rows.groupBy(*keys, *_SPAN).agg(*named(**totals))
+
+
+def _summary(rows: DataFrame, days: Days, key: str, **totals: str) -> DataFrame:
+    """`_per_span` totals as the other side of a join."""
+    renamed = {end: f"other_{end}" for end in _SPAN}
+    return _per_span(rows, days, [key], **totals).withColumnsRenamed(renamed)
 
 
 def _overlapping(joined: DataFrame, *columns: str) -> DataFrame:
@@ -104,15 +115,15 @@ def cohort_refunds(
     money = classed.selectExpr(*keys, *_SPAN, f"{settled_amount()} * {TIMES_COUNTED} AS money")
 
     lines = _filed_within(prefilter(order_lines, paid, "mid"), days, rules.cohort_filing_days)
-    with_lines = join_summary(classed, _summary(lines, "mid", units="sum(amount)"), ["mid"])
+    per_line = _summary(lines, days, "mid", units="sum(amount)")
+    if days.is_single:
+        per_line = narrowed(per_line, paid, ["mid"])
+    with_lines = join_summary(classed, per_line, ["mid"])
     units = _overlapping(with_lines, *keys, f"units * {TIMES_COUNTED} AS units")
 
-    per_order = (
-        stack([units, money])
-        .groupBy(*keys, *_SPAN)
-        .agg(*named(units="sum(units)", money="sum(money)"))
-    )
-    orders = _summary(cohort_orders(sales_orders, days, rules), "order_id", order_rows="count(*)")
+    per_order = _per_span(stack([units, money]), days, keys, units="sum(units)", money="sum(money)")
+    cohort = cohort_orders(sales_orders, days, rules)
+    orders = _summary(cohort, days, "order_id", order_rows="count(*)")
     return _overlapping(
         per_order.join(orders, "order_id"),
         *keys,
@@ -139,13 +150,10 @@ def sold_per_day(
 ) -> DataFrame:
     """The cohort's order rows, units and money, per day whose cohort is not empty."""
     cohort = cohort_orders(sales_orders, days, rules)
-    orders = _summary(cohort, "order_id", order_rows="count(*)")
-    lines = (
-        _filed_within(order_lines, days, rules.cohort_filing_days)
-        .groupBy("order_id", *_SPAN)
-        .agg(*named(units="sum(amount)"))
-    )
-    units = _overlapping(lines.join(orders, "order_id"), "units * order_rows AS units")
+    orders = _summary(cohort, days, "order_id", order_rows="count(*)")
+    lines = _filed_within(order_lines, days, rules.cohort_filing_days)
+    per_order = _per_span(lines, days, ["order_id"], units="sum(amount)")
+    units = _overlapping(per_order.join(orders, "order_id"), "units * order_rows AS units")
     money = cohort.selectExpr(*_SPAN, "1 AS order_rows", "total_price AS money")
     return _per_day(stack([units, money]), days, [], ["order_rows", "units", "money"])
 

@@ -30,6 +30,14 @@ def join_summary(
     return rows.join(summary.withColumn(key, same_key), list(keys), how).withColumn(key, same_key)
 
 
+def narrowed(summary: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large `summary`, grouped by `keys`, whose key occurs in `wanted`.
+
+    The others are dropped where they were aggregated, before anything shuffles them again.
+    """
+    return summary.join(wanted.select(*keys).distinct(), list(keys))
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drops, without a shuffle, most of the `rows` whose `key` does not occur in `wanted`.
 

@@ -20,7 +20,7 @@ from shopgauge.functions.refunds import (
 )
 from shopgauge.functions.sql import literal, money_sum, named, only_if
 from shopgauge.functions.times import local_day
-from shopgauge.operators.joins import join_summary, prefilter
+from shopgauge.operators.joins import join_summary, narrowed, prefilter
 from shopgauge.rules import STANDARD, Rules
 
 REQUESTED = "requested"
@@ -67,7 +67,7 @@ def refund_details(
     refunds: DataFrame, exemptions: DataFrame, order_lines: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
     """Every refund row with its cause, exemptions, fault class, units and settled sum."""
-    units = _line_units(order_lines, refunds).join(refunds.select("mid").distinct(), "mid")
+    units = narrowed(_line_units(order_lines, refunds), refunds, ["mid"])
     return join_summary(with_exemptions(refunds, exemptions), units, ["mid"], "left").selectExpr(
         "rid",
         "mid",

@@ -10,7 +10,7 @@ from shopgauge.functions.shipping import (
     scan_time,
 )
 from shopgauge.functions.sql import literal, named
-from shopgauge.operators.joins import join_summary, prefilter
+from shopgauge.operators.joins import join_summary, narrowed, prefilter
 from shopgauge.rules import STANDARD, Rules
 
 # A waybill number is unique only at its carrier.
@@ -52,15 +52,11 @@ def with_carrier(orders: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def parcels_of(
     orders: DataFrame, scans: DataFrame, carriers: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
-    """The `parcel_scans` of a few days' `orders`, which have a `carrier`, out of a long history.
-
-    If the orders are too many for the prefilter, other parcels are still dropped right where
-    they were aggregated, and do not go through the join with the orders.
-    """
+    """The `parcel_scans` of a few days' `orders`, which have a `carrier`, out of a long history."""
     shipped = orders.select("express_id", "carrier")
-    wanted = shipped.join(carriers, F.expr("carrier <=> express_company")).select(*PARCEL)
-    candidates = parcel_scans(prefilter(scans, shipped, "express_id"), rules)
-    return candidates.join(wanted.distinct(), list(PARCEL))
+    # A plain equality would make Spark normalize each name again, only to test it for null.
+    wanted = shipped.join(carriers, F.expr("carrier <=> express_company"))
+    return narrowed(parcel_scans(prefilter(scans, shipped, "express_id"), rules), wanted, PARCEL)
 
 
 def match_parcels(orders: DataFrame, parcels: DataFrame, carriers: DataFrame) -> DataFrame:

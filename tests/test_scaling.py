@@ -10,13 +10,14 @@ from itertools import product
 import pytest
 from pyspark.sql import DataFrame
 
+from shopgauge.days import Days
 from shopgauge.frames import listed_rows, table_of
 from shopgauge.functions.ratings import SCORES
 from shopgauge.functions.shipping import PLACEHOLDER_WAYBILL
 from shopgauge.functions.sql import literal, named
 from shopgauge.layouts import report_layouts
 from shopgauge.operators import joins
-from shopgauge.operators.cohorts import refunded_per_day
+from shopgauge.operators.cohorts import refunded_per_day, sold_per_day
 from shopgauge.operators.graphs import connected_components, shortest_distances
 from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.operators.ranks import median, with_rows_before
@@ -122,6 +123,13 @@ def test_a_run_reads_only_what_it_needs_and_broadcasts_only_bitmaps(spark, examp
     assert broadcasts and all("bitmap_word" in each for each in broadcasts)
 
 
+def test_a_days_sales_shuffle_orders_and_lines_once_each(spark, example_tables):
+    tables, day = Tables.from_folder(spark, example_tables), date(2015, 1, 27)
+    with configured(spark, _AS_IF_LARGE):
+        plan = executed_plan(sold_per_day(tables.sales_orders, tables.order_lines, Days(day, day)))
+    assert plan.count("hashpartitioning(order_id") == 2
+
+
 def test_banded_median_is_exact(spark):
     chance = random.Random(1)
     sizes = {"odd": 301, "even": 300, "single": 1, None: 2}
