@@ -56,11 +56,8 @@ def orders_refunded_for_fault(
 ) -> DataFrame:
     """Each `order_id` with a payout that was the seller's fault, flagged `fault_refunded`."""
     blamed = refunds.where(f"{PAID_OUT} AND {refund_cause(rules)} IS NOT NULL")
-    return (
-        exclude_exempt(blamed, exemptions)
-        .selectExpr("order_id", "TRUE AS fault_refunded")
-        .distinct()
-    )
+    orders = exclude_exempt(blamed, exemptions).select("order_id").distinct()
+    return orders.selectExpr("order_id", "TRUE AS fault_refunded")
 
 
 def refund_details(
