@@ -26,7 +26,7 @@ from shopgauge.operators.reviews import worst_products
 from shopgauge.operators.tracking import attach_first_scan, stalled_parcels
 from shopgauge.plans.metrics import run_metrics
 from shopgauge.rules import HOUR
-from shopgauge.session import configured
+from shopgauge.session import configured, materialize
 from shopgauge.sources.tables import Tables
 from tests.support import assert_same_rows, clock, epoch, executed_plan
 
@@ -130,6 +130,15 @@ def test_a_days_sales_shuffle_orders_and_lines_once_each(spark, example_tables):
     assert plan.count("hashpartitioning(order_id") == 2
 
 
+def test_materialized_rows_outlive_every_executors_storage(spark):
+    drawn = spark.range(100).repartition(4).selectExpr("reflect('java.lang.Math', 'random')")
+    kept = materialize(drawn)
+    before = kept.collect()
+    for stored in spark._jsc.getPersistentRDDs().values():
+        stored.unpersist(True)
+    assert kept.collect() == before
+
+
 def test_banded_median_is_exact(spark):
     chance = random.Random(1)
     sizes = {"odd": 301, "even": 300, "single": 1, None: 2}
