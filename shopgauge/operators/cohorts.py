@@ -21,7 +21,7 @@ from shopgauge.functions.refunds import (
     seller_at_fault,
     settled_amount,
 )
-from shopgauge.functions.sql import MONEY, literal, money_total, named, only_if, ratio
+from shopgauge.functions.sql import MONEY, literal, money_total, named, one_of, only_if, ratio
 from shopgauge.functions.times import local_day
 from shopgauge.operators.joins import join_summary, narrowed, prefilter
 from shopgauge.operators.refunds import in_reported_classes, with_exemptions
@@ -29,6 +29,11 @@ from shopgauge.rules import STANDARD, Rules
 
 _SPAN = ("since", "until")
 
+# A line id with more payouts than this is a placeholder. The hottest get a path of their own, and
+# any beyond that number take the usual one, which is slower for them but just as exact.
+HOT_LINE_PAYOUTS = 1_000
+_MAX_HOT_LINES = 1_000
+
 
 def _with_span(rows: DataFrame, days: Days, windows: Mapping[str, int]) -> DataFrame:
     """Adds the part of `days` on which each date of `windows` is younger than its window."""
@@ -95,6 +100,23 @@ def cohort_orders(
     return _with_span(sales_orders.where(f"{paid} AND {filed}"), days, windows)
 
 
+def _hot_lines(paid: DataFrame) -> list[int]:
+    payouts = paid.where("mid IS NOT NULL").groupBy("mid").agg(*named(payouts="count(*)"))
+    hottest = payouts.where(f"payouts > {HOT_LINE_PAYOUTS}").orderBy("payouts", ascending=False)
+    return [row.mid for row in hottest.take(_MAX_HOT_LINES)]
+
+
+def _units_of_hot_lines(
+    classed: DataFrame, per_line: DataFrame, orders: DataFrame, days: Days
+) -> DataFrame:
+    """Meets the orders first, so that only totals are joined to a hot line's many filing days."""
+    keys = ("mid", "refund_class")
+    per_order = _per_span(classed, days, ["order_id", *keys], times=f"sum({TIMES_COUNTED})")
+    weighed = _overlapping(per_order.join(orders, "order_id"), *keys, "times * order_rows AS times")
+    totals = _per_span(weighed, days, keys, times="sum(times)")
+    return _overlapping(totals.join(per_line, "mid"), "refund_class", "units * times AS units")
+
+
 def cohort_refunds(
     refunds: DataFrame,
     exemptions: DataFrame,
@@ -105,7 +127,8 @@ def cohort_refunds(
 ) -> DataFrame:
     """Units and money paid back per cohort order, class and span, once per row of the order.
 
-    Money counts whether or not the refunded line is known and recent; units need the line.
+    Money counts whether or not the refunded line is known and recent; units need the line. Over
+    several days, the units of hot line ids come already added up, under a null `order_id`.
     """
     paid = _filed_within(refunds.where(PAID_OUT), days, rules.cohort_days)
     classed = with_exemptions(paid, exemptions).selectExpr(
@@ -114,22 +137,24 @@ def cohort_refunds(
     keys = ("order_id", "refund_class")
     money = classed.selectExpr(*keys, *_SPAN, f"{settled_amount()} * {TIMES_COUNTED} AS money")
 
+    cohort = cohort_orders(sales_orders, days, rules)
+    orders = _summary(cohort, days, "order_id", order_rows="count(*)")
     lines = _filed_within(prefilter(order_lines, paid, "mid"), days, rules.cohort_filing_days)
     per_line = _summary(lines, days, "mid", units="sum(amount)")
+
+    hot_units = []
     if days.is_single:
         per_line = narrowed(per_line, paid, ["mid"])
+    elif hot_lines := _hot_lines(paid):
+        hot = one_of("mid", hot_lines)
+        hot_units = [_units_of_hot_lines(classed.where(hot), per_line.where(hot), orders, days)]
+        per_line = per_line.where(f"NOT {hot}")
+
     with_lines = join_summary(classed, per_line, ["mid"])
     units = _overlapping(with_lines, *keys, f"units * {TIMES_COUNTED} AS units")
-
     per_order = _per_span(stack([units, money]), days, keys, units="sum(units)", money="sum(money)")
-    cohort = cohort_orders(sales_orders, days, rules)
-    orders = _summary(cohort, days, "order_id", order_rows="count(*)")
-    return _overlapping(
-        per_order.join(orders, "order_id"),
-        *keys,
-        "units * order_rows AS units",
-        "money * order_rows AS money",
-    )
+    weighed = ("units * order_rows AS units", "money * order_rows AS money")
+    return stack([_overlapping(per_order.join(orders, "order_id"), *keys, *weighed), *hot_units])
 
 
 def refunded_per_day(

@@ -1,4 +1,4 @@
-"""Every metric of the daily reports, for one run date or many, as one lazy plan."""
+"""Every metric of the daily reports, for one run date or many."""
 
 from collections.abc import Sequence
 from datetime import date

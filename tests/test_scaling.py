@@ -16,7 +16,7 @@ from shopgauge.functions.ratings import SCORES
 from shopgauge.functions.shipping import PLACEHOLDER_WAYBILL
 from shopgauge.functions.sql import literal, named
 from shopgauge.layouts import report_layouts
-from shopgauge.operators import joins
+from shopgauge.operators import cohorts, joins
 from shopgauge.operators.cohorts import refunded_per_day, sold_per_day
 from shopgauge.operators.graphs import connected_components, shortest_distances
 from shopgauge.operators.joins import join_summary, prefilter
@@ -25,10 +25,12 @@ from shopgauge.operators.ratings import rank_in_segment
 from shopgauge.operators.reviews import worst_products
 from shopgauge.operators.tracking import attach_first_scan, stalled_parcels
 from shopgauge.plans.metrics import run_metrics
+from shopgauge.queries.refunds import refunds_rolling_90d
+from shopgauge.queries.refunds_sql import REFUNDS_ROLLING_90D
 from shopgauge.rules import HOUR
 from shopgauge.session import configured, materialize
 from shopgauge.sources.tables import Tables
-from tests.support import assert_same_rows, clock, epoch, executed_plan
+from tests.support import assert_matches_sql, assert_same_rows, clock, epoch, executed_plan
 
 # Spark's limits, scaled down until a test's few rows count as large.
 _AS_IF_LARGE = {
@@ -91,6 +93,11 @@ def test_a_key_repeated_in_every_table_is_weighed_not_paired(spark):
     assert_same_rows(refunded, expected)
 
 
+def test_hot_lines_give_the_same_refunds_by_their_own_path(spark, rough_tables, monkeypatch):
+    monkeypatch.setattr(cohorts, "HOT_LINE_PAYOUTS", 1)
+    assert_matches_sql(refunds_rolling_90d(spark, rough_tables), REFUNDS_ROLLING_90D, rough_tables)
+
+
 @pytest.mark.parametrize(("words", "most_kept"), [(joins.BITMAP_WORDS, 1_010), (2, 100_000)])
 def test_prefilter_keeps_every_match_however_full_its_bitmap(spark, monkeypatch, words, most_kept):
     monkeypatch.setattr(joins, "BITMAP_WORDS", words)
