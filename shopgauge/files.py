@@ -25,11 +25,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small UTF-8 file without running a job."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Writes a small file without running a job."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
