@@ -3,11 +3,10 @@
 A score is modelled as the site's mean plus a shop effect plus a carrier effect, with a ridge
 penalty on all effects. Given the carriers' effects, each shop's follows from its own reviews.
 Substituting that leaves one equation per carrier code. Spark sums their terms over all shops, so
-only values per carrier code are ever collected.
+only the coefficients of those equations are ever collected.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -18,10 +17,6 @@ from shopgauge.functions.sql import literal, named
 from shopgauge.operators.joins import join_summary
 from shopgauge.session import materialize
 
-# Up to this many carrier codes, one pass sums all coefficients. More are solved by iteration.
-DIRECT_LIMIT = 64
-_TOLERANCE = 1e-10
-
 _EFFECTS = {
     "kind": "string",
     "member": "string",
@@ -66,50 +61,24 @@ def _carried(codes: Sequence[str], effects: np.ndarray) -> str:
     return f"aggregate(cells, 0D, (total, cell) -> total + cell.cell_reviews * {effect})"
 
 
-def _absorbed(
-    shops: DataFrame, codes: Sequence[str], penalty: float, surpluses: Sequence[str]
-) -> np.ndarray:
-    """Per carrier and given surplus of shops' stars, the part that the shops' effects take up."""
-    effects = ", ".join(f"({surplus}) / (reviews + {literal(penalty)})" for surplus in surpluses)
-    sums = ", ".join(f"sum(cell_reviews * effects[{n}])" for n in range(len(surpluses)))
-    per_code = dict(
-        shops.selectExpr("cells", f"array({effects}) AS effects")
-        .selectExpr("effects", "inline(cells)")
-        .groupBy("code")
-        .agg(*named(absorbed=f"array({sums})"))
-        .collect()
-    )
-    return np.array([per_code[code] for code in codes])
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
-) -> np.ndarray:
-    """Solves a symmetric positive definite system whose diagonal is about `scale`."""
-    solution, residual, direction = np.zeros_like(target), target, target / scale
-    while np.abs(residual / scale).max() > _TOLERANCE:
-        image, error = multiply(direction), residual @ (residual / scale)
-        step = error / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / scale + residual @ (residual / scale) / error * direction
-    return solution
-
-
 def _carrier_effects(
     shops: DataFrame, carriers: Sequence[Row], mean: float, penalty: float
 ) -> np.ndarray:
-    codes = [row.code for row in carriers]
-    reviews, stars = np.array([(row.reviews, row.stars) for row in carriers], dtype=float).T
-    absorbed = partial(_absorbed, shops, codes, penalty)
-    own = reviews + penalty
-    unexplained = stars - mean * reviews - absorbed([f"stars - {literal(mean)} * reviews"])[:, 0]
-
-    if len(codes) <= DIRECT_LIMIT:
-        overlaps = absorbed([_carried(codes, alone) for alone in np.eye(len(codes))])
-        return np.linalg.solve(np.diag(own) - overlaps, unexplained)
-    return _conjugate_gradients(
-        lambda effects: own * effects - absorbed([_carried(codes, effects)])[:, 0], unexplained, own
+    """Solves the carriers' equations, after taking out what the shops' effects absorb."""
+    share = f"own.cell_reviews / (reviews + {literal(penalty)})"
+    absorbed = (
+        shops.selectExpr("reviews", "cells", "explode(cells) AS own")
+        .selectExpr("own.code AS equation", f"{share} AS share", "inline(cells)")
+        .groupBy("equation", "code")
+        .agg(*named(reviews="sum(share * cell_reviews)", stars="sum(share * cell_stars)"))
     )
+    place = {row.code: number for number, row in enumerate(carriers)}
+    coefficients = np.diag([float(row.reviews + penalty) for row in carriers])
+    surplus = np.array([row.stars - mean * row.reviews for row in carriers])
+    for equation, code, reviews, stars in absorbed.collect():
+        coefficients[place[equation], place[code]] -= reviews
+        surplus[place[equation]] -= stars - mean * reviews
+    return np.linalg.solve(coefficients, surplus)
 
 
 def shipping_score_effects(

@@ -117,26 +117,40 @@ def test_shop_clusters_are_tight(spark, data_dir):
     assert own.sum() <= 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("limit", [rating_effects.DIRECT_LIMIT, 0], ids=["direct", "iterated"])
-def test_rating_effects_equal_a_dense_ridge_regression(spark, rough_tables, monkeypatch, limit):
-    monkeypatch.setattr(rating_effects, "DIRECT_LIMIT", limit)
+def _dense_ridge_regression(scored: list[tuple]) -> list[tuple]:
+    reviews = pd.DataFrame(scored, columns=["shop", "carrier", "fast"])
+    design = pd.get_dummies(reviews[["shop", "carrier"]].astype(str), dtype=float)
+    mean, penalty = reviews.fast.mean(), 10 * np.eye(design.shape[1])
+    effects = np.linalg.solve(design.T @ design + penalty, design.T @ (reviews.fast - mean))
+    return [
+        (*name.split("_"), int(own.sum()), reviews.fast[own == 1].mean(), mean + effect)
+        for (name, own), effect in zip(design.items(), effects)
+    ]
+
+
+def test_rating_effects_equal_a_dense_ridge_regression(spark, rough_tables):
     scored = f"""
         SELECT shop_id::VARCHAR, code, fast FROM order_reviews
         JOIN (SELECT order_id, min(express_code) AS code FROM ({ORDER_FIRST_SCANS}) GROUP BY ALL)
             USING (order_id)
         WHERE status = 0 AND fast > 0 AND shop_id IS NOT NULL AND code IS NOT NULL
     """
-    reviews = pd.DataFrame(fetch(rough_tables, scored), columns=["shop", "carrier", "fast"])
-    design = pd.get_dummies(reviews[["shop", "carrier"]], dtype=float)
-    mean, penalty = reviews.fast.mean(), 10 * np.eye(design.shape[1])
-    effects = np.linalg.solve(design.T @ design + penalty, design.T @ (reviews.fast - mean))
-    expected = [
-        (*name.split("_"), int(own.sum()), reviews.fast[own == 1].mean(), mean + effect)
-        for (name, own), effect in zip(design.items(), effects)
-    ]
+    expected = _dense_ridge_regression(fetch(rough_tables, scored))
     assert_same_rows(predictions.shop_carrier_rating_effects(spark, rough_tables), expected)
 
 
+def test_rating_effects_are_as_exact_with_many_carriers(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS order_id",
+        "pmod(hash(id), 40) AS shop_id",
+        "STRING(id % 150) AS express_code",
+        "1 + pmod(hash(id, 1), 5) AS fast",
+        "0 AS status",
+    )
+    expected = _dense_ridge_regression(rows.select("shop_id", "express_code", "fast").collect())
+    assert_same_rows(rating_effects.shipping_score_effects(rows, rows), expected)
+
+
 def _later_order_ids(tables: Tables) -> DataFrame:
     paid = tables.sales_orders.where("pay_time > 0").groupBy("order_id").min("pay_time")
     return paid.where(f"`min(pay_time)` >= {_NEW_YEAR}").select("order_id")
