@@ -20,7 +20,11 @@ _ACCESS_WORDS = {"read": r"from|join", "write": r"(?:into|overwrite)[ \t]+table"
 
 
 def _lines() -> Column:
-    return F.split("text", "\n")
+    """The lines of `text`. A line feed ends a line; it does not begin another."""
+    pieces = F.split("text", "\n")
+    ended = (F.col("text") == "") | F.col("text").endswith("\n")
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    return F.slice(pieces, 1, line_feeds + 1 - ended.cast("int"))
 
 
 def has_matching_line(pattern: str) -> Column:

@@ -57,6 +57,15 @@ def test_only_line_feeds_end_lines(spark):
     assert_same_rows(found, [(1, 1, 3), (2, 1, 4)])
 
 
+def test_a_final_line_feed_begins_no_empty_line(spark, tmp_path):
+    texts = {"none": "", "ended": "abc\n", "inner": "a\n\nb", "only": "\n", "last": "a\n\n"}
+    found = first_matches(table_of(spark, "id, text", texts.items()), "id", ["^$"])
+    assert_same_rows(found, [(1, "inner", 2), (1, "only", 1), (1, "last", 2)])
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    assert_same_rows(search_tree(spark, str(tmp_path), "^$"), [("inner",), ("only",), ("last",)])
+
+
 def test_names_follow_keywords_on_the_same_line(spark):
     text = "valid_from x, t.from y\nFROM\tfrom Join b\r\nfrom\nc\nINTO table B from (d) join b"
     found = table_usage(table_of(spark, "path, text", [("p", text)])).drop("path")
