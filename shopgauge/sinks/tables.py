@@ -14,6 +14,7 @@ from shopgauge.sources.tables import read_if_present
 logger = logging.getLogger(__name__)
 
 _MONTH = "stored_month"
+_AMBIGUOUS = "raise_error('several rows were offered for one key')"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -25,13 +26,14 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 class KeyedTable:
     """A table with one row per key and a bounded number of rows per day.
 
-    Every change goes through Spark's dynamic partition overwrite, which touches the stored files
-    only after all new ones are complete. A job that fails before then leaves the table as it was.
+    Inserting only adds files. Every other change goes through Spark's dynamic partition overwrite,
+    which touches the stored files only after all new ones are complete. A job that fails before
+    then leaves the table as it was.
 
     Args:
         keys: The columns that identify a row. They must determine its day.
         day: The date column to partition by or, if `monthly`, any expression for a row's date.
-        monthly: Keep a month in one file. That suits tables written and read many days at a time.
+        monthly: Keep a month in one folder. That suits tables written and read many days at a time.
             A partition per day lets jobs for different days run at once.
     """
 
@@ -66,7 +68,16 @@ class KeyedTable:
         """Adds the rows whose key is new, and returns the keys it refused as already stored."""
         taken = self._stored().selectExpr(*self.keys, "TRUE AS taken")
         offered = materialize(self._typed(rows, self.schema).join(taken, self.keys, "left"))
-        self._merge(offered.where("taken IS NULL").drop("taken"), self._values, insert=True)
+        of_key = ", ".join(dict.fromkeys([self._partition, *self.keys]))
+        (
+            spread(offered.where("taken IS NULL"), self._partition)
+            .selectExpr("*", f"count(*) OVER (PARTITION BY {of_key}) AS offers")
+            .where(f"if(offers > 1, {_AMBIGUOUS}, TRUE)")
+            .selectExpr(*self._stored_schema)
+            .write.mode("append")
+            .partitionBy(self._partition)
+            .parquet(self.path)
+        )
         refused = offered.where("taken").selectExpr(*self.keys)
         if refused_keys := sorted(row[0] for row in refused.collect()):
             logger.warning("%s already has rows with %s %s", self.path, self.keys[0], refused_keys)
@@ -125,12 +136,11 @@ class KeyedTable:
             column: f"{'max_by' if column in columns else 'min_by'}({column}, offered)"
             for column in self._values
         }
-        ambiguous = "raise_error('several rows were offered for one key')"
         kept = "TRUE" if insert else "NOT every(offered)"
         self._write(
             self._stored_and_offered(stored, changes)
             .groupBy(*dict.fromkeys([*self.keys, self._partition]))
-            .agg(*named(kept=f"if(count_if(offered) > 1, {ambiguous}, {kept})", **values))
+            .agg(*named(kept=f"if(count_if(offered) > 1, {_AMBIGUOUS}, {kept})", **values))
             .where("kept")
             .selectExpr(*self._stored_schema)
         )

@@ -57,6 +57,15 @@ def test_inserting_refuses_stored_days(spark, table, caplog):
     _assert_holds(table, (1, 10, 11), (2, 20, 21), (3, 1, 1), (40, 30, 31))
 
 
+def test_inserting_leaves_every_stored_file_in_place(spark, table):
+    before = set(Path(table.path).rglob("*.parquet"))
+    table.insert_missing(_days(spark, (3, 1, 1)))
+    assert before < set(Path(table.path).rglob("*.parquet"))
+    with pytest.raises(PySparkException, match="several rows"):
+        table.insert_missing(_days(spark, (4, 0, 5), (4, 0, 6)))
+    assert table.read().count() == 4
+
+
 def test_updating_sets_only_named_columns_of_stored_days(spark, table):
     table.update(_days(spark, (1, 0, None), (3, 0, 0), (100, 0, 0)), ["b"])
     _assert_holds(table, (1, 10, None), (2, 20, 21), (40, 30, 31))
