@@ -34,6 +34,11 @@ def test_known_carrier_spellings(spark):
     expected = {
         "韵达": "韵达快运",
         "邮政EMS": "包裹/平邮",
+        "国内小包": "包裹/平邮",
+        "申通e物流": "申通快递",
+        "优速": "优速物流",
+        "龙邦速递": "龙邦物流",
+        "快捷快递": "快捷速递",
         "ems快递": "EMS",
         "e|s": "EMS",
         "EYB": "EMS",
