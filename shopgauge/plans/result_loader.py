@@ -12,7 +12,8 @@ from shopgauge.layouts import Field, Layout
 from shopgauge.operators.metrics import VALUE_TYPE
 from shopgauge.plans.reports import assemble
 from shopgauge.rules import STANDARD, Rules
-from shopgauge.session import concurrently, materialize
+from shopgauge.session import concurrently, materialize, new_folder
+from shopgauge.sinks.logs import log_unexpected_keys
 from shopgauge.sinks.reports import ReportStore
 from shopgauge.sources.result_files import NULL_TEXT, read_results
 
@@ -45,11 +46,13 @@ def load_results(
     layouts: Sequence[Layout],
     rules: Rules = STANDARD,
     aliases: Mapping[str, str] | None = None,
+    log_folder: str | None = None,
 ) -> DataFrame:
     """Replaces the rows of every run date that has files, and returns the keys it had no use for.
 
     A key's last line wins, an absent key is stored as 0 and `NULL` as null. An expected key with
     the wrong number of values, or with one that is no number, fails the load before any write.
+    The unused keys are also stored, under `log_folder` or else in the shared folder.
     """
     fields = [field for layout in layouts for field in layout.fields]
     metrics = materialize(_as_metrics(read_results(store.spark, folder, aliases), fields))
@@ -57,8 +60,8 @@ def load_results(
         store.spark, lambda each: store.replace_days(each, assemble(metrics, each, rules)), layouts
     )
     unexpected = metrics.where("metric IS NULL").select("metric_key").distinct()
-    if dropped := sorted(key for key, in unexpected.collect()):
-        logger.warning("no report has a column for %s", ", ".join(dropped))
+    logs = log_folder or new_folder(store.spark, "logs")
+    log_unexpected_keys(unexpected, f"{logs}/unexpected_keys", logger.warning)
     return unexpected
 
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shopgauge.frames import spread, table_of
-from shopgauge.functions.ratings import WHOLE_SITE, segment_label
-from shopgauge.functions.sql import literal, named
+from shopgauge.functions.ratings import SEGMENT_LABELS, WHOLE_SITE, segment_label
+from shopgauge.functions.sql import literal, named, one_of
 from shopgauge.layouts import Field, Layout
 from shopgauge.sources.result_files import NULL_TEXT
 
@@ -18,9 +18,12 @@ def _as_cells(metrics: DataFrame, fields: Sequence[Field]) -> DataFrame:
         "metric, line, position, type",
         sorted({(each.metric, each.cell.line, each.cell.position, each.type) for each in fields}),
     )
+    # Unknown segment codes share a label, so their lines carry the code as well.
+    segment, known = segment_label("BIGINT(dimension)"), one_of("BIGINT(dimension)", SEGMENT_LABELS)
+    coded = f"concat({segment}, ':', coalesce(dimension, '{NULL_TEXT}'))"
     label = rf"""CASE split_part(metric, '_', 1)
         WHEN 'site' THEN {literal(WHOLE_SITE)}
-        WHEN 'segment' THEN {segment_label("BIGINT(dimension)")}
+        WHEN 'segment' THEN if({known}, {segment}, {coded})
         WHEN 'category' THEN coalesce(translate(dimension, '\t\r\n', '   '), '{NULL_TEXT}')
     END"""
     types = sorted({each.type for each in fields})

@@ -17,14 +17,14 @@ from shopgauge.layouts import delivery_layout, report_layouts, review_layout
 from shopgauge.plans.publish import Publisher
 from shopgauge.plans.reports import stored_values
 from shopgauge.plans.result_loader import load_results
-from shopgauge.queries.reports import export_result_files
+from shopgauge.queries.reports import export_result_files, metrics_of_run
 from shopgauge.session import concurrently
 from shopgauge.sinks.database import ReportDatabase
 from shopgauge.sinks.reports import ReportFolder
 from shopgauge.sources.schemas import SchemaMismatch
 from shopgauge.sources.tables import Tables
-from tests.example import RUN_DATE
-from tests.support import assert_same_rows
+from tests.example import EXAMPLE, RUN_DATE
+from tests.support import assert_same_rows, write_tables
 
 
 def _publisher(tables: Tables, root: Path) -> Publisher:
@@ -70,10 +70,10 @@ def test_a_rerun_replaces_its_day_and_adds_to_the_log(spark, example, published,
     logged = rerun.metric_log.read(Days(RUN_DATE, RUN_DATE))
     faults = logged.where("metric = 'requested_units_fault'").select("run_seq", "value")
     assert_same_rows(faults, [(1, 335.0), (2, 271.0)])
-    assert _run_logs(tmp_path)[-1].splitlines()[1:] == [
-        "WARNING no report has a column for category_positive, category_reviews",
-        "SUCCEEDED",
-    ]
+    _, warning, outcome = _run_logs(tmp_path)[-1].splitlines()
+    message, listing = warning.split(", listed in ")
+    assert (message, outcome) == ("WARNING no report has a column for 2 metric keys", "SUCCEEDED")
+    assert_same_rows(spark.read.parquet(listing), [("category_positive",), ("category_reviews",)])
 
 
 def test_runs_for_different_dates_can_overlap(spark, example, tmp_path):
@@ -140,6 +140,15 @@ def test_exported_results_load_into_the_same_reports(spark, example_tables, publ
     assert_same_rows(unexpected, [("reviews+NULL",), ("positive+NULL",)])
 
 
+def test_unknown_segments_are_exported_under_keys_of_their_own(spark, tmp_path):
+    shops = [{"shop_id": shop, "mayjor": code} for shop, code in ((1, 8), (2, 99), (9, None))]
+    folder = write_tables(tmp_path, **EXAMPLE | {"shops": shops})
+    exported = export_result_files(spark, folder)
+    assert exported.count() == metrics_of_run(spark, folder).count()
+    keys = {row.metric_key for row in exported.collect()}
+    assert {"rating+未知:8", "rating+未知:99", "rating+未知:NULL"} <= keys
+
+
 def _result_folder(root: Path, *texts: str) -> str:
     folder = root / "files" / f"run_date={RUN_DATE}"
     folder.mkdir(parents=True)
@@ -195,6 +204,17 @@ def test_the_database_replaces_rows_by_key(spark, database):
     assert_same_rows(database.read(layout), _delivery_rows(spark, (1, -1), (2, None), (3, 5)))
 
 
+def test_a_table_is_found_by_its_exact_schema_and_name(spark, database):
+    layout = delivery_layout()
+    names = ("stats.daily1", "stats.daily_", "stat_.daily1", "daily1")
+    stores = [replace(database, table_names={"delivery": name}) for name in names]
+    for day in (1, 2):
+        for value, store in enumerate(stores):
+            store.replace_days(layout, _delivery_rows(spark, (day, value)))
+    for value, store in enumerate(stores):
+        assert_same_rows(store.read(layout), _delivery_rows(spark, (1, value), (2, value)))
+
+
 def test_a_failed_database_write_keeps_the_old_row(spark, database):
     database, layout = replace(database, table_names={"delivery": "shipping"}), delivery_layout()
     database.replace_days(layout, _delivery_rows(spark, (1, -1)))
