@@ -15,6 +15,7 @@ from shopgauge.layouts import report_layouts
 from shopgauge.plans.metrics import run_metrics
 from shopgauge.plans.publish import Publisher
 from shopgauge.plans.result_loader import load_results
+from shopgauge.plans.screening import ALERTING, AlertTable, screen_reports
 from shopgauge.plans.tree_search import search_tree
 from shopgauge.rules import STANDARD, Rules
 from shopgauge.session import build_session
@@ -27,6 +28,7 @@ from shopgauge.sources.schemas import SCHEMAS, SchemaMismatch
 from shopgauge.sources.tables import Tables
 from shopgauge.streaming.jobs import feed_tables
 from shopgauge.streaming.live_jobs import LIVE_JOBS
+from shopgauge.streaming.scans import stored_parcels
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -53,11 +55,19 @@ def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
     _publisher(spark, arguments).catch_up(Days(arguments.first, arguments.last).dates())
 
 
+def _screen(spark: SparkSession, arguments: Arguments) -> None:
+    """Store and print the report values that break with their own recent history."""
+    alerts = AlertTable(spark, f"{arguments.target}/alerts")
+    judged = screen_reports(_store(spark, arguments), report_layouts(arguments.rules), alerts)
+    _print(judged.where(judged.finding.isin(*ALERTING)).orderBy("stat_date", "report", "metric"))
+
+
 def _load_results(spark: SparkSession, arguments: Arguments) -> None:
     """Store reports from tab-separated result files."""
     layouts = [each for each in report_layouts(arguments.rules) if each.name in arguments.reports]
     aliases = arguments.aliases and json.loads(arguments.aliases.read_text())
-    load_results(arguments.folder, _store(spark, arguments), layouts, arguments.rules, aliases)
+    store, logs = _store(spark, arguments), f"{arguments.target}/logs"
+    load_results(arguments.folder, store, layouts, arguments.rules, aliases, logs)
 
 
 def _export_results(spark: SparkSession, arguments: Arguments) -> None:
@@ -114,8 +124,10 @@ def _store(spark: SparkSession, arguments: Arguments) -> ReportStore:
 
 
 def _publisher(spark: SparkSession, arguments: Arguments) -> Publisher:
-    logs = f"{arguments.target}/logs"
-    return Publisher(_tables(spark, arguments), _store(spark, arguments), logs, arguments.rules)
+    tables, logs = _tables(spark, arguments), f"{arguments.target}/logs"
+    if arguments.parcels:
+        tables = tables.with_parcels(stored_parcels(spark, arguments.parcels))
+    return Publisher(tables, _store(spark, arguments), logs, arguments.rules)
 
 
 def _print(rows: DataFrame) -> None:
@@ -173,6 +185,14 @@ def _add_target(command: argparse.ArgumentParser) -> None:
     _add_zone(command)
 
 
+def _add_publishing(command: argparse.ArgumentParser) -> None:
+    _add_sources(command)
+    _add_target(command)
+    command.add_argument(
+        "--parcels", metavar="FOLDER", help="of the parcel-scans stream, to read instead of scans"
+    )
+
+
 def _add_zone(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--zone",
@@ -204,10 +224,11 @@ def _parser() -> argparse.ArgumentParser:
             add_options(command)
         return command
 
-    add("publish", _publish, _add_sources, _add_target, _add_run_date)
-    add("metrics", _metrics, _add_sources, _add_target, _add_run_date)
-    add("backfill", _backfill, _add_sources, _add_target, _add_range)
-    add("catch-up", _catch_up, _add_sources, _add_target, _add_range)
+    add("publish", _publish, _add_publishing, _add_run_date)
+    add("metrics", _metrics, _add_publishing, _add_run_date)
+    add("backfill", _backfill, _add_publishing, _add_range)
+    add("catch-up", _catch_up, _add_publishing, _add_range)
+    add("screen", _screen, _add_target)
 
     loader = add("load-results", _load_results, _add_target)
     loader.add_argument("folder", help="holds a run_date=YYYY-MM-DD folder of files per run date")

@@ -54,11 +54,6 @@ class Days:
     def is_bounded(self) -> bool:
         return self.first is not None and self.last is not None
 
-    @property
-    def is_short(self) -> bool:
-        """Whether the range is a month at most, and so touches little of a table's history."""
-        return self.is_bounded and (self.last - self.first).days < 31
-
     @property
     def is_single(self) -> bool:
         return self.is_bounded and self.first == self.last

@@ -34,12 +34,12 @@ def positive_or_null(score: str) -> str:
     return only_if(f"{score} > 0", score)
 
 
-def score_totals(weight: str = "1") -> dict[str, str]:
+def score_totals() -> dict[str, str]:
     """Aggregates for the `reviews`, and for each score its stars and how often it was given."""
-    totals = {"reviews": f"sum({weight})"}
+    totals = {"reviews": "count(*)"}
     for score in SCORES:
-        totals[f"{score}_stars"] = f"sum({positive_or_null(score)} * {weight})"
-        totals[f"{score}_given"] = f"sum({only_if(f'{score} > 0', weight)})"
+        totals[f"{score}_stars"] = f"sum({positive_or_null(score)})"
+        totals[f"{score}_given"] = f"count({positive_or_null(score)})"
     return totals
 
 

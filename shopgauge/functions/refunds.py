@@ -63,6 +63,12 @@ def seller_at_fault(rules: Rules = STANDARD, *, whole_reason: bool = False) -> s
     return f"(NOT {EXEMPT} AND {refund_cause(rules, whole_reason=whole_reason)} IS NOT NULL)"
 
 
+def in_class(found: str, reported: str) -> str:
+    """Whether a refund whose `refund_class` is `found` adds to the `reported` class."""
+    any_cause = f"{reported} = {literal(FAULT)} AND {found} != {literal(NO_FAULT)}"
+    return f"({found} = {reported} OR ({any_cause}))"
+
+
 def reported_classes(rules: Rules = STANDARD) -> tuple[str, ...]:
     """The classes that refund figures are shown for; `fault` is all causes together."""
     return (FAULT, *rules.fault_codes, NO_FAULT)

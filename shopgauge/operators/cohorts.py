@@ -2,72 +2,97 @@
 
 A day's cohort is the orders paid in its last 90 days and filed in its last 100; refunds and
 order lines must lie in such windows too. Instead of repeating the joins for each day, every row
-carries the span of days on which it counts, `since` to `until`. Joined rows count where their
-spans overlap, and only the totals per span are spread over single days. One day or ten years
-therefore take the same passes over the data.
+carries the span of days on which it counts, `since` to `until`, and only the totals per span are
+spread over single days. One day or ten years therefore take the same passes over the data.
+
+The rows of an order id or line id are first added up into one timeline: steps that do not overlap,
+each with the total of its days. A join then has a single partner per row, which lets Spark split
+a hot id, and a row meets at most one step for each day of its own span.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopgauge.days import ALL_DAYS, Days
 from shopgauge.frames import stack
 from shopgauge.functions.refunds import (
     PAID_OUT,
     TIMES_COUNTED,
+    in_class,
     refund_class,
     seller_at_fault,
     settled_amount,
 )
-from shopgauge.functions.sql import MONEY, literal, money_total, named, one_of, only_if, ratio
+from shopgauge.functions.sql import MONEY, literal, money_total, named, only_if, ratio
 from shopgauge.functions.times import local_day
-from shopgauge.operators.joins import join_summary, narrowed, prefilter
-from shopgauge.operators.refunds import in_reported_classes, with_exemptions
+from shopgauge.operators.joins import join_summary, prefilter
+from shopgauge.operators.refunds import (
+    in_reported_classes,
+    payout_period,
+    request_period,
+    with_exemptions,
+)
 from shopgauge.rules import STANDARD, Rules
 
-_SPAN = ("since", "until")
+# The period of the refunds of a day's cohort, beside those requested and completed on that day.
+COHORT = "cohort"
 
-# A line id with more payouts than this is a placeholder. The hottest get a path of their own, and
-# any beyond that number take the usual one, which is slower for them but just as exact.
-HOT_LINE_PAYOUTS = 1_000
-_MAX_HOT_LINES = 1_000
+_SPAN = ("since", "until")
 
 
 def _with_span(rows: DataFrame, days: Days, windows: Mapping[str, int]) -> DataFrame:
     """Adds the part of `days` on which each date of `windows` is younger than its window."""
     if days.is_single:
-        # The callers' filters have already dropped the rows that do not count.
+        # The callers' own conditions tell which rows count on that day.
         return rows.selectExpr("*", *(f"{literal(days.first)} AS {end}" for end in _SPAN))
     starts = ", ".join([*windows, literal(days.first)])
     expiries = [f"date_add({day}, {length - 1})" for day, length in windows.items()]
     ends = ", ".join([*expiries, literal(days.last)])
-    return rows.selectExpr("*", f"greatest({starts}) AS since", f"least({ends}) AS until").where(
-        "since <= until"
-    )
-
+    return rows.selectExpr("*", f"greatest({starts}) AS since", f"least({ends}) AS until")
 
-def _per_span(rows: DataFrame, days: Days, keys: Sequence[str], **totals: str) -> DataFrame:
-    """Totals per key and span. The calendar bounds how many rows one key can have.
 
-    A single day is grouped by the key alone, so that a join on that key need not shuffle again.
-    """
-    if days.is_single:
-        return _with_span(rows.groupBy(*keys).agg(*named(**totals)), days, {})
-    return rows.groupBy(*keys, *_SPAN).agg(*named(**totals))
+def _one_step(total: str, since: str = "since", until: str = "until") -> str:
+    return f"array(struct({since} AS since, {until} AS until, BIGINT({total}) AS total))"
 
 
-def _summary(rows: DataFrame, days: Days, key: str, **totals: str) -> DataFrame:
-    """`_per_span` totals as the other side of a join."""
-    renamed = {end: f"other_{end}" for end in _SPAN}
-    return _per_span(rows, days, [key], **totals).withColumnsRenamed(renamed)
+def _timelines(rows: DataFrame, days: Days, key: str, value: str, counts="TRUE") -> DataFrame:
+    """Per key: the `steps` of `value` over the rows that `counts` picks, and its `overall` sum."""
+    total, overall = f"sum({only_if(counts, value)})", f"sum({value})"
+    if days.is_single:
+        day = literal(days.first)
+        return rows.groupBy(key).agg(*named(steps=_one_step(total, day, day), overall=overall))
+    opening = "since, total, INT(total IS NOT NULL), overall"
+    closing = "date_add(until, 1), -total, -INT(total IS NOT NULL), NULL"
+    so_far = f"OVER (PARTITION BY {key} ORDER BY since)"
+    step = only_if("open_spans > 0 AND since <= until", "struct(since, until, total)")
+    return (
+        rows.groupBy(key, *_SPAN)
+        .agg(*named(total=total, overall=overall))
+        .repartition(key)
+        .selectExpr(key, f"stack(2, {opening}, {closing}) AS (since, change, opened, overall)")
+        .selectExpr(
+            "*",
+            f"date_sub(lead(since) {so_far}, 1) AS until",
+            f"sum(change) {so_far} AS total",
+            f"sum(opened) {so_far} AS open_spans",
+        )
+        .groupBy(key)
+        .agg(*named(steps=f"collect_list({step})", overall="sum(overall)"))
+    )
 
 
-def _overlapping(joined: DataFrame, *columns: str) -> DataFrame:
-    """Narrows rows joined to a `_summary` to the days on which both sides count."""
-    return joined.where("since <= other_until AND other_since <= until").selectExpr(
-        *columns, "greatest(since, other_since) AS since", "least(until, other_until) AS until"
+def _along(rows: DataFrame, steps: str, total: str) -> DataFrame:
+    """Cuts each row's span where `steps` change, and adds the step's `total` and its `number`."""
+    cut = {"since": F.greatest("since", "step.since"), "until": F.least("until", "step.until")}
+    return (
+        rows.drop("number")
+        .selectExpr("*", f"posexplode({steps}) AS (number, step)")
+        .where("since <= step.until AND step.since <= until")
+        .withColumns(cut | {total: F.col("step.total")})
+        .drop("step")
     )
 
 
@@ -97,24 +122,68 @@ def cohort_orders(
     paid = days.trailing(rules.cohort_days).holds_epoch("pay_time", rules.zone)
     filed = days.trailing(rules.cohort_filing_days).holds("dt")
     windows = {local_day("pay_time", rules.zone): rules.cohort_days, "dt": rules.cohort_filing_days}
-    return _with_span(sales_orders.where(f"{paid} AND {filed}"), days, windows)
+    spanned = _with_span(sales_orders.where(f"{paid} AND {filed}"), days, windows)
+    return spanned.where("since <= until")
 
 
-def _hot_lines(paid: DataFrame) -> list[int]:
-    payouts = paid.where("mid IS NOT NULL").groupBy("mid").agg(*named(payouts="count(*)"))
-    hottest = payouts.where(f"payouts > {HOT_LINE_PAYOUTS}").orderBy("payouts", ascending=False)
-    return [row.mid for row in hottest.take(_MAX_HOT_LINES)]
+def _order_timelines(sales_orders: DataFrame, days: Days, rules: Rules) -> DataFrame:
+    """Each cohort order's number of rows over time, as `order_steps`."""
+    timelines = _timelines(cohort_orders(sales_orders, days, rules), days, "order_id", "1")
+    return timelines.selectExpr("order_id", "steps AS order_steps")
 
 
-def _units_of_hot_lines(
-    classed: DataFrame, per_line: DataFrame, orders: DataFrame, days: Days
+def _with_lines(refunds: DataFrame, order_lines: DataFrame, days: Days, rules: Rules) -> DataFrame:
+    """Adds the refunded line's units: `line_steps` of the recent rows, and `line_units` of all."""
+    window = rules.cohort_filing_days
+    lines, recent = _with_span(order_lines, days, {"dt": window}), days.trailing(window).holds("dt")
+    timelines = _timelines(lines, days, "mid", "amount", recent)
+    return join_summary(refunds, timelines, ["mid"], "left").selectExpr(
+        *refunds.columns,
+        "filter(steps, step -> since <= step.until AND step.since <= until) AS line_steps",
+        "overall AS line_units",
+    )
+
+
+def _refunded_lines(order_lines: DataFrame, refunds: DataFrame, days: Days) -> DataFrame:
+    return prefilter(order_lines, refunds, "mid") if days.is_bounded else order_lines
+
+
+def _weighed(refunds: DataFrame, *keys: str) -> DataFrame:
+    """The units and money per span of refunds that have `money`, `line_steps` and `order_steps`."""
+    ordered = _along(refunds, "order_steps", "order_rows")
+    money_then_units = f"concat({_one_step('NULL')}, coalesce(line_steps, array()))"
+    times = f"{TIMES_COUNTED} * order_rows"
+    return _along(ordered, money_then_units, "units").selectExpr(
+        *keys,
+        *_SPAN,
+        f"units * {times} AS units",
+        f"{only_if('number = 0', f'money * {times}')} AS money",
+    )
+
+
+def _refund_spans(
+    refunds: DataFrame,
+    exemptions: DataFrame,
+    order_lines: DataFrame | None,
+    sales_orders: DataFrame,
+    days: Days,
+    rules: Rules,
+    only_class: str | None = None,
 ) -> DataFrame:
-    """Meets the orders first, so that only totals are joined to a hot line's many filing days."""
-    keys = ("mid", "refund_class")
-    per_order = _per_span(classed, days, ["order_id", *keys], times=f"sum({TIMES_COUNTED})")
-    weighed = _overlapping(per_order.join(orders, "order_id"), *keys, "times * order_rows AS times")
-    totals = _per_span(weighed, days, keys, times="sum(times)")
-    return _overlapping(totals.join(per_line, "mid"), "refund_class", "units * times AS units")
+    paid = _filed_within(refunds.where(PAID_OUT), days, rules.cohort_days)
+    classed = with_exemptions(paid, exemptions).selectExpr(
+        "*",
+        f"{refund_class(rules, whole_reason=True)} AS refund_class",
+        f"{settled_amount()} AS money",
+    )
+    if only_class is not None:
+        classed = classed.where(in_class("refund_class", literal(only_class)))
+    if order_lines is None:
+        lined = classed.selectExpr("*", "NULL AS line_steps")
+    else:
+        lined = _with_lines(classed, _refunded_lines(order_lines, paid, days), days, rules)
+    ordered = join_summary(lined, _order_timelines(sales_orders, days, rules), ["order_id"])
+    return _weighed(ordered, "order_id", "refund_class")
 
 
 def cohort_refunds(
@@ -127,37 +196,33 @@ def cohort_refunds(
 ) -> DataFrame:
     """Units and money paid back per cohort order, class and span, once per row of the order.
 
-    Money counts whether or not the refunded line is known and recent; units need the line. Over
-    several days, the units of hot line ids come already added up, under a null `order_id`.
+    Money counts whether or not the refunded line is known and recent; units need the line.
     """
-    paid = _filed_within(refunds.where(PAID_OUT), days, rules.cohort_days)
-    classed = with_exemptions(paid, exemptions).selectExpr(
-        "*", f"{refund_class(rules, whole_reason=True)} AS refund_class"
+    return (
+        _refund_spans(refunds, exemptions, order_lines, sales_orders, days, rules)
+        .groupBy("order_id", "refund_class", *_SPAN)
+        .agg(*named(units="sum(units)", money="sum(money)"))
     )
-    keys = ("order_id", "refund_class")
-    money = classed.selectExpr(*keys, *_SPAN, f"{settled_amount()} * {TIMES_COUNTED} AS money")
 
-    cohort = cohort_orders(sales_orders, days, rules)
-    orders = _summary(cohort, days, "order_id", order_rows="count(*)")
-    lines = _filed_within(prefilter(order_lines, paid, "mid"), days, rules.cohort_filing_days)
-    per_line = _summary(lines, days, "mid", units="sum(amount)")
 
-    hot_units = []
-    if days.is_single:
-        per_line = narrowed(per_line, paid, ["mid"])
-    elif hot_lines := _hot_lines(paid):
-        hot = one_of("mid", hot_lines)
-        hot_units = [_units_of_hot_lines(classed.where(hot), per_line.where(hot), orders, days)]
-        per_line = per_line.where(f"NOT {hot}")
+def refunded_per_day(
+    refunds: DataFrame,
+    exemptions: DataFrame,
+    order_lines: DataFrame | None,
+    sales_orders: DataFrame,
+    days: Days = ALL_DAYS,
+    rules: Rules = STANDARD,
+    only_class: str | None = None,
+) -> DataFrame:
+    """The cohort's refunded units and money, per day and class that occurs.
 
-    with_lines = join_summary(classed, per_line, ["mid"])
-    units = _overlapping(with_lines, *keys, f"units * {TIMES_COUNTED} AS units")
-    per_order = _per_span(stack([units, money]), days, keys, units="sum(units)", money="sum(money)")
-    weighed = ("units * order_rows AS units", "money * order_rows AS money")
-    return stack([_overlapping(per_order.join(orders, "order_id"), *keys, *weighed), *hot_units])
+    Without `order_lines` the units are null. `only_class` drops other refunds before the joins.
+    """
+    spans = _refund_spans(refunds, exemptions, order_lines, sales_orders, days, rules, only_class)
+    return _per_day(spans, days, ["refund_class"], ["units", "money"])
 
 
-def refunded_per_day(
+def refunded_per_period(
     refunds: DataFrame,
     exemptions: DataFrame,
     order_lines: DataFrame,
@@ -165,40 +230,78 @@ def refunded_per_day(
     days: Days = ALL_DAYS,
     rules: Rules = STANDARD,
 ) -> DataFrame:
-    """The cohort's refunded units and money, per day and class that occurs."""
-    spans = cohort_refunds(refunds, exemptions, order_lines, sales_orders, days, rules)
-    return _per_day(spans, days, ["refund_class"], ["units", "money"])
+    """`refunded_per_day` beside the `event_totals` of requests and payouts, each as a `period`.
+
+    Every refund meets its rulings, line and order once, and only then is counted per period.
+    """
+
+    def entry(counts: str, name: str, span: Sequence[str], *values: str) -> str:
+        fields = ("period", *_SPAN, "refund_class", "money", "line_steps", "order_steps")
+        given = zip([literal(name), *span, *values], fields)
+        return only_if(counts, f"struct({', '.join(f'{a} AS {b}' for a, b in given)})")
+
+    recent = f"({PAID_OUT} AND {days.trailing(rules.cohort_days).holds('dt')})"
+    of_cohort = refund_class(rules, whole_reason=True), settled_amount()
+    entries = {recent: entry(recent, COHORT, _SPAN, *of_cohort, "line_steps", "order_steps")}
+    for name, counts, day, money in (request_period(days), payout_period(days, rules)):
+        steps = _one_step("line_units", day, day), _one_step("1", day, day)
+        entries[counts] = entry(counts, name, (day, day), refund_class(rules), money, *steps)
+
+    counted = refunds.where(" OR ".join(entries))
+    spanned = _with_span(with_exemptions(counted, exemptions), days, {"dt": rules.cohort_days})
+    lined = _with_lines(spanned, _refunded_lines(order_lines, counted, days), days, rules)
+    ordered = join_summary(lined, _order_timelines(sales_orders, days, rules), ["order_id"], "left")
+    events = ordered.selectExpr("exemption_rows", f"inline(array({', '.join(entries.values())}))")
+    keys = ["period", "refund_class"]
+    return _per_day(_weighed(events, *keys), days, keys, ["units", "money"])
 
 
 def sold_per_day(
-    sales_orders: DataFrame, order_lines: DataFrame, days: Days = ALL_DAYS, rules: Rules = STANDARD
+    sales_orders: DataFrame,
+    order_lines: DataFrame | None,
+    days: Days = ALL_DAYS,
+    rules: Rules = STANDARD,
 ) -> DataFrame:
-    """The cohort's order rows, units and money, per day whose cohort is not empty."""
-    cohort = cohort_orders(sales_orders, days, rules)
-    orders = _summary(cohort, days, "order_id", order_rows="count(*)")
-    lines = _filed_within(order_lines, days, rules.cohort_filing_days)
-    per_order = _per_span(lines, days, ["order_id"], units="sum(amount)")
-    units = _overlapping(per_order.join(orders, "order_id"), "units * order_rows AS units")
-    money = cohort.selectExpr(*_SPAN, "1 AS order_rows", "total_price AS money")
-    return _per_day(stack([units, money]), days, [], ["order_rows", "units", "money"])
+    """The cohort's order rows, money and, given `order_lines`, units, per day that has a cohort."""
+    sold = cohort_orders(sales_orders, days, rules).selectExpr(
+        *_SPAN, "1 AS order_rows", "BIGINT(NULL) AS units", "total_price AS money"
+    )
+    if order_lines is not None:
+        lines = _filed_within(order_lines, days, rules.cohort_filing_days)
+        orders = _order_timelines(sales_orders, days, rules)
+        if days.is_single:
+            # Each side has one row per order, and is joined where it was added up.
+            totals = lines.groupBy("order_id").agg(*named(amount="sum(amount)"))
+            ordered = _with_span(totals, days, {}).join(orders, "order_id")
+        else:
+            ordered = join_summary(lines, orders, ["order_id"])
+        counted = _along(ordered, "order_steps", "times")
+        sold = stack([sold, counted.selectExpr(*_SPAN, "amount * times AS units")])
+    return _per_day(sold, days, [], ["order_rows", "units", "money"])
 
 
 def rolling_refunds(
     refunds: DataFrame,
     exemptions: DataFrame,
-    order_lines: DataFrame,
+    order_lines: DataFrame | None,
     sales_orders: DataFrame,
     days: Days = ALL_DAYS,
     rules: Rules = STANDARD,
+    only_class: str | None = None,
 ) -> DataFrame:
-    """The cohort's refunds in every reported class, for every day on which orders were filed."""
-    refunded = refunded_per_day(refunds, exemptions, order_lines, sales_orders, days, rules)
+    """`refunded_per_day` in every reported class or one, for every day with orders filed."""
+    sources = refunds, exemptions, order_lines, sales_orders
+    refunded = refunded_per_day(*sources, days, rules, only_class)
     every_day = order_days(sales_orders, days).join(refunded, "stat_date", "left")
-    return in_reported_classes(every_day, ["stat_date"], rules)
+    classed = in_reported_classes(every_day, ["stat_date"], rules)
+    return classed if only_class is None else classed.where(F.col("refund_class") == only_class)
 
 
 def rolling_sales(
-    sales_orders: DataFrame, order_lines: DataFrame, days: Days = ALL_DAYS, rules: Rules = STANDARD
+    sales_orders: DataFrame,
+    order_lines: DataFrame | None,
+    days: Days = ALL_DAYS,
+    rules: Rules = STANDARD,
 ) -> DataFrame:
     """The cohort's sales, for every day on which orders were filed."""
     return (

@@ -27,8 +27,8 @@ TIE_TOLERANCE = 1e-9
 _RATING_BAND = 0.001
 
 
-def _totals_per(reviews: DataFrame, *keys: str, weight: str = "1") -> DataFrame:
-    return reviews.where(COUNTED_RATING).groupBy(*keys).agg(*named(**score_totals(weight)))
+def _totals_per(reviews: DataFrame, *keys: str) -> DataFrame:
+    return reviews.where(COUNTED_RATING).groupBy(*keys).agg(*named(**score_totals()))
 
 
 def as_ratings(totals: DataFrame, *keys: str) -> DataFrame:
@@ -56,8 +56,9 @@ def site_ratings(order_reviews: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
 
 def segment_totals(order_reviews: DataFrame, shops: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     """`score_totals` per day and segment code, which unlike means can be added up."""
-    reviews = with_segments(order_reviews.where(days.holds("dt")), shops)
-    return _totals_per(reviews, "dt", "mayjor", weight="shop_rows")
+    per_shop = _totals_per(order_reviews.where(days.holds("dt")), "shop_id", "dt")
+    weighed = {total: f"sum({total} * shop_rows)" for total in score_totals()}
+    return with_segments(per_shop, shops).groupBy("dt", "mayjor").agg(*named(**weighed))
 
 
 def segment_ratings(order_reviews: DataFrame, shops: DataFrame, days: Days = ALL_DAYS) -> DataFrame:

@@ -8,7 +8,7 @@ from shopgauge.functions.shipping import PAID
 from shopgauge.functions.sql import MONEY, named, only_if, ratio
 from shopgauge.functions.times import delay, local_day
 from shopgauge.operators.catalog import top_categories
-from shopgauge.operators.joins import join_summary, prefilter
+from shopgauge.operators.joins import join_summary
 from shopgauge.operators.refunds import with_exemptions
 from shopgauge.rules import DAY, STANDARD, WEEK, Rules
 
@@ -163,11 +163,7 @@ def over_refunded_orders(sales_orders: DataFrame, refunds: DataFrame) -> DataFra
         .groupBy("order_id")
         .agg(*named(payouts="count(*)", refunded="sum(settled)"))
     )
-    prices = (
-        prefilter(sales_orders, paid, "order_id")
-        .groupBy("order_id")
-        .agg(*named(total_price="max(total_price)"))
-    )
+    prices = sales_orders.groupBy("order_id").agg(*named(total_price="max(total_price)"))
     return (
         refunded.join(prices, "order_id")
         .where("refunded > total_price")

@@ -1,6 +1,7 @@
 """Refunds by fault class, on the day they were requested or paid out."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -8,10 +9,10 @@ from shopgauge.days import ALL_DAYS, Days
 from shopgauge.functions.refunds import (
     EXEMPTION_IN_FORCE,
     FAULT,
-    NO_FAULT,
     PAID_OUT,
     REASON,
     TIMES_COUNTED,
+    in_class,
     refund_cause,
     refund_class,
     reported_classes,
@@ -45,10 +46,8 @@ def exclude_exempt(refunds: DataFrame, exemptions: DataFrame) -> DataFrame:
     return join_summary(refunds, _exemption_counts(exemptions), ["rid"], "left_anti")
 
 
-def _line_units(order_lines: DataFrame, refunds: DataFrame) -> DataFrame:
-    """The `units` of each line that `refunds` names, and of a few others."""
-    refunded = prefilter(order_lines, refunds, "mid")
-    return refunded.groupBy("mid").agg(*named(units="sum(amount)"))
+def _line_units(order_lines: DataFrame) -> DataFrame:
+    return order_lines.groupBy("mid").agg(*named(units="sum(amount)"))
 
 
 def orders_refunded_for_fault(
@@ -64,7 +63,7 @@ def refund_details(
     refunds: DataFrame, exemptions: DataFrame, order_lines: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
     """Every refund row with its cause, exemptions, fault class, units and settled sum."""
-    units = narrowed(_line_units(order_lines, refunds), refunds, ["mid"])
+    units = narrowed(_line_units(order_lines), refunds, ["mid"])
     return join_summary(with_exemptions(refunds, exemptions), units, ["mid"], "left").selectExpr(
         "rid",
         "mid",
@@ -79,44 +78,65 @@ def refund_details(
     )
 
 
-def _events(refunds: DataFrame, period: str, day: str, money: str) -> DataFrame:
-    return refunds.selectExpr(
-        f"{literal(period)} AS period",
-        f"{day} AS stat_date",
+class Period(NamedTuple):
+    """A way to date refunds, as expressions: which of them count, on what day, for what money."""
+
+    name: str
+    counts: str
+    day: str
+    money: str
+
+
+def request_period(days: Days) -> Period:
+    return Period(REQUESTED, days.holds("dt"), "dt", "refund_price_apply")
+
+
+def payout_period(days: Days, rules: Rules) -> Period:
+    paid = f"({PAID_OUT} AND finish_time > 0 AND {days.holds_epoch('finish_time', rules.zone)})"
+    return Period(COMPLETED, paid, local_day("finish_time", rules.zone), settled_amount())
+
+
+def _events(refunds: DataFrame, period: Period) -> DataFrame:
+    return refunds.where(period.counts).selectExpr(
+        f"{literal(period.name)} AS period",
+        f"{period.day} AS stat_date",
         "rid",
         "mid",
         REASON,
-        f"{money} AS money",
+        f"{period.money} AS money",
     )
 
 
 def requests(refunds: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     """Refund events of any outcome, dated by their filing and worth the sum asked for."""
-    return _events(refunds.where(days.holds("dt")), REQUESTED, "dt", "refund_price_apply")
+    return _events(refunds, request_period(days))
 
 
 def payouts(refunds: DataFrame, days: Days = ALL_DAYS, rules: Rules = STANDARD) -> DataFrame:
     """Refund events dated by their payout, whenever requested, and worth the settled sum."""
-    paid = refunds.where(
-        f"{PAID_OUT} AND finish_time > 0 AND {days.holds_epoch('finish_time', rules.zone)}"
-    )
-    return _events(paid, COMPLETED, local_day("finish_time", rules.zone), settled_amount())
+    return _events(refunds, payout_period(days, rules))
 
 
 def event_totals(
-    events: DataFrame, exemptions: DataFrame, order_lines: DataFrame, rules: Rules = STANDARD
+    events: DataFrame,
+    exemptions: DataFrame,
+    order_lines: DataFrame,
+    days: Days = ALL_DAYS,
+    rules: Rules = STANDARD,
 ) -> DataFrame:
-    """Units and money of `requests` or `payouts` per period, day and class that occurs.
+    """Units and money of the `requests` or `payouts` of `days`, per period, day and class.
 
     An exempt refund counts once per ruling. Refunds without a class stay, under a null one.
     """
+    if days.is_bounded:
+        order_lines = prefilter(order_lines, events, "mid")
     per_line = (
         with_exemptions(events, exemptions)
         .groupBy("mid", "period", "stat_date", *named(refund_class=refund_class(rules)))
         .agg(*named(times=f"sum({TIMES_COUNTED})", money=f"sum(money * {TIMES_COUNTED})"))
     )
     return (
-        per_line.join(_line_units(order_lines, events), "mid", "left")
+        per_line.join(_line_units(order_lines), "mid", "left")
         .groupBy("period", "stat_date", "refund_class")
         .agg(*named(units="sum(units * times)", money="sum(money)"))
     )
@@ -138,8 +158,7 @@ def in_reported_classes(
 ) -> DataFrame:
     """Gives each key a row for every reported class, with null sums where it had no refund."""
     classes = ", ".join(map(literal, reported_classes(rules)))
-    any_cause = f"refund_class = {literal(FAULT)} AND found != {literal(NO_FAULT)}"
-    belongs = f"found = refund_class OR ({any_cause})"
+    belongs = in_class("found", "refund_class")
     return (
         totals.withColumnRenamed("refund_class", "found")
         .selectExpr("*", f"explode(array({classes})) AS refund_class")

@@ -77,7 +77,7 @@ def category_reviews(
 ) -> DataFrame:
     """All and positive reviews per day and top-level category, null for unknown products."""
     reviews = visible(item_reviews, days)
-    if days.is_short:
+    if days.is_bounded:
         goods = prefilter(goods, reviews, "goods_id")
     listings = listing_counts(goods, categories, ["catalog1"])
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shopgauge.functions.shipping import REAL_WAYBILL
 from shopgauge.functions.sql import named
 from shopgauge.operators.graphs import connected_components
-from shopgauge.operators.joins import join_summary, prefilter
+from shopgauge.operators.joins import join_summary
 from shopgauge.session import materialize
 
 
@@ -22,7 +22,7 @@ def waybill_rings(sales_orders: DataFrame) -> DataFrame:
         .where("first_shop < last_shop")
     )
     sharers = materialize(
-        join_summary(prefilter(uses, shared, "express_id"), shared, ["express_id"])
+        join_summary(uses, shared, ["express_id"])
         .select("express_id", "shop_id", "first_shop")
         .distinct()
     )

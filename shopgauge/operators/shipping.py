@@ -13,7 +13,7 @@ from shopgauge.functions.shipping import (
 )
 from shopgauge.functions.sql import named, only_if, ratio
 from shopgauge.functions.times import day_id, delay, local_day
-from shopgauge.operators.joins import join_summary
+from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.operators.ranks import median, with_rows_before
 from shopgauge.operators.tracking import (
     match_parcels,
@@ -57,12 +57,26 @@ def tracked_orders(
 ) -> DataFrame:
     """The `reported_orders` with their first scans, whenever those were made."""
     orders = with_carrier(reported_orders(sales_orders, days, rules), rules)
-    if days.is_short:
+    if days.is_bounded:
         return match_parcels(orders, parcels_of(orders, scans, carriers, rules), carriers)
     return match_parcels(orders, parcel_scans(scans, rules), carriers)
 
 
-def _withdrawals(refunds: DataFrame, days: Days, rules: Rules) -> DataFrame:
+def tracked_by_parcels(
+    sales_orders: DataFrame,
+    parcels: DataFrame,
+    carriers: DataFrame,
+    days: Days = ALL_DAYS,
+    rules: Rules = STANDARD,
+) -> DataFrame:
+    """`tracked_orders` from a table that already has one row per parcel."""
+    orders = with_carrier(reported_orders(sales_orders, days, rules), rules)
+    if days.is_bounded:
+        parcels = prefilter(parcels, orders, "express_id")
+    return match_parcels(orders, parcels, carriers)
+
+
+def _withdrawals(refunds: DataFrame, days: Days, rules: Rules, seen: str = "TRUE") -> DataFrame:
     """The last request to cancel each order, for every pay day whose report would see it.
 
     `last_request` is null if one of the requests has no time, since that one may have been late.
@@ -71,8 +85,8 @@ def _withdrawals(refunds: DataFrame, days: Days, rules: Rules) -> DataFrame:
     pay_days = ", ".join(f"date_sub(dt, {age})" for age in range(after + 1))
     return (
         refunds.where(f"{BEFORE_DELIVERY} AND {days.widened(after=after).holds('dt')}")
-        .selectExpr("order_id", "apply_time", f"explode(array({pay_days})) AS pay_day")
-        .where(days.holds("pay_day"))
+        .selectExpr("*", f"explode(array({pay_days})) AS pay_day")
+        .where(f"{days.holds('pay_day')} AND {seen}")
         .groupBy(*_ORDER_DAY)
         .agg(*named(last_request=only_if("every(apply_time IS NOT NULL)", "max(apply_time)")))
     )
@@ -144,13 +158,20 @@ def latency(tracked: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def delivery_figures(
-    tracked: DataFrame, refunds: DataFrame, days: Days = ALL_DAYS, rules: Rules = STANDARD
+    tracked: DataFrame,
+    refunds: DataFrame,
+    days: Days = ALL_DAYS,
+    rules: Rules = STANDARD,
+    seen: str = "TRUE",
 ) -> DataFrame:
-    """Per pay day of `tracked_orders`: orders due, sent and scanned in time, and `latency`."""
+    """Per pay day of `tracked_orders`: orders due, sent and scanned in time, and `latency`.
+
+    `seen` is a further condition for a refund to be known to the report of a `pay_day`.
+    """
     counts = {name: _orders_where(_due(paid, rules)) for name, paid in _DUE_PAYMENTS.items()}
     return (
         _per_order(tracked, rules)
-        .join(_withdrawals(refunds, days, rules), list(_ORDER_DAY), "left")
+        .join(_withdrawals(refunds, days, rules, seen), list(_ORDER_DAY), "left")
         .groupBy("pay_day")
         .agg(*named(**counts, **_LATENCY))
     )
@@ -177,6 +198,50 @@ def late_dispatches(due: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
+def dispatch_rate_changes(due: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Each shop's part in the change of the site's on-time rate since the day before.
+
+    `rate_effect` comes from the shop's own pace, and `mix_effect` from orders shifting to or from
+    it. Together, a day's effects add up to the site's change. An order of the `due_orders` counts
+    once, for the smallest shop id among its rows.
+    """
+    per_shop = materialize(
+        due.where("order_id IS NOT NULL")
+        .groupBy(*_ORDER_DAY)
+        .agg(*named(shop_id="min(shop_id)", timely=f"bool_or({in_time('send_time', rules)})"))
+        .groupBy("pay_day", "shop_id")
+        .agg(*named(orders="count(*)", timely="count_if(timely)"))
+    )
+    counts = ("orders", "timely", "orders_before", "timely_before")
+    as_both_days = "pay_day, orders, timely, 0L, 0L, date_add(pay_day, 1), 0L, 0L, orders, timely"
+    paired = per_shop.selectExpr(
+        "shop_id", f"stack(2, {as_both_days}) AS (pay_day, {', '.join(counts)})"
+    )
+    shops = paired.groupBy("pay_day", "shop_id").agg(*named(**{n: f"sum({n})" for n in counts}))
+    site = paired.groupBy("pay_day").agg(*named(**{f"site_{n}": f"sum({n})" for n in counts}))
+    rate, rate_before = ratio("timely", "orders"), ratio("timely_before", "orders_before")
+    return (
+        join_summary(shops, site.where("site_orders > 0 AND site_orders_before > 0"), ["pay_day"])
+        .selectExpr(
+            "*",
+            # A shop that is absent on one day is taken to have kept its pace.
+            f"coalesce({rate}, {rate_before}) AS rate",
+            f"coalesce({rate_before}, {rate}) AS rate_before",
+            "orders / site_orders AS share",
+            "orders_before / site_orders_before AS share_before",
+            "(site_timely / site_orders + site_timely_before / site_orders_before) / 2 AS usual",
+        )
+        .selectExpr(
+            "pay_day",
+            "shop_id",
+            "orders",
+            "orders_before",
+            "(rate - rate_before) * (share + share_before) / 2 AS rate_effect",
+            "(share - share_before) * ((rate + rate_before) / 2 - usual) AS mix_effect",
+        )
+    )
+
+
 def tracking_anomalies(tracked: DataFrame) -> DataFrame:
     """One row per order and sign of false tracking, from orders with their first scans."""
     anomalies = {

@@ -59,15 +59,17 @@ def parcels_of(
     return narrowed(parcel_scans(prefilter(scans, shipped, "express_id"), rules), wanted, PARCEL)
 
 
-def match_parcels(orders: DataFrame, parcels: DataFrame, carriers: DataFrame) -> DataFrame:
+def match_parcels(
+    orders: DataFrame, parcels: DataFrame, carriers: DataFrame, *also_on: str
+) -> DataFrame:
     """Adds `express_code` and `first_scan` to orders that have a `carrier`, null if untracked.
 
     An order row appears once per `carriers` row that bears its carrier's name and whose code
     scanned its waybill.
     """
     names = carriers.selectExpr("express_code", "express_company AS carrier")
-    tracked = parcels.select(*PARCEL, "first_scan").join(names, "express_code")
-    return orders.join(tracked, ["express_id", "carrier"], "left")
+    tracked = parcels.select(*PARCEL, "first_scan", *also_on).join(names, "express_code")
+    return orders.join(tracked, ["express_id", "carrier", *also_on], "left")
 
 
 def attach_first_scan(

@@ -49,20 +49,17 @@ def refund_metrics(tables: Tables, days: Days, rules: Rules = STANDARD) -> DataF
     rows, exemptions, lines, orders = tables.open_all(
         "refunds", "exemptions", "order_lines", "sales_orders"
     )
-    events = stack([refunds.requests(rows, days), refunds.payouts(rows, days, rules)])
-    daily = refunds.event_totals(events, exemptions, lines, rules)
-
-    window = f"{rules.cohort_days}d"
-    refunded = cohorts.refunded_per_day(rows, exemptions, lines, orders, days, rules)
-    refunded = refunded.selectExpr("*", f"{literal(window)} AS period")
+    refunded = cohorts.refunded_per_period(rows, exemptions, lines, orders, days, rules)
     sold = cohorts.sold_per_day(orders, lines, days, rules)
+    window = f"{rules.cohort_days}d"
 
     def metric_name(measure: str) -> str:
-        series = f"if(period = '{window}', '{measure}_{window}', concat(period, '_{measure}'))"
+        daily = f"concat(period, '_{measure}')"
+        series = f"if(period = {literal(cohorts.COHORT)}, '{measure}_{window}', {daily})"
         return f"concat({series}, '_', refund_class)"
 
     measures, run_date = ("units", "money"), "date_add(stat_date, 1)"
-    classed = refunds.in_reported_classes(stack([daily, refunded]), ["period", "stat_date"], rules)
+    classed = refunds.in_reported_classes(refunded, ["period", "stat_date"], rules)
     return stack(
         [
             metrics_long(classed, run_date, {metric_name(each): each for each in measures}),
@@ -73,19 +70,21 @@ def refund_metrics(tables: Tables, days: Days, rules: Rules = STANDARD) -> DataF
 
 def delivery_metrics(tables: Tables, days: Days, rules: Rules = STANDARD) -> DataFrame:
     """Shipping figures of the orders paid on `days`."""
-    orders, scans, carriers, refund_rows = tables.open_all(
-        "sales_orders", "tracking_scans", "carriers", "refunds"
-    )
-    tracked = shipping.tracked_orders(orders, scans, carriers, days, rules)
-    return delivery_metrics_of(tracked, refund_rows, days, rules)
-
-
-def delivery_metrics_of(
-    tracked: DataFrame, refund_rows: DataFrame, days: Days, rules: Rules = STANDARD
-) -> DataFrame:
-    """`delivery_metrics` for orders that already have their first scans."""
+    if tables.parcels is None:
+        orders, scans, carriers, refund_rows = tables.open_all(
+            "sales_orders", "tracking_scans", "carriers", "refunds"
+        )
+        tracked = shipping.tracked_orders(orders, scans, carriers, days, rules)
+    else:
+        orders, carriers, refund_rows = tables.open_all("sales_orders", "carriers", "refunds")
+        tracked = shipping.tracked_by_parcels(orders, tables.parcels, carriers, days, rules)
+    return as_delivery_metrics(shipping.delivery_figures(tracked, refund_rows, days, rules), rules)
+
+
+def as_delivery_metrics(figures: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Each pay day's `shipping.delivery_figures` as the metrics of its run."""
     return metrics_long(
-        shipping.delivery_figures(tracked, refund_rows, days, rules),
+        figures,
         f"date_add(pay_day, {rules.delivery_lag_days})",
         by_column_name(shipping.DELIVERY_FIGURES),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopgauge.days import ALL_DAYS, Days
 from shopgauge.functions.ratings import RATINGS, segment_label
 from shopgauge.functions.sql import literal
-from shopgauge.operators import ratings, reviews
+from shopgauge.operators import cohorts, ratings, reviews
 from shopgauge.queries import refunds
 from shopgauge.queries.common import open_tables
 from shopgauge.queries.reviews import category_reviews_daily
@@ -75,7 +75,8 @@ def units_90d_sold(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) ->
 
 def money_90d_sold(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """The price of the orders paid over the last 90 days."""
-    return refunds.sales_rolling_90d(spark, data_dir, days).select("stat_date", "money")
+    orders = open_tables(spark, data_dir).sales_orders
+    return cohorts.rolling_sales(orders, None, days).select("stat_date", "money")
 
 
 def _refund_series(by_class: Series, day: str, measure: str, refund_class: str) -> Series:
@@ -89,9 +90,22 @@ def _refund_series(by_class: Series, day: str, measure: str, refund_class: str)
     return refund_series
 
 
+def _rolling(measure: str, refund_class: str) -> Series:
+    """The query for one measure of one class over 90 days, which joins only what that needs."""
+
+    def rolling_series(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+        tables = open_tables(spark, data_dir)
+        lines = tables.order_lines if measure == "units" else None
+        sources = tables.refunds, tables.exemptions, lines, tables.sales_orders
+        figures = cohorts.rolling_refunds(*sources, days, only_class=refund_class)
+        return figures.select("stat_date", measure)
+
+    rolling_series.__doc__ = f"The {measure} of class {refund_class} in `refunds_rolling_90d`."
+    return rolling_series
+
+
 _requested = partial(_refund_series, refunds.refunds_requested_daily, "dt")
 _completed = partial(_refund_series, refunds.refunds_completed_daily, "finish_day")
-_rolling = partial(_refund_series, refunds.refunds_rolling_90d, "stat_date")
 
 requested_units_fault = _requested("units", "fault")
 requested_units_shipping = _requested("units", "shipping")

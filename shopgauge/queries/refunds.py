@@ -12,8 +12,8 @@ from shopgauge.sinks.tables import save
 from shopgauge.sources.tables import Tables
 
 
-def _by_class(events: DataFrame, tables: Tables, day: str) -> DataFrame:
-    totals = refunds.event_totals(events, tables.exemptions, tables.order_lines)
+def _by_class(events: DataFrame, tables: Tables, day: str, days: Days) -> DataFrame:
+    totals = refunds.event_totals(events, tables.exemptions, tables.order_lines, days)
     return refunds.in_reported_classes(totals.withColumnRenamed("stat_date", day), [day])
 
 
@@ -27,13 +27,13 @@ def classify_refunds(spark: SparkSession, data_dir: str, target: str | None = No
 def refunds_requested_daily(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Units and money requested each day, by fault class."""
     tables = open_tables(spark, data_dir)
-    return _by_class(refunds.requests(tables.refunds, days), tables, "dt")
+    return _by_class(refunds.requests(tables.refunds, days), tables, "dt", days)
 
 
 def refunds_completed_daily(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """Units and money paid out each day, by fault class, whenever they were requested."""
     tables = open_tables(spark, data_dir)
-    return _by_class(refunds.payouts(tables.refunds, days), tables, "finish_day")
+    return _by_class(refunds.payouts(tables.refunds, days), tables, "finish_day", days)
 
 
 def refunds_rolling_90d(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:

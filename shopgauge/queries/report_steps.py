@@ -58,27 +58,27 @@ def completed_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_numbers(metrics.fill_missing_metrics(found, metrics.expected_metrics(runs, zeros)))
 
 
-def logged_review_metrics(
+def logged_metrics(
     spark: SparkSession,
     data_dir: str,
     run_date: DateLike | None = RUN_DATE,
     target: str | None = None,
 ) -> DataFrame:
-    """Appends one run's review metrics to the log under `target`, and returns the whole log."""
+    """Appends all metrics of one run to the log under `target`, and returns the whole log."""
     tables, dates = open_tables(spark, data_dir), [parse_run_date(run_date)]
     log = MetricLog(spark, f"{target or new_folder(spark, 'reports')}/logs/metrics")
-    log.append(run_metrics(tables, dates, [review_layout()]), Days.spanning(dates))
+    log.append(run_metrics(tables, dates, report_layouts()), Days.spanning(dates))
     return log.read()
 
 
-def current_review_metrics(
+def current_metrics(
     spark: SparkSession,
     data_dir: str,
     run_date: DateLike | None = RUN_DATE,
     target: str | None = None,
 ) -> DataFrame:
-    """Like `logged_review_metrics`, but returns only the last value logged for each key."""
-    return metrics.latest_metrics(logged_review_metrics(spark, data_dir, run_date, target))
+    """Like `logged_metrics`, but returns only the last value logged for each key."""
+    return metrics.latest_metrics(logged_metrics(spark, data_dir, run_date, target))
 
 
 def _history(figures: DataFrame, name: str, target: str | None) -> tuple[DataFrame, KeyedTable]:

@@ -45,13 +45,8 @@ COMPLETED_REVIEW_METRICS = f"""
         EXCEPT SELECT run_date, metric, dimension FROM computed)
 """
 
-LOGGED_REVIEW_METRICS = f"""
-    SELECT * FROM ({reports_sql.DAILY_METRIC_LOG})
-    WHERE regexp_matches(metric, 'reviews|^(category|segment|site)_')
-"""
-CURRENT_REVIEW_METRICS = f"""
-    SELECT run_date, metric, dimension, value, run_seq FROM ({LOGGED_REVIEW_METRICS})
-"""
+LOGGED_METRICS = reports_sql.DAILY_METRIC_LOG
+CURRENT_METRICS = f"SELECT run_date, metric, dimension, value, run_seq FROM ({LOGGED_METRICS})"
 
 
 def _keyed_by_day(figures: str, day: str) -> str:

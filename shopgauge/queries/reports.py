@@ -12,12 +12,14 @@ from shopgauge.plans.dashboard import service_rates
 from shopgauge.plans.metrics import run_metrics
 from shopgauge.plans.publish import Publisher
 from shopgauge.plans.reports import report_rows, stored_values
+from shopgauge.plans.screening import AlertTable, screen_reports
 from shopgauge.queries.common import RUN_DATE, open_tables
 from shopgauge.session import new_folder
 from shopgauge.sinks.reports import ReportFolder
 from shopgauge.sinks.result_files import write_results
 from shopgauge.sources.result_files import read_results
 from shopgauge.sources.tables import Tables
+from shopgauge.streaming.scans import stored_parcels
 
 
 def _publisher(spark: SparkSession, data_dir: str, target: str | None) -> Publisher:
@@ -59,9 +61,16 @@ def delivery_report(
     data_dir: str,
     run_date: DateLike | None = RUN_DATE,
     target: str | None = None,
+    parcel_job: str | None = None,
 ) -> DataFrame:
-    """Stores and returns the shipping figures of the orders paid four days earlier, as one row."""
-    return _stored_report(Tables.from_folder(spark, data_dir), delivery_layout(), run_date, target)
+    """Stores and returns the shipping figures of the orders paid four days earlier, as one row.
+
+    `parcel_job` is the folder of `live_parcel_scans`, whose table then replaces the raw scans.
+    """
+    tables = Tables.from_folder(spark, data_dir)
+    if parcel_job is not None:
+        tables = tables.with_parcels(stored_parcels(spark, parcel_job))
+    return _stored_report(tables, delivery_layout(), run_date, target)
 
 
 def publish_daily_reports(
@@ -103,6 +112,16 @@ def backfill_reports(
     return stored_values(publisher.store, publisher.layouts)
 
 
+def screen_report_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Stores the reports' history, judges every value against the days before, and keeps alerts."""
+    root = target or new_folder(spark, "reports")
+    backfill_reports(spark, data_dir, target=root)
+    alerts = AlertTable(spark, f"{root}/alerts")
+    return screen_reports(ReportFolder(spark, root), report_layouts(), alerts)
+
+
 def daily_metric_log(
     spark: SparkSession,
     data_dir: str,

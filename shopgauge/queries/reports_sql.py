@@ -117,6 +117,24 @@ LATEST_PUBLISHED_VALUES = values_of(
 )
 BACKFILLED_VALUES = values_of(f"SELECT stat_date + 1 FROM {refunds_sql.ORDER_DAYS}")
 
+SCREEN_REPORT_HISTORY = f"""
+    WITH stored AS MATERIALIZED ({BACKFILLED_VALUES}),
+    pasts AS (
+        SELECT now.report, now.stat_date, now.metric, now.value, past.value AS earlier,
+               median(earlier) OVER (PARTITION BY now.report, now.stat_date, now.metric) AS baseline
+        FROM stored now LEFT JOIN stored past
+            ON past.report = now.report AND past.metric = now.metric
+            AND past.stat_date BETWEEN now.stat_date - 28 AND now.stat_date - 1)
+    SELECT report, stat_date, metric, value, count(earlier)::INT AS history_days, baseline,
+           CASE WHEN count(earlier) < 7 THEN 'unjudged'
+                WHEN value IS NULL THEN 'missing'
+                WHEN value = 0 AND NOT bool_or(earlier = 0) THEN 'zero'
+                WHEN abs(value - baseline) <= 0.000001 + 5 * median(abs(earlier - baseline))
+                    THEN 'ok'
+                ELSE if(value > baseline, 'high', 'low') END AS finding
+    FROM pasts GROUP BY report, stat_date, metric, value, baseline
+"""
+
 RUN_METRICS = f"""
     SELECT ({RUN}) AS run_date, metric, dimension, value::DOUBLE AS value FROM (
         SELECT metric, NULL AS dimension, value FROM ({PUBLISHED_VALUES})

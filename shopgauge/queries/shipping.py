@@ -58,6 +58,15 @@ def late_dispatch_orders(spark: SparkSession, data_dir: str, days: Days = ALL_DA
     return shipping.late_dispatches(shipping.due_orders(tables.sales_orders, tables.refunds, days))
 
 
+def explain_dispatch_rate_change(
+    spark: SparkSession, data_dir: str, days: Days = ALL_DAYS
+) -> DataFrame:
+    """Why the on-time rate moved each day: which shops changed pace, and how orders shifted."""
+    tables = open_tables(spark, data_dir)
+    due = shipping.due_orders(tables.sales_orders, tables.refunds, days.widened(before=1))
+    return shipping.dispatch_rate_changes(due)
+
+
 def tracking_anomaly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders dispatched without a scan, or scanned before dispatch or before payment."""
     return shipping.tracking_anomalies(_ever_paid(open_tables(spark, data_dir)))

@@ -77,6 +77,28 @@ SHIPPING_LATENCY_DAILY = f"""
     FROM {REPORTED_ORDERS} GROUP BY pay_day
 """
 
+EXPLAIN_DISPATCH_RATE_CHANGE = f"""
+    WITH due_orders AS MATERIALIZED (
+        SELECT pay_day, min(shop_id) AS shop_id,
+               (count(*) FILTER (to_send BETWEEN 1 AND 259200) > 0)::INT AS timely
+        FROM {REPORTED_ORDERS} WHERE due AND order_id IS NOT NULL GROUP BY pay_day, order_id),
+    site AS (SELECT pay_day, count(*) AS total, avg(timely) AS rate FROM due_orders GROUP BY ALL),
+    shops AS (
+        SELECT pay_day, shop_id, count(*) AS orders, count(*) / min(total) AS share,
+               avg(timely) AS rate
+        FROM due_orders JOIN site USING (pay_day) GROUP BY ALL),
+    pairs AS (
+        SELECT coalesce(a.pay_day, b.pay_day + 1) AS day, coalesce(a.shop_id, b.shop_id) AS shop_id,
+               coalesce(a.orders, 0) AS orders, coalesce(b.orders, 0) AS orders_before,
+               coalesce(a.rate, b.rate) AS r1, coalesce(b.rate, a.rate) AS r0,
+               coalesce(a.share, 0) AS s1, coalesce(b.share, 0) AS s0
+        FROM shops a FULL JOIN shops b
+            ON a.pay_day = b.pay_day + 1 AND a.shop_id IS NOT DISTINCT FROM b.shop_id)
+    SELECT day AS pay_day, shop_id, orders, orders_before, (r1 - r0) * (s1 + s0) / 2 AS rate_effect,
+           (s1 - s0) * (r1 + r0 - later.rate - earlier.rate) / 2 AS mix_effect
+    FROM pairs JOIN site later ON later.pay_day = day JOIN site earlier ON earlier.pay_day = day - 1
+"""
+
 LATE_DISPATCH_ORDERS = f"""
     SELECT pay_day, order_id, min(shop_id) AS shop_id,
            min(to_send) FILTER (to_send > 0) AS delay_seconds,

@@ -75,8 +75,13 @@ REPORT_SOURCES: dict[str, Schema] = {
     "shops": {"shop_id": "bigint", "mayjor": "bigint"},
 }
 
+# Live feeds and the tables whose changes they carry. The platform stamps each row with the epoch
+# second of its arrival, which is never null, and delivers the rows of a feed in that order.
+FEEDS = {"order_feed": "sales_orders", "scan_feed": "tracking_scans", "refund_feed": "refunds"}
+
 SCHEMAS: dict[str, Schema] = {
     **REPORT_SOURCES,
+    **{feed: REPORT_SOURCES[table] | {"arrival_time": "bigint"} for feed, table in FEEDS.items()},
     "script_files": {"path": "string", "text": "string"},
     "documents": {"doc_id": "bigint", "text": "string"},
 }

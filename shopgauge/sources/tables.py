@@ -21,10 +21,19 @@ def read_if_present(spark: SparkSession, path: str, schema: Schema) -> DataFrame
 
 
 class Tables:
-    """Opens each source table on first use, as `tables.refunds` or `tables.open("refunds")`."""
-
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
-        self.spark = spark
+    """Opens each source table on first use, as `tables.refunds` or `tables.open("refunds")`.
+
+    `parcels`, if given, has each parcel's `first_scan` ready, and the shipping report reads it
+    instead of the whole tracking history.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        parcels: DataFrame | None = None,
+    ) -> None:
+        self.spark, self.parcels = spark, parcels
         self.open = cache(open_table)
 
     @classmethod
@@ -59,7 +68,12 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables, with some of them taken from the given frames."""
         given = {name: conform(rows, name) for name, rows in frames.items()}
-        return Tables(self.spark, lambda name: given[name] if name in given else self.open(name))
+        return Tables(
+            self.spark, lambda name: given[name] if name in given else self.open(name), self.parcels
+        )
+
+    def with_parcels(self, parcels: DataFrame) -> Tables:
+        return Tables(self.spark, self.open, parcels)
 
     def open_all(self, *names: str) -> list[DataFrame]:
         """Opens several tables side by side, since listing and verifying each takes a while."""

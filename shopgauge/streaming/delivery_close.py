@@ -1,39 +1,79 @@
 """The shipping report from live feeds: each pay day is published once, when its time is up."""
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from shopgauge.days import Days, today
+from shopgauge.days import Days
 from shopgauge.frames import stack
 from shopgauge.functions.refunds import BEFORE_DELIVERY
 from shopgauge.functions.shipping import ORDINARY_AND_PAID, scan_time
-from shopgauge.functions.sql import literal
+from shopgauge.functions.sql import literal, named
 from shopgauge.functions.times import local_day
 from shopgauge.layouts import delivery_layout
 from shopgauge.operators.joins import prefilter
-from shopgauge.operators.shipping import reported_orders
-from shopgauge.operators.tracking import match_parcels, parcel_scans, with_carrier
-from shopgauge.plans.metrics import delivery_metrics_of
+from shopgauge.operators.shipping import delivery_figures, reported_orders
+from shopgauge.operators.tracking import PARCEL, match_parcels, parcel_scans, with_carrier
+from shopgauge.plans.metrics import as_delivery_metrics
 from shopgauge.plans.reports import assemble
 from shopgauge.rules import STANDARD, Rules
 from shopgauge.session import together
-from shopgauge.sources.schemas import SCHEMAS
+from shopgauge.sources.schemas import FEEDS, SCHEMAS
 from shopgauge.streaming.jobs import StreamJob, interleave, rows_of
 from shopgauge.streaming.scans import parcel_table
 from shopgauge.streaming.tables import BatchFolder, MergedTable, by_key
 
-_FEEDS = ("sales_orders", "tracking_scans", "refunds")
-_CLOCK = {"feed": "string", "reached": "date"}
-_latest_per_feed = by_key(["feed"], reached="max(reached)")
+_ROW = {"feed": "string"} | {name: kind for feed in FEEDS for name, kind in SCHEMAS[feed].items()}
+_ARRIVALS = {"feed": "string", "day": "date", "earliest": "bigint", "latest": "bigint"}
+_per_feed_and_day = by_key(["feed", "day"], earliest="min(earliest)", latest="max(latest)")
+
+
+@dataclass(frozen=True)
+class _Closings:
+    """The arrival time up to which each closed run, from `first_run` on, sees the feeds."""
+
+    first_run: date | None = None
+    instants: tuple[int, ...] = ()
+
+    @classmethod
+    def of(cls, arrivals: list[Row]) -> "_Closings":
+        feeds = [[row for row in arrivals if row.feed == feed] for feed in FEEDS]
+        if not all(feeds):
+            return cls()
+        first_run = min(row.day for row in arrivals) + timedelta(1)
+        reached = min(max((row.latest, row.day) for row in days) for days in feeds)
+        instants, run = [], first_run
+        while run <= reached[1]:
+            instants.append(max(min(r.earliest for r in days if r.day >= run) for days in feeds))
+            run += timedelta(1)
+        # More rows of the very second that a feed has reached may still be on their way.
+        return cls(first_run, tuple(each for each in instants if each < reached[0]))
+
+    @property
+    def next_run(self) -> date:
+        """The first run that is still open."""
+        return self.first_run + timedelta(len(self.instants)) if self.first_run else date.min
+
+    @property
+    def last_instant(self) -> int:
+        return max(self.instants, default=-1)
+
+    def has_seen(self, run: str) -> str:
+        """SQL condition: the row arrived in time for the closed run on the date `run`."""
+        instants = ", ".join(f"{each}L" for each in self.instants)
+        closing = f"get(array({instants}), datediff({run}, {literal(self.first_run)}))"
+        return f"coalesce(arrival_time <= {closing}, FALSE)"
 
 
 class DeliveryClose:
-    """Closes pay days by the feeds' own clock, and never changes a closed day.
+    """Closes pay days by the arrival times that the platform stamps, and never reopens one.
 
-    The clock is the latest day that all three feeds have reached, so a feed that stalls holds
-    the report back, and a wrong date in one feed cannot close anything. A pay day closes when the
-    clock reaches its run date; it gets a row if it has orders.
+    A pay day's run closes at the moment when each of the three feeds has delivered something on
+    or after the run date. A silent feed thus holds the report back, and no date within a row,
+    right or wrong, closes anything. The report counts the rows that had arrived by that moment,
+    and of their scans those made before the run date, so it does not depend on how the feeds are
+    cut into batches. A day gets a row if it has orders.
 
     `late_rows` keeps the orders that arrive after their pay day closed, and the scans and refunds
     that arrive after a report that should have seen them. Those still count for open days.
@@ -43,75 +83,81 @@ class DeliveryClose:
         self._spark = spark = carriers.sparkSession
         self._carriers, self._folder, self._rules = carriers, folder, rules
         self._layout = delivery_layout(rules)
-        self._orders = MergedTable(spark, f"{folder}/orders", SCHEMAS["sales_orders"])
-        self._refunds = MergedTable(spark, f"{folder}/refunds", SCHEMAS["refunds"])
+        self._inbox = MergedTable(spark, f"{folder}/inbox", _ROW | {"due": "date"})
         self._parcels = parcel_table(spark, folder)
-        self._clocks = MergedTable(spark, f"{folder}/clocks", _CLOCK, _latest_per_feed)
-        any_row = {column: kind for feed in _FEEDS for column, kind in SCHEMAS[feed].items()}
-        self.late_rows = BatchFolder(spark, f"{folder}/late_rows", {"feed": "string"} | any_row)
+        self._arrivals = MergedTable(spark, f"{folder}/arrivals", _ARRIVALS, _per_feed_and_day)
+        self.late_rows = BatchFolder(spark, f"{folder}/late_rows", _ROW)
         self.report = BatchFolder(spark, f"{folder}/{self._layout.table}", self._layout.schema)
 
-    def job(
-        self, sales_orders: DataFrame, tracking_scans: DataFrame, refunds: DataFrame
-    ) -> StreamJob:
+    def job(self, order_feed: DataFrame, scan_feed: DataFrame, refund_feed: DataFrame) -> StreamJob:
         """The job over these three streams; its result is the rows of the closed days."""
-        feeds = interleave(
-            sales_orders=sales_orders, tracking_scans=tracking_scans, refunds=refunds
-        )
+        feeds = interleave(order_feed=order_feed, scan_feed=scan_feed, refund_feed=refund_feed)
         return StreamJob(feeds, self._folder, self.store_batch, self.report.read)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Stores a batch of the feeds, and reports the pay days that it moves the clock past."""
-        was_closed = self._closed_through(self._clocks.read(before=batch_id))
-        open_days = Days(first=was_closed and was_closed + timedelta(1))
-        together(
+        """Stores a batch of the feeds, and reports the pay days whose runs it closes."""
+        was = _Closings.of(self._arrivals.read(before=batch_id).collect())
+        new, now = together(
             self._spark,
-            lambda: self._land(batch, batch_id, open_days),
-            lambda: self.late_rows.append(batch.where(self._is_late(was_closed)), batch_id),
+            lambda: self._land(batch, batch_id, was),
+            lambda: self._advance(batch, batch_id),
         )
-        now_closed = self._closed_through(self._clocks.read())
-        if now_closed != was_closed:
-            self.report.append(self._report_rows(Days(open_days.first, now_closed)), batch_id)
-
-    def _closed_through(self, clocks: DataFrame) -> date | None:
-        reached = [row.reached for row in clocks.collect()]
-        return self._layout.stat_date(min(reached)) if len(reached) == len(_FEEDS) else None
-
-    def _is_late(self, closed_through: date | None) -> str:
-        if closed_through is None:
-            return "FALSE"
-        zone, closed = self._rules.zone, Days(last=closed_through)
-        seen = closed.widened(after=self._rules.days_filed_after_payment)
-        return f"""CASE feed
-            WHEN 'sales_orders' THEN {ORDINARY_AND_PAID} AND {closed.holds_epoch("pay_time", zone)}
-            WHEN 'refunds' THEN {BEFORE_DELIVERY} AND {seen.holds("dt")}
-            ELSE {local_day(scan_time(zone), zone)} <= {literal(seen.last)}
-        END"""
-
-    def _land(self, batch: DataFrame, batch_id: int, open_days: Days) -> None:
-        """Keeps what the open days will need, and moves each feed's clock on."""
-        zone = self._rules.zone
-        open_order = f"{ORDINARY_AND_PAID} AND {open_days.holds_epoch('pay_time', zone)}"
-        open_refund = f"{BEFORE_DELIVERY} AND {open_days.holds('dt')}"
-        orders, scans, refunds = (rows_of(batch, feed) for feed in _FEEDS)
-        landed = together(
+        waiting = self._inbox.read(before=batch_id).where(f"arrival_time > {was.last_instant}")
+        unjudged = stack([new, waiting.where(f"due >= {literal(was.next_run)}")])
+        late = unjudged.where(f"due < {literal(now.next_run)} AND NOT {now.has_seen('due')}")
+        # A scan moves on to the parcel table once every run still open is sure to see it.
+        scans = rows_of(stack([new, waiting]), "scan_feed")
+        settled = parcel_scans(scans.where(f"arrival_time <= {now.last_instant}"), self._rules)
+        together(
             self._spark,
-            lambda: self._orders.merge(orders.where(open_order), batch_id, keep=open_order),
-            lambda: self._parcels.merge(parcel_scans(scans, self._rules), batch_id),
-            lambda: self._refunds.merge(refunds.where(open_refund), batch_id, keep=open_refund),
+            lambda: self.late_rows.append(late, batch_id),
+            lambda: self._parcels.merge(settled, batch_id),
         )
-        days = (local_day("pay_time", zone), local_day("last_scan", zone), "dt")
-        reached = stack(
-            rows.selectExpr(f"{literal(feed)} AS feed", f"{day} AS reached")
-            for feed, rows, day in zip(_FEEDS, landed, days)
+        if closed := len(now.instants) - len(was.instants):
+            runs = Days(now.next_run - timedelta(closed), now.next_run - timedelta(1))
+            self.report.append(self._report_rows(runs, now, scans, batch_id), batch_id)
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> _Closings:
+        day = local_day("arrival_time", self._rules.zone)
+        times = named(day=day, earliest="arrival_time", latest="arrival_time")
+        self._arrivals.merge(_per_feed_and_day(batch.select("feed", *times).dropna()), batch_id)
+        return _Closings.of(self._arrivals.read().collect())
+
+    def _land(self, batch: DataFrame, batch_id: int, closed: _Closings) -> DataFrame:
+        """Keeps the rows that reports read, each with the first run that is `due` to see it."""
+        zone, lag = self._rules.zone, self._rules.delivery_lag_days
+        due = f"""CASE
+            WHEN {ORDINARY_AND_PAID} THEN date_add({local_day("pay_time", zone)}, {lag})
+            WHEN {BEFORE_DELIVERY} THEN date_add(dt, 1)
+            ELSE date_add({local_day(scan_time(zone), zone)}, 1)
+        END AS due"""
+        needed = f"""arrival_time > {closed.last_instant}
+            OR feed != 'scan_feed' AND date_add(due, {lag}) > {literal(closed.next_run)}"""
+        return self._inbox.merge(batch.selectExpr("*", due).dropna(subset="due"), batch_id, needed)
+
+    def _report_rows(
+        self, runs: Days, closings: _Closings, recent_scans: DataFrame, batch_id: int
+    ) -> DataFrame:
+        rules, inbox = self._rules, self._inbox.read()
+        days = runs.earlier(rules.delivery_lag_days)
+        run = f"date_add(pay_day, {rules.delivery_lag_days})"
+        seen = closings.has_seen(run)
+        orders = reported_orders(rows_of(inbox, "order_feed"), days, rules).where(seen)
+
+        settled = self._parcels.look_up(orders, before=batch_id)
+        recent = prefilter(recent_scans, orders, "express_id")
+        scans = [
+            settled.selectExpr(*PARCEL, "first_scan", "0L AS arrival_time"),
+            recent.selectExpr(*PARCEL, f"{scan_time(rules.zone)} AS first_scan", "arrival_time"),
+        ]
+        pay_days = f"sequence({literal(days.first)}, {literal(days.last)})"
+        parcels = (
+            stack(scans)
+            .selectExpr("*", f"explode({pay_days}) AS pay_day")
+            .where(f"{seen} AND {local_day('first_scan', rules.zone)} < {run}")
+            .groupBy(*PARCEL, "pay_day")
+            .agg(*named(first_scan="min(first_scan)"))
         )
-        not_in_future = Days(last=today(zone)).holds("reached")
-        self._clocks.merge(_latest_per_feed(reached.where(not_in_future)), batch_id)
-
-    def _report_rows(self, days: Days) -> DataFrame:
-        rules = self._rules
-        orders = reported_orders(self._orders.read(), days, rules)
-        parcels = prefilter(self._parcels.read(), orders, "express_id")
-        tracked = match_parcels(with_carrier(orders, rules), parcels, self._carriers)
-        metrics = delivery_metrics_of(tracked, self._refunds.read(), days, rules)
-        return assemble(metrics, self._layout, rules)
+        tracked = match_parcels(with_carrier(orders, rules), parcels, self._carriers, "pay_day")
+        figures = delivery_figures(tracked, rows_of(inbox, "refund_feed"), days, rules, seen)
+        return assemble(as_delivery_metrics(figures, rules), self._layout, rules)

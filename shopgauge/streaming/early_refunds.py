@@ -1,5 +1,8 @@
 """Orders that their buyers withdraw before the shipping deadline, matched across two feeds."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shopgauge.functions.refunds import BEFORE_DELIVERY
@@ -9,6 +12,17 @@ from shopgauge.streaming.jobs import StreamJob, large_state
 from shopgauge.streaming.tables import BatchFolder
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """A stream's `distinct` shuffles every copy, so each task first merges those that it holds."""
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from merged.to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema).distinct()
+
+
 def early_refunds(
     sales_orders: DataFrame, refunds: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
@@ -21,7 +35,7 @@ def early_refunds(
     payments = (
         sales_orders.where(f"{ORDINARY_AND_PAID} AND order_id IS NOT NULL")
         .select("order_id", "pay_time")
-        .distinct()
+        .transform(_distinct)
         .selectExpr("*", f"pay_time DIV {deadline} AS slot")
     )
     slot = f"apply_time DIV {deadline}"
@@ -29,7 +43,7 @@ def early_refunds(
         refunds.where(f"{BEFORE_DELIVERY} AND apply_time > 0")
         .select("order_id", "rid", "apply_time")
         .dropna()
-        .distinct()
+        .transform(_distinct)
         .selectExpr("*", f"explode(array({slot}, {slot} - 1)) AS slot")
     )
     return (

@@ -1,5 +1,6 @@
 """Reading feeds, and running a job over them continuously or until it has caught up."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -8,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopgauge.frames import ddl, stack
 from shopgauge.functions.sql import literal
-from shopgauge.session import configured
 from shopgauge.sources.schemas import SCHEMAS
 from shopgauge.sources.tables import Tables
 
@@ -60,6 +60,23 @@ def rows_of(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(f"feed = {literal(table)}").selectExpr(*SCHEMAS[table])
 
 
+def _with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a session of its own, so that no other query ever sees the `settings`."""
+    if not settings:
+        return stream
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    initial = own.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its batches, and how to read the outcome.
@@ -84,11 +101,11 @@ class StreamJob:
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with configured(self.stream.sparkSession, self.settings):
-            return (
-                self.stream.writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", f"{self.folder}/checkpoint")
-                .foreachBatch(self.store_batch)
-                .trigger(**trigger)
-                .start()
-            )
+        return (
+            _with_settings(self.stream, self.settings)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self.store_batch)
+            .trigger(**trigger)
+            .start()
+        )

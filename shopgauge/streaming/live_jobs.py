@@ -5,6 +5,7 @@ from collections.abc import Callable
 from shopgauge.rules import Rules
 from shopgauge.sources.tables import Tables
 from shopgauge.streaming import figures, scans
+from shopgauge.streaming.current_orders import CurrentOrders
 from shopgauge.streaming.delivery_close import DeliveryClose
 from shopgauge.streaming.early_refunds import live_early_refunds
 from shopgauge.streaming.jobs import StreamJob
@@ -33,10 +34,13 @@ LIVE_JOBS: dict[str, Callable[[Tables, Tables, str, Rules], StreamJob]] = {
     "early-refunds": lambda feeds, lookups, folder, rules: live_early_refunds(
         feeds.sales_orders, feeds.refunds, folder, rules
     ),
+    "current-orders": lambda feeds, lookups, folder, rules: CurrentOrders(feeds.spark, folder).job(
+        feeds.order_feed
+    ),
     "pickup-alerts": lambda feeds, lookups, folder, rules: PickupAlerts(
         lookups.carriers, folder, rules
     ).job(feeds.sales_orders, feeds.tracking_scans),
     "delivery-report": lambda feeds, lookups, folder, rules: DeliveryClose(
         lookups.carriers, folder, rules
-    ).job(feeds.sales_orders, feeds.tracking_scans, feeds.refunds),
+    ).job(feeds.order_feed, feeds.scan_feed, feeds.refund_feed),
 }

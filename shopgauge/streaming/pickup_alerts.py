@@ -1,47 +1,51 @@
 """A live list of paid orders whose parcel was not picked up in time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from shopgauge.frames import stack
 from shopgauge.functions.shipping import ORDINARY_AND_PAID, in_time
 from shopgauge.functions.sql import named
-from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.operators.tracking import PARCEL, match_parcels, parcel_scans, with_carrier
 from shopgauge.rules import STANDARD, Rules
 from shopgauge.session import cached, together
 from shopgauge.streaming.jobs import StreamJob, interleave, rows_of
 from shopgauge.streaming.scans import parcel_table
-from shopgauge.streaming.tables import MergedTable, by_key
+from shopgauge.streaming.tables import Compaction, MergedTable, by_key
 
 _ORDER = {"order_id": "bigint", "pay_time": "bigint", "express_id": "string", "carrier": "string"}
-_VERDICT = {"deadline": "bigint", "first_scan": "bigint", "timely": "boolean", "batch_id": "bigint"}
+_ALERT = {"order_id": "bigint", "deadline": "bigint", "first_scan": "bigint"}
 
 
-def _having(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The stored `rows` whose key is `wanted`, found without shuffling the others."""
-    keys = wanted.select(key).distinct()
-    return join_summary(prefilter(rows, wanted, key), keys, [key], "left_semi")
+def _net(changes: DataFrame) -> DataFrame:
+    """An alert is raised with `sign` 1 and withdrawn with -1, so that the two cancel."""
+    return by_key(list(_ALERT), sign="sum(sign)")(changes).where("sign != 0")
 
 
 class PickupAlerts:
-    """Keeps a verdict per order, and judges an order again whenever a batch could change it.
+    """Keeps the orders without a timely scan, and judges one again whenever a batch concerns it.
 
     A timely scan that arrives late withdraws an alert, and a scan from before the payment can
     raise one again. An append-only stream join could do neither, and would pair every order on a
     placeholder waybill with its every scan.
     """
 
-    def __init__(self, carriers: DataFrame, folder: str, rules: Rules = STANDARD) -> None:
+    def __init__(
+        self,
+        carriers: DataFrame,
+        folder: str,
+        rules: Rules = STANDARD,
+        compaction: Compaction = Compaction(),
+    ) -> None:
         self._spark = spark = carriers.sparkSession
         self._carriers, self._folder, self._rules = carriers, folder, rules
-        self._orders = MergedTable(spark, f"{folder}/orders", _ORDER)
-        self._parcels = parcel_table(spark, folder)
-        self._verdicts = MergedTable(
-            spark,
-            f"{folder}/alerts",
-            {"order_id": "bigint"} | _VERDICT,
-            by_key(["order_id"], **{column: f"max_by({column}, batch_id)" for column in _VERDICT}),
-        )
+        table = partial(MergedTable, spark, compaction=compaction)
+        self._orders = table(f"{folder}/orders", _ORDER, key="order_id")
+        waybills = {column: _ORDER[column] for column in ("express_id", "order_id")}
+        self._waybills = table(f"{folder}/waybills", waybills, key="express_id")
+        self._parcels = parcel_table(spark, folder, compaction)
+        self._alerts = table(f"{folder}/alerts", _ALERT | {"sign": "bigint"}, _net, "order_id")
 
     def job(self, sales_orders: DataFrame, tracking_scans: DataFrame) -> StreamJob:
         """The job over these two streams; its result is the alerts `standing` now."""
@@ -51,28 +55,29 @@ class PickupAlerts:
     def standing(self, clock: int | None = None) -> DataFrame:
         """The orders without a timely scan whose deadline is before `clock`, now by default."""
         now = "unix_timestamp()" if clock is None else clock
-        overdue = self._verdicts.read().where(f"NOT timely AND deadline < {now}")
-        return overdue.select("order_id", "deadline", "first_scan")
+        return self._alerts.read().where(f"deadline < {now}").select(*_ALERT)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stores a batch of both feeds, and judges the orders that are new or scanned earlier."""
         paid = rows_of(batch, "sales_orders").where(f"{ORDINARY_AND_PAID} AND order_id IS NOT NULL")
-        new_orders, changed_parcels = together(
+        new_orders, changed_parcels, _ = together(
             self._spark,
             lambda: self._orders.merge(with_carrier(paid, self._rules), batch_id),
             lambda: self._merge_first_scans(rows_of(batch, "tracking_scans"), batch_id),
+            lambda: self._waybills.merge(paid.where("express_id IS NOT NULL"), batch_id),
         )
-        old_orders = self._orders.read(before=batch_id)
-        rescanned = _having(old_orders, changed_parcels, "express_id")
+        rescanned = self._waybills.look_up(changed_parcels, before=batch_id)
         with (
             cached(stack([new_orders, rescanned]).select("order_id")) as affected,
-            cached(_having(old_orders, affected, "order_id")) as reopened,
+            cached(self._orders.look_up(affected)) as orders,
         ):
-            self._verdicts.merge(self._judge(stack([new_orders, reopened]), batch_id), batch_id)
+            withdrawn = self._alerts.look_up(affected, before=batch_id)
+            changes = [self._raised(orders), withdrawn.selectExpr(*_ALERT, "-sign AS sign")]
+            self._alerts.merge(_net(stack(changes)), batch_id)
 
     def _merge_first_scans(self, scans: DataFrame, batch_id: int) -> DataFrame:
         """Stores and returns the parcels whose first scan is new, or earlier than the known one."""
-        known = prefilter(self._parcels.read(before=batch_id), scans, "express_id")
+        known = self._parcels.look_up(scans, before=batch_id)
         earlier = (
             parcel_scans(scans, self._rules)
             .join(known.selectExpr(*PARCEL, "first_scan AS known_scan"), list(PARCEL), "left")
@@ -80,17 +85,17 @@ class PickupAlerts:
         )
         return self._parcels.merge(earlier, batch_id)
 
-    def _judge(self, orders: DataFrame, batch_id: int) -> DataFrame:
-        parcels = prefilter(self._parcels.read(), orders, "express_id")
+    def _raised(self, orders: DataFrame) -> DataFrame:
         return (
-            match_parcels(orders, parcels, self._carriers)
+            match_parcels(orders, self._parcels.look_up(orders), self._carriers)
             .groupBy("order_id")
             .agg(
                 *named(
                     deadline=f"min(pay_time) + {self._rules.deadline_seconds}",
                     first_scan="min(first_scan)",
                     timely=f"count_if({in_time('first_scan', self._rules)}) > 0",
-                    batch_id=f"BIGINT({batch_id})",
                 )
             )
+            .where("NOT timely")
+            .selectExpr(*_ALERT, "1L AS sign")
         )

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopgauge import files
 from shopgauge.functions.sql import named
 from shopgauge.operators.tracking import PARCEL, parcel_scans
 from shopgauge.rules import STANDARD, Rules
 from shopgauge.streaming.jobs import StreamJob, large_state
-from shopgauge.streaming.tables import BatchFolder, MergedTable, by_key
+from shopgauge.streaming.tables import BatchFolder, Compaction, MergedTable, by_key
 
 _PARCEL_SCANS = dict.fromkeys(PARCEL, "string") | {"first_scan": "bigint", "last_scan": "bigint"}
 
@@ -28,10 +29,20 @@ def land_distinct_scans(scans: DataFrame, folder: str) -> StreamJob:
     return StreamJob(new_rows, folder, landed.append, landed.read, "update", large_state(spark))
 
 
-def parcel_table(spark: SparkSession, folder: str) -> MergedTable:
+def parcel_table(
+    spark: SparkSession, folder: str, compaction: Compaction = Compaction()
+) -> MergedTable:
     """A job's table of each parcel's first and last scan, into which `parcel_scans` merge."""
     extremes = by_key(PARCEL, first_scan="min(first_scan)", last_scan="max(last_scan)")
-    return MergedTable(spark, f"{folder}/parcels", _PARCEL_SCANS, extremes)
+    path = f"{folder}/parcels"
+    return MergedTable(spark, path, _PARCEL_SCANS, extremes, "express_id", compaction)
+
+
+def stored_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """The parcels of a job that has run, for reports. A wrong folder must not pass for no scans."""
+    if not files.exists(spark, f"{folder}/parcels"):
+        raise FileNotFoundError(f"no stream has stored parcels in {folder}")
+    return parcel_table(spark, folder).read()
 
 
 def live_parcel_scans(scans: DataFrame, folder: str, rules: Rules = STANDARD) -> StreamJob:

@@ -5,13 +5,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopgauge import files
 from shopgauge.frames import Schema, ddl, no_rows, stack
-from shopgauge.functions.sql import named
+from shopgauge.functions.sql import named, one_of
+from shopgauge.operators.joins import join_summary, prefilter
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Keys are hashed to this many bits, and a compacted file holds those that share some first bits.
+_KEY_BITS = 16
+
 
 @dataclass(frozen=True)
 class BatchFolder:
@@ -21,8 +26,8 @@ class BatchFolder:
     path: str
     schema: Schema
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.selectExpr(*self.schema).write.mode("overwrite")
+    def append(self, rows: DataFrame, batch_id: int, *partition_by: str) -> None:
+        writer = rows.selectExpr(*self.schema).write.mode("overwrite").partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch_id))
 
@@ -36,7 +41,8 @@ class BatchFolder:
         folders = [self._folder(n) for n in (self.batch_ids() if batch_ids is None else batch_ids)]
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*folders).drop("batch")
 
     def _folder(self, batch_id: int | str) -> str:
         return f"{self.path}/batch={batch_id}"
@@ -47,6 +53,14 @@ def by_key(keys: Sequence[str], **merged: str) -> Transform:
     return lambda rows: rows.groupBy(*keys).agg(*named(**merged))
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """How many folders are compacted into one, and about how many rows each of its files gets."""
+
+    fan_in: int = 16
+    file_rows: int = 250_000
+
+
 class MergedTable:
     """A keyed table too large to rewrite for each batch.
 
@@ -54,6 +68,9 @@ class MergedTable:
     that quick, every `fan_in` batches are compacted into one folder of the next level, every
     `fan_in` of those into one above, and so on. A row is thus rewritten only a few times ever.
     Without `combine`, rows simply accumulate.
+
+    Compaction clusters the rows by a hash of `key`, so a look-up opens one file per key and
+    folder at most, however long the history is.
     """
 
     def __init__(
@@ -62,10 +79,12 @@ class MergedTable:
         path: str,
         schema: Schema,
         combine: Transform = lambda rows: rows,
-        fan_in: int = 16,
+        key: str | None = None,
+        compaction: Compaction = Compaction(),
     ) -> None:
         self._spark, self._path, self._schema = spark, path, schema
-        self._combine, self._fan_in = combine, fan_in
+        self._combine, self._key, self._compaction = combine, key, compaction
+        self._fan_in = compaction.fan_in
 
     def merge(self, rows: DataFrame, batch_id: int, keep: str = "TRUE") -> DataFrame:
         """Merges `rows` and returns them as stored. Compaction drops the rows that fail `keep`."""
@@ -73,14 +92,43 @@ class MergedTable:
         newest = group = self._group(level, number)
         group.append(rows, number)
         while (number + 1) % self._fan_in == 0:
-            compacted = self._combine(group.read()).where(keep)
             level, number = level + 1, number // self._fan_in
-            group = self._group(level, number)
-            group.append(compacted, number)
+            full, group = group, self._group(level, number)
+            self._compact(full.read().selectExpr(*self._schema), keep, group, number)
         return newest.read([batch_id])
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before the batch with the given id."""
+        return self._combine(stack(self._levels(before)).selectExpr(*self._schema))
+
+    def look_up(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
+        """The rows of `read` whose key occurs in `wanted`, found without shuffling the others."""
+        levels, key = self._levels(before), self._key
+        if any("prefix" in rows.columns for rows in levels):
+            hashes = wanted.selectExpr(self._prefix(_KEY_BITS)).distinct().collect()
+            prefixes = {full >> cut for (full,) in hashes for cut in range(_KEY_BITS + 1)}
+            opened = F.expr(one_of("prefix", prefixes))
+            levels = [rows.where(opened) if "prefix" in rows.columns else rows for rows in levels]
+        nearby = prefilter(stack(levels).selectExpr(*self._schema), wanted, key)
+        keys = wanted.select(key).distinct()
+        return join_summary(self._combine(nearby), keys, [key], "left_semi")
+
+    def _prefix(self, bits: int) -> str:
+        """A 1, followed by the first `bits` bits of the key's hash."""
+        hashed = f"pmod(xxhash64({self._key}), {1 << _KEY_BITS})"
+        return f"INT(shiftright({1 << _KEY_BITS} + {hashed}, {_KEY_BITS - bits})) AS prefix"
+
+    def _compact(self, rows: DataFrame, keep: str, into: BatchFolder, number: int) -> None:
+        compacted = self._combine(rows).where(keep)
+        if self._key is None:
+            into.append(compacted, number)
+        else:
+            bits = min(_KEY_BITS, (rows.count() // self._compaction.file_rows).bit_length())
+            clustered = compacted.selectExpr("*", self._prefix(bits)).hint("rebalance", "prefix")
+            into.append(clustered, number, "prefix")
+
+    def _levels(self, before: float) -> list[DataFrame]:
+        """The rows of each level that no higher one covers."""
         parts, covered = [no_rows(self._spark, self._schema)], 0
         for level in reversed(range(len(files.matching(self._spark, f"{self._path}/level-*")))):
             batches = self._fan_in**level
@@ -88,9 +136,10 @@ class MergedTable:
             if numbers := [n for n in group.batch_ids() if (n + 1) * batches <= before]:
                 parts.append(group.read(numbers))
                 covered += len(numbers) * batches
-        return self._combine(stack(parts))
+        return parts
 
     def _group(self, level: int, number: int) -> BatchFolder:
         """The folders of a level that will be compacted together with the one numbered."""
         path = f"{self._path}/level-{level}/group-{number // self._fan_in}"
-        return BatchFolder(self._spark, path, self._schema)
+        clustering = {"prefix": "int"} if level and self._key else {}
+        return BatchFolder(self._spark, path, self._schema | clustering)

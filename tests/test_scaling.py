@@ -16,21 +16,21 @@ from shopgauge.functions.ratings import SCORES
 from shopgauge.functions.shipping import PLACEHOLDER_WAYBILL
 from shopgauge.functions.sql import literal, named
 from shopgauge.layouts import report_layouts
-from shopgauge.operators import cohorts, joins
+from shopgauge.operators import joins
 from shopgauge.operators.cohorts import refunded_per_day, sold_per_day
 from shopgauge.operators.graphs import connected_components, shortest_distances
 from shopgauge.operators.joins import join_summary, prefilter
 from shopgauge.operators.ranks import median, with_rows_before
-from shopgauge.operators.ratings import rank_in_segment
+from shopgauge.operators.ratings import rank_in_segment, segment_ratings
 from shopgauge.operators.reviews import worst_products
 from shopgauge.operators.tracking import attach_first_scan, stalled_parcels
 from shopgauge.plans.metrics import run_metrics
-from shopgauge.queries.refunds import refunds_rolling_90d
-from shopgauge.queries.refunds_sql import REFUNDS_ROLLING_90D
+from shopgauge.queries.reviews import category_reviews_daily
+from shopgauge.queries.shipping import shipping_sla_daily
 from shopgauge.rules import HOUR
-from shopgauge.session import configured, materialize
+from shopgauge.session import materialize
 from shopgauge.sources.tables import Tables
-from tests.support import assert_matches_sql, assert_same_rows, clock, epoch, executed_plan
+from tests.support import assert_same_rows, clock, configured, epoch, executed_plan
 
 # Spark's limits, scaled down until a test's few rows count as large.
 _AS_IF_LARGE = {
@@ -93,9 +93,18 @@ def test_a_key_repeated_in_every_table_is_weighed_not_paired(spark):
     assert_same_rows(refunded, expected)
 
 
-def test_hot_lines_give_the_same_refunds_by_their_own_path(spark, rough_tables, monkeypatch):
-    monkeypatch.setattr(cohorts, "HOT_LINE_PAYOUTS", 1)
-    assert_matches_sql(refunds_rolling_90d(spark, rough_tables), REFUNDS_ROLLING_90D, rough_tables)
+@pytest.mark.parametrize("query", [shipping_sla_daily, category_reviews_daily])
+def test_a_range_of_any_length_keeps_other_history_out_of_the_shuffle(spark, example_tables, query):
+    year = Days(date(2014, 2, 1), date(2015, 1, 31))
+    assert "bitmap_word" in executed_plan(query(spark, example_tables, year))
+
+
+def test_reviews_are_added_up_before_they_meet_their_shops(spark, example_tables):
+    tables = Tables.from_folder(spark, example_tables)
+    with configured(spark, _AS_IF_LARGE):
+        plan = executed_plan(segment_ratings(tables.order_reviews, tables.shops))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("attitude#" in each for each in shuffled)
 
 
 @pytest.mark.parametrize(("words", "most_kept"), [(joins.BITMAP_WORDS, 1_010), (2, 100_000)])

@@ -1,6 +1,7 @@
 """The streaming jobs: late and repeated rows, restarts, and batches that are replayed."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -8,23 +9,26 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from shopgauge.operators.ratings import segment_ratings
 from shopgauge.operators.refunds import payout_counts
 from shopgauge.operators.reviews import item_review_counts
 from shopgauge.operators.sales import dispatch_windows
 from shopgauge.operators.tracking import parcel_scans
+from shopgauge.queries.reports import delivery_report
 from shopgauge.rules import STANDARD
-from shopgauge.session import configured
 from shopgauge.sources.tables import Tables
+from shopgauge.streaming.current_orders import CurrentOrders
 from shopgauge.streaming.delivery_close import DeliveryClose
-from shopgauge.streaming.jobs import StreamJob, feed_tables
+from shopgauge.streaming.early_refunds import live_early_refunds
+from shopgauge.streaming.jobs import StreamJob, feed_tables, interleave, state_partitions
 from shopgauge.streaming.live_jobs import LIVE_JOBS
 from shopgauge.streaming.pickup_alerts import PickupAlerts
-from shopgauge.streaming.scans import land_distinct_scans
-from shopgauge.streaming.tables import MergedTable, by_key
+from shopgauge.streaming.scans import land_distinct_scans, live_parcel_scans
+from shopgauge.streaming.tables import Compaction, MergedTable, by_key
 from tests.example import EXAMPLE, hours_after_payment
-from tests.support import assert_same_rows, clock, write_rows
+from tests.support import assert_same_rows, clock, configured, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -121,7 +125,7 @@ def test_a_running_job_takes_bounded_batches_into_state_on_disk(spark, feeds, tm
 
 def test_a_merged_table_reads_the_same_across_compactions_and_replays(spark, tmp_path):
     schema, summed = {"k": "int", "n": "bigint"}, by_key(["k"], n="sum(n)")
-    table = MergedTable(spark, str(tmp_path), schema, summed, fan_in=2)
+    table = MergedTable(spark, str(tmp_path), schema, summed, compaction=Compaction(fan_in=2))
     for batch_id in (0, 1, 1, 2, 3, 4, 4, 5):
         table.merge(spark.sql(f"SELECT explode(array(1, 2)) AS k, {2**batch_id}L AS n"), batch_id)
     assert_same_rows(table.read(), [(1, 63), (2, 63)])
@@ -155,30 +159,148 @@ def test_late_scans_withdraw_and_raise_alerts(tables_of, feeds, tmp_path):
     assert_same_rows(job.result(), [(2, deadline, hours_after_payment(-5)), too_slow])
 
 
+def _records(spark: SparkSession, measure: str, action: Callable[[], object]) -> int:
+    """The total of one measure over the stages that `action` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    finished = context._jsc.sc().statusStore()
+    return sum(getattr(finished.lastStageAttempt(stage), measure)() for stage in stages)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, tables_of, tmp_path):
+    tables, paid = tables_of(**EXAMPLE), hours_after_payment(0)
+
+    def batch(ids: DataFrame, scanned: str) -> DataFrame:
+        """Orders with the given ids, and the scans of some."""
+        waybills = ids.selectExpr("id AS order_id", "STRING(id) AS express_id")
+        orders = waybills.selectExpr(
+            "*", "1000 AS order_type", f"{paid}L AS pay_time", "'中通' AS express_company"
+        )
+        scans = waybills.where(scanned).selectExpr(
+            "express_id", "'zt' AS express_code", f"'{clock(paid + 1)}' AS express_time"
+        )
+        orders = orders.unionByName(tables.sales_orders.where("FALSE"), allowMissingColumns=True)
+        return interleave(sales_orders=orders, tracking_scans=scans)
+
+    alerts = PickupAlerts(tables.carriers, str(tmp_path), compaction=Compaction(2, 1000))
+    alerts.store_batch(batch(spark.range(30_000), "order_id NOT IN (7, 8)"), 0)
+    alerts.store_batch(batch(spark.range(30_000, 60_000), "TRUE"), 1)
+    small = batch(spark.range(7, 8), "TRUE")
+    assert 0 < _records(spark, "inputRecords", lambda: alerts.store_batch(small, 2)) < 6000
+    assert_same_rows(alerts.standing().select("order_id"), [(8,)])
+
+
+def test_copies_of_a_row_are_merged_before_they_are_shuffled(spark, feeds, tmp_path):
+    order, request = EXAMPLE["sales_orders"][3], EXAMPLE["refunds"][-3]
+    feeds.deliver(sales_orders=[order] * 30_000, refunds=[request | {"rid": 1}] * 30_000)
+    job = live_early_refunds(feeds.tables.sales_orders, feeds.tables.refunds, f"{tmp_path}/job")
+    assert 0 < _records(spark, "shuffleWriteRecords", job.catch_up) < 30
+    assert job.result().count() == 1
+
+
+def test_the_shipping_report_can_read_the_parcel_table(spark, rough_tables, feeds, tmp_path):
+    scans = Tables.from_folder(spark, rough_tables).tracking_scans.toArrow().to_pylist()
+    for delivery in (scans[::2], scans[1::2]):
+        feeds.deliver(tracking_scans=delivery)
+        live_parcel_scans(feeds.tables.tracking_scans, f"{tmp_path}/job").catch_up()
+
+    without_scans = tmp_path / "tables"
+    without_scans.mkdir()
+    for name in ("sales_orders", "carriers", "refunds"):
+        (without_scans / f"{name}.parquet").symlink_to(f"{rough_tables}/{name}.parquet")
+    report = delivery_report(spark, str(without_scans), parcel_job=f"{tmp_path}/job")
+    assert_same_rows(report, delivery_report(spark, rough_tables))
+    with pytest.raises(FileNotFoundError):
+        delivery_report(spark, rough_tables, parcel_job=f"{tmp_path}/elsewhere")
+
+
+def test_a_jobs_settings_never_reach_the_callers_session(spark, feeds, tmp_path, monkeypatch):
+    setting, seen, start = "spark.sql.shuffle.partitions", {}, DataStreamWriter.start
+
+    def start_and_look(writer: DataStreamWriter):
+        seen["caller"] = spark.conf.get(setting)
+        return start(writer)
+
+    def look(batch: DataFrame, _: int) -> None:
+        seen["job"] = batch.sparkSession.conf.get(setting)
+        seen["zone"] = batch.sparkSession.conf.get("spark.sql.session.timeZone")
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_look)
+    feeds.deliver(refunds=EXAMPLE["refunds"])
+    job = StreamJob(feeds.tables.refunds, f"{tmp_path}/job", look, None)
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        replace(job, settings=state_partitions(5)).catch_up()
+    assert seen == {"caller": "2", "job": "5", "zone": "Asia/Tokyo"}
+
+
+def _arriving(hours: int, *rows: dict) -> list[dict]:
+    return [row | {"arrival_time": hours_after_payment(hours)} for row in rows]
+
+
+def test_an_order_moves_to_its_new_day_and_never_goes_back(spark, feeds, tmp_path):
+    def state(order_id: int | None, send_time: int, dt: str | None) -> dict:
+        return {"order_id": order_id, "send_time": send_time, "dt": dt}
+
+    orders, day = CurrentOrders(spark, f"{tmp_path}/job"), date(2015, 1, 24)
+    first = [state(1, 0, "2016-01-24"), state(2, 9, f"{day}"), state(3, 0, None)]
+    feeds.deliver(order_feed=_arriving(0, *first, state(4, 0, "2015-01-01"), state(None, 0, None)))
+    job = orders.job(feeds.tables.order_feed)
+    job.catch_up()
+    (untouched,) = tmp_path.glob("job/sales_orders.parquet/dt=2015-01-01/*.parquet")
+
+    second = [state(1, 7, f"{day}"), state(2, 0, None), state(3, 8, f"{day}")]
+    feeds.deliver(order_feed=_arriving(1, *second))
+    _crash_then_catch_up(job)
+    as_reports_see_it = Tables.from_folder(spark, f"{tmp_path}/job").sales_orders
+    assert_same_rows(
+        as_reports_see_it.select("order_id", "send_time", "dt"),
+        [(1, 7, day), (2, 9, day), (3, 8, day), (4, 0, date(2015, 1, 1))],
+    )
+    assert untouched.exists() and orders.set_aside.read().count() == 1
+
+
 def test_a_pay_day_closes_once_when_every_feed_has_moved_on(tables_of, feeds, tmp_path):
     close = DeliveryClose(tables_of(**EXAMPLE).carriers, f"{tmp_path}/job")
-    order = EXAMPLE["sales_orders"][0]
-    on_run_date = {"order_id": 50, "pay_time": hours_after_payment(90), "dt": "2015-01-28"}
+    order, next_year = EXAMPLE["sales_orders"][0], {"order_id": 50, "dt": "2016-01-24"}
+    feeds.deliver(
+        order_feed=_arriving(-30, order | next_year | {"pay_time": hours_after_payment(8760)}),
+        scan_feed=_arriving(-30, _scan("W3", 8760)),
+        refund_feed=_arriving(-30, next_year | {"refund_type": 1}),
+    )
+    job = close.job(*feeds.tables.open_all("order_feed", "scan_feed", "refund_feed"))
+    job.catch_up()
+
+    # The run date has come, but not yet for the refunds, whose feed has fallen silent.
     feeds.deliver(
-        sales_orders=[*EXAMPLE["sales_orders"], order | on_run_date],
-        tracking_scans=[*EXAMPLE["tracking_scans"], _scan("W50", 9_000)],
-        refunds=EXAMPLE["refunds"],
+        order_feed=_arriving(1, *EXAMPLE["sales_orders"]) + _arriving(90, {}) + _arriving(99, {}),
+        scan_feed=[
+            *_arriving(1, *EXAMPLE["tracking_scans"]),
+            *_arriving(91, _scan("W3", 90)),
+            *_arriving(99, _scan("W3", 80)),
+        ],
     )
-    job = close.job(feeds.tables.sales_orders, feeds.tables.tracking_scans, feeds.tables.refunds)
     job.catch_up()
-    assert job.result().isEmpty()
+    assert job.result().isEmpty() and close.late_rows.read().isEmpty()
 
-    feeds.deliver(refunds=[{"order_id": 50, "refund_type": 1, "dt": "2015-01-28"}])
+    feeds.deliver(refund_feed=[*_arriving(95, *EXAMPLE["refunds"]), *_arriving(96, {})])
     _crash_then_catch_up(job)
     closed = [(1422057600, date(2015, 1, 24), 5, 4, 2, 2.1, 2.25, 2, 2)]
     assert_same_rows(job.result(), closed)
 
     feeds.deliver(
-        sales_orders=[order | {"order_id": 7}], tracking_scans=[_scan("W3", 30), _scan("W50", 91)]
+        order_feed=_arriving(100, order | {"order_id": 7}),
+        scan_feed=_arriving(100, _scan("W4", 30), _scan("W50", 91)),
     )
     job.catch_up()
     assert_same_rows(job.result(), closed)
     assert_same_rows(
         close.late_rows.read().select("feed", "order_id", "express_id"),
-        [("sales_orders", 7, "W1"), ("tracking_scans", None, "W3")],
+        [("order_feed", 7, "W1"), ("scan_feed", None, "W3"), ("scan_feed", None, "W4")],
     )
