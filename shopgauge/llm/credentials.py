@@ -158,10 +158,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 25
 
 def _gaps(findings: DataFrame) -> DataFrame:
     """Per `key`, the `gaps` before its merged findings, and where the `rest` of the text begins."""
-    earlier = "PARTITION BY key ORDER BY start, rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = "ORDER BY start, rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     gap = "if(covered >= start, NULL, struct(coalesce(covered, 0) AS start, start AS end))"
     return (
-        findings.selectExpr("*", f"max(end) OVER ({earlier}) AS covered")
+        findings.selectExpr("*", f"max(end) OVER (PARTITION BY key {earlier}) AS covered")
         .groupBy("key")
         .agg(*named(gaps=f"sort_array(collect_list({gap}))", rest="max(end)"))
     )

@@ -35,7 +35,7 @@ def fields_besides(struct: str, fields: Iterable[str], replaced: Iterable[str])
 
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Adds the columns of `results`, which has at most one row per `key`; null where it has none."""
+    """Adds the columns of `results`, which has at most one row per `key`; null if it has none."""
     added = [name for name in results.columns if name != "key"]
     joined = join_summary(keyed(docs), results, ["key"], "left")
     return joined.select(*fields_besides("row", docs.columns, added), *added)

@@ -10,7 +10,8 @@ from tests.support import sample_tables
 
 def _rotated(spark, turns: list[tuple], **options) -> list:
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    return rotate_perspectives(rows.selectExpr("*", "1 AS participant", "2 AS part"), **options).collect()
+    clashing = rows.selectExpr("*", "1 AS participant", "2 AS part")
+    return rotate_perspectives(clashing, **options).collect()
 
 
 def _trained(example) -> list[str]:
@@ -20,8 +21,9 @@ def _trained(example) -> list[str]:
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 3, "Cy", "🙂"), (1, 0, "system", "Be kind."), (1, 1, "Al B", "Hi"), (1, 2, "Bo", "Yo")]
-    views = {each.participant: each for each in _rotated(spark, turns + [(1, 4, "Bo", "Bye")])}
+    turns = [(1, 3, "Cy", "🙂"), (1, 0, "system", "Be kind."), (1, 1, "Al B", "Hi")]
+    turns += [(1, 2, "Bo", "Yo"), (1, 4, "Bo", "Bye")]
+    views = {each.participant: each for each in _rotated(spark, turns)}
     assert {name: _trained(view) for name, view in views.items()} == {
         "Al B": ["Hi"],
         "Bo": ["Yo", "Bye"],
@@ -64,5 +66,5 @@ def test_the_query_trains_on_every_turn_once_and_in_order(spark):
         if role != "system":
             expected[conv_id, role].append(text)
     found = queries.chat_perspectives(spark, sample_tables("sf0.01"))
-    assert {(each.conv_id, each.participant): _trained(each) for each in found.collect()} == expected
+    assert {(row.conv_id, row.participant): _trained(row) for row in found.collect()} == expected
     assert_no_python(found)

@@ -10,7 +10,10 @@ from tests.support import assert_same_rows
 
 _ACCESS, _KEY, _HEX = "AKIA" + "MADEUP00" * 2, "madeUP/x" * 5, "0123456789abcdef" * 2
 _STRONG = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        6,
+    ),
     "access": ("()(AKIA[A-Z0-9]+)", 20),
     "hex": ("()([0-9a-f]+)", 24),
 }

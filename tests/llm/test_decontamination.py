@@ -54,7 +54,7 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, matching):
     items = [(1, question, answer), (1, question, answer), (2, essay, None), (3, None, "?")]
     edited = question.split()
     edited[10] = edited[25] = "changed"
-    rows = [(100 + n, f"{prose(n, n)} {question} {answer} {prose(7, 99)}") for n in range(10, 200, 7)]
+    rows = [(n, f"{prose(n, n)} {question} {answer} {prose(7, 99)}") for n in range(10, 200, 7)]
     expected = [(doc_id, 1, 1.0, 1.0) for doc_id, _ in rows]
     rows += ODD_ROWS + [
         (1, f"{prose(4, 30_000)} {question.upper().replace(' ', '!! | ')}"),
@@ -78,7 +78,8 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, matching):
 def test_the_last_sentence_of_a_text_is_its_answer(spark):
     texts = [(1, "One. Two?\nThree four. "), (2, "Just one."), (3, None)]
     items = decontamination.as_questions(spark.createDataFrame(texts, "item_id long, text string"))
-    assert_same_rows(items, [(1, "One. Two?\n", "Three four. "), (2, "Just one.", None), (3, "", None)])
+    expected = [(1, "One. Two?\n", "Three four. "), (2, "Just one.", None), (3, "", None)]
+    assert_same_rows(items, expected)
 
 
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark):

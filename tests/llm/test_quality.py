@@ -52,7 +52,7 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
         return tokens + list(zip(tokens, tokens[1:]))
 
     rows = [(1, "red fish, blue fish"), (2, "old fish new fish"), (3, "buy!! now!! buy!! fish")]
-    raw, trusted = (Counter(g for _, text in some for g in ngrams(text)) for some in (rows, rows[:2]))
+    raw, trusted = (Counter(g for _, t in some for g in ngrams(t)) for some in (rows, rows[:2]))
     scale = trusted.total() / raw.total()
     expected = [
         (doc_id, np.mean([np.log((trusted[g] + 1) / (raw[g] * scale + 1)) for g in ngrams(text)]))

@@ -73,7 +73,8 @@ def test_a_cache_of_any_size_gives_the_same_results(size):
     "name, by_word, end_id", [("word_bpe_49k.json", True, 1), ("byte_bpe_50k.json", False, 70_000)]
 )
 def test_documents_come_back_whole_or_singly(spark, tmp_path, name, by_word, end_id):
-    rows, path = ODD_ROWS + [(i, prose(i, i)) for i in range(99, 0, -1)], queries.tokenizer_file(name)
+    rows = ODD_ROWS + [(i, prose(i, i)) for i in range(99, 0, -1)]
+    path = queries.tokenizer_file(name)
     docs, folder = documents(spark, rows, "ids", "start"), f"{tmp_path}/tokens"
     write_tokens(docs, folder, path, end_id, by_word, file_tokens=2000)
     (tmp_path / "tokens/tokens-000000-0000-of-a-lost-task.zst").write_bytes(b"unfinished")

@@ -21,14 +21,16 @@ _LAYOUTS = {
         <footer>{{noise}}</footer></article><section id="comments">{{comments}}</section></main>
         <form><p>{{noise}}</p><input name=q></form><footer>{_NOTICE}</footer>""",
     "named": f"""<div class="page has-sidebar"><div id="cookieNotice">{_NOTICE}</div>
-        <div class="sidebar"><p>{{noise}} {{noise}} {{noise}}</div><div class="post"><h1>{{title}}</h1>
+        <div class="sidebar"><p>{{noise}} {{noise}} {{noise}}</div>
+        <div class="post"><h1>{{title}}</h1>
         <div class="text">{{body}}<div class="ad-slot">{{noise}}</div></div></div>
         <div class="comments">{{comments}}</div></div>""",
     "unnamed": f"""<div class="q"><ul>{_MENU}</ul></div><div class="w"><p>{_NOTICE}</p></div>
         <div class="e"><div class="r"><h1>{{title}}</h1>{{body}}<p class="t">Tell your friends.</p>
         <div class="y"><h3>More</h3><ul><li><a href="/">{{noise}}</a></ul></div></div>
         <div class="u">{{comments}}</div></div><div class="i">{{noise}}</div>""",
-    "table": f"""<form><table><tr><td colspan=2>Welcome to The Site<tr><td class="l"><ul>{_MENU}</ul>
+    "table": f"""<form><table><tr><td colspan=2>Welcome to The Site
+        <tr><td class="l"><ul>{_MENU}</ul>
         <td class="m"><h1>{{title}}</h1>{{body}}<td class="n">{{noise}}</table></form>""",
 }
 
@@ -113,9 +115,9 @@ def test_a_wrapper_finds_the_articles_of_unseen_pages(layout):
 @pytest.mark.parametrize(
     "page, blocks",
     [
-        ("<p>a &amp;amp; <b>b</b>c&#33;\n\t d<br>e<p> 1 < 2 </p><p> </p>", ["a &amp; bc! d e", "1 < 2"]),
+        ("<p>a &amp;amp; <b>b</b>c&#33;\n\t d<br>e<p> 1 < 2 <p> ", ["a &amp; bc! d e", "1 < 2"]),
         ('<SCRIPT>"</p><p>x"</SCRIPT><!-- <p>y --><p title="a>b">z<style>', ["z"]),
-        ("<p>a<span class=ad>b<span>c</span>d</span> e<button>f</button></div><p hidden>g", ["a e"]),
+        ("<p>a<i class=ad>b<i>c</i>d</i> e<button>f</button></div><p hidden>g", ["a e"]),
         ("<nav>Home</nav><footer>Imprint</footer>", []),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("<p>&#" + "9" * 5000 + ";<a href='", ["�"]),
@@ -127,7 +129,7 @@ def test_broken_and_unusual_markup(page, blocks):
 
 
 def test_hosts_get_their_own_wrappers_however_the_pages_are_partitioned(spark):
-    rows = [(f"https://{name}.example/{n}", *_page(name, n)) for name in _LAYOUTS for n in range(1, 30)]
+    rows = [(f"//{name}.example/{n}", *_page(name, n)) for name in _LAYOUTS for n in range(1, 30)]
     rows += [("http://u@Copies.example:80?q", *_page("named", 1))] * 4
     long = [prose(n, 10) for n in range(5000)]
     rows += [(None, None, ""), ("", "", ""), ("::", "<p>".join(["", *long]), "\n\n".join(long))]
