@@ -1,6 +1,8 @@
 """Choosing the slots of a wrapper that hold the article, and reading a page's texts from them."""
 
+from collections import Counter
 from copy import copy
+from itertools import takewhile
 
 from shopgauge.llm.markup import FURNITURE_WORDS, HEADINGS
 from shopgauge.llm.wrappers import TEXT, Pattern, align
@@ -13,8 +15,8 @@ _PLAIN = _PROSE_TAGS.union("caption header section table tbody td thead tr".spli
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 _HEADER_WORDS = frozenset("banner header masthead".split())
 
-# The share of a region's text from which one element within it is taken to hold the article.
-_DOMINANT = 0.6
+# A region is itself the article if its own prose weighs this much against its best container.
+_OWN_PROSE = 0.4
 # The share of a text within links from which it is a menu.
 _MENU = 0.7
 # The share of their text that a site's pages have in common if they are copies of one page.
@@ -35,15 +37,14 @@ def _is_template(text: Pattern) -> bool:
     return text.literal is not None and text.pages > 1
 
 
-def _is_prose(part: Pattern) -> bool:
-    if part.is_group:
-        return any(map(_is_prose, part.parts))
-    return part.label == TEXT or _tag(part) in _PROSE_TAGS
+def _is_menu(text: Pattern) -> bool:
+    return text.linked >= _MENU * text.characters
 
 
 def _is_record(part: Pattern) -> bool:
     """Whether this is one of several like containers, other than the sections of a text."""
-    return part.repeated and len(part.parts) > 1 and not part.is_group and _tag(part) != "section"
+    compound = len(part.parts) > 1 and _tag(part) in ("article", "div", "li")
+    return part.repeated and compound and not any(each.repeated for each in part.parts)
 
 
 def _adopt(page: Pattern, wrapper: Pattern) -> None:
@@ -54,6 +55,9 @@ def _adopt(page: Pattern, wrapper: Pattern) -> None:
     for ours, theirs in align(page, copy(wrapper)) if page.parts else ():
         if ours and theirs:
             _adopt(ours, theirs)
+        elif theirs and not _is_furniture(theirs):
+            # A container also gets credit for what other pages have in it.
+            page.characters += round(_weight(theirs) * theirs.pages)
 
 
 def _is_furniture(part: Pattern) -> bool:
@@ -70,65 +74,106 @@ def _is_furniture(part: Pattern) -> bool:
 def _strip(part: Pattern, in_article: bool = False, in_header: bool = False) -> bool:
     """Removes what markup or links show to be furniture, and says whether anything is left.
 
-    Of a header, only the headings of an article's own header stay.
+    Of a header, only headings stay, if they are an article's own or change from page to page.
     """
     if part.label == TEXT:
-        return not in_header and part.linked < _MENU * part.characters
-    if _is_furniture(part):
+        return not in_header and not _is_menu(part)
+    if _is_furniture(part) or not part.parts:
         return False
-    if _tag(part) in HEADINGS or _tag(part) == "p":
-        return not in_header or in_article and _tag(part) != "p"
+    first = part.parts[0]
+    if _tag(part) in HEADINGS:
+        return not in_header or in_article or first.literal is None
+    if _tag(part) == "p":
+        return not in_header and not (_is_menu(first) and first.pages > 1)
     in_article = in_article or _is_named(part, _ARTICLE_WORDS)
     in_header = in_header or _is_named(part, _HEADER_WORDS)
     before, part.parts = part.parts, [p for p in part.parts if _strip(p, in_article, in_header)]
     # A box that has lost all but its caption was furniture as a whole.
     captions = all(_tag(each) in HEADINGS - {"h1"} for each in part.parts)
-    return not captions or bool(part.parts) and (in_header or len(before) == len(part.parts))
+    emptied = captions and len(part.parts) < len(before) and not (in_header or part.is_group)
+    return bool(part.parts) and not emptied
 
 
 def _weight(part: Pattern) -> float:
     """How much text of its own a page typically has here, outside of links."""
-    if part.label == TEXT:
-        own = (part.characters - part.linked) / part.pages
-        return own * (_DISCOUNT if _is_template(part) else 1)
-    return sum(map(_weight, part.parts)) * (_DISCOUNT if _is_record(part) else 1)
+    text = (part.characters - part.linked) / part.pages + sum(map(_weight, part.parts))
+    return text * (_DISCOUNT if _is_template(part) or _is_record(part) else 1)
 
 
-def _headlines(part: Pattern) -> list[Pattern]:
-    """The top headings that change from page to page, unlike the name of the site."""
-    return [each for each in part.walk() if _tag(each) == "h1" and not _is_template(each.parts[0])]
+def _is_title(part: Pattern, tag: str = "h1") -> bool:
+    """Whether this is such a heading, and not one that every page has, like the site's name."""
+    return _tag(part) == tag and not _is_template(part.parts[0])
 
 
 def _claim(frame: Pattern) -> float:
-    """The weight of a container, raised if its markup or a headline shows it to be the article."""
-    declared = any(_tag(each) in ("article", "main") and not each.repeated for each in frame.walk())
-    titled = _headlines(frame) and any(_tag(each) == "p" for each in frame.walk())
-    return (_weight(frame) + 1) / _DISCOUNT ** (declared + bool(titled))
+    """The weight of a container, raised if its markup or a title shows it to be the article."""
+    inside = list(frame.walk())
+    declared = any(_tag(each) in ("article", "main") and not each.repeated for each in inside)
+    titles = sum(_weight(each) for each in inside if _is_title(each))
+    weight = _weight(frame)
+    return (weight + 1) / _DISCOUNT ** (declared + (0 < 3 * titles < weight))
+
+
+def _title_above(parts: list[Pattern]) -> list[Pattern]:
+    titles = [each for part in parts for each in part.walk() if _is_title(each)]
+    return titles[-1:] or [part for part in parts[-1:] if _is_title(part, "h2")]
+
+
+def _is_insert(part: Pattern, interrupts: bool) -> bool:
+    """Whether a container among paragraphs is a box of its own: an advert, teasers or comments.
+
+    It has a caption from the template, or a list of like records, or just a bare text. Once the
+    article has begun, so that the box `interrupts` it, plain paragraphs count as bare too.
+    """
+    if _tag(part) not in ("div", "section", "ol", "ul") or part.label in ("section", "ol", "ul"):
+        return False
+    inside = list(part.walk())
+    structure = _PLAIN.intersection(map(_tag, inside)) - ({"p"} if interrupts else set())
+    caption = next(each for each in inside if each.label == TEXT)
+    bare = part.label != "div" and not structure
+    return bare or _is_template(caption) or any(map(_is_record, inside))
+
+
+def _members(region: Pattern) -> list[Pattern]:
+    """The parts of a region, with the members of each group in its place."""
+    return [each for part in region.parts for each in (_members(part) if part.is_group else [part])]
 
 
 def _article(region: Pattern) -> list[Pattern]:
-    """The parts of the narrowest element that has most of the text, and the headline above it."""
-    frames = [part for part in region.parts if not _is_prose(part)]
-    if _tag(region) == "article" or not frames:
-        return region.parts
-    claims = [_claim(frame) for frame in frames]
-    best = frames[claims.index(max(claims))]
-    prose = sum(_weight(part) for part in region.parts if _is_prose(part) and _tag(part) != "h1")
-    if best.repeated or max(claims) < _DOMINANT * (sum(claims) + prose):
-        return region.parts
-    inner = _article(best)
-    if any(map(_headlines, inner)):
+    """The parts of the narrowest element that has the bulk of the text, and the title above it."""
+    parts, shares = _members(region), Counter()
+    for part in parts:
+        shares[part.label] += 0 if _tag(part) in HEADINGS else _weight(part)
+    usual = max(shares, key=shares.get, default=None)
+
+    def is_prose(part: Pattern) -> bool:
+        """Some sites write their paragraphs as containers."""
+        paragraph = part.label == usual and all(each.label == TEXT for each in part.parts)
+        return paragraph or part.label == TEXT or _tag(part) in _PROSE_TAGS
+
+    prose = sum(_weight(part) for part in parts if is_prose(part) and _tag(part) not in HEADINGS)
+    best = max((part for part in parts if not is_prose(part)), key=_claim, default=None)
+    lead = len(list(takewhile(lambda part: part.label != usual, parts)))
+    own = [p for i, p in enumerate(parts) if p.label == usual or not _is_insert(p, i > lead)]
+    if best is None or prose >= _OWN_PROSE * _claim(best):
+        return own
+    if _tag(region) == "article":
+        return [each for part in own for each in (_article(part) if part is best else [part])]
+    # An article may go on in further containers of the same kind.
+    kind = None if best.label in ("div", "table", "td", "tr") else best.label
+    kin = [part for part in parts if part is best or part.label == kind]
+    inner = [each for part in kin for each in _article(part)]
+    if any(_is_title(each) for part in inner for each in part.walk()):
         return inner
-    above = region.parts[: [part is best for part in region.parts].index(True)]
-    return [title for part in above for title in _headlines(part)][-1:] + inner
+    return _title_above(list(takewhile(lambda part: part is not kin[0], parts))) + inner
 
 
-def _content(part: Pattern, plain: bool) -> list[tuple[int, str]]:
-    """The blocks of a part of the article, without template text unless that is `plain` prose."""
+def _content(part: Pattern, pages: int, plain: bool = True) -> list[tuple[int, str]]:
+    """The blocks of a part of the article. Text that most pages have must be `plain` prose."""
     if part.label == TEXT:
-        return part.blocks if plain or not _is_template(part) else []
+        return [] if not plain and _is_template(part) and 2 * part.pages > pages else part.blocks
     plain = plain and (part.is_group or part.label in _PLAIN or _tag(part) == "h1")
-    return [block for each in part.parts for block in _content(each, plain)]
+    return [block for each in part.parts for block in _content(each, pages, plain)]
 
 
 def _only_copies(page: Pattern) -> bool:
@@ -150,5 +195,7 @@ def article_blocks(page: Pattern, wrapper: Pattern | None) -> list[str]:
     if _only_copies(page):
         for part in page.walk():
             part.literal = None
-    blocks = [block for part in _article(page) for block in _content(part, plain=True)]
+    parts = _article(page)
+    pages = max((part.pages for part in parts), default=0)
+    blocks = [block for part in parts for block in _content(part, pages)]
     return [text for _, text in sorted(blocks)]

@@ -48,9 +48,10 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING = re.compile("class|id|role|style", re.IGNORECASE)
-_LETTERS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A class that describes a container's state or topic, as in "has-sidebar" or "tag-social".
-_MODIFIER = re.compile(r"(?:\b(?:has|with|no)|(?<![\w-])(?:tag|category))[-_][\w-]+")
+# A generated name such as "x3ad2" stays whole. Any other is cut into words and numbers.
+_NAME_PART = re.compile(r"[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*|[A-Z]?[a-z]+|[A-Z]+|\d+")
+# What describes a container's state, topic or number, as in "has-sidebar tag-social post-417".
+_INCIDENTAL = re.compile(r"(?:\b(?:has|with|no)|(?<![\w-])(?:tag|category))[-_][\w-]+|-\d{3,}\b")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 # Deeper elements still separate blocks, but are not reported, which bounds recursion over pages.
 _MAX_DEPTH = 48
@@ -78,7 +79,8 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words.update(word.lower() for word in _LETTERS.findall(_MODIFIER.sub("", value)))
+            name_parts = _NAME_PART.findall(_INCIDENTAL.sub("", value))
+            words.update(p.lower() for p in name_parts if name == "class" or not p.isdigit())
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             words.add("hidden")
     return " ".join([tag, *sorted(words)]), not FURNITURE_WORDS.isdisjoint(words)
@@ -91,7 +93,7 @@ class _Reader:
         self._depths = Counter()
         self._runs: list[str] = []
         self._linked = 0
-        self._in_link = False
+        self._in_link = self._after_break = False
         # The inline element whose content is being skipped, once per level of its nesting.
         self._skipping: list[str] = []
 
@@ -99,6 +101,7 @@ class _Reader:
         if not self._skipping:
             run = html.unescape(_HUGE_REFERENCE.sub("�", raw)) if "&" in raw else raw
             self._runs.append(run)
+            self._after_break = self._after_break and run.isspace()
             self._linked += len(run.strip()) if self._in_link else 0
 
     def _end_block(self) -> None:
@@ -125,10 +128,11 @@ class _Reader:
             self._depths[tag] += 1
             if len(self._open) <= _MAX_DEPTH:
                 self.tokens.append(Start(_label(tag, attributes)[0] if attributes else tag))
-        elif tag == "hr":
+        elif tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
         elif tag == "br":
             self.text(" ")
+            self._after_break = True
         elif tag in _VOID or tag in ("html", "head", "body") or attributes.endswith("/"):
             pass
         elif self._skipping:
@@ -158,7 +162,8 @@ def tokenize(page: str) -> list[Token]:
     """`Start`, `Text` and `END` tokens, with the end tags that the page leaves out.
 
     Scripts, styles, comments and controls vanish, and inline tags dissolve into their block. A
-    text has its references decoded and its white space, line breaks included, as single spaces.
+    text has its references decoded and its white space as single spaces. One line break is white
+    space; two in a row end the block.
     """
     reader, position = _Reader(), 0
     for match in _TOKEN.finditer(page):

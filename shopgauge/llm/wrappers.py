@@ -46,10 +46,11 @@ class Pattern:
         return self.label[0] == "("
 
     def walk(self) -> Iterator["Pattern"]:
+        """This part and all within it, in page order."""
         pending = [self]
         while pending:
             yield (part := pending.pop())
-            pending += part.parts
+            pending += reversed(part.parts)
 
     def __str__(self) -> str:
         """The expression, in which #PCDATA is a slot and #TEXT a literal."""
@@ -71,7 +72,7 @@ def _opening(part: Pattern) -> tuple:
     while part.parts:
         labels.append(part.label)
         part = part.parts[0]
-    return *labels, labels[-1:] != ["p"] and 2 * part.linked > part.characters
+    return *labels, part.label, labels[-1:] != ["p"] and 2 * part.linked > part.characters
 
 
 def _group(parts: list[Pattern]) -> Pattern:

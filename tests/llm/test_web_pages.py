@@ -6,6 +6,8 @@ import re
 from functools import reduce
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shopgauge.llm import queries, web_pages, wrappers
 from shopgauge.llm.article import article_blocks
@@ -32,6 +34,17 @@ _LAYOUTS = {
     "table": f"""<form><table><tr><td colspan=2>Welcome to The Site
         <tr><td class="l"><ul>{_MENU}</ul>
         <td class="m"><h1>{{title}}</h1>{{body}}<td class="n">{{noise}}</table></form>""",
+    "no classes": f"""<div><div><ul>{_MENU}</ul></div><div>{_NOTICE}</div><div><p>{{noise}}</div>
+        <div><h1>{{title}}</h1>{{body}}</div><div><h3>Replies</h3>{{comments}}</div></div>""",
+    "numbered classes": f"""<h1>The Site</h1><div class="c1"><p>{{noise}}</div><h2>{{title}}</h2>
+        <div class="c2 x3ad2">{{body}}</div><div class="c3"><p>{{noise}}<p>{_NOTICE}</div>""",
+    "inserts": """<div class="k"><header><h1>{title}</h1></header><div class="m">{noise}</div>{body}
+        <div class="n"><h4>Sponsored</h4><p>{noise}</div><div class="o">{comments}</div></div>""",
+    "flat": """<p><a href="/">Home</a> | <a href="/x">{noise}</a><h1>{title}</h1>{body}
+        <p class="z">Served by The Site""",
+    "nested article": """<div><article><h1>{title}</h1><div class="j">{noise}</div>
+        <div class="b">{body}<div class="v">{noise}</div></div>
+        <div>{comments}</div></article></div>""",
 }
 
 
@@ -118,16 +131,30 @@ def test_a_wrapper_finds_the_articles_of_unseen_pages(layout):
         ("<p>a &amp;amp; <b>b</b>c&#33;\n\t d<br>e<p> 1 < 2 <p> ", ["a &amp; bc! d e", "1 < 2"]),
         ('<SCRIPT>"</p><p>x"</SCRIPT><!-- <p>y --><p title="a>b">z<style>', ["z"]),
         ("<p>a<i class=ad>b<i>c</i>d</i> e<button>f</button></div><p hidden>g", ["a e"]),
+        ("<div>one<br>two<br> <br>three<hr>four", ["one two", "three", "four"]),
         ("<nav>Home</nav><footer>Imprint</footer>", []),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("<p>&#" + "9" * 5000 + ";<a href='", ["�"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_broken_and_unusual_markup(page, blocks):
     assert article_blocks(_pattern(page), None) == blocks
 
 
+_TAGS = "div|div class=k|p|h1|li|ul|td|tr|article|header|form|nav|a href|br|button".split("|")
+_SOUP = st.lists(st.sampled_from([f"<{end}{tag}>x" for tag in _TAGS for end in ("", "/")] + ["<"]))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(_SOUP.map("".join), min_size=1, max_size=4), st.integers(1, 40))
+def test_any_tag_soup_gives_some_of_its_own_blocks_in_order(pages, max_parts):
+    wrapper = wrappers.trim(_wrapper(pages), max_parts)
+    for page in pages:
+        texts = (token.text for token in tokenize(page) if hasattr(token, "text"))
+        assert all(block in texts for block in article_blocks(_pattern(page), wrapper))
+
+
 def test_hosts_get_their_own_wrappers_however_the_pages_are_partitioned(spark):
     rows = [(f"//{name}.example/{n}", *_page(name, n)) for name in _LAYOUTS for n in range(1, 30)]
     rows += [("http://u@Copies.example:80?q", *_page("named", 1))] * 4
