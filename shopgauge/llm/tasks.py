@@ -4,6 +4,7 @@ import io
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
 from pathlib import Path
+from threading import Lock
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
@@ -20,22 +21,23 @@ from shopgauge.session import new_folder
 Batches = Iterator[pa.RecordBatch]
 
 _ARCHIVE = "shopgauge-tasks.zip"
+_SHIPPING = Lock()
 _SLICE_SIZE = 1 << 19
 
 
 def ship_package(spark: SparkSession) -> None:
     """Makes the package importable on executors, unless it came to Spark as an archive already."""
-    package = Path(__file__).parents[1]
-    context = spark.sparkContext
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.qualified(spark, path))
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(files.qualified(spark, path))
 
 
 class _Deferred:
