@@ -177,8 +177,8 @@ def _folded(parts: list[Pattern]) -> list[Pattern]:
                 result.append(parts[at])
                 at += 1
                 continue
-            rounds = (parts[start : start + width] for start in range(at, end, width))
-            first, *others = (_group(each) if width > 1 else each[0] for each in rounds)
+            copies = (parts[start : start + width] for start in range(at, end, width))
+            first, *others = (_group(each) if width > 1 else each[0] for each in copies)
             for other in others:
                 generalise(first, other, same_page=True)
             first.repeated = True
