@@ -17,7 +17,8 @@ from shopgauge.layouts import delivery_layout, report_layouts, review_layout
 from shopgauge.plans.publish import Publisher
 from shopgauge.plans.reports import stored_values
 from shopgauge.plans.result_loader import load_results
-from shopgauge.queries.reports import export_result_files, metrics_of_run
+from shopgauge.queries.report_steps import metrics_of_run
+from shopgauge.queries.reports import export_result_files
 from shopgauge.session import concurrently
 from shopgauge.sinks.database import ReportDatabase
 from shopgauge.sinks.reports import ReportFolder
