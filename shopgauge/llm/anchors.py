@@ -1,6 +1,6 @@
 """Cutting texts into short pieces such that equal windows of bytes lie in pieces with one anchor.
 
-A window's anchor is the smallest hash among its substrings of half its length: the minimizer of
+A window's anchor is the smallest hash among its substrings of a fixed length: the minimizer of
 Roberts et al., "Reducing Storage Requirements for Biological Sequence Comparison" (2004). It
 depends on nothing but the window, and neighbouring windows mostly share it. A piece is a run of
 windows with the same anchor. If no other document has that anchor, it has none of these windows.
@@ -19,17 +19,23 @@ from shopgauge.llm.tasks import Batches, ranges, runs, ship_package, slices
 
 # A piece has at most this many windows, so that one 32-bit number can mark any of them.
 PIECE_WINDOWS = 31
+TEXT_AT_ONCE = 8 << 20
+# Where a piece lies. `count` is the number of pieces that the record stands for; it is 0 if
+# another record stands for this one.
+PLACE = np.dtype(
+    {
+        "names": ["doc_id", "variant", "start", "anchor", "count", "windows"],
+        "formats": ["<i8", "<i4", "<i4", "<i4", "<i4", "i1"],
+    }
+)
 
 _STRETCH = 1 << 15
-_TEXT_AT_ONCE = 8 << 20
 _TEXT_PER_BUCKET = 16 << 20
-_FIELDS = {"doc_id": "<i8", "variant": "<i4", "start": "<i4", "windows": "i1", "anchor": "<i4"}
-_RECORD = np.dtype([*_FIELDS.items(), ("settled", "?")])
 
 
 def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
     """The anchor of each window of `data`."""
-    span = (window + 1) // 2
+    span = max(1, 2 * window // 5)
     smallest = substring_hashes(data, slice(None, -span), slice(span, None))
     covered = 1
     while step := min(covered, window - span + 1 - covered):
@@ -48,81 +54,89 @@ def _anchor_runs(texts: list[bytes], window: int) -> Iterator[tuple[np.ndarray,
             yield np.full(len(starts), number), first + starts, lengths, anchors[starts]
 
 
-def _id_range(anchors: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For each piece, the smallest and the largest id among the documents with its anchor."""
-    order = np.argsort(anchors)
-    starts, lengths = runs(anchors[order])
-    owners = doc_ids[order]
-    ends = np.empty((2, len(order)), np.int64)
-    for end, extreme in zip(ends, (np.minimum, np.maximum)):
-        end[order] = np.repeat(extreme.reduceat(owners, starts), lengths)
-    return ends
+def pack(places: np.ndarray) -> bytes:
+    """Like bytes of all records are put together, which leaves little but the anchors to store."""
+    return zstandard.compress(places.view(np.uint8).reshape(len(places), -1).T.tobytes(), 1)
 
 
-def _pack(pieces: np.ndarray) -> bytes:
-    """Like bytes of all records are put together, which leaves little but the anchors to store."""
-    return zstandard.compress(pieces.view(np.uint8).reshape(len(pieces), -1).T.tobytes(), 1)
+def unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    planes = (np.frombuffer(zstandard.decompress(each), np.uint8) for each in packed.to_pylist())
+    return np.hstack([each.reshape(PLACE.itemsize, -1) for each in planes]).T.ravel().view(PLACE)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_RECORD.itemsize, -1)
-    return planes.T.ravel()
+def _id_range(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """For each id, the smallest and the largest in its run."""
+    return (np.repeat(end.reduceat(doc_ids, starts), lengths) for end in (np.minimum, np.maximum))
 
 
 def _route(texts: pa.RecordBatch, found: list[tuple], buckets: int) -> pa.RecordBatch:
-    """Packs the position of each piece, without its bytes, for the bucket of its anchor."""
+    """Packs the place of each piece, without its bytes, for the bucket of its anchor."""
     numbers, starts, lengths, anchors = map(np.concatenate, zip(*found))
-    counts = -(-lengths // PIECE_WINDOWS)
-    run = np.repeat(np.arange(len(counts)), counts)
-    skipped = ranges(np.zeros_like(counts), counts) * PIECE_WINDOWS
-    anchors = mixed(anchors)[run]
-    doc_ids = texts["doc_id"].to_numpy()[numbers[run]]
-
-    # Two documents suffice to show that an anchor is shared. Its other pieces are settled, and
-    # go to any bucket, so that a very common passage makes none of them large.
-    lowest, highest = _id_range(anchors, doc_ids)
-    settled = (lowest < doc_ids) & (doc_ids < highest)
-    targets = ((anchors & 0xFFFFFFFF).astype(np.int64) + settled * np.arange(len(run))) % buckets
-
-    pieces = np.empty(len(run), _RECORD)
-    pieces["doc_id"], pieces["variant"] = doc_ids, texts["variant"].to_numpy()[numbers[run]]
-    pieces["start"] = starts[run] + skipped
-    pieces["windows"] = np.minimum(lengths[run] - skipped, PIECE_WINDOWS)
-    pieces["anchor"], pieces["settled"] = anchors >> 32, settled
-
-    order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-    firsts, _ = runs(targets[order])
-    packed = [_pack(some) for some in np.split(pieces.take(order), firsts[1:])]
-    return pa.record_batch({"bucket": targets[order[firsts]], "pieces": packed})
+    by_anchor = np.argsort(anchors)
+    pieces = -(-lengths[by_anchor] // PIECE_WINDOWS)
+    run = np.repeat(by_anchor, pieces)
+    skipped = ranges(np.zeros_like(pieces), pieces) * PIECE_WINDOWS
+    anchors, doc_ids = mixed(anchors[run]), texts["doc_id"].to_numpy()[numbers[run]]
+
+    # Two documents suffice to show that an anchor is shared. They stand for its other pieces,
+    # which go to any bucket, so that a very common passage makes none of them large.
+    firsts, sizes = runs(anchors)
+    lowest, highest = _id_range(doc_ids, firsts, sizes)
+    asking = np.flatnonzero((doc_ids == lowest) | (doc_ids == highest))
+    counts = np.zeros(len(run), np.int32)
+    counts[asking] = 1
+    leaders, askers = runs(anchors[asking])
+    counts[asking[leaders]] += sizes - askers
+    targets = ((anchors & 0xFFFFFFFF).astype(np.int64) + (counts == 0) * run) % buckets
+
+    # In order of position, ids and starts compress well.
+    order = np.argsort(targets * len(starts) + run)
+    run, skipped = run[order], skipped[order]
+    places = np.empty(len(run), PLACE)
+    places["doc_id"], places["variant"] = doc_ids[order], texts["variant"].to_numpy()[numbers[run]]
+    places["start"], places["anchor"] = starts[run] + skipped, anchors[order] >> 32
+    places["count"] = counts[order]
+    places["windows"] = np.minimum(lengths[run] - skipped, PIECE_WINDOWS)
+    cuts, _ = runs(targets[order])
+    packed = [pack(some) for some in np.split(places, cuts[1:])]
+    return pa.record_batch({"bucket": targets[order[cuts]], "places": packed})
 
 
 def _announce(window: int, buckets: int, batches: Batches) -> Batches:
     for batch in batches:
-        for part in slices(batch["text"], _TEXT_AT_ONCE):
+        for part in slices(batch["text"], TEXT_AT_ONCE):
             if found := list(_anchor_runs(batch["text"][part].to_pylist(), window)):
                 yield _route(batch[part], found, buckets)
 
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
-    pieces = np.concatenate([_unpack(each) for each in bucket["pieces"].to_pylist()]).view(_RECORD)
-    shared = pieces["settled"].copy()
+    places = unpack(bucket["places"])
+    shared = places["count"] == 0
     asking = np.flatnonzero(~shared)
-    lowest, highest = _id_range(pieces["anchor"][asking], pieces["doc_id"][asking])
-    shared[asking] = lowest < highest
-    return pa.table({name: pieces[name][shared] for name in _FIELDS})
+    asking = asking[np.argsort(places["anchor"][asking])]
+    firsts, sizes = runs(places["anchor"][asking])
+    shared[asking] = np.less(*_id_range(places["doc_id"][asking], firsts, sizes))
+    crowds = np.zeros(len(places), np.int64)
+    crowds[asking[firsts]] = np.add.reduceat(places["count"][asking], firsts, dtype=np.int64)
+    columns = {name: places[name] for name in PLACE.names} | {"count": crowds}
+    return pa.table({name: values[shared] for name, values in columns.items()})
 
 
-def shared_pieces(texts: DataFrame, window: int, total_bytes: int) -> DataFrame:
+def shared_pieces(texts: DataFrame, window: int) -> DataFrame:
     """The `start` and number of `windows` of each piece whose `anchor` several documents have.
 
-    `texts` has `doc_id`, `variant` and a binary `text`, none of them null, in an order that a
-    retried task repeats. Wherever a window of two documents occurs, it lies in exactly one of the
-    pieces. A hash collision only adds pieces.
+    `texts` has `doc_id`, `variant` and a binary `text`, none of them null. Wherever a window of
+    two documents occurs, it lies in exactly one of the pieces; a hash collision only adds pieces.
+    One piece of each anchor has the `count` of them all.
     """
     ship_package(texts.sparkSession)
-    announce = partial(_announce, window, total_bytes // _TEXT_PER_BUCKET + 1)
+    size = texts.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
+    announce = partial(_announce, window, size // _TEXT_PER_BUCKET + 1)
+    pieces = "doc_id long, variant int, start int, anchor int, count long, windows byte"
+    # Sorted, a retried task sees the same batches and so sends each piece the same way.
     return (
-        texts.mapInArrow(announce, "bucket long, pieces binary")
+        texts.sortWithinPartitions("doc_id", "variant")
+        .mapInArrow(announce, "bucket long, places binary")
         .groupBy("bucket")
-        .applyInArrow(_keep_shared, "doc_id long, variant int, start int, windows byte, anchor int")
+        .applyInArrow(_keep_shared, pieces)
     )

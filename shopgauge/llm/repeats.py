@@ -6,97 +6,120 @@ collection, and each task indexes one small collection after another (see `bwt`)
 share a whole window are neighbours there, which shows the first document of each window.
 
 Only first occurrences are reported back; every other window of a shared piece is a repeat. The
-copies of a passage are thus reduced to one before they are shuffled, however many there are.
+copies of a passage are thus reduced to one per batch before they are shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+import zlib
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopgauge.functions.sql import named
-from shopgauge.llm.anchors import PIECE_WINDOWS, shared_pieces
+from shopgauge.llm.anchors import PIECE_WINDOWS, PLACE, TEXT_AT_ONCE, pack, shared_pieces, unpack
 from shopgauge.llm.bwt import build_index
 from shopgauge.llm.rows import bytes_of
 from shopgauge.llm.tasks import Batches, ranges, runs, slices
 from shopgauge.operators.joins import join_summary
+from shopgauge.session import stored
 
-# The pieces of one anchor may fill this many collections before they are split up.
-_CROWDED = 8
-_PIECES = pa.schema(
-    {
-        "anchor": pa.int32(),
-        "piece": pa.binary(),
-        "doc_id": pa.int64(),
-        "variant": pa.int32(),
-        "starts": pa.list_(pa.int32()),
-    }
-)
+_PIECES_PER_BUCKET = 1 << 18
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = pa.schema({"doc_id": pa.int64(), "kept": pa.binary(), "removed": _SPANS})
 
 
-def _cut_pieces(window: int, batches: Batches) -> Batches:
-    """Each distinct shared piece of each text, with all its `starts` there."""
-    for batch in batches:
-        for part in slices(batch["text"]):
-            found = defaultdict(list)
-            for doc_id, variant, text, *shared in zip(*batch[part].to_pydict().values()):
-                for start, windows, anchor in zip(*shared):
-                    piece = text[start : start + windows + window - 1]
-                    found[anchor, piece, doc_id, variant].append(start)
-            if found:
-                yield pa.record_batch([*zip(*found), list(found.values())], _PIECES)
+class _Pieces(NamedTuple):
+    """Records of `PLACE`, each with the number of its bytes among `strings`."""
+
+    places: np.ndarray
+    numbers: np.ndarray
+    strings: pa.BinaryArray
+
+    def earliest(self) -> "_Pieces":
+        """Each distinct string once, with its places in the first document that has it."""
+        coded, doc_ids = self.strings.dictionary_encode(), self.places["doc_id"].copy()
+        numbers = coded.indices.to_numpy()[self.numbers]
+        owners = np.full(len(coded.dictionary), doc_ids.max())
+        np.minimum.at(owners, numbers, doc_ids)
+        kept = np.flatnonzero(doc_ids == owners[numbers])
+        return _Pieces(self.places.take(kept), numbers[kept], coded.dictionary)
+
+    def as_windows(self, window: int) -> "_Pieces":
+        """Every window as a piece of its own, anchored by its hash."""
+        strings, windows = self.strings.to_pylist(), self.places["windows"].astype(np.int64)
+        counts = np.array([len(each) - window + 1 for each in strings])
+        singles = [each[i : i + window] for each, n in zip(strings, counts) for i in range(n)]
+        numbers = ranges((np.cumsum(counts) - counts)[self.numbers], windows)
+        places = np.repeat(self.places, windows)
+        places["start"], places["windows"] = ranges(self.places["start"], windows), 1
+        places["anchor"] = np.fromiter(map(zlib.crc32, singles), np.uint32)[numbers]
+        return _Pieces(places, numbers, pa.array(singles))
+
+    def packed(self, buckets: int) -> pa.RecordBatch:
+        """One compressed row per bucket. Only the first place of a string carries its bytes."""
+        targets = self.places["anchor"].astype(np.int64) % buckets
+        order = np.argsort(targets * len(self.strings) + self.numbers)
+        places, numbers = self.places.take(order), self.numbers[order]
+        leaders, sizes = runs(numbers)
+        places["count"][leaders] = sizes
+        cuts, _ = runs(targets[order])
+        strings = self.strings.take(numbers[leaders]).to_numpy(zero_copy_only=False)
+        bundles = np.split(strings, np.searchsorted(leaders, cuts[1:]))
+        return pa.record_batch(
+            {
+                "bucket": targets[order[cuts]],
+                "places": [pack(some) for some in np.split(places, cuts[1:])],
+                "strings": [zstandard.compress(b"".join(some), 3) for some in bundles],
+            }
+        )
 
+    @classmethod
+    def unpacked(cls, bucket: pa.Table, window: int) -> "_Pieces":
+        places = unpack(bucket["places"])
+        leads = places["count"] > 0
+        ends = np.cumsum(places["windows"][leads].astype(np.int64) + window - 1)
+        content = b"".join(map(zstandard.decompress, bucket["strings"].to_pylist()))
+        buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(content)]
+        strings = pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
+        return cls(places, np.cumsum(leads) - 1, strings)
 
-def _earliest(pieces: DataFrame) -> DataFrame:
-    """Of equal pieces, those of the first document. Spark drops most others before the shuffle."""
-    rank = "rank() OVER (PARTITION BY anchor, piece ORDER BY doc_id) AS rank"
-    return pieces.selectExpr("*", rank).where("rank = 1").drop("rank")
 
+def _compress(texts: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor(1).compress, texts.to_pylist()), pa.binary())
 
-def _split_crowded(pieces: DataFrame, window: int, limit: int) -> DataFrame:
-    """Cuts the pieces of an anchor that has over `limit` into windows, each anchored by its hash.
 
-    Such anchors lie in common phrases, which every document continues differently.
-    """
-    # Counting every column lets the count read the same shuffle as the join.
-    sizes = pieces.groupBy("anchor").agg(*named(crowd="count(variant, starts)"))
-    sized = join_summary(pieces, sizes.where(f"crowd > {limit}"), ["anchor"], "left")
-    single = f"substring(piece, skip + 1, {window})"
-    windows = (
-        sized.where("coalesce(crowd, 0) > 0")
-        .selectExpr("*", f"explode(sequence(0, length(piece) - {window})) AS skip")
-        .selectExpr(
-            f"hash({single}) AS anchor",
-            f"{single} AS piece",
-            "doc_id",
-            "variant",
-            "transform(starts, start -> start + skip) AS starts",
-        )
-    )
-    return sized.where("crowd IS NULL").drop("crowd").unionByName(_earliest(windows))
+def _decompress(texts: pa.Array) -> list[bytes]:
+    return list(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()))
 
 
-def _collections(size: int, batches: Batches) -> Iterator[pa.Table]:
-    """Cuts pieces in order of anchor into tables of about `size`, never within an anchor."""
-    held = []
+def _cut_pieces(window: int, buckets: int, batches: Batches) -> Batches:
+    """Sends the bytes of the shared pieces to the buckets of their anchors.
+
+    A crowded anchor lies in a common phrase, which each document may continue differently. Its
+    pieces would not fit one collection, so they are dealt out window by window.
+    """
     for batch in batches:
-        rest = pa.Table.from_batches([*held, batch])
-        anchors = rest["anchor"].to_numpy()
-        while len(anchors) > size and anchors[size - 1] != anchors[-1]:
-            cut = np.searchsorted(anchors, anchors[size - 1], "right")
-            yield rest[:cut]
-            rest, anchors = rest[cut:], anchors[cut:]
-        held = rest.to_batches()
-    if held:
-        yield pa.Table.from_batches(held)
+        for part in slices(batch["text"], TEXT_AT_ONCE // 4):
+            doc_ids, variants, compressed, *shared = batch[part].columns
+            texts, rows = _decompress(compressed), shared[0].value_parent_indices().to_numpy()
+            starts, windows, anchors, crowded = (each.flatten().to_numpy(False) for each in shared)
+            places = np.zeros(len(rows), PLACE)
+            places["doc_id"], places["variant"] = doc_ids.take(rows), variants.take(rows)
+            places["start"], places["windows"], places["anchor"] = starts, windows, anchors
+            spans = np.column_stack([rows, starts, starts + windows + window - 1])
+            for is_crowded in np.unique(crowded):
+                chosen = np.flatnonzero(crowded == is_crowded)
+                strings = [texts[row][a:b] for row, a, b in zip(*spans[chosen].T.tolist())]
+                pieces = _Pieces(places.take(chosen), np.arange(len(chosen)), pa.array(strings))
+                if is_crowded:
+                    pieces = pieces.earliest().as_windows(window)
+                yield pieces.earliest().packed(buckets)
 
 
 def first_windows(pieces: list[bytes], doc_ids: np.ndarray, window: int) -> np.ndarray:
@@ -111,15 +134,24 @@ def first_windows(pieces: list[bytes], doc_ids: np.ndarray, window: int) -> np.n
     return np.bincount(strings[first], 1 << offsets[first], len(pieces)).astype(np.int32)
 
 
-def _index_collections(window: int, size: int, batches: Batches) -> Batches:
-    for pieces in _collections(size, batches):
-        coded = pieces["piece"].combine_chunks().dictionary_encode()
-        numbers, doc_ids = coded.indices.to_numpy(), pieces["doc_id"].to_numpy()
-        owners = np.full(len(coded.dictionary), doc_ids.max())
-        np.minimum.at(owners, numbers, doc_ids)
-        marks = first_windows(coded.dictionary.to_pylist(), owners, window)[numbers]
-        marked = pieces.select(["doc_id", "variant", "starts"]).append_column("marks", [marks])
-        yield from marked.filter((marks != 0) & (doc_ids == owners[numbers])).to_batches()
+def _mark_firsts(window: int, collection_pieces: int, bucket: pa.Table) -> pa.Table:
+    """The places of the pieces that hold first occurrences, with those as bits of `marks`."""
+    places, numbers, strings = _Pieces.unpacked(bucket, window).earliest()
+    distinct = np.empty(len(strings), PLACE)
+    distinct[numbers] = places
+    marks = ((1 << distinct["windows"].astype(np.int64)) - 1).astype(np.int32)
+
+    # A string that is alone under its anchor has no window in common with any other.
+    by_anchor = np.argsort(distinct["anchor"])
+    _, sizes = runs(distinct["anchor"][by_anchor])
+    rivals, sizes = by_anchor[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    starts = np.cumsum(sizes) - sizes
+    for members in np.split(rivals, starts[runs(starts // collection_pieces)[0]])[1:]:
+        collection = strings.take(members).to_pylist()
+        marks[members] = first_windows(collection, distinct["doc_id"][members], window)
+
+    columns = {name: places[name] for name in ("doc_id", "variant", "start")}
+    return pa.table(columns | {"marks": marks[numbers]}).filter(marks[numbers] != 0)
 
 
 def _removed_spans(size: int, window: int, *found: np.ndarray) -> list[list[int]]:
@@ -141,7 +173,7 @@ def _cut_out(window: int, batches: Batches) -> Batches:
         for part in slices(batch["text"]):
             doc_ids, texts, *found = batch[part].columns
             kept, removed = [], []
-            for text, *lists in zip(texts.to_pylist(), *found):
+            for text, *lists in zip(_decompress(texts), *found):
                 arrays = (each.values.to_numpy() for each in lists)
                 spans = _removed_spans(len(text), window, *arrays)
                 edges = [0, *chain.from_iterable(spans), len(text)]
@@ -156,37 +188,47 @@ def _own(listed: str, *fields: str) -> list[str]:
     return [f"{entries}.{field} AS {listed}_{field}" for field in fields]
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, collection_pieces: int = 2048) -> DataFrame:
+def _with_variants(texts: DataFrame) -> DataFrame:
+    """Adds a `variant` that tells apart the texts of a reused id, and is 0 for all others."""
+    reused = texts.groupBy("doc_id").agg(*named(reused="count(*) > 1")).where("reused")
+    marked = join_summary(texts, stored(reused, "reused-ids"), ["doc_id"], "left")
+    return marked.selectExpr("doc_id", "if(reused, hash(text), 0) AS variant", "text")
+
+
+def remove_repeats(
+    docs: DataFrame, window: int = 50, collection_pieces: int = 2048, crowd: int = 16384
+) -> DataFrame:
     """For each row: `doc_id`, the UTF-8 bytes that are `kept`, and the `removed` runs of bytes.
 
     A byte is removed if it lies in `window` consecutive bytes that a document with a smaller id
     has too, as the documents were given. Runs have a `start` and an exclusive `end`, and may cut
     through a character. Null texts are empty, and texts shorter than the window stay whole. Rows
     with equal ids remove nothing from each other; a row without an id is left out of all matching.
-    `collection_pieces` sizes the work and does not change the result.
+    The size of a collection, and the `crowd` from which an anchor is split, only shape the work.
     """
     given = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("text"))
-    total_bytes = given.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
-    # All three uses of the texts read this one shuffle.
-    variant = "dense_rank() OVER (PARTITION BY doc_id ORDER BY text) AS variant"
-    texts = given.where("doc_id IS NOT NULL").selectExpr("doc_id", variant, "text")
-
+    texts = _with_variants(given.where("doc_id IS NOT NULL"))
+    pieces = stored(shared_pieces(texts, window), "shared-pieces")
+    crowds = pieces.where(f"count > {crowd}").selectExpr("anchor", "TRUE AS crowded").distinct()
+    entry = "struct(variant, start, windows, anchor, crowded IS NOT NULL AS crowded)"
     shared = (
-        shared_pieces(texts, window, total_bytes)
+        join_summary(pieces, stored(crowds, "crowded-anchors"), ["anchor"], "left")
         .groupBy("doc_id")
-        .agg(*named(shared="collect_list(struct(variant, start, windows, anchor))"))
+        .agg(*named(shared=f"collect_list({entry})"))
     )
-    marked = texts.join(shared, "doc_id", "left")
-    pieces = marked.selectExpr(*texts.columns, *_own("shared", "start", "windows", "anchor"))
-    pieces = pieces.mapInArrow(partial(_cut_pieces, window), from_arrow_schema(_PIECES))
+    # Both uses of these rows read one shuffle, in which the texts take half their size.
+    compressed = F.arrow_udf(_compress, "binary")("text")
+    marked = texts.withColumn("text", compressed).join(shared, "doc_id", "left")
 
-    index = partial(_index_collections, window, collection_pieces)
+    cut_pieces = partial(_cut_pieces, window, pieces.count() // _PIECES_PER_BUCKET + 1)
     firsts = (
-        _split_crowded(_earliest(pieces), window, _CROWDED * collection_pieces)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(index, "doc_id long, variant int, starts array<int>, marks int")
-        .selectExpr("doc_id", "variant", "explode(starts) AS start", "marks")
+        marked.selectExpr(*texts.columns, *_own("shared", "start", "windows", "anchor", "crowded"))
+        .mapInArrow(cut_pieces, "bucket long, places binary, strings binary")
+        .groupBy("bucket")
+        .applyInArrow(
+            lambda bucket: _mark_firsts(window, collection_pieces, bucket),
+            "doc_id long, variant int, start int, marks int",
+        )
         .groupBy("doc_id")
         .agg(*named(firsts="collect_list(struct(variant, start, marks))"))
     )

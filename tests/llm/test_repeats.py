@@ -79,13 +79,14 @@ def test_random_texts_over_a_tiny_alphabet(spark, window):
     chance = random.Random(window)
     parts = ["a", "b", "é", "ab" * 30]
     rows = [(chance.randrange(60), "".join(chance.choices(parts, k=n))) for n in range(80)]
-    _assert_right(spark, rows, window, collection_pieces=8)
+    _assert_right(spark, rows, window, collection_pieces=64, crowd=40)
 
 
 def test_phrases_that_most_documents_share(spark):
     short, long = prose(1, 7), prose(2, 30)
     rows = [(i, f"{prose(i, 9)} {short} {prose(-i - 999, 3)} {long}") for i in range(10, 150)]
-    _assert_right(spark, rows + [(i, rows[7][1]) for i in range(400, 600)], collection_pieces=8)
+    copies = [(i, rows[7][1]) for i in range(400, 600)]
+    _assert_right(spark, rows + copies, collection_pieces=256, crowd=20)
 
 
 def test_an_empty_table_stays_empty(spark):
