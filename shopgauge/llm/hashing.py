@@ -9,8 +9,10 @@ BASE = 0x9E3779B97F4A7C15
 SPACE, LETTER, IDEOGRAPH, PUNCTUATION = range(4)
 
 # Kana and Han characters, which are written without spaces and count as a word each.
-_IDEOGRAPHS = "[぀-ヿ㐀-鿿]+"
+_IDEOGRAPHS = "[\u3040-\u30ff\u3400-\u9fff]+"
 _CODE_POINTS = 0x110000
+# A long text is hashed in stretches that end between tokens, which keeps the arrays small.
+_STRETCH = re.compile(r".{1,65536}\S*", re.DOTALL)
 
 
 @lru_cache(maxsize=4)
@@ -19,7 +21,9 @@ def _power_tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases)
 
 
-def substring_hashes(symbols: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice):
+def substring_hashes(
+    symbols: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
+) -> np.ndarray:
     """Polynomial hashes modulo 2^64. Their high bits are the good ones."""
     powers, inverses = _power_tables(max(17, len(symbols).bit_length()))
     sums = np.zeros(len(symbols) + 1, np.uint64)
@@ -42,11 +46,16 @@ def _character_classes() -> np.ndarray:
     return classes
 
 
-def token_hashes(text: str, punctuation: bool) -> np.ndarray:
-    """A hash for each run of letters and digits, each ideograph and, if asked, all other runs."""
+def _stretch_hashes(text: str, punctuation: bool) -> np.ndarray:
     symbols = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
     classes = _character_classes().take(symbols)
     edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == IDEOGRAPH)) + 1
     kinds = classes[edges[:-1]]
     wanted = np.flatnonzero((kinds != SPACE) & (punctuation | (kinds != PUNCTUATION)))
     return mixed(substring_hashes(symbols, edges[wanted], edges[wanted + 1]))
+
+
+def token_hashes(text: str, punctuation: bool) -> np.ndarray:
+    """A hash for each run of letters and digits, each ideograph and, if asked, all other runs."""
+    stretches = _STRETCH.findall(text) or [""]
+    return np.concatenate([_stretch_hashes(each, punctuation) for each in stretches])

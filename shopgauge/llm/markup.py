@@ -99,7 +99,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._skipping:
-            run = html.unescape(_HUGE_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            run = html.unescape(_HUGE_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self._runs.append(run)
             self._after_break = self._after_break and run.isspace()
             self._linked += len(run.strip()) if self._in_link else 0

@@ -8,6 +8,7 @@ To keep that work in proportion to the corpus, tiles are formed within buckets.
 within the radius agree on one of several bands of bits, and share the bucket of that band.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -99,7 +100,7 @@ def _contracted(links: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(_stars(nodes, roots)), ["one", "other"])
 
 
-def _contract(links) -> Batches:
+def _contract(links: Iterable[np.ndarray]) -> Batches:
     """Replaces links by stars with the same groups, as many at a time as fit in memory."""
     held, count = [], 0
     for some in links:

@@ -52,6 +52,6 @@ class WordCache:
         return pa.concat_arrays(results).take(rows[coded.indices.to_numpy()])
 
 
-def joined(ids: pa.ListArray, word_offsets) -> pa.ListArray:
+def joined(ids: pa.ListArray, word_offsets: pa.Array | np.ndarray) -> pa.ListArray:
     """The ids of whole texts, from the ids of their words and where each text's words begin."""
     return pa.ListArray.from_arrays(ids.offsets.take(word_offsets), ids.values)

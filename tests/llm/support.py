@@ -25,7 +25,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\n\v\f\r "),
     (9004, "Word"),
-    (9005, "﻿École İ ß 漢字かな 🙂 é \x00   ΟΔΟΣ\r\n\n<s> <|endoftext|> it's"),
+    (9005, "\ufeffÉcole\u00a0İ ß 漢字かな 🙂 e\u0301 \x00 \u2028 ΟΔΟΣ\r\n\n<s> <|endoftext|> it's"),
     (9006, prose(9006, 40_000)),
     (9007, prose(9007, 70)),
     (9007, prose(9007, 70)),

@@ -80,7 +80,7 @@ def test_weak_parts_are_redacted_only_together(spark):
     cases = {
         "user: ann\npwd: b!g\nhost: db.example.org": "user: #\npwd: #\nhost: #",
         "see pg://ann:b!g@db.example.org:5432/shop": "see pg://#:#@#/shop",
-        f"﻿🙂 {_ACCESS}﻿é {_KEY}.": "﻿🙂 #﻿é #.",
+        f"\ufeff🙂 {_ACCESS}\ufeffé {_KEY}.": "\ufeff🙂 #\ufeffé #.",
         f"token = '{_HEX}' or {_HEX}": "token = '#' or #",
         "user=ann password=letmein!now": "user=# password=#",
         f"{_HEX} " * 3000: "# " * 3000,

@@ -92,7 +92,7 @@ def test_odd_rows_make_the_round_trip(spark, model_path):
 
 
 def test_unusable_ids_decode_to_null(spark, model_path):
-    cases = [([1, 264, 2], "a"), ([], ""), ([258], "�")]
+    cases = [([1, 264, 2], "a"), ([], ""), ([258], "\ufffd")]
     cases += [(ids, None) for ids in (None, [264, None], [-1], [32000])]
     rows = spark.createDataFrame([(ids,) for ids, _ in cases], "ids array<int>")
     assert_same_rows(sentence_pieces.decode(rows, model_path), cases)

@@ -134,7 +134,7 @@ def test_a_wrapper_finds_the_articles_of_unseen_pages(layout):
         ("<div>one<br>two<br> <br>three<hr>four", ["one two", "three", "four"]),
         ("<nav>Home</nav><footer>Imprint</footer>", []),
         ("<div>" * 5000 + "deep", ["deep"]),
-        ("<p>&#" + "9" * 5000 + ";<a href='", ["�"]),
+        ("<p>&#" + "9" * 5000 + ";<a href='", ["\ufffd"]),
     ],
     ids=range(7),
 )
