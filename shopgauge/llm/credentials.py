@@ -54,6 +54,8 @@ _BARE_KEY = (
     "(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=]))"
     "(?=.{0,39}[a-z])(?=.{0,39}[A-Z])(.{40})"
 )
+_MAIL_ADDRESS = r"""(?<![^\s"'<(,;])([A-Za-z0-9_.+-]++@[A-Za-z0-9.-]*[A-Za-z0-9])"""
+_IP_ADDRESS = r"(?<![\d.])(\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?)(?!\.?\d)"
 
 RULES = (
     _setting("assign", SECRET, _STRONG_NAMES, "[A-Za-z0-9+/_.=-]", 6, strong=True),
@@ -64,6 +66,8 @@ RULES = (
     Rule("key", SECRET, _BARE_KEY),
     _setting("user", IDENTIFIER, _USER_NAMES, "[A-Za-z0-9_.@-]", 2),
     Rule("user", IDENTIFIER, r"://([^\s:/@]++)(?=(?::[^\s/@]*+)?@)", hints=("://",)),
+    Rule("user", IDENTIFIER, _MAIL_ADDRESS, hints=("@",)),
+    Rule("endpoint", ENDPOINT, _IP_ADDRESS),
     _setting("endpoint", ENDPOINT, _HOST_NAMES, "(?![a-z]+://)[A-Za-z0-9.:-]", 3),
     Rule("endpoint", ENDPOINT, r"://(?:[^\s/@]*+@)?([A-Za-z0-9.:-]*[A-Za-z0-9])", hints=("://",)),
 )
@@ -135,11 +139,11 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _findings(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
-    """Strong parts, and linked weak parts unless a strong one has the very same span."""
+    """Strong parts, and linked weak parts unless an earlier rule found the very same span."""
     parts = stored(_parts(docs, rules), "credential-parts")
-    strong = parts.where("strong")
-    added = _linked(parts, reach).join(strong, ["key", "start", "end"], "left_anti").distinct()
-    return strong.unionByName(added)
+    earliest = "min(rank) OVER (PARTITION BY key, start, end) AS earliest"
+    found = parts.where("strong").unionByName(_linked(parts, reach).distinct())
+    return found.selectExpr("*", earliest).where("strong OR rank = earliest").drop("earliest")
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 256) -> DataFrame:

@@ -22,6 +22,7 @@ _STRONG = {
 def _jumble(seed: int, length: int) -> str:
     pieces = ["token", "Api_Key", "PASSWD", "pwd", "user", "host", "=", "=", ":", '"', " ", " "]
     pieces += ["\n", "\n\n", "é", "🙂", "abc", "x.y", "://", "@", "AKIA", _ACCESS, _KEY, _HEX[:12]]
+    pieces += [" 192.0.2.7", " ann@example.org"]
     return "".join(random.Random(seed).choices(pieces, k=length))
 
 
@@ -41,12 +42,11 @@ def _linked_by_hand(text: str, reach: int) -> list[tuple]:
             for a, _, b, other in parts
         )
 
-    strong = {(start, end) for start, _, end, rule in parts if rule.strong}
-    return [
-        (rule.kind, start, end, rule.strong)
-        for start, _, end, rule in sorted(parts)
-        if rule.strong or (start, end) not in strong and complete(start, end, rule)
-    ]
+    found = {}
+    for start, _, end, rule in sorted(parts):
+        if rule.strong or complete(start, end, rule) and (start, end) not in found.values():
+            found[rule.kind, start, end, rule.strong] = start, end
+    return list(found)
 
 
 def test_the_query_reports_the_strong_spans_of_a_plain_search(spark, tmp_path):
@@ -83,10 +83,12 @@ def test_weak_parts_are_redacted_only_together(spark):
         f"\ufeff🙂 {_ACCESS}\ufeffé {_KEY}.": "\ufeff🙂 #\ufeffé #.",
         f"token = '{_HEX}' or {_HEX}": "token = '#' or #",
         "user=ann password=letmein!now": "user=# password=#",
+        "ann@example.org on 192.0.2.7:22, pass: b!g": "# on #, pass: #",
         f"{_HEX} " * 3000: "# " * 3000,
     }
     harmless = [
         "user: ann\nhost: db.example.org, https://example.org",
+        "ann@example.org on 192.0.2.7",
         f"pwd: b!g {_KEY}",
         "user: ann\n\npwd: b!g",
         "[one]\nuser=ann\n[two]\npwd=b!g",
