@@ -41,16 +41,20 @@ class SimHash:
     radius: int = 4
     tile_rows: int = 4096
     bucket_rows: int = 16384
-    # A band is this many of `radius + band_blocks` blocks of bits. At radius 4, 1 gives enough
-    # buckets for 10^8 distinct fingerprints, and 2 for 3 * 10^10.
-    band_blocks: int = 1
+    min_band_blocks: int = 1
 
-    def band_masks(self) -> list[int]:
-        """The bits of each band, as signed 64-bit numbers."""
-        blocks = self.radius + self.band_blocks
+    def band_masks(self, buckets: int) -> list[int]:
+        """The bits of each band, as signed 64-bit numbers.
+
+        Of `radius + n` blocks of bits, two close fingerprints agree on some n, and every choice of
+        n is a band. n is as small as still gives a band enough values to fill the `buckets`.
+        """
+        wide_enough = (n for n in range(1, 8) if 2 ** (64 * n / (self.radius + n)) >= buckets)
+        agreeing = max(self.min_band_blocks, next(wide_enough, 8))
+        blocks = self.radius + agreeing
         return [
             int(np.packbits(np.isin(np.arange(64) % blocks, chosen)).view(np.int64)[0])
-            for chosen in combinations(range(blocks), self.band_blocks)
+            for chosen in combinations(range(blocks), agreeing)
         ]
 
 
@@ -135,7 +139,7 @@ def tile_pairs(distinct: DataFrame, settings: SimHash) -> DataFrame:
     buckets = distinct.count() // settings.bucket_rows + 1
     bands = ", ".join(
         f"{band * buckets} + pmod(xxhash64(fingerprint & {mask}L), {buckets})"
-        for band, mask in enumerate(settings.band_masks())
+        for band, mask in enumerate(settings.band_masks(buckets))
     )
     placed = distinct.selectExpr(
         "fingerprint", "bit_count(fingerprint) AS ones", f"explode(array({bands})) AS bucket"

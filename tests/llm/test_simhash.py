@@ -60,7 +60,7 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark):
 
 @pytest.mark.parametrize(
     "settings",
-    [SimHash(), SimHash(tile_rows=16, bucket_rows=50), SimHash(bucket_rows=5, band_blocks=2)],
+    [SimHash(), SimHash(tile_rows=16, bucket_rows=50), SimHash(bucket_rows=5, min_band_blocks=2)],
 )
 def test_no_tiling_loses_or_adds_a_link(spark, settings):
     fingerprints = _clustered_fingerprints()
@@ -69,6 +69,15 @@ def test_no_tiling_loses_or_adds_a_link(spark, settings):
     assert_same_rows(simhash.fingerprint_groups(distinct, settings), expected)
 
 
+@pytest.mark.parametrize("buckets, bands", [(1, 5), (10**6, 15), (10**8, 35)])
+def test_close_fingerprints_share_a_band_at_every_scale(buckets, bands):
+    masks, chance = SimHash().band_masks(buckets), random.Random(buckets)
+    assert len(masks) == bands
+    for _ in range(2000):
+        differing = sum(1 << bit for bit in chance.sample(range(64), 4))
+        assert not all(differing & mask for mask in masks)
+
+
 def test_tiles_are_small_and_distant_ones_are_never_paired(spark):
     distinct = spark.createDataFrame(pa.table({"fingerprint": _clustered_fingerprints()}))
     for pair in simhash.tile_pairs(distinct, SimHash(tile_rows=16)).collect():
