@@ -6,7 +6,6 @@ to end, the buckets are a uniformly random permutation, and the shards are equal
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from shopgauge.functions.sql import named
 from shopgauge.llm.arrays import doubling, let
 from shopgauge.llm.rows import fields_besides
 from shopgauge.operators.ranks import with_rows_before
+from shopgauge.session import stored
 
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK, _MAX_TASKS = 8, 100_000
 _BUCKETS_PER_BAND = 4096
 # What a record takes in memory while its bucket is shuffled, besides its values.
 _RECORD_OVERHEAD = 512
@@ -65,7 +65,7 @@ def _shuffled(records: Column, seed: int) -> Column:
     def draw(_: Column, step: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "bucket", step), step + 1).cast("int")
 
-    arrivals = F.transform(records, lambda each, i: F.struct(each["content"], i.alias("index")))
+    arrivals = F.transform(records, lambda each, i: F.struct(each["lot"], i.alias("index")))
     moves = F.zip_with(
         fisher_yates(F.transform(records, draw)),
         F.sort_array(arrivals)["index"],
@@ -81,39 +81,40 @@ def _comparable_values(rows: DataFrame) -> list[Column]:
 
 
 def shuffle_into_shards(
-    rows: DataFrame,
-    shards: int,
-    seed: int = 0,
-    keys: Sequence[str] = ("doc_id",),
-    bucket_bytes: int = 4 << 20,
+    rows: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 4 << 20
 ) -> DataFrame:
     """Adds each row's `shard`, and its `slot` there, counted from 0 without gaps.
 
     The numbers of rows in the shards differ by one at most. The result depends on the rows and
     the arguments, not on how the input is ordered or partitioned, so a retried task repeats it.
-    Copies of a text scatter like any other rows. Rows with null or equal `keys` are all kept, but
-    share a bucket, so the keys should tell nearly all rows apart.
+    The hash covers all columns, so copies of a text and rows with one id or none scatter like any
+    others. Rows that are equal in every column are all kept, and share a bucket.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     values = _comparable_values(rows)
-    packed = rows.select(F.xxhash64(F.lit(seed), *keys).alias("lot"), F.struct("*").alias("row"))
+    packed = rows.select(F.struct("*").alias("row"))
+    drawn = packed.withColumn("lot", F.xxhash64(F.lit(seed), *values))
     size = sum(F.coalesce(F.octet_length(value), F.lit(0)).cast("long") for value in values)
-    total, total_bytes = packed.select(F.count("*"), F.sum(size + _RECORD_OVERHEAD)).first()
-    buckets = math.ceil((total_bytes or 1) / bucket_bytes)
-
-    record = F.struct(F.xxhash64(*values).alias("content"), "row").alias("record")
-    scattered = packed.select(F.pmod("lot", F.lit(buckets)).alias("bucket"), record)
-    counts = scattered.groupBy("bucket").agg(*named(whole="TRUE", value_rows="count(*)"))
+    lots = stored(drawn.select("lot", (size + _RECORD_OVERHEAD).alias("size")), "lots")
+    total, total_bytes = lots.selectExpr("count(*)", "coalesce(sum(size), 1)").first()
+    buckets = math.ceil(total_bytes / bucket_bytes)
+    per_task = max(_BUCKETS_PER_TASK, math.ceil(buckets / _MAX_TASKS))
+
+    bucket = f"pmod(lot, {buckets})"
+    scattered = drawn.select(*named(bucket=bucket, record="struct(lot, row)"))
+    counts = lots.groupBy(*named(bucket=bucket)).agg(*named(whole="TRUE", value_rows="count(*)"))
     offsets = with_rows_before(counts, ["whole"], "bucket", _BUCKETS_PER_BAND)
 
     # A bucket's offset travels with its records, so these are shuffled only once.
+    changed = "raise_error('the rows changed between the two passes; store them first')"
+    offset = f"if(count(record) = max(value_rows), max(rows_before), {changed})"
     gathered = (
-        stack([scattered, offsets.select("bucket", "rows_before")])
-        .withColumn("task", F.expr(f"INT(bucket DIV {_BUCKETS_PER_TASK})"))
-        .repartitionById(math.ceil(buckets / _BUCKETS_PER_TASK), "task")
+        stack([scattered, offsets.select("bucket", "rows_before", "value_rows")])
+        .withColumn("task", F.expr(f"INT(bucket DIV {per_task})"))
+        .repartitionById(math.ceil(buckets / per_task), "task")
         .groupBy("task", "bucket")
-        .agg(*named(records="collect_list(record)", rows_before="max(rows_before)"))
+        .agg(*named(records="collect_list(record)", rows_before=offset))
     )
     placed = gathered.select(
         "rows_before", F.posexplode(_shuffled(F.col("records"), seed)).alias("place", "row")

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shopgauge.llm import queries
@@ -52,6 +53,18 @@ def test_the_order_is_random_and_depends_only_on_the_seed(spark):
     assert order(docs, 2) != first
 
 
+def test_rows_without_an_id_scatter_too(spark):
+    docs = documents(spark, [(i if i % 3 else None, f"text {i}") for i in range(3000)])
+    unnamed = shuffle_into_shards(docs, 5, bucket_bytes=50_000).where("doc_id IS NULL")
+    assert all(150 < count < 250 for _, count in unnamed.groupBy("shard").count().collect())
+
+
+def test_an_input_that_changes_while_it_is_read_is_refused(spark):
+    fickle = spark.range(1000).selectExpr("reflect('java.lang.Math', 'random') AS text")
+    with pytest.raises(PySparkException, match="changed between the two passes"):
+        shuffle_into_shards(fickle, 2, bucket_bytes=10_000).collect()
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_every_row_is_written_once(spark, tmp_path, rows):
     docs = documents(spark, rows, "Shard", "bucket").withColumn("tags", F.expr("map(1, text)"))
