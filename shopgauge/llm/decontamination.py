@@ -6,6 +6,7 @@ goes to the documents; no text is shuffled.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -71,6 +72,8 @@ def _cut_item(parts: list[str], matching: Matching) -> list[np.ndarray]:
     """The words of each unit of a question and its answer."""
     question, answer = map(words_of, parts)
     words = np.concatenate([question, answer])
+    if len(words) < matching.run_words:
+        return []
     sections = matching.sections(len(question), len(words))
     if min(len(question), len(answer)) >= matching.section_words:
         sections.remove((0, len(words)))
@@ -82,18 +85,23 @@ def _cut_item(parts: list[str], matching: Matching) -> list[np.ndarray]:
     return units
 
 
-def _units(items: DataFrame, matching: Matching) -> DataFrame:
-    """One row per `unit` of each distinct item, with its `words` and the item's two `parts`."""
+def _with_units(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct `item` with its `item_id`, its two `parts` and the words of its `units`."""
     parts = F.array(text_of("question"), text_of("answer")).alias("parts")
     cut = partial(_cut_item, matching=matching)
     units = for_each(items.sparkSession, cut, F.col("parts"), "array<array<long>>")
-    return (
-        items.select("item_id", parts)
-        .withColumn("units", units)
-        .selectExpr("item_id", "parts", "explode(units) AS words")
-        .distinct()
-        .selectExpr("xxhash64(item_id, parts, words) AS unit", "*")
-    )
+    distinct = items.select("item_id", parts).distinct()
+    return distinct.withColumns({"item": F.xxhash64("item_id", "parts"), "units": units})
+
+
+def _regions(hits: list[tuple[int, float]], width: int, margin: int) -> list[list]:
+    """The start, end and best score of each run of passages that meet when widened by `margin`."""
+    regions = []
+    for offset, score in sorted(hits):
+        if not regions or offset - margin > regions[-1][1]:
+            regions.append([max(0, offset - margin), 0, 0.0])
+        regions[-1][1:] = offset + width + margin, max(score, regions[-1][2])
+    return regions
 
 
 def _verify(question: list, answer: list, nearby: list, matching: Matching) -> tuple | None:
@@ -115,15 +123,18 @@ def _verify(question: list, answer: list, nearby: list, matching: Matching) -> t
 
 
 class _Searcher:
-    """An index of some units, with the items to verify its results against."""
+    """An index of the units of some items, with those items to verify its results against."""
 
-    def __init__(self, units: pa.Table, postings: pa.Table, matching: Matching) -> None:
+    def __init__(
+        self, items: pa.Table, units: pa.Table, postings: pa.Table, matching: Matching
+    ) -> None:
         # Units of like length have like shares, which keeps the maxima of their blocks low.
         units = units.sort_by([("length", "ascending"), ("unit", "ascending")])
         numbers = pc.index_in(postings["unit"], units["unit"]).to_numpy()
         terms, shares = postings["term"].to_numpy(), postings["share"].to_numpy()
         self.index = BlockMaxIndex(terms, numbers, shares)
-        self.item_ids, self.parts = units["item_id"].to_pylist(), units["parts"].to_pylist()
+        self.item_of_unit = pc.index_in(units["item"], items["item"]).to_numpy()
+        self.item_ids, self.parts = items["item_id"].to_pylist(), items["parts"].to_pylist()
         self.matching = matching
 
     def _retrieve(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
@@ -146,16 +157,18 @@ class _Searcher:
 
     def __call__(self, texts: pa.Array) -> list[list[tuple]]:
         docs = [words_of(text) for text in texts.to_pylist()]
-        leaks = [set() for _ in docs]
+        hits, leaks = defaultdict(list), [[] for _ in docs]
         for doc, offset, unit, score in self._retrieve(docs):
-            question, answer = (words_of(part).tolist() for part in self.parts[unit])
-            # The rest of a long item may lie on either side of the passage.
+            hits[doc, self.item_of_unit[unit]].append((offset, round(score, 6)))
+        for (doc, item), passages in hits.items():
+            question, answer = (words_of(part).tolist() for part in self.parts[item])
+            # The rest of a long item may lie on either side of a passage.
             margin = len(question) + len(answer)
-            end = offset + self.matching.passage_words + margin
-            nearby = docs[doc][max(0, offset - margin) : end].tolist()
-            if overlaps := _verify(question, answer, nearby, self.matching):
-                leaks[doc].add((self.item_ids[unit], round(score, 6), *overlaps))
-        return [list(found) for found in leaks]
+            for start, end, score in _regions(passages, self.matching.passage_words, margin):
+                nearby = docs[doc][start:end].tolist()
+                if overlaps := _verify(question, answer, nearby, self.matching):
+                    leaks[doc].append((self.item_ids[item], score, *overlaps))
+        return leaks
 
 
 def _search(docs: DataFrame, searcher: _Searcher, id_type: str) -> DataFrame:
@@ -168,15 +181,18 @@ def _search(docs: DataFrame, searcher: _Searcher, id_type: str) -> DataFrame:
 
 def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The best evidence for each document `key` and each `item_id` that it leaks."""
-    units = stored(_units(items, matching), "test-units")
+    cut = stored(_with_units(items, matching), "test-items")
+    units = cut.selectExpr("item", "posexplode(units) AS (number, words)").selectExpr(
+        "item", "xxhash64(item, number) AS unit", "size(words) AS length", "words"
+    )
     postings = stored(weighted_postings(units), "test-postings")
-    words = units.selectExpr("coalesce(sum(size(words)), 0)").first()[0]
-    passes = words // matching.index_words + 1
+    passes = units.selectExpr("coalesce(sum(length), 0)").first()[0] // matching.index_words + 1
     found = []
     for number in range(passes):
-        chosen = f"pmod(unit, {passes}) = {number}"
-        some = units.where(chosen).selectExpr("unit", "item_id", "parts", "size(words) AS length")
-        searcher = _Searcher(some.toArrow(), postings.where(chosen).toArrow(), matching)
+        chosen = f"pmod(item, {passes}) = {number}"
+        some = units.where(chosen).drop("words")
+        tables = cut.where(chosen).drop("units"), some, postings.join(some, "unit", "left_semi")
+        searcher = _Searcher(*(table.toArrow() for table in tables), matching)
         found.append(_search(docs, searcher, dict(items.dtypes)["item_id"]))
     best = {name: f"max({name})" for name in ("score", "question_overlap", "answer_overlap")}
     return stack(found).groupBy("key", "item_id").agg(*named(**best))
@@ -187,8 +203,8 @@ def flag_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 
     `items` has `item_id`, `question` and `answer`. A leak has the `item_id`, the retrieval
     `score`, and the `question_overlap` and `answer_overlap`, each from 0 to 1 and null for a part
-    without words. Null and empty texts are clean, and an item without words matches nothing.
-    Repeated items count once.
+    without words. Null and empty texts are clean. An item of fewer than `run_words` words
+    cannot be told from ordinary text, and matches nothing. Repeated items count once.
     """
     leak = "struct(item_id, score, question_overlap, answer_overlap)"
     per_doc = (

@@ -51,7 +51,7 @@ def test_shares_follow_the_bm25_formula(spark):
 @pytest.mark.parametrize("matching", [Matching(), Matching(index_words=200)])
 def test_leaks_are_found_wherever_and_however_they_are_written(spark, matching):
     question, answer, essay = prose(1, 40), prose(2, 20), prose(3, 400)
-    items = [(1, question, answer), (1, question, answer), (2, essay, None), (3, None, "?")]
+    items = [(1, question, answer), (1, question, answer), (2, essay, None), (3, None, "ka?")]
     edited = question.split()
     edited[10] = edited[25] = "changed"
     rows = [(n, f"{prose(n, n)} {question} {answer} {prose(7, 99)}") for n in range(10, 200, 7)]
@@ -75,6 +75,12 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, matching):
     assert_same_rows(decontamination.drop_leaks(docs, items, matching), clean)
 
 
+def test_a_very_long_item_is_verified_whole(spark):
+    items = spark.createDataFrame([(1, ODD_ROWS[5][1], "none"), (None, None, None)], _ITEMS)
+    flagged = decontamination.flag_leaks(documents(spark, ODD_ROWS), items)
+    assert_same_rows(flagged.selectExpr("doc_id", "inline(leaks)"), [(9006, 1, 1.0, 1.0, 0.0)])
+
+
 def test_the_last_sentence_of_a_text_is_its_answer(spark):
     texts = [(1, "One. Two?\nThree four. "), (2, "Just one."), (3, None)]
     items = decontamination.as_questions(spark.createDataFrame(texts, "item_id long, text string"))
