@@ -34,12 +34,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps every row, with its secrets blanked out. `n_chars` follows the text that is left."""
-    redacted = credentials.redact_secrets(docs)
+    """Keeps every row, with its secrets blanked out. `n_chars` changes as much as the text does."""
     if "n_chars" not in docs.columns:
-        return redacted
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return redacted.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return credentials.redact_secrets(docs)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = credentials.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
