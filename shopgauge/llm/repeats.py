@@ -10,6 +10,7 @@ copies of a passage are thus reduced to one per batch before they are shuffled.
 """
 
 import zlib
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -25,7 +26,7 @@ from shopgauge.functions.sql import named
 from shopgauge.llm.anchors import PIECE_WINDOWS, PLACE, TEXT_AT_ONCE, pack, shared_pieces, unpack
 from shopgauge.llm.bwt import build_index
 from shopgauge.llm.rows import bytes_of
-from shopgauge.llm.tasks import Batches, ranges, runs, slices
+from shopgauge.llm.tasks import Batches, ranges, runs, slices_by
 from shopgauge.operators.joins import join_summary
 from shopgauge.session import stored
 
@@ -94,8 +95,13 @@ def _compress(texts: pa.Array) -> pa.Array:
     return pa.array(map(zstandard.ZstdCompressor(1).compress, texts.to_pylist()), pa.binary())
 
 
-def _decompress(texts: pa.Array) -> list[bytes]:
-    return list(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()))
+def _with_texts(batches: Batches) -> Iterator[tuple[list[bytes], list[pa.Array]]]:
+    """The texts of some rows at a time, decompressed, and those rows' other columns."""
+    for batch in batches:
+        frames, others = batch["text"].to_pylist(), batch.drop_columns("text")
+        for part in slices_by(list(map(zstandard.frame_content_size, frames)), TEXT_AT_ONCE // 2):
+            texts = map(zstandard.ZstdDecompressor().decompress, frames[part])
+            yield list(texts), others[part].columns
 
 
 def _cut_pieces(window: int, buckets: int, batches: Batches) -> Batches:
@@ -104,22 +110,20 @@ def _cut_pieces(window: int, buckets: int, batches: Batches) -> Batches:
     A crowded anchor lies in a common phrase, which each document may continue differently. Its
     pieces would not fit one collection, so they are dealt out window by window.
     """
-    for batch in batches:
-        for part in slices(batch["text"], TEXT_AT_ONCE // 4):
-            doc_ids, variants, compressed, *shared = batch[part].columns
-            texts, rows = _decompress(compressed), shared[0].value_parent_indices().to_numpy()
-            starts, windows, anchors, crowded = (each.flatten().to_numpy(False) for each in shared)
-            places = np.zeros(len(rows), PLACE)
-            places["doc_id"], places["variant"] = doc_ids.take(rows), variants.take(rows)
-            places["start"], places["windows"], places["anchor"] = starts, windows, anchors
-            spans = np.column_stack([rows, starts, starts + windows + window - 1])
-            for is_crowded in np.unique(crowded):
-                chosen = np.flatnonzero(crowded == is_crowded)
-                strings = [texts[row][a:b] for row, a, b in zip(*spans[chosen].T.tolist())]
-                pieces = _Pieces(places.take(chosen), np.arange(len(chosen)), pa.array(strings))
-                if is_crowded:
-                    pieces = pieces.earliest().as_windows(window)
-                yield pieces.earliest().packed(buckets)
+    for texts, (doc_ids, variants, *shared) in _with_texts(batches):
+        rows = shared[0].value_parent_indices().to_numpy()
+        starts, windows, anchors, crowded = (np.asarray(each.flatten()) for each in shared)
+        places = np.zeros(len(rows), PLACE)
+        places["doc_id"], places["variant"] = doc_ids.take(rows), variants.take(rows)
+        places["start"], places["windows"], places["anchor"] = starts, windows, anchors
+        spans = np.column_stack([rows, starts, starts + windows + window - 1])
+        for is_crowded in np.unique(crowded):
+            chosen = np.flatnonzero(crowded == is_crowded)
+            strings = [texts[row][a:b] for row, a, b in zip(*spans[chosen].T.tolist())]
+            pieces = _Pieces(places.take(chosen), np.arange(len(chosen)), pa.array(strings))
+            if is_crowded:
+                pieces = pieces.earliest().as_windows(window)
+            yield pieces.earliest().packed(buckets)
 
 
 def first_windows(pieces: list[bytes], doc_ids: np.ndarray, window: int) -> np.ndarray:
@@ -169,17 +173,14 @@ def _removed_spans(size: int, window: int, *found: np.ndarray) -> list[list[int]
 
 
 def _cut_out(window: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for part in slices(batch["text"]):
-            doc_ids, texts, *found = batch[part].columns
-            kept, removed = [], []
-            for text, *lists in zip(_decompress(texts), *found):
-                arrays = (each.values.to_numpy() for each in lists)
-                spans = _removed_spans(len(text), window, *arrays)
-                edges = [0, *chain.from_iterable(spans), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                removed.append([tuple(span) for span in spans])
-            yield pa.record_batch([doc_ids, kept, removed], _RESULT)
+    for texts, (doc_ids, *found) in _with_texts(batches):
+        kept, removed = [], []
+        for text, *lists in zip(texts, *found):
+            spans = _removed_spans(len(text), window, *(each.values.to_numpy() for each in lists))
+            edges = [0, *chain.from_iterable(spans), len(text)]
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            removed.append([tuple(span) for span in spans])
+        yield pa.record_batch([doc_ids, kept, removed], _RESULT)
 
 
 def _own(listed: str, *fields: str) -> list[str]:

@@ -56,12 +56,17 @@ def once_per_worker(spark: SparkSession, build: Callable, *arguments) -> Callabl
     return lambda: shared.value.built
 
 
+def slices_by(lengths: Sequence[int], size: int) -> Iterator[slice]:
+    """Cuts rows into runs whose `lengths` add up to about `size`."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(lengths)])
+
+
 def slices(values: pa.Array, size: int = _SLICE_SIZE) -> Iterator[slice]:
     """Cuts texts or lists into runs of about `size` bytes or items. None is split."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(values)])
+    return slices_by(measure(values).fill_null(0).to_numpy(), size)
 
 
 def in_slices(
