@@ -58,29 +58,43 @@ def _one_step(total: str, since: str = "since", until: str = "until") -> str:
     return f"array(struct({since} AS since, {until} AS until, BIGINT({total}) AS total))"
 
 
+def _as_steps(spans: str) -> str:
+    """Turns an array of spans that may overlap into steps that do not, with the same daily totals.
+
+    Each span adds its total on its first day and takes it away after its last. The running sums of
+    those changes are made by doubling, since an array cannot be updated in place.
+    """
+    opening = "struct(span.since AS day, span.total AS total, 1 AS open)"
+    closing = "struct(date_add(span.until, 1) AS day, -span.total AS total, -1 AS open)"
+    changes = f"sort_array(flatten(transform({spans}, span -> array({opening}, {closing}))))"
+    sums = ", ".join(
+        f"own.{name} + coalesce(get(sums, i - shiftleft(1, level)).{name}, 0) AS {name}"
+        for name in ("total", "open")
+    )
+    step = "struct(own.day AS since, date_sub(get(sums, i + 1).day, 1) AS until, own.total)"
+    return f"""if(size({spans}) < 2, {spans}, aggregate(
+        sequence(0, INT(log2(size({spans}))) + 1),
+        {changes},
+        (sums, level) -> transform(sums, (own, i) -> struct(own.day AS day, {sums})),
+        sums -> filter(
+            transform(sums, (own, i) -> {step}),
+            (step, i) -> sums[i].open > 0 AND step.since <= step.until)))"""
+
+
 def _timelines(rows: DataFrame, days: Days, key: str, value: str, counts="TRUE") -> DataFrame:
     """Per key: the `steps` of `value` over the rows that `counts` picks, and its `overall` sum."""
     total, overall = f"sum({only_if(counts, value)})", f"sum({value})"
     if days.is_single:
         day = literal(days.first)
         return rows.groupBy(key).agg(*named(steps=_one_step(total, day, day), overall=overall))
-    opening = "since, total, INT(total IS NOT NULL), overall"
-    closing = "date_add(until, 1), -total, -INT(total IS NOT NULL), NULL"
-    so_far = f"OVER (PARTITION BY {key} ORDER BY since)"
-    step = only_if("open_spans > 0 AND since <= until", "struct(since, until, total)")
+    span = only_if("total IS NOT NULL", "struct(since, until, total)")
     return (
         rows.groupBy(key, *_SPAN)
         .agg(*named(total=total, overall=overall))
         .repartition(key)
-        .selectExpr(key, f"stack(2, {opening}, {closing}) AS (since, change, opened, overall)")
-        .selectExpr(
-            "*",
-            f"date_sub(lead(since) {so_far}, 1) AS until",
-            f"sum(change) {so_far} AS total",
-            f"sum(opened) {so_far} AS open_spans",
-        )
         .groupBy(key)
-        .agg(*named(steps=f"collect_list({step})", overall="sum(overall)"))
+        .agg(*named(spans=f"collect_list({span})", overall="sum(overall)"))
+        .selectExpr(key, f"{_as_steps('spans')} AS steps", "overall")
     )
 
 

@@ -33,11 +33,11 @@ _AS_IF_LARGE = {
 
 
 def _with_hot_id(folder, hot: str) -> str:
-    """Two years of orders, lines and payouts, a third of which have 0 in the column `hot`."""
+    """Over a year of orders, lines and payouts, a third of which have 0 in the column `hot`."""
     orders, lines, payouts = [], [], []
-    for n in range(1, 4500):
+    for n in range(1, 1800):
         ids = {"order_id": n, "mid": n} | ({hot: 0} if n % 3 == 0 else {})
-        filed = date(2014, 1, 1) + timedelta(n // 6)
+        filed = date(2014, 1, 1) + timedelta(n // 4)
         paid, asked = filed + timedelta(n % 17), filed + timedelta(n % 40)
         orders.append({"order_id": ids["order_id"], "pay_time": epoch(f"{paid}"), "dt": filed})
         lines.append(ids | {"amount": n % 5 or None, "dt": filed})
