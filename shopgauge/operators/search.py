@@ -20,11 +20,10 @@ _ACCESS_WORDS = {"read": r"from|join", "write": r"(?:into|overwrite)[ \t]+table"
 
 
 def _lines() -> Column:
-    """The lines of `text`. A line feed ends a line; it does not begin another."""
-    pieces = F.split("text", "\n")
-    ended = (F.col("text") == "") | F.col("text").endswith("\n")
-    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    return F.slice(pieces, 1, line_feeds + 1 - ended.cast("int"))
+    """The lines of `text`, null if it has none. A line feed ends a line and begins no other."""
+    text = F.col("text")
+    unended = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).when(text != "", text)
+    return F.split(unended, "\n")
 
 
 def has_matching_line(pattern: str) -> Column:
