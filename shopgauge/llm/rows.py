@@ -20,7 +20,9 @@ def bytes_of(column: str = "text") -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even if their ids repeat or are null. Joins match its nulls."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # Nullable, the hash has the type that it is read back with, so joins need not cast the key.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
