@@ -15,9 +15,10 @@ from sentencepiece import SentencePieceProcessor
 from shopgauge.llm.piece_model import MARKER, WITHOUT_NORMALIZER, PieceModel
 from shopgauge.llm.rows import text_of, with_fields
 from shopgauge.llm.tasks import in_slices, once_per_worker, slices
-from shopgauge.llm.word_cache import IDS, TEXT_AT_ONCE, WordCache, joined, use_threads
+from shopgauge.llm.word_cache import IDS, WordCache, joined, use_threads
 
 _CHECKED_IDS = pa.struct({"ids": IDS, "disputed": pa.bool_()})
+_TEXT_AT_ONCE, _CACHE_BYTES = 2 << 20, 24 << 20
 
 
 def _words(texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
@@ -48,7 +49,7 @@ class PieceCodec:
         # Words can be encoded one by one unless a piece, or a run of unknown ones, spans two.
         words, _ = _words([piece.text for piece in model.pieces])
         self._by_word = model.byte_fallback and len(words) == len(model.pieces)
-        self._cache = WordCache(self._encode_checked, _CHECKED_IDS)
+        self._cache = WordCache(self._encode_checked, _CHECKED_IDS, _CACHE_BYTES)
 
     def _encode_checked(self, normal: list[str]) -> pa.StructArray:
         encoded = self._tokenizer.encode_batch_fast(normal, add_special_tokens=False)
@@ -78,6 +79,8 @@ class PieceCodec:
         return texts
 
     def encode_and_verify(self, texts: pa.Array) -> pa.StructArray:
+        # Arrow would otherwise hold on to what earlier calls freed, over 100 MB per worker.
+        pa.default_memory_pool().release_unused()
         given = texts.to_pylist()
         ids, parity = self.encode(given)
         round_trip = [again == text for again, text in zip(self.decode(ids), given)]
@@ -105,7 +108,7 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     codec = once_per_worker(spark, PieceCodec, _model_file(model_path)[0], threads)
     returns = "ids array<int>, n_tokens long, parity boolean, round_trip boolean"
     encoded = in_slices(
-        spark, lambda texts: codec().encode_and_verify(texts), text_of(), returns, TEXT_AT_ONCE
+        spark, lambda texts: codec().encode_and_verify(texts), text_of(), returns, _TEXT_AT_ONCE
     )
     return with_fields(docs, encoded)
 

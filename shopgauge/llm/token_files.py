@@ -29,7 +29,7 @@ from shopgauge import files
 from shopgauge.llm.rows import text_of
 from shopgauge.llm.seekable import FrameReader, FrameWriter
 from shopgauge.llm.tasks import Batches, once_per_worker, ship_package, slices
-from shopgauge.llm.word_cache import IDS, TEXT_AT_ONCE, WordCache, joined, use_threads
+from shopgauge.llm.word_cache import IDS, WordCache, joined, use_threads
 from shopgauge.operators.ranks import with_rows_before
 
 _MANIFEST = pa.schema(
@@ -45,6 +45,7 @@ _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.lis
 _FILES_PER_TASK = 1 << 20
 _DOCUMENTS_PER_FILE = 1 << 20
 _TOKENS_PER_BATCH = 1 << 20
+_TEXT_AT_ONCE = 6 << 20
 _WORDS_PER_LINE = 256
 _PROBE = "It's  one,\ttwo\n\n3 4 "
 
@@ -92,7 +93,7 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _encoded(encoder: TextEncoder, batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        for part in slices(batch["text"], TEXT_AT_ONCE):
+        for part in slices(batch["text"], _TEXT_AT_ONCE):
             yield from zip(batch["doc_id"][part].to_pylist(), encoder(batch["text"][part]))
 
 

@@ -8,8 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 IDS = pa.list_(pa.int32())
-# Looking words up costs a pass over the cache, so it pays to bring this much text at a time.
-TEXT_AT_ONCE = 6 << 20
 
 _WORDS_AT_ONCE = 8192
 
@@ -33,7 +31,7 @@ class WordCache:
         self._words, self._results = [pa.array([], pa.string())], [pa.array([], results)]
 
     def look_up(self, words: pa.StringArray) -> pa.Array:
-        """The result for each word. New words are encoded in batches."""
+        """The result for each word. A call costs a pass over the cache, so bring many words."""
         coded = words.dictionary_encode()
         places = pc.index_in(pa.chunked_array(self._words), coded.dictionary)
         found = pa.chunked_array(self._results).filter(places.is_valid())
