@@ -34,7 +34,7 @@ class Pattern:
     # The number of pages that have this part.
     pages: int = 1
     # For a text: its characters over all pages, those within links, and its hash while it is
-    # the same everywhere.
+    # the same on every page.
     characters: int = 0
     linked: int = 0
     literal: int | None = None
@@ -151,7 +151,9 @@ def generalise(wrapper: Pattern, sample: Pattern, same_page: bool = False) -> Pa
     if wrapper.label == TEXT:
         wrapper.characters += sample.characters
         wrapper.linked += sample.linked
-        wrapper.literal = wrapper.literal if wrapper.literal == sample.literal else None
+        if wrapper.literal != sample.literal:
+            # A repeated text is still a literal if every page has the same series of texts.
+            wrapper.literal = (31 * wrapper.literal + sample.literal) % 2**64 if same_page else None
         wrapper.blocks += sample.blocks if same_page else []
         return wrapper
     pairs = align(wrapper, sample)

@@ -39,7 +39,7 @@ def test_every_stage_takes_effect(spark, folder):
     assert_same_rows(found.select("doc_id", "source", "n_chars", "ids"), expected)
 
 
-@pytest.mark.parametrize("stage, kept", zip(dict(corpus_pipeline.STAGES), [6, 6, 11, 11, 11]))
+@pytest.mark.parametrize("stage, kept", [*zip(dict(corpus_pipeline.STAGES), [6, 6, 11, 11, 11])])
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, stage, kept):
     apply = dict(corpus_pipeline.STAGES)[stage]
     for rows, count in ((ODD_ROWS, kept), ([], 0)):
