@@ -5,9 +5,7 @@ document, by which two runs can be compared.
 """
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,22 +107,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ids_crc32(lists: pa.Array) -> pa.Array:
-    checksums = (zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists)
-    return pa.array(checksums, pa.int64())
-
-
 def stored_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Writes all documents as seekable token files, and describes each as it is read back."""
     folder, tokenizer = new_folder(spark, "tokens"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     token_files.write_tokens(_texts(spark, data_dir), folder, tokenizer, END_ID, by_word=True)
-    return token_files.read_tokens(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32"),
+    return token_files.read_tokens(spark, folder).selectExpr(
+        "doc_id", "start", "BIGINT(size(ids)) AS n_tokens", "ids_crc32"
     )
 
 

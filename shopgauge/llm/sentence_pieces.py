@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from shopgauge.llm.piece_model import MARKER, WITHOUT_NORMALIZER, PieceModel
 from shopgauge.llm.rows import text_of, with_fields
 from shopgauge.llm.tasks import in_slices, once_per_worker, slices
-from shopgauge.llm.word_cache import IDS, WordCache, joined, use_threads
+from shopgauge.llm.word_cache import IDS, WordCache, cut_into_words, joined, use_threads
 
 _CHECKED_IDS = pa.struct({"ids": IDS, "disputed": pa.bool_()})
 _TEXT_AT_ONCE, _CACHE_BYTES = 2 << 20, 24 << 20
@@ -27,12 +27,7 @@ def _words(texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
     offsets = np.cumsum([0, *map(len, raw)])
     data = np.frombuffer(b"".join(raw), np.uint8)
     space, line_feed = data == ord(" "), data == ord("\n")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = space[1:] & ~space[:-1] | line_feed[1:] | line_feed[:-1]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, offsets)
+    return cut_into_words(data, space[1:] & ~space[:-1] | line_feed[1:] | line_feed[:-1], offsets)
 
 
 class PieceCodec:

@@ -10,14 +10,15 @@ executor can therefore leave a stray file, but never one that the manifest lists
 
 import json
 import uuid
+import zlib
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from shopgauge import files
 from shopgauge.llm.rows import text_of
 from shopgauge.llm.seekable import FrameReader, FrameWriter
 from shopgauge.llm.tasks import Batches, once_per_worker, ship_package, slices
-from shopgauge.llm.word_cache import IDS, WordCache, joined, use_threads
+from shopgauge.llm.word_cache import IDS, WordCache, cut_into_words, joined, use_threads
 from shopgauge.operators.ranks import with_rows_before
 
 _MANIFEST = pa.schema(
@@ -41,13 +42,23 @@ _MANIFEST = pa.schema(
         "n_tokens": pa.int64(),
     }
 )
-_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.list_(pa.int32())})
+_DOCUMENTS = pa.schema(dict.fromkeys(["doc_id", "start", "ids_crc32"], pa.int64()) | {"ids": IDS})
 _FILES_PER_TASK = 1 << 20
 _DOCUMENTS_PER_FILE = 1 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _TEXT_AT_ONCE = 6 << 20
 _WORDS_PER_LINE = 256
-_PROBE = "It's  one,\ttwo\n\n3 4 "
+_PROBE = "It's  one,\ttwo.\n\n3 4 (e.g. c++ and a-b/c!) "
+# A byte's class: 1 for an ASCII letter, and 2 for punctuation that ends a word after one.
+_CLASSES = bytes((chr(n) in ascii_letters) + 2 * (chr(n) in "!#$%&*,.:;?") for n in range(256))
+
+
+def _words(texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
+    """Cuts before each space and line feed, and between a word and the punctuation after it."""
+    content = b"".join(texts).replace(b"\n", b" ")
+    data, classes = (np.frombuffer(b, np.uint8) for b in (content, content.translate(_CLASSES)))
+    is_cut = (data[1:] == ord(" ")) | (classes[:-1] == 1) & (classes[1:] == 2)
+    return cut_into_words(data, is_cut, np.cumsum([0, *map(len, texts)]))
 
 
 class TextEncoder:
@@ -64,7 +75,7 @@ class TextEncoder:
         """Encodes words by the line, which takes half the time, and parts the tokens by offset."""
         ids, firsts = [], []
         for at in range(0, len(words), _WORDS_PER_LINE):
-            line = words[at : at + _WORDS_PER_LINE]
+            line = [word.lstrip(" ") for word in words[at : at + _WORDS_PER_LINE]]
             encoded = self._tokenizer.encode(" ".join(line), add_special_tokens=False)
             starts = np.cumsum([0, *(len(word) + 1 for word in line[:-1])])
             firsts.append(len(ids) + np.searchsorted([a for a, _ in encoded.offsets], starts))
@@ -75,16 +86,16 @@ class TextEncoder:
         if self._cache is None:
             encode = partial(self._tokenizer.encode, add_special_tokens=False)
             return (encode(text).ids for text in texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        encoded = joined(self._cache.look_up(words.values), words.offsets)
-        return (ids.values.to_numpy() for ids in encoded)
+        words, offsets = _words(texts.cast(pa.binary()).to_pylist())
+        return (ids.values.to_numpy() for ids in joined(self._cache.look_up(words), offsets))
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
+def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return ids(_PROBE) == [each for word in _PROBE.split() for each in ids(word)]
+    words, _ = _words([_PROBE.encode()])
+    return ids(_PROBE) == [each for word in words.to_pylist() for each in ids(word)]
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -109,7 +120,7 @@ def _write_files(
         name = f"tokens-{task:06}-{number:04}-{uuid.uuid4().hex}.zst"
         doc_ids, tokens = [], 0
         with file_system.open_output_stream(f"{folder}/{name}", None, 1 << 20) as stream:
-            writer = FrameWriter(stream)
+            writer = FrameWriter(stream, level=1)
             for doc_id, ids in chain([first], documents):
                 writer.add(np.append(ids, end_id).astype(f"<u{id_bytes}").tobytes())
                 doc_ids.append(doc_id)
@@ -132,15 +143,15 @@ def write_tokens(
     """Writes a new dataset: each document's ids and then `end_id`, in ascending order of `doc_id`.
 
     `tokenizer_path` is a file of the tokenizers library; it adds no special tokens. `by_word` is
-    several times faster, and is for tokenizers that drop white space and never look across it.
+    several times faster, and is for tokenizers that drop white space and split off punctuation.
     A null or empty text is just the end id. Every row is written: null ids come first, and equal
     ids in order of text. A folder that already holds a dataset is refused.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
-    if by_word and not _drops_white_space(tokenizer):
-        raise ValueError("this tokenizer encodes white space, so it cannot work word by word")
+    if by_word and not _encodes_words_apart(tokenizer):
+        raise ValueError("this tokenizer gives other ids when it works word by word")
     id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
     encoder = once_per_worker(spark, TextEncoder, definition, by_word)
     uri = files.qualified(spark, folder)
@@ -165,7 +176,7 @@ def read_file(file: pa.NativeFile, wanted: Collection[int] | None = None) -> Ite
     for number, doc_id in enumerate(note["doc_ids"]):
         if wanted is None or doc_id in wanted:
             ids = np.frombuffer(frames.read(number), f"<u{note['id_bytes']}")
-            yield doc_id, int(starts[number]), ids.astype(np.int32)
+            yield doc_id, int(starts[number]), ids.astype("<i4")
 
 
 def _read_files(uri: str, wanted: frozenset[int] | None, batches: Batches) -> Batches:
@@ -174,7 +185,7 @@ def _read_files(uri: str, wanted: frozenset[int] | None, batches: Batches) -> Ba
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{folder}/{listed['name']}") as file:
             for doc_id, start, ids in read_file(file, wanted):
-                rows.append((doc_id, listed["rows_before"] + start, ids))
+                rows.append((doc_id, listed["rows_before"] + start, zlib.crc32(ids), ids))
                 tokens += len(ids)
                 if tokens >= _TOKENS_PER_BATCH:
                     yield pa.record_batch(list(zip(*rows)), _DOCUMENTS)
@@ -188,6 +199,7 @@ def read_tokens(
 ) -> DataFrame:
     """Each document's `doc_id` and `ids`, and as `start` the number of ids before it.
 
+    `ids_crc32` digests the ids as little-endian 32-bit numbers, however wide they are stored.
     Given `doc_ids`, it opens only the files that can hold them and decompresses only their frames.
     """
     ship_package(spark)

@@ -50,6 +50,20 @@ class WordCache:
         return pa.concat_arrays(results).take(rows[coded.indices.to_numpy()])
 
 
-def joined(ids: pa.ListArray, word_offsets: pa.Array | np.ndarray) -> pa.ListArray:
+def cut_into_words(
+    data: np.ndarray, is_cut: np.ndarray, offsets: np.ndarray
+) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of the texts that begin at `offsets` in `data`, and where those of each begin.
+
+    `is_cut` says for each byte but the first whether it starts a word.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1], starts[offsets] = is_cut, True
+    cuts = np.flatnonzero(starts).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, offsets.astype(np.int32))
+
+
+def joined(ids: pa.ListArray, word_offsets: np.ndarray) -> pa.ListArray:
     """The ids of whole texts, from the ids of their words and where each text's words begin."""
     return pa.ListArray.from_arrays(ids.offsets.take(word_offsets), ids.values)

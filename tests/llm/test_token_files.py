@@ -81,9 +81,10 @@ def test_documents_come_back_whole_or_singly(spark, tmp_path, name, by_word, end
 
     expected = _encoded_by_hand(rows, path, end_id)
     assert len(list(tmp_path.glob("tokens/*.zst"))) > 5
-    assert_same_rows(read_tokens(spark, folder), expected)
+    assert_same_rows(read_tokens(spark, folder).drop("ids_crc32"), expected)
     wanted = [-5, 42, 500, 9007]
-    assert_same_rows(read_tokens(spark, folder, wanted), [e for e in expected if e[0] in wanted])
+    some = read_tokens(spark, folder, wanted).drop("ids_crc32")
+    assert_same_rows(some, [e for e in expected if e[0] in wanted])
     with pytest.raises(AnalysisException):
         write_tokens(docs, folder, path, end_id)
 
