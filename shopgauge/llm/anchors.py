@@ -35,6 +35,7 @@ _TEXT_PER_BUCKET = 16 << 20
 
 def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
     """The anchor of each window of `data`."""
+    # Longer substrings give more pieces; shorter ones meet more often by chance.
     span = max(1, 2 * window // 5)
     smallest = substring_hashes(data, slice(None, -span), slice(span, None))
     covered = 1

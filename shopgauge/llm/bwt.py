@@ -69,8 +69,11 @@ def _extended_prefixes(
     return shared
 
 
-def build_index(strings: Sequence[bytes]) -> SuffixIndex:
-    """Indexes a collection. The time is its size times the length of its longest string."""
+def build_index(strings: Sequence[bytes], shortest: int = 0) -> SuffixIndex:
+    """Indexes a collection, in time that is its size times the length of its longest string.
+
+    Entries for suffixes of under `shortest` bytes are left out, which spares tracking their names.
+    """
     count = len(strings)
     lengths = np.fromiter(map(len, strings), np.int64, count)
     ends = np.cumsum(lengths + 1) - 1
@@ -78,14 +81,14 @@ def build_index(strings: Sequence[bytes]) -> SuffixIndex:
     symbols = np.frombuffer(b"\0".join([b"", *strings]), np.uint8) + np.uint16(1)
     symbols[ends - lengths] = 0
     symbols = symbols.astype(np.min_scalar_type(symbols.max(initial=0)))
-    longest = lengths.max(initial=0)
+    longest, unnamed = lengths.max(initial=0), len(symbols)
 
     newest, rows = ends.astype(np.min_scalar_type(len(symbols))), np.arange(count)
     with ExitStack() as cleanup:
         transform_file = _SpilledArray(cleanup, symbols[newest])
         common_file = _SpilledArray(cleanup, np.zeros(count, np.min_scalar_type(longest)))
         suffix_file = _SpilledArray(cleanup, newest)
-        for _ in range(longest):
+        for length in range(1, longest + 1):
             transform, common = transform_file.read(), common_file.read()
             growing = symbols[newest] > 0
             newest, rows = newest[growing], rows[growing]
@@ -110,9 +113,14 @@ def build_index(strings: Sequence[bytes]) -> SuffixIndex:
             common[rows[followed] + 1] = with_next[followed]
             common_file.write(common)
             transform_file.write(_merged(transform, is_old, rows, symbols[newest]))
-            suffix_file.write(_merged(suffix_file.read(), is_old, rows, newest))
+            if length == shortest:
+                suffix_file.write(np.full(len(transform), unnamed, newest.dtype))
+            if length >= shortest:
+                suffix_file.write(_merged(suffix_file.read(), is_old, rows, newest))
 
         suffixes = suffix_file.read()
+        kept = np.flatnonzero((suffixes != unnamed) & (longest >= shortest))
+        suffixes = suffixes[kept]
         owners = np.repeat(np.arange(count, dtype=np.int32), lengths + 1)[suffixes]
         offsets = suffixes - (ends - lengths)[owners]
-        return SuffixIndex(transform_file.read(), common_file.read(), owners, offsets)
+        return SuffixIndex(transform_file.read()[kept], common_file.read()[kept], owners, offsets)

@@ -98,6 +98,8 @@ def _compress(texts: pa.Array) -> pa.Array:
 def _with_texts(batches: Batches) -> Iterator[tuple[list[bytes], list[pa.Array]]]:
     """The texts of some rows at a time, decompressed, and those rows' other columns."""
     for batch in batches:
+        # The worker may come from a stage whose freed memory Arrow is still holding on to.
+        pa.default_memory_pool().release_unused()
         frames, others = batch["text"].to_pylist(), batch.drop_columns("text")
         for part in slices_by(list(map(zstandard.frame_content_size, frames)), TEXT_AT_ONCE // 2):
             texts = map(zstandard.ZstdDecompressor().decompress, frames[part])
@@ -128,11 +130,8 @@ def _cut_pieces(window: int, buckets: int, batches: Batches) -> Batches:
 
 def first_windows(pieces: list[bytes], doc_ids: np.ndarray, window: int) -> np.ndarray:
     """For each piece, one bit per window: set unless a piece with a smaller id has that window."""
-    index = build_index(pieces)
-    lengths = np.fromiter(map(len, pieces), np.int64)
-    whole = np.flatnonzero(index.offsets <= (lengths - window)[index.strings])
-    strings, offsets = index.strings[whole], index.offsets[whole]
-    starts, sizes = runs(np.cumsum(index.common[whole] < window))
+    _, common, strings, offsets = build_index(pieces, window)
+    starts, sizes = runs(np.cumsum(common < window))
     owners = doc_ids[strings]
     first = owners == np.repeat(np.minimum.reduceat(owners, starts), sizes)
     return np.bincount(strings[first], 1 << offsets[first], len(pieces)).astype(np.int32)

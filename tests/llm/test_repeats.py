@@ -17,8 +17,8 @@ _STRINGS = st.binary(max_size=6) | st.text("ab", max_size=12).map(str.encode)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(_STRINGS, min_size=1, max_size=8))
-def test_the_index_equals_sorting_all_suffixes(strings):
+@given(st.lists(_STRINGS, min_size=1, max_size=8), st.integers(0, 5))
+def test_the_index_equals_sorting_all_suffixes(strings, shortest):
     suffixes = sorted(
         (text[offset:], number, offset)
         for number, text in enumerate(strings)
@@ -28,8 +28,9 @@ def test_the_index_equals_sorting_all_suffixes(strings):
     expected = [
         (strings[n][offset - 1] + 1 if offset else 0, len(commonprefix([last, suffix])), n, offset)
         for last, (suffix, n, offset) in zip(before, suffixes)
+        if len(suffix) >= shortest
     ]
-    assert list(zip(*build_index(strings))) == expected
+    assert list(zip(*build_index(strings, shortest))) == expected
 
 
 def _removed_by_hand(rows: list[tuple], window: int) -> list[tuple]:
