@@ -1,11 +1,12 @@
 """Choosing the slots of a wrapper that hold the article, and reading a page's texts from them."""
 
 from collections import Counter
+from collections.abc import Mapping
 from copy import copy
 from itertools import takewhile
 
 from shopgauge.llm.markup import FURNITURE_WORDS, HEADINGS
-from shopgauge.llm.wrappers import TEXT, Pattern, align
+from shopgauge.llm.wrappers import TEXT, Pattern, align, paths
 
 # Elements that are furniture by definition, and elements that articles themselves are made of.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -60,6 +61,17 @@ def _adopt(page: Pattern, wrapper: Pattern) -> None:
             page.characters += round(_weight(theirs) * theirs.pages)
 
 
+def _adopt_total(part: Pattern, literal: int | None, total: Mapping) -> None:
+    """Gives a part whose own text has this `literal` the total of a path, if more pages back it."""
+    if total["pages"] <= part.pages:
+        return
+    part.pages = total["pages"]
+    part.repeated |= total["repeated"]
+    if part.label == TEXT:
+        part.characters, part.linked = total["characters"], total["linked"]
+        part.literal = literal if literal == total["literal"] else None
+
+
 def _is_furniture(part: Pattern) -> bool:
     tag = _tag(part)
     if tag in _FURNITURE_TAGS:
@@ -134,14 +146,9 @@ def _is_insert(part: Pattern, interrupts: bool) -> bool:
     return bare or _is_template(caption) or any(map(_is_record, inside))
 
 
-def _members(region: Pattern) -> list[Pattern]:
-    """The parts of a region, with the members of each group in its place."""
-    return [each for part in region.parts for each in (_members(part) if part.is_group else [part])]
-
-
 def _article(region: Pattern) -> list[Pattern]:
     """The parts of the narrowest element that has the bulk of the text, and the title above it."""
-    parts, shares = _members(region), Counter()
+    parts, shares = region.members(), Counter()
     for part in parts:
         shares[part.label] += 0 if _tag(part) in HEADINGS else _weight(part)
     usual = max(shares, key=shares.get, default=None)
@@ -184,13 +191,20 @@ def _only_copies(page: Pattern) -> bool:
     return all(map(_is_template, titles)) and shared >= _COPIES * sum(t.characters for t in texts)
 
 
-def article_blocks(page: Pattern, wrapper: Pattern | None) -> list[str]:
+def article_blocks(
+    page: Pattern, wrapper: Pattern | None, totals: Mapping[int, Mapping] | None = None
+) -> list[str]:
     """The texts of a page's article, in page order. The page's pattern is used up.
 
-    Parts that the wrapper lacks are judged by the page alone, as is a page without a wrapper.
+    `totals` has the host's evidence by path, for parts that a trimmed wrapper lacks or has
+    counted only in part. Parts that neither knows are judged by the page alone.
     """
+    places = paths(page) if totals else ()
+    counted = [(part, part.literal, totals[path]) for path, part in places if path in totals]
     if wrapper is not None:
         _adopt(page, wrapper)
+    for each in counted:
+        _adopt_total(*each)
     _strip(page)
     if _only_copies(page):
         for part in page.walk():

@@ -2,7 +2,9 @@
 
 Pages are never gathered by host. Each task sums up the pages that have the same expression, and
 only those small summaries are shuffled and aligned, in several levels so that the pages of a
-large host are shared among many tasks.
+large host are shared among many tasks. A wrapper goes to every page of its host, so its size is
+bounded. Where a host outgrows it, all parts of all its pages are also counted by their paths, and
+each page is sent the totals of its own parts.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,15 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
+from shopgauge.frames import stack
+from shopgauge.functions.sql import named
 from shopgauge.llm import wrappers
 from shopgauge.llm.article import article_blocks
 from shopgauge.llm.markup import tokenize
 from shopgauge.llm.rows import fields_besides, text_of
-from shopgauge.llm.tasks import Batches, ship_package, slices
+from shopgauge.llm.tasks import Batches, for_each, ship_package, slices
 from shopgauge.operators.joins import join_summary
 from shopgauge.session import stored
 
-_SAMPLES = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.binary()})
+_SAMPLES = pa.schema(
+    {"host": pa.string(), "shape": pa.int64(), "wrapper": pa.binary(), "trimmed": pa.bool_()}
+)
+_PARTS = "array<struct<path long, repeated boolean, characters long, linked long, literal long>>"
+# Literals are unsigned hashes, and Spark's integers are signed.
+_SIGN = 1 << 63
 # The number of partial wrappers that a host has after each level of alignment.
 _LEVELS = (1024, 32, 1)
 _SHAPES_AT_ONCE = 512
@@ -47,7 +56,7 @@ def _summarise(max_parts: int, batches: Batches) -> Iterator[tuple]:
     def flush() -> Iterator[tuple]:
         while seen:
             key, pattern = seen.popitem()
-            yield *key, wrappers.dump(pattern)
+            yield *key, wrappers.dump(pattern), pattern.trimmed
 
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
@@ -73,14 +82,46 @@ def _align(max_parts: int, batches: Batches) -> Iterator[tuple]:
     for key, samples in groupby(rows, itemgetter("host", "lane")):
         shapes = groupby(samples, itemgetter("shape"))
         totals = (combined(wrappers.load(row["wrapper"]) for row in same) for _, same in shapes)
-        yield *key, wrappers.dump(combined(totals))
+        wrapper = combined(totals)
+        yield *key, wrappers.dump(wrapper), wrapper.trimmed
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
+    return pages.select(host_of(text_of("url")).alias("host"), text_of("html").alias("html"))
+
+
+def _parts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """A row for each `path` of each `page` of some `hosts`, with the page's own evidence."""
+
+    def listed(html: str) -> list[tuple]:
+        return [
+            (path, p.repeated, p.characters, p.linked, (p.literal or 0) - _SIGN)
+            for path, p in wrappers.paths(wrappers.pattern_of(tokenize(html)))
+        ]
+
+    found = for_each(pages.sparkSession, listed, F.col("html"), _PARTS)
+    return (
+        join_summary(_hosted(pages), hosts, ["host"])
+        .select("host", F.xxhash64("host", "html").alias("page"), found.alias("found"))
+        .selectExpr("host", "page", "inline(found)")
+    )
+
+
+def _path_totals(parts: DataFrame) -> DataFrame:
+    """The `total` evidence of each path that several pages of a host have."""
+    total = """struct(
+        count(*) AS pages, bool_or(repeated) AS repeated, sum(characters) AS characters,
+        sum(linked) AS linked, if(min(literal) = max(literal), min(literal), NULL) AS literal
+    )"""
+    return parts.groupBy("host", "path").agg(*named(total=total)).where("total.pages > 1")
 
 
 def infer_wrappers(pages: DataFrame, max_parts: int = 2000) -> DataFrame:
     """A stored table with the `wrapper` of each `host`, from rows of `url` and `html`.
 
     The result does not depend on the order or partitioning of the pages. A wrapper keeps its
-    `max_parts` commonest parts; `extract_text` judges the others page by page.
+    `max_parts` commonest parts. If that `trimmed` it, the host has further rows without a wrapper:
+    the `total` over all its pages for every `path` that two or more of them have.
     """
     ship_package(pages.sparkSession)
 
@@ -89,24 +130,46 @@ def infer_wrappers(pages: DataFrame, max_parts: int = 2000) -> DataFrame:
             lambda batches: _as_batches(work(max_parts, batches)), from_arrow_schema(_SAMPLES)
         )
 
-    given = pages.select(host_of(text_of("url")).alias("host"), text_of("html").alias("html"))
-    samples = step(given, _summarise)
+    samples = step(_hosted(pages), _summarise)
     for lanes in _LEVELS:
         dealt = samples.withColumn("lane", F.col("shape") % lanes).repartition("host", "lane")
         samples = step(dealt.sortWithinPartitions("host", "lane", "shape"), _align)
-    return stored(samples.select("host", "wrapper"), "wrappers")
-
-
-def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    known = stored(samples.drop("shape"), "wrappers")
+    outgrown = known.where("trimmed").select("host")
+    totals = _path_totals(_parts(pages, outgrown))
+    return stack([known, totals.limit(0) if outgrown.isEmpty() else stored(totals, "path-totals")])
+
+
+def _with_totals(rows: DataFrame, pages: DataFrame, known: DataFrame) -> DataFrame:
+    """Adds the `totals` of the paths of each `row`; null if its host's wrapper is whole."""
+    outgrown = known.where("trimmed").select("host")
+    if outgrown.isEmpty():
+        return rows.withColumn("totals", F.lit(None).cast("array<long>"))
+    wanted = _parts(pages, outgrown).select("path", "host", "page").distinct()
+    totals = known.where("path IS NOT NULL").select("path", "host", "total")
+    per_page = (
+        join_summary(wanted, totals, ["path", "host"])
+        .groupBy("page", "host")
+        .agg(*named(totals="collect_list(struct(path, total.*))"))
+    )
+    paged = rows.withColumn("page", F.xxhash64("host", text_of("row.html")))
+    return join_summary(paged, stored(per_page, "page-totals"), ["page", "host"], "left")
+
+
+def _extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     load = lru_cache(maxsize=128)(wrappers.load)
 
-    def main_text(html: str, wrapper: bytes | None) -> str:
+    def main_text(html: str, wrapper: bytes | None, totals: pa.ListScalar) -> str:
         page = wrappers.pattern_of(tokenize(html))
-        return "\n\n".join(article_blocks(page, wrapper and load(wrapper)))
+        by_path = {total["path"]: total for total in totals.as_py() or ()}
+        for total in by_path.values():
+            if total["literal"] is not None:
+                total["literal"] += _SIGN
+        return "\n\n".join(article_blocks(page, wrapper and load(wrapper), by_path))
 
-    for htmls, dumped in batches:
+    for htmls, dumped, totals in batches:
         for part in slices(htmls):
-            texts = map(main_text, htmls[part].to_pylist(), dumped[part].to_pylist())
+            texts = map(main_text, htmls[part].to_pylist(), dumped[part].to_pylist(), totals[part])
             yield pa.array(texts, pa.string())
 
 
@@ -120,6 +183,7 @@ def extract_text(pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ship_package(pages.sparkSession)
     packed = pages.select(host_of(text_of("url")).alias("host"), F.struct("*").alias("row"))
     known = infer_wrappers(pages) if known is None else known
-    joined = join_summary(packed, known, ["host"], "left")
-    text = F.arrow_udf(_extract, "string")(text_of("row.html"), "wrapper")
+    by_host = known.where("wrapper IS NOT NULL").select("host", "wrapper")
+    joined = join_summary(_with_totals(packed, pages, known), by_host, ["host"], "left")
+    text = F.arrow_udf(_extract, "string")(text_of("row.html"), "wrapper", "totals")
     return joined.select(*fields_besides("row", pages.columns, ["text"]), text.alias("text"))

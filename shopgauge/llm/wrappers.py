@@ -8,7 +8,7 @@ repeated group. There is no alternative, so a wrapper is a tree, and each part g
 
 import json
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -38,6 +38,8 @@ class Pattern:
     characters: int = 0
     linked: int = 0
     literal: int | None = None
+    # For a whole wrapper: whether it has ever forgotten a part.
+    trimmed: bool = False
     # In the pattern of a single page, the texts that matched, each with its place in the page.
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
@@ -52,6 +54,10 @@ class Pattern:
             yield (part := pending.pop())
             pending += reversed(part.parts)
 
+    def members(self) -> list["Pattern"]:
+        """The parts, with the members of each group in its place."""
+        return [each for p in self.parts for each in (p.members() if p.is_group else [p])]
+
     def __str__(self) -> str:
         """The expression, in which #PCDATA is a slot and #TEXT a literal."""
         body = "".join(map(str, self.parts))
@@ -148,6 +154,7 @@ def generalise(wrapper: Pattern, sample: Pattern, same_page: bool = False) -> Pa
     wrapper.pages += 0 if same_page else sample.pages
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
+    wrapper.trimmed |= sample.trimmed
     if wrapper.label == TEXT:
         wrapper.characters += sample.characters
         wrapper.linked += sample.linked
@@ -212,19 +219,39 @@ def pattern_of(tokens: list[Token]) -> Pattern:
 
 
 def trim(wrapper: Pattern, max_parts: int) -> Pattern:
-    """Forgets the parts that the fewest pages have, until no more than `max_parts` are left."""
-    support = sorted((part.pages for part in wrapper.walk()), reverse=True)
-    if len(support) > max_parts:
-        for part in wrapper.walk():
-            part.parts = [each for each in part.parts if each.pages > support[max_parts]]
+    """Keeps the `max_parts` parts that the most pages have; of equally common ones, the first."""
+    parts = list(wrapper.walk())
+    if len(parts) > max_parts:
+        kept = set(map(id, sorted(parts, key=lambda part: -part.pages)[:max_parts]))
+        for part in parts:
+            part.parts = [each for each in part.parts if id(each) in kept]
+        wrapper.trimmed = True
     return wrapper
 
 
+def paths(page: Pattern) -> Iterator[tuple[int, Pattern]]:
+    """Each part of a page under two hashed paths, by which other pages' like parts are found.
+
+    A step of a path is a part's kind and its number among its siblings of that kind. As in
+    `align`, the kind is first how a part opens, and then just its label.
+    """
+    for root, kind_of in enumerate((_opening, attrgetter("label"))):
+        pending = [(root, page)]
+        while pending:
+            path, part = pending.pop()
+            yield path, part
+            seen = Counter()
+            for each in part.members():
+                seen[kind := kind_of(each)] += 1
+                step = f"{path}/{kind}/{seen[kind]}"
+                pending.append((xxh3_64_intdigest(step.encode()) >> 1, each))
+
+
 def dump(wrapper: Pattern) -> bytes:
     """The wrapper as compressed JSON, without any text of its pages."""
 
     def fields(part: Pattern) -> list:
-        evidence = [part.pages, part.characters, part.linked, part.literal]
+        evidence = [part.pages, part.characters, part.linked, part.literal, part.trimmed]
         return [part.label, part.parts, part.optional, part.repeated, *evidence]
 
     return zlib.compress(json.dumps(wrapper, default=fields).encode())

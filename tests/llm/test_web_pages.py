@@ -176,6 +176,33 @@ def test_a_trimmed_wrapper_loses_no_text():
     assert all("\n\n".join(article_blocks(_pattern(page), wrapper)) == text for page, text in pages)
 
 
+def test_trimming_equally_common_parts_does_not_empty_a_page():
+    page = _pattern("".join(f'<p class="c{n}">text' for n in range(50)))
+    assert len(list(wrappers.trim(page, 41).walk())) == 41
+
+
+def test_a_host_gives_the_same_articles_above_and_below_the_wrappers_bound(spark):
+    def padded(seed, entries, shared):
+        page, article = _page("flat", seed)
+        menu = "".join(f'<p class="x{n}y{0 if shared else seed}">Entry' for n in range(entries))
+        return f"//{entries}-{shared}.example/{seed}", f"<nav>{menu}</nav>{page}", article
+
+    sizes = [(5, True), (1100, True), (600, False), (1100, False)]
+    rows = [padded(seed, *size) for size in sizes for seed in range(1, 6)]
+    pages = spark.createDataFrame(rows, "url string, html string, article string")
+    found = web_pages.extract_text(pages).select("url", "text")
+    assert_same_rows(found, [(url, article) for url, _, article in rows])
+
+
+@pytest.mark.parametrize("max_parts", [1, 15])
+def test_parts_beyond_the_bound_are_known_on_unseen_pages_too(spark, max_parts):
+    rows = [(n, f"//{name}.test/{n}", *_page(name, n)) for name in _LAYOUTS for n in range(1, 30)]
+    pages = spark.createDataFrame(rows, "n long, url string, html string, article string")
+    known = web_pages.infer_wrappers(pages.where("n < 20"), max_parts)
+    wrong = web_pages.extract_text(pages, known).where("NOT text <=> article")
+    assert [row.url for row in wrong.collect()] == []
+
+
 def test_the_query_returns_the_article_element_of_every_sample_page(spark):
     expected = []
     for page_id, url, page in sample_rows("sf0.1", "pages", ("page_id", "url", "html")):
