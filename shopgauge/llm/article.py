@@ -5,16 +5,12 @@ from collections.abc import Mapping
 from copy import copy
 from itertools import takewhile
 
-from shopgauge.llm.markup import FURNITURE_WORDS, HEADINGS
+from shopgauge.llm.markup import ARTICLE_WORDS, HEADER_WORDS, HEADINGS, is_furniture
 from shopgauge.llm.wrappers import TEXT, Pattern, align, paths
 
-# Elements that are furniture by definition, and elements that articles themselves are made of.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+# Elements that articles themselves are made of.
 _PROSE_TAGS = HEADINGS.union("blockquote dd dl dt figcaption figure li ol p pre th ul".split())
 _PLAIN = _PROSE_TAGS.union("caption header section table tbody td thead tr".split())
-# Tags and class words that name an article, and a header.
-_ARTICLE_WORDS = frozenset("article entry main post story".split())
-_HEADER_WORDS = frozenset("banner header masthead".split())
 
 # A region is itself the article if its own prose weighs this much against its best container.
 _OWN_PROSE = 0.4
@@ -73,14 +69,7 @@ def _adopt_total(part: Pattern, literal: int | None, total: Mapping) -> None:
 
 
 def _is_furniture(part: Pattern) -> bool:
-    tag = _tag(part)
-    if tag in _FURNITURE_TAGS:
-        return True
-    if tag in ("main", "h1") or tag != "form" and not _is_named(part, FURNITURE_WORDS):
-        return False
-    # Some sites put the whole page in a form, or name its frame after the sidebar.
-    inside = {_tag(each) for each in part.walk()}
-    return _is_named(part, _HEADER_WORDS) or not ("main" in inside or {"h1", "p"} <= inside)
+    return not part.is_group and is_furniture(part.label, map(_tag, part.walk()))
 
 
 def _strip(part: Pattern, in_article: bool = False, in_header: bool = False) -> bool:
@@ -97,8 +86,8 @@ def _strip(part: Pattern, in_article: bool = False, in_header: bool = False) ->
         return not in_header or in_article or first.literal is None
     if _tag(part) == "p":
         return not in_header and not (_is_menu(first) and first.pages > 1)
-    in_article = in_article or _is_named(part, _ARTICLE_WORDS)
-    in_header = in_header or _is_named(part, _HEADER_WORDS)
+    in_article = in_article or _is_named(part, ARTICLE_WORDS)
+    in_header = in_header or _is_named(part, HEADER_WORDS)
     before, part.parts = part.parts, [p for p in part.parts if _strip(p, in_article, in_header)]
     # A box that has lost all but its caption was furniture as a whole.
     captions = all(_tag(each) in HEADINGS - {"h1"} for each in part.parts)

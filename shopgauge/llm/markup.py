@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -36,6 +37,11 @@ FURNITURE_WORDS = frozenset(
     share sidebar signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+# Elements that are furniture by definition.
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+# Tags and class words that name an article, and a header.
+ARTICLE_WORDS = frozenset("article entry main post story".split())
+HEADER_WORDS = frozenset("banner header masthead".split())
 
 _TOKEN = re.compile(
     r"""<(?:
@@ -53,7 +59,7 @@ _NAME_PART = re.compile(r"[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*|[A-Z]?[a-z]+|[A-Z]+|
 # What describes a container's state, topic or number, as in "has-sidebar tag-social post-417".
 _INCIDENTAL = re.compile(r"(?:\b(?:has|with|no)|(?<![\w-])(?:tag|category))[-_][\w-]+|-\d{3,}\b")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
-# Deeper elements still separate blocks, but are not reported, which bounds recursion over pages.
+# Deeper containers are reported only if they add a role, which bounds recursion over pages.
 _MAX_DEPTH = 48
 
 
@@ -86,9 +92,58 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
     return " ".join([tag, *sorted(words)]), not FURNITURE_WORDS.isdisjoint(words)
 
 
+def is_furniture(label: str, tags_inside: Iterable[str]) -> bool:
+    """Whether its markup shows an element to be furniture, with all that it holds."""
+    tag, *_ = words = label.split(" ")
+    if tag in _FURNITURE_TAGS:
+        return True
+    if tag in ("main", "h1") or tag != "form" and FURNITURE_WORDS.isdisjoint(words):
+        return False
+    # Some sites put the whole page in a form, or name its frame after the sidebar.
+    inside = set(tags_inside)
+    return not HEADER_WORDS.isdisjoint(words) or not ("main" in inside or {"h1", "p"} <= inside)
+
+
+def _furniture_starts(tokens: list[Token]) -> set[int]:
+    """The places of the tokens that open furniture, at any depth."""
+    found, path = set(), [(None, set())]
+    for place, token in enumerate(tokens):
+        if isinstance(token, Start):
+            path.append((place, {token.label.partition(" ")[0]}))
+        elif token is END:
+            start, inside = path.pop()
+            path[-1][1].update(inside)
+            if is_furniture(tokens[start].label, inside):
+                found.add(start)
+    return found
+
+
+def _flattened(tokens: list[Token]) -> list[Token]:
+    """Dissolves the containers below `_MAX_DEPTH` that say nothing new about their texts.
+
+    Paragraphs and headings stay, and so does the outermost furniture, article or header.
+    """
+    furniture, telling = _furniture_starts(tokens), ARTICLE_WORDS | HEADER_WORDS
+    result, path = [], [(frozenset(), True)]
+    for place, token in enumerate(tokens):
+        stays = path.pop()[1] if token is END else True
+        if isinstance(token, Start):
+            roles = outer = path[-1][0]
+            if len(path) > _MAX_DEPTH:
+                tag, *_ = words = token.label.split(" ")
+                roles |= {"#furniture"} if place in furniture else telling.intersection(words)
+                roles |= {f"<{tag}>"} if tag in telling else set()
+                stays = tag in _LEAVES or roles != outer
+            path.append((roles, stays))
+        if stays:
+            result.append(token)
+    return result
+
+
 class _Reader:
     def __init__(self) -> None:
         self.tokens: list[Token] = []
+        self.too_deep = False
         self._open: list[str] = []
         self._depths = Counter()
         self._runs: list[str] = []
@@ -112,8 +167,7 @@ class _Reader:
             self._runs, self._linked = [], 0
 
     def _close(self) -> str:
-        if len(self._open) <= _MAX_DEPTH:
-            self.tokens.append(END)
+        self.tokens.append(END)
         self._depths[self._open[-1]] -= 1
         self._in_link = False
         return self._open.pop()
@@ -126,8 +180,8 @@ class _Reader:
                 self._close()
             self._open.append(tag)
             self._depths[tag] += 1
-            if len(self._open) <= _MAX_DEPTH:
-                self.tokens.append(Start(_label(tag, attributes)[0] if attributes else tag))
+            self.too_deep |= len(self._open) > _MAX_DEPTH
+            self.tokens.append(Start(_label(tag, attributes)[0] if attributes else tag))
         elif tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
         elif tag == "br":
@@ -177,4 +231,4 @@ def tokenize(page: str) -> list[Token]:
             reader.start_tag(tag.lower(), attributes)
     reader.text(page[position:])
     reader.finish()
-    return reader.tokens
+    return _flattened(reader.tokens) if reader.too_deep else reader.tokens

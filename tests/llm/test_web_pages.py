@@ -142,6 +142,16 @@ def test_broken_and_unusual_markup(page, blocks):
     assert article_blocks(_pattern(page), None) == blocks
 
 
+@pytest.mark.parametrize("depth", [1, 47, 60, 5000])
+@pytest.mark.parametrize("layout", ["semantic", "named"])
+def test_furniture_is_removed_at_any_depth(layout, depth):
+    frame = "<div>" * depth + '<div class="sidebar-frame">'
+    pages = [_page(layout, seed) for seed in range(1, 9)]
+    wrapper = _wrapper(frame + page for page, _ in pages)
+    for page, article in pages:
+        assert "\n\n".join(article_blocks(_pattern(frame + page), wrapper)) == article
+
+
 _TAGS = "div|div class=k|p|h1|li|ul|td|tr|article|header|form|nav|a href|br|button".split("|")
 _SOUP = st.lists(st.sampled_from([f"<{end}{tag}>x" for tag in _TAGS for end in ("", "/")] + ["<"]))
 
