@@ -1,8 +1,9 @@
 """Finding test items in training documents: BM25 retrieves, and word overlap verifies.
 
 Items are indexed in units of at most half a passage. Documents are cut into passages that overlap
-by half, so a copy of a unit always lies whole within one, and every passage is a query. The index
-goes to the documents; no text is shuffled.
+by half, so a copy of a unit always lies whole within one, and every passage is a query. A
+partial quotation can score arbitrarily low, so a second index retrieves by shared runs of words
+whatever else could be verified. The indexes go to the documents; no text is shuffled.
 """
 
 import math
@@ -13,6 +14,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from shopgauge.frames import stack
 from shopgauge.functions.sql import named
 from shopgauge.llm.bm25 import BlockMaxIndex, weighted_postings
-from shopgauge.llm.hashing import token_hashes
+from shopgauge.llm.hashing import substring_hashes, token_hashes
 from shopgauge.llm.rows import keyed, row_key, text_of, with_results
-from shopgauge.llm.tasks import for_each, in_slices, ranges
+from shopgauge.llm.tasks import for_each, in_slices, ranges, runs
 from shopgauge.session import stored
 
 _PASSAGES_AT_ONCE = 1024
@@ -42,6 +44,8 @@ class Matching:
     # A leak overlaps this share of a section, and `min_words` words unless it has fewer.
     min_overlap: float = 0.5
     min_words: int = 8
+    # So many consecutive words of an item are a leak too, whatever share of it they are.
+    verbatim_words: int = 13
     # The whole item is a section. So is its question or its answer alone, from this length.
     section_words: int = 13
     # One broadcast index holds about this many words. More are searched in further passes.
@@ -52,6 +56,10 @@ class Matching:
         parts = {(0, question), (question, total)}
         return {(0, total)} | {(a, b) for a, b in parts if b - a >= self.section_words}
 
+    def needed(self, length: int) -> float:
+        """How many words of a section of this length a leak overlaps."""
+        return max(self.min_overlap * length, min(self.min_words, length))
+
 
 def words_of(text: str) -> np.ndarray:
     """A number for each word, whatever its case and the punctuation around it."""
@@ -104,22 +112,78 @@ def _regions(hits: list[tuple[int, float]], width: int, margin: int) -> list[lis
     return regions
 
 
+def _windows(words: list, length: int) -> Iterator[tuple]:
+    return zip(*(words[skip:] for skip in range(length)))
+
+
 def _verify(question: list, answer: list, nearby: list, matching: Matching) -> tuple | None:
     """The shares of a question and its answer that `nearby` words repeat, if that is a leak."""
     words = question + answer
     overlaps = np.zeros(len(words), bool)
     for start, end in {(0, len(words)), (0, len(question)), (len(question), len(words))}:
         run = min(matching.run_words, end - start)
-        present = set(zip(*(nearby[skip:] for skip in range(run))))
-        for i, each in enumerate(zip(*(words[start + skip : end] for skip in range(run))), start):
+        present = set(_windows(nearby, run))
+        for i, each in enumerate(_windows(words[start:end], run), start):
             if each in present:
                 overlaps[i : i + run] = True
-    for start, end in matching.sections(len(question), len(words)):
-        needed = max(matching.min_overlap * (end - start), min(matching.min_words, end - start))
-        if np.count_nonzero(overlaps[start:end]) >= needed:
-            halves = np.split(overlaps, [len(question)])
-            return tuple(half.mean() if len(half) else None for half in halves)
-    return None
+    sections = matching.sections(len(question), len(words))
+    if all(np.count_nonzero(overlaps[a:b]) < matching.needed(b - a) for a, b in sections):
+        quoted = set(_windows(nearby, matching.verbatim_words))
+        if quoted.isdisjoint(_windows(words, matching.verbatim_words)):
+            return None
+    halves = np.split(overlaps, [len(question)])
+    return tuple(half.mean() if len(half) else None for half in halves)
+
+
+class _RunIndex:
+    """Every run of words of some items, which bounds how much of each a document can overlap."""
+
+    def __init__(self, parts: list[list[str]], matching: Matching) -> None:
+        self._run = min(matching.run_words, matching.verbatim_words)
+        items, least = [], []
+        for question, answer in (map(words_of, each) for each in parts):
+            items.append(np.concatenate([question, answer]))
+            sections = matching.sections(len(question), len(items[-1]))
+            needed = min(matching.needed(end - start) for start, end in sections)
+            # A part that is shorter than a run can overlap without being in one.
+            free = sum(len(part) for part in (question, answer) if len(part) < matching.run_words)
+            too_short = len(items[-1]) < matching.run_words
+            least.append(math.inf if too_short else min(needed - free, matching.verbatim_words))
+        self._least = np.array(least)
+        hashes, owners, offsets = self._runs_of(items)
+        order = np.argsort(hashes, kind="stable")
+        self._first, self._uses = runs(hashes[order])
+        self._known = pd.Index(hashes[order][self._first])
+        self._items, self._offsets = owners[order], offsets[order]
+
+    def _runs_of(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash, text and first word of every run."""
+        lengths = np.array([len(words) for words in texts], np.int64)
+        counts = np.maximum(0, lengths - self._run + 1)
+        firsts, owners = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(texts)), counts)
+        starts = ranges(firsts, counts)
+        words = np.concatenate([np.empty(0, np.int64), *texts]).view(np.uint64)
+        hashes = substring_hashes(words, slice(None, -self._run), slice(self._run, None))
+        return hashes[starts], owners, starts - firsts[owners]
+
+    def search(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each document and item that share enough runs for a leak, and where those runs start."""
+        hashes, owners, offsets = self._runs_of(docs)
+        codes = self._known.get_indexer(hashes)
+        shared = np.flatnonzero(codes >= 0)
+        for first, count in zip(*runs(owners[shared])):
+            own = shared[first : first + count]
+            distinct = np.unique(codes[own])
+            uses = ranges(self._first[distinct], self._uses[distinct])
+            places = self._items[uses] << 32 | self._offsets[uses]
+            order = np.argsort(places)
+            places, used = places[order], np.repeat(distinct, self._uses[distinct])[order]
+            new_words = np.minimum(np.diff(places, prepend=-self._run), self._run)
+            starts, sizes = runs(places >> 32)
+            items = places[starts] >> 32
+            for i in np.flatnonzero(np.add.reduceat(new_words, starts) >= self._least[items]):
+                matched = np.isin(codes[own], used[starts[i] : starts[i] + sizes[i]])
+                yield owners[own[0]], items[i], offsets[own[matched]]
 
 
 class _Searcher:
@@ -135,7 +199,20 @@ class _Searcher:
         self.index = BlockMaxIndex(terms, numbers, shares)
         self.item_of_unit = pc.index_in(units["item"], items["item"]).to_numpy()
         self.item_ids, self.parts = items["item_id"].to_pylist(), items["parts"].to_pylist()
-        self.matching = matching
+        self.run_index, self.matching = _RunIndex(self.parts, matching), matching
+        owners = self.item_of_unit[numbers]
+        order = np.lexsort((terms, owners))
+        self.postings = terms[order], numbers[order], shares[order]
+        self.first_posting = np.searchsorted(owners[order], np.arange(len(self.parts) + 1))
+
+    def _scores(self, item: int, words: np.ndarray, offsets: set[int]) -> Iterator[tuple]:
+        """The offset of each of some passages, with its best score among the units of an item."""
+        own = slice(*self.first_posting[item : item + 2])
+        terms, units, shares = (column[own] for column in self.postings)
+        units = pd.factorize(units)[0]
+        for offset in offsets:
+            present = np.isin(terms, words[offset : offset + self.matching.passage_words])
+            yield offset, round(float(np.bincount(units, shares * present).max()), 6)
 
     def _retrieve(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
         """The document, first word, unit and score of every passage that retrieves a unit."""
@@ -160,6 +237,10 @@ class _Searcher:
         hits, leaks = defaultdict(list), [[] for _ in docs]
         for doc, offset, unit, score in self._retrieve(docs):
             hits[doc, self.item_of_unit[unit]].append((offset, round(score, 6)))
+        step = self.matching.passage_words // 2
+        for doc, item, starts in self.run_index.search(docs):
+            offsets = set((starts // step * step).tolist()) - {at for at, _ in hits[doc, item]}
+            hits[doc, item] += self._scores(item, docs[doc], offsets)
         for (doc, item), passages in hits.items():
             question, answer = (words_of(part).tolist() for part in self.parts[item])
             # The rest of a long item may lie on either side of a passage.

@@ -75,6 +75,27 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, matching):
     assert_same_rows(decontamination.drop_leaks(docs, items, matching), clean)
 
 
+def test_a_verbatim_run_leaks_however_long_the_item_is(spark):
+    essay = prose(3, 400).split()
+    items = spark.createDataFrame([(1, " ".join(essay), None)], _ITEMS)
+    rows = [
+        (n, f"{prose(4, 700)} {' '.join(essay[50 : 50 + n])} {prose(5, 90)}") for n in (12, 13, 199)
+    ]
+    flagged = decontamination.flag_leaks(documents(spark, rows), items)
+    leaks = flagged.selectExpr("doc_id", "inline(leaks)").where("score > 0").drop("score")
+    assert_same_rows(leaks, [(n, 1, n / 400, None) for n in (13, 199)])
+
+
+def test_half_an_item_leaks_even_if_its_words_are_common(spark):
+    common = prose(1, 10)
+    items = [(n, f"{common} {prose(n, 10)}", None) for n in range(10, 30)]
+    docs = documents(spark, [(1, f"{prose(2, 300)} {common} {prose(3, 50)}")])
+    flagged = decontamination.flag_leaks(docs, spark.createDataFrame(items, _ITEMS))
+    leaks = flagged.first().leaks
+    assert [leak.item_id for leak in leaks] == list(range(10, 30))
+    assert all(leak.score < Matching().min_score for leak in leaks)
+
+
 def test_a_very_long_item_is_verified_whole(spark):
     items = spark.createDataFrame([(1, ODD_ROWS[5][1], "none"), (None, None, None)], _ITEMS)
     flagged = decontamination.flag_leaks(documents(spark, ODD_ROWS), items)
