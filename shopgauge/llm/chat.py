@@ -7,15 +7,21 @@ assistant, the others as users under their own names, and only the assistant's t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopgauge.frames import stack
 from shopgauge.functions.sql import named
 from shopgauge.llm.arrays import running_totals
 from shopgauge.llm.rows import text_of
 from shopgauge.operators.joins import join_summary
+from shopgauge.operators.ranks import with_rows_before
 from shopgauge.session import stored
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 
+_TURNS_PER_BAND = 1024
+# Turns with one number are sorted in separate runs, by speaker and this many first characters.
+_PREFIX = 3
+
 
 def _defused(text: Column) -> Column:
     """Spaces out any turn marker in a text, so that it cannot open or close a turn."""
@@ -45,6 +51,50 @@ def _loss_spans(messages: Column) -> Column:
     return F.array_compact(F.zip_with(messages, running_totals(lengths), span))
 
 
+def _ranked(turns: DataFrame) -> DataFrame:
+    """Each distinct turn with its `copies`, and the `rank` of the first in its conversation.
+
+    Numbers are ranked first, then prefixes within a number, then turns within a prefix, so that no
+    task sorts a whole conversation, even one whose numbers are all the same.
+    """
+    number = f"coalesce(CAST(BIGINT(said.turn) AS DECIMAL(20)), {1 << 63})"
+    place = f"struct(conversation, {number} AS number)"
+    run = f"struct({place} AS place, said.turn, said.speaker, left(said.text, {_PREFIX}) AS prefix)"
+    counted = turns.groupBy(*named(run=run), "said").agg(*named(copies="count(*)"))
+    distinct = stored(counted, "long-dialogues")
+    runs = distinct.groupBy("run").agg(*named(run_rows="sum(copies)")).select("*", "run.place")
+    numbers = runs.groupBy("place").agg(*named(value_rows="sum(run_rows)")).select("*", "place.*")
+    before = with_rows_before(numbers, ["conversation"], "number", _TURNS_PER_BAND)
+    run_start = "rows_before + sum(run_rows) OVER (PARTITION BY place ORDER BY run) - run_rows"
+    starts = runs.join(before, "place").select("run", *named(run_start=run_start))
+    rank = "run_start + sum(copies) OVER (PARTITION BY run ORDER BY said) - copies"
+    return distinct.join(starts, "run").select(
+        "run.place.conversation", "said", "copies", *named(rank=rank)
+    )
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Every turn with its `part`, and once more in each later part the system turn in force."""
+    spanned = f"sequence(rank DIV {part_turns}, (rank + copies - 1) DIV {part_turns})"
+    start = f"part * {part_turns}"
+    here = f"INT(least(rank + copies, {start} + {part_turns}) - greatest(rank, {start}))"
+    cut = stored(
+        _ranked(turns)
+        .selectExpr("*", f"explode({spanned}) AS part")
+        .select("conversation", "part", "said", *named(copies=here)),
+        "dialogue-parts",
+    )
+    earlier = "PARTITION BY conversation ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    carried = (
+        cut.groupBy("conversation", "part")
+        .agg(*named(prompt=f"max(if(said.speaker = '{SYSTEM}', said, NULL))"))
+        .selectExpr("conversation", "part", f"max(prompt) OVER ({earlier} 1 PRECEDING) AS said")
+        .where("said IS NOT NULL")
+    )
+    own = cut.selectExpr("conversation", "part", "explode(array_repeat(said, copies)) AS said")
+    return stack([own, carried])
+
+
 def _dialogues(turns: DataFrame, speaker: str, part_turns: int) -> DataFrame:
     """The `turns` of each part of each conversation, in order."""
     name = F.when(F.trim(text_of(speaker)) == "", UNKNOWN).otherwise(text_of(speaker))
@@ -54,14 +104,16 @@ def _dialogues(turns: DataFrame, speaker: str, part_turns: int) -> DataFrame:
         name.alias("speaker"),
         _defused(text_of()).alias("text"),
     )
-    stretch = f"struct(conv_id, greatest(BIGINT(turn) DIV {part_turns}, 0) AS part)"
-    placed = turns.select(*named(stretch=stretch), turn.alias("said"))
-    sizes = placed.groupBy("stretch").agg(*named(sheets=f"ceil(count(*) / {2 * part_turns})"))
-    crowded = stored(sizes.where("sheets > 1"), "crowded-dialogues")
+    said = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("said"))
+    sizes = said.groupBy("conversation").agg(*named(size="count(*)"))
+    long = stored(sizes.where(f"size > {part_turns}"), "dialogue-sizes")
+    placed = said.selectExpr("*", "0L AS part")
+    if not long.isEmpty():
+        short = join_summary(placed, long, ["conversation"], "left_anti")
+        placed = stack([short, _in_parts(join_summary(said, long, ["conversation"]), part_turns)])
     return (
-        join_summary(placed, crowded, ["stretch"], "left")
-        .selectExpr("stretch.*", "coalesce(pmod(xxhash64(said), sheets), 0) AS sheet", "said")
-        .groupBy("conv_id", "part", "sheet")
+        placed.selectExpr("conversation.conv_id", "part", "said")
+        .groupBy("conv_id", "part")
         .agg(*named(turns="sort_array(collect_list(said))"))
     )
 
@@ -74,13 +126,13 @@ def rotate_perspectives(
     An example has the rendered `text`, its `n_turns`, and its mask as `loss_spans`: the `start`
     and exclusive `end`, in code points, of each of the participant's turns with its end marker.
 
-    No row holds an unbounded conversation. Each `part` covers `part_turns` turn numbers, and is
-    rendered for everyone who speaks in it. If numbers repeat so often that a part has over twice
-    that many rows, they are dealt onto several `sheet`s. Both columns are normally 0.
+    No row holds an unbounded conversation. Each `part`, counted from 0, has `part_turns`
+    consecutive turns, however they are numbered, and is rendered for everyone who speaks in it.
+    Ahead of them it repeats the latest system turn of the parts before, which `n_turns` includes.
 
     The speaker "system" keeps that role and is no participant, so a part with nobody else gives
     no example. A null or blank speaker is "unknown", and a null text is empty. Turns without a
-    number close part 0. Equal numbers are ordered by speaker, then text; repeated rows are all
+    number come last. Equal numbers are ordered by speaker, then text; repeated rows are all
     rendered. Rows without a `conv_id` form one conversation. Other columns are ignored.
     """
     speakers = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
@@ -93,7 +145,6 @@ def rotate_perspectives(
     return views.select(
         "conv_id",
         "part",
-        "sheet",
         "participant",
         F.size("messages").alias("n_turns"),
         F.array_join(lines, "").alias("text"),

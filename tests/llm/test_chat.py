@@ -59,6 +59,26 @@ def test_huge_conversations_are_cut_up_and_lose_no_turn(spark):
     assert sorted(text for each in found for text in _trained(each)) == sorted(t[3] for t in turns)
 
 
+def test_parts_are_consecutive_turns_under_the_system_turn(spark):
+    numbers = {
+        1: [n * 10**12 for n in range(6)],
+        2: [n * 10**12 for n in range(35)],
+        3: [n // 12 for n in range(60)],
+        None: [0, 1, 2**63 - 1] + [None] * 40,
+    }
+    turns, expected = [], {}
+    for conv_id, each in numbers.items():
+        texts = [f"{n // 2:04}" for n in range(len(each))]
+        turns += [(conv_id, -1, "system", "Be kind.")]
+        turns += [(conv_id, number, "a", text) for number, text in zip(each, texts)]
+        for part in range(len(texts) // 10 + 1):
+            expected[conv_id, part] = texts[max(0, 10 * part - 1) : 10 * part + 9]
+    found = _rotated(spark, turns[::-1], part_turns=10)
+    assert len(found) == len(expected)
+    assert {(each.conv_id, each.part): _trained(each) for each in found} == expected
+    assert all(each.text.rfind("<|im_start|>system\nBe kind.") == 0 for each in found)
+
+
 def test_the_query_trains_on_every_turn_once_and_in_order(spark):
     expected = defaultdict(list)
     columns = ("conv_id", "turn", "role", "text")
