@@ -10,15 +10,17 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgauge.frames import stack
+from shopgauge.frames import spread, stack
 from shopgauge.functions.sql import named
 from shopgauge.llm.arrays import doubling, let
 from shopgauge.llm.rows import fields_besides
+from shopgauge.operators.joins import join_summary
 from shopgauge.operators.ranks import with_rows_before
 from shopgauge.session import stored
 
 _BUCKETS_PER_TASK, _MAX_TASKS = 8, 100_000
 _BUCKETS_PER_BAND = 4096
+_COPIES_PER_BLOCK = 256
 # What a record takes in memory while its bucket is shuffled, besides its values.
 _RECORD_OVERHEAD = 512
 
@@ -80,6 +82,36 @@ def _comparable_values(rows: DataFrame) -> list[Column]:
     return [field if kind == "binary" else field.cast("string") for field, kind in fields]
 
 
+def _with_own_lots(drawn: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables, with a new lot for each copy of a repeated row.
+
+    Equal rows are reduced to a count and made again in blocks, so no task holds all the copies.
+    """
+    counts = lots.groupBy("lot").count()
+    shared = stored(counts.where("count > 1").select("lot"), "shared-lots")
+    if shared.isEmpty():
+        return drawn, lots
+    # Unequal rows can share a lot, as the hash skips nulls; and maps cannot be grouped by.
+    distinct = (
+        join_summary(drawn, shared, ["lot"])
+        .groupBy("lot", F.sha2(F.to_json("row"), 256).alias("digest"))
+        .agg(*named(row="first(row)", size="first(size)", copies="count(*)"))
+    )
+    blocks = stored(distinct, "repeated-rows").selectExpr(
+        "*", f"explode(sequence(0, copies - 1, {_COPIES_PER_BLOCK})) AS first"
+    )
+    numbers = f"explode(sequence(first, least(first + {_COPIES_PER_BLOCK}, copies) - 1)) AS copy"
+    copies = (
+        spread(blocks.withColumn("block", F.xxhash64("lot", "first")), "block")
+        .selectExpr("*", numbers)
+        .withColumn("lot", F.xxhash64("lot", "digest", "copy"))
+    )
+    return tuple(
+        stack([join_summary(each, shared, ["lot"], "left_anti"), copies.select(each.columns)])
+        for each in (drawn, lots)
+    )
+
+
 def shuffle_into_shards(
     rows: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -88,15 +120,16 @@ def shuffle_into_shards(
     The numbers of rows in the shards differ by one at most. The result depends on the rows and
     the arguments, not on how the input is ordered or partitioned, so a retried task repeats it.
     The hash covers all columns, so copies of a text and rows with one id or none scatter like any
-    others. Rows that are equal in every column are all kept, and share a bucket.
+    others. Rows that are equal in every column are all kept, and scatter by their copy number.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     values = _comparable_values(rows)
     packed = rows.select(F.struct("*").alias("row"))
-    drawn = packed.withColumn("lot", F.xxhash64(F.lit(seed), *values))
+    lot = F.xxhash64(F.lit(seed), *values)
     size = sum(F.coalesce(F.octet_length(value), F.lit(0)).cast("long") for value in values)
-    lots = stored(drawn.select("lot", (size + _RECORD_OVERHEAD).alias("size")), "lots")
+    drawn = packed.withColumns({"lot": lot, "size": size + _RECORD_OVERHEAD})
+    drawn, lots = _with_own_lots(drawn, stored(drawn.select("lot", "size"), "lots"))
     total, total_bytes = lots.selectExpr("count(*)", "coalesce(sum(size), 1)").first()
     buckets = math.ceil(total_bytes / bucket_bytes)
     per_task = max(_BUCKETS_PER_TASK, math.ceil(buckets / _MAX_TASKS))

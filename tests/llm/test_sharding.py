@@ -59,6 +59,18 @@ def test_rows_without_an_id_scatter_too(spark):
     assert all(150 < count < 250 for _, count in unnamed.groupBy("shard").count().collect())
 
 
+def test_rows_that_are_equal_in_every_column_scatter_too(spark):
+    rows = [(f"{i}", "text") if i % 3 else ("same", None) for i in range(3000)]
+    rows += [(None, "same")] * 2
+    table = spark.createDataFrame(rows, "a string, b string")
+    sharded = shuffle_into_shards(table, 5, bucket_bytes=50_000).collect()
+    _assert_even_and_gapless(sharded, 5)
+    assert_same_rows([row[:2] for row in sharded], rows)
+    counts = np.bincount([row.shard for row in sharded if row.a == "same"], minlength=5)
+    assert all(150 < count < 250 for count in counts)
+    assert_same_rows(shuffle_into_shards(table.repartition(3), 5, bucket_bytes=50_000), sharded)
+
+
 def test_an_input_that_changes_while_it_is_read_is_refused(spark):
     fickle = spark.range(1000).selectExpr("reflect('java.lang.Math', 'random') AS text")
     with pytest.raises(PySparkException, match="changed between the two passes"):
