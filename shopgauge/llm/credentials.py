@@ -2,7 +2,8 @@
 
 Strong patterns are findings by themselves. Weak ones, such as a short password, a user name or a
 host, are everyday text until they meet: a credential is a secret together with an identifier or
-an endpoint. An interval join links those parts where they stand close together in one scope.
+an endpoint. An interval join links those parts where they stand close together in one scope. In
+one section of a configuration, they are linked at any distance.
 """
 
 from collections.abc import Sequence
@@ -74,6 +75,18 @@ RULES = (
 
 # A scope ends before a blank line, a [section] heading or a line of dashes.
 _SCOPE_END = Rule("scope", "scope", r"(\n)(?=[ \t\r]*+\n|\[[^\]\n]*+\]\r?\n|---)")
+_DASHES = Rule("scope", "dashes", r"(\n)(?=---)", hints=("\n---",))
+# Configuration is what follows a [section] heading, and several `name = value` lines in a row.
+_HEADING = Rule("scope", "heading", r"(?m)^(\[)(?=[^\]\n]*+\]\r?\n)", hints=("[",))
+_COMMENT = r"[ \t]*+[#;][^\n]*+"
+_SETTING = (
+    r"""[ \t-]*+(?:export )?["']?[\w.-]++["']?\x20*+[:=]\x20*+(?:"[^"\n]*+",?|'[^'\n]*+'|\S*+)"""
+    rf"(?:{_COMMENT}|[ \t\r]*+)(?:\n|\z)"
+)
+_ANY_SETTING = Rule("scope", "setting", rf"(?m)^((?:{_SETTING})++)", hints=("]\n", "]\r"))
+_SETTINGS = Rule(
+    "scope", "settings", rf"(?m)^({_SETTING}(?:(?:{_COMMENT}\n)*+{_SETTING})++)", hints=("=", ":")
+)
 
 
 def _matches(text: Column, rule: Rule, rank: int) -> Column:
@@ -101,22 +114,62 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
 
 
 def _parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every match of every rule, once per document `key`, with the number of its `scope`."""
+    """Every match of every rule, once per document `key`, with the start of its `scope`.
+
+    A part of a configuration also has the start of its `section`: the heading above it, whose
+    settings stay together across blank lines, or else its own run of settings.
+    """
     text = F.col("text")
     found = F.concat(*(_matches(text, rule, rank) for rank, rule in enumerate(rules)))
 
-    def with_scope_ends(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, F.concat(spans, _matches(text, _SCOPE_END, -1)))
-
+    def with_layout(spans: Column) -> Column:
+        kinds = _SCOPE_END, _DASHES, _HEADING, _ANY_SETTING, _SETTINGS
+        marks = (_matches(text, kind, -1) for kind in kinds)
+        return F.when(F.size(spans) > 0, F.concat(spans, *marks))
+
+    def so_far(total: str) -> str:
+        return f"{total} OVER (PARTITION BY key ORDER BY start)"
+
+    def latest(mark: Rule, value: str) -> str:
+        return so_far(f"max(if(rank < 0 AND role = '{mark.role}', {value}, -1))")
+
+    section = """CASE
+        WHEN heading > dashes AND (is_setting OR heading > scope) THEN heading
+        WHEN in_run THEN settings
+    END"""
+    layout = named(
+        scope=latest(_SCOPE_END, "start"),
+        dashes=latest(_DASHES, "start"),
+        heading=latest(_HEADING, "start"),
+        settings=latest(_SETTINGS, "start"),
+        in_run=f"start < {latest(_SETTINGS, 'end')}",
+        is_setting=f"start < {latest(_ANY_SETTING, 'end')}",
+    )
     return (
         docs.select(row_key(), text_of().alias("text"))
-        .select("key", F.inline(let(found, with_scope_ends)))
+        .select("key", F.inline(let(found, with_layout)))
         .distinct()
-        .selectExpr("*", "count_if(rank < 0) OVER (PARTITION BY key ORDER BY start) AS scope")
+        .select("*", *layout)
         .where("rank >= 0")
+        .withColumn("section", F.expr(section))
+        .drop("dashes", "heading", "settings", "in_run", "is_setting")
     )
 
 
+def _configured(parts: DataFrame) -> DataFrame:
+    """The weak parts that have a complementary part anywhere in their section."""
+
+    def apart(others: str) -> str:
+        whole = "OVER (PARTITION BY key, section)"
+        before = f"min(if({others}, end, NULL)) {whole} <= start"
+        return f"{before} OR max(if({others}, start, NULL)) {whole} >= end"
+
+    secret = f"role = '{SECRET}'"
+    complete = f"if({secret}, {apart(f'NOT {secret}')}, {apart(secret)}) AS complete"
+    flagged = parts.where("section IS NOT NULL").selectExpr("*", complete)
+    return flagged.where("complete AND NOT strong").drop("complete")
+
+
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts that have a complementary part within `reach` code points, in their scope.
 
@@ -142,7 +195,8 @@ def _findings(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
     """Strong parts, and linked weak parts unless an earlier rule found the very same span."""
     parts = stored(_parts(docs, rules), "credential-parts")
     earliest = "min(rank) OVER (PARTITION BY key, start, end) AS earliest"
-    found = parts.where("strong").unionByName(_linked(parts, reach).distinct())
+    weak = _linked(parts, reach).unionByName(_configured(parts)).distinct()
+    found = parts.where("strong").unionByName(weak)
     return found.selectExpr("*", earliest).where("strong OR rank = earliest").drop("earliest")
 
 

@@ -100,5 +100,24 @@ def test_weak_parts_are_redacted_only_together(spark):
     assert_no_python(redacted)
 
 
+def test_settings_are_linked_at_any_distance_within_their_section(spark):
+    far = "".join(f"option_{n} = some_value\n" for n in range(40))
+    cases = {
+        f"[db]\nuser: ann\nhost: db1\n{far}pwd: b!g": f"[db]\nuser: #\nhost: #\n{far}pwd: #",
+        f"x\n[db]\nuser=ann\n\n{far}\npwd=b!g\n": f"x\n[db]\nuser=#\n\n{far}\npwd=#\n",
+        f"  pwd: b!g\r\n{far}  user: ann\r\n": f"  pwd: #\r\n{far}  user: #\r\n",
+    }
+    harmless = [
+        f"[one]\nuser=ann\n{far}[two]\npwd=b!g",
+        f"[one]\nuser=ann\n{far}---\npwd=b!g",
+        f"[one]\nuser=ann\n{far * 200}host=db1",
+        f"user: ann\n{prose(1, 80)}\npwd: b!g",
+        f"[one]\npwd=b!g\n{far}\nWrite to ann@example.org for help.",
+    ]
+    rows = list(enumerate([*cases, *harmless]))
+    redacted = credentials.redact_secrets(documents(spark, rows), mark="#")
+    assert_same_rows(redacted, [(i, cases.get(text, text)) for i, text in rows])
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert credentials.find_secrets(documents(spark, [])).collect() == []
