@@ -55,7 +55,7 @@ def test_the_query_reports_the_strong_spans_of_a_plain_search(spark, tmp_path):
     expected = []
     for doc_id, text in rows:
         spans = sorted(
-            (match.start(2), rank, f"{kind}:{match.start(2)}:{match.end(2)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, least)) in enumerate(_STRONG.items())
             for match in re.finditer(pattern, text or "")
             if len(match[2]) >= least
@@ -67,6 +67,25 @@ def test_the_query_reports_the_strong_spans_of_a_plain_search(spark, tmp_path):
     assert_no_python(found)
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # Each text with its strong spans, and the weak ones that follow them.
+    cases = [
+        ("token=abcdef", "assign:0:12", ""),
+        ("token=abcde", "", ""),
+        (f'é🙂 "API_KEY" : "{_HEX}"', "assign:4:48,hex:16:48", ""),
+        (f"my_secret={_ACCESS}", "assign:3:30,access:10:30", ""),
+        ("password=letmein user=ann", "assign:0:16", ",user:22:25"),
+    ]
+    rows = [(i, text) for i, (text, _, _) in enumerate(cases)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (i, hashlib.sha256(strong.encode()).hexdigest(), strong + weak)
+        for i, (_, strong, weak) in enumerate(cases)
+    ]
+    found = queries.secret_spans(spark, str(tmp_path))
+    assert_same_rows(found.select("doc_id", "base_sha256", "spans"), expected)
+
+
 def test_the_interval_join_equals_a_comparison_of_all_parts(spark):
     rows = [(i, _jumble(i, 200)) for i in range(150)]
     found = credentials.find_secrets(documents(spark, rows + rows[:5], "secrets", "key"), reach=30)
