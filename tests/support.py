@@ -40,6 +40,8 @@ def local_session() -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Tests add up stage metrics, and beyond this limit Spark forgets even new skipped stages.
+        .config("spark.ui.retainedStages", "100000")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
