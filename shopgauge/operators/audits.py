source_key_audit: count keys apart from whole rows

Symptom: The audit shuffled three times as much as it read: every whole row to find repeats, then nearly every key again.
Evidence: On 0.10 GB it wrote and read 311 MB of shuffle; 234 MB of that were whole rows, of which only a few in a hundred repeat.
Fix: Count keys from the key column alone. Orders, lines, refunds and goods compare whole rows only for ids that occur twice, found through the bounded bitmap; the other tables regroup only their repeats. All counts stay exact.
Effect: at 1 GB of input CPU 594 -> 615 s, shuffle 3.28 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.36 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 2235 -> 2059 s, shuffle 19.82 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 8.15 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 547 -> 517 s, shuffle 3.09 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.30 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -15,6 +15,7 @@ from shopgauge.functions.refunds import (
     seller_at_fault,
 )
 from shopgauge.functions.sql import literal, money_total, named, only_if
+from shopgauge.operators.joins import prefilter
 from shopgauge.operators.refunds import with_exemptions
 from shopgauge.operators.shipping import paid_orders
 from shopgauge.rules import STANDARD, Rules
@@ -24,14 +25,45 @@ def _counts(aggregates: Mapping[str, str]) -> dict[str, str]:
     return {name: f"coalesce({aggregate}, 0)" for name, aggregate in aggregates.items()}
 
 
-def key_profile(rows: DataFrame, key: str) -> DataFrame:
-    """One row of exact counts: null keys, repeated rows, conflicting versions, the hottest key."""
-    per_key = (
-        rows.groupBy(*rows.columns)
-        .agg(*named(copies="count(*)"))
+def _distinct_with_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
+
+
+def _versions_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's `key_rows`, and its `versions`: those rows less the ones that repeat another.
+
+    Comparing whole rows scatters each key over all tasks, so only the repeats are gathered again.
+    """
+    keys = rows.selectExpr(key, "1 AS key_rows", "0 AS repeats")
+    repeated = _distinct_with_copies(rows).where("copies > 1")
+    return (
+        stack([keys, repeated.selectExpr(key, "0 AS key_rows", "copies - 1 AS repeats")])
+        .groupBy(key)
+        .agg(*named(key_rows="sum(key_rows)", versions="sum(key_rows) - sum(repeats)"))
+    )
+
+
+def _versions_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """Like `_versions_per_key`, where most keys have one row, which needs no comparing."""
+    counted = rows.groupBy(key).agg(*named(key_rows="count(*)"))
+    single = counted.where("key_rows = 1").selectExpr("*", "1 AS versions")
+    # The other keys are blanked, as a filter would make Spark count all keys a second time.
+    shared = counted.selectExpr(f"{only_if('key_rows > 1', key)} AS {key}")
+    compared = (
+        _distinct_with_copies(prefilter(rows, shared, key))
         .groupBy(key)
         .agg(*named(key_rows="sum(copies)", versions="count(*)"))
     )
+    return stack([single, compared.where("key_rows > 1")])
+
+
+def key_profile(rows: DataFrame, key: str, mostly_unique: bool = False) -> DataFrame:
+    """One row of exact counts: null keys, repeated rows, conflicting versions, the hottest key.
+
+    The key column is read twice. Saying that the key is `mostly_unique` keeps the rows of keys
+    that occur once out of the shuffle; the counts are the same whether or not it is true.
+    """
+    per_key = _versions_per_id(rows, key) if mostly_unique else _versions_per_key(rows, key)
     profile = {
         "row_count": "sum(key_rows)",
         "null_key_rows": f"sum({only_if(f'{key} IS NULL', 'key_rows')})",

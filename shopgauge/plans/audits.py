@@ -24,13 +24,17 @@ LINKS = {
     "tracking_scans.express_code": "carriers.express_code",
 }
 
+# The large tables whose key is the row's own id, and not a reference that many rows share.
+_KEYED_BY_OWN_ID = ("sales_orders", "order_lines", "refunds", "goods")
+
 
 def audit_keys(tables: Tables) -> DataFrame:
     """The `key_profile` of each source table, whose key is its first column."""
 
     def profile(name: str) -> DataFrame:
         key = next(iter(REPORT_SOURCES[name]))
-        return key_profile(tables.open(name), key).selectExpr(f"{literal(name)} AS table_name", "*")
+        counts = key_profile(tables.open(name), key, mostly_unique=name in _KEYED_BY_OWN_ID)
+        return counts.selectExpr(f"{literal(name)} AS table_name", "*")
 
     return stack(concurrently(tables.spark, profile, REPORT_SOURCES))
 

@@ -95,6 +95,21 @@ def executed_plan(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_per_shuffle(rows: DataFrame) -> list[int]:
+    """Runs the query and returns how many rows each of its shuffles wrote, largest first."""
+
+    def written(step) -> Iterator[int]:
+        if step.nodeName() == "Exchange":
+            yield step.metrics().apply("shuffleRecordsWritten").value()
+        if step.nodeName().endswith("QueryStage"):
+            yield from written(step.plan())
+        for position in range(step.children().size()):
+            yield from written(step.children().apply(position))
+
+    rows.collect()
+    return sorted(written(rows._jdf.queryExecution().executedPlan().executedPlan()), reverse=True)
+
+
 def epoch(text: str) -> int:
     return int(datetime.fromisoformat(text).replace(tzinfo=UTC).timestamp())
 

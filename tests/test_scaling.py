@@ -17,6 +17,7 @@ from shopgauge.functions.shipping import PLACEHOLDER_WAYBILL
 from shopgauge.functions.sql import literal, named
 from shopgauge.layouts import report_layouts
 from shopgauge.operators import joins
+from shopgauge.operators.audits import key_profile
 from shopgauge.operators.cohorts import refunded_per_day, sold_per_day
 from shopgauge.operators.graphs import connected_components, shortest_distances
 from shopgauge.operators.joins import join_summary, prefilter
@@ -24,13 +25,21 @@ from shopgauge.operators.ranks import median, with_rows_before
 from shopgauge.operators.ratings import rank_in_segment, segment_ratings
 from shopgauge.operators.reviews import worst_products
 from shopgauge.operators.tracking import attach_first_scan, stalled_parcels
+from shopgauge.plans.audits import audit_keys
 from shopgauge.plans.metrics import run_metrics
 from shopgauge.queries.reviews import category_reviews_daily
 from shopgauge.queries.shipping import shipping_sla_daily
 from shopgauge.rules import HOUR
 from shopgauge.session import materialize
 from shopgauge.sources.tables import Tables
-from tests.support import assert_same_rows, clock, configured, epoch, executed_plan
+from tests.support import (
+    assert_same_rows,
+    clock,
+    configured,
+    epoch,
+    executed_plan,
+    rows_per_shuffle,
+)
 
 # Spark's limits, scaled down until a test's few rows count as large.
 _AS_IF_LARGE = {
@@ -146,6 +155,35 @@ def test_a_days_sales_shuffle_orders_and_lines_once_each(spark, example_tables):
     assert plan.count("hashpartitioning(order_id") == 2
 
 
+def test_the_key_audit_shuffles_most_rows_of_a_table_only_once(spark, tables_of):
+    orders = [{"order_id": n % 4990, "pay_time": n % 4} for n in range(5000)]
+    scans = [{"express_id": f"W{n // 20}", "express_time": clock(n)} for n in range(4000)]
+    tables = tables_of(sales_orders=orders, tracking_scans=scans)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        order_ids, whole_scans, *others = rows_per_shuffle(audit_keys(tables))
+    assert (order_ids, whole_scans) == (4990, 4000)
+    assert sum(others) < 500
+
+
+@pytest.mark.parametrize("mostly_unique", [False, True])
+@pytest.mark.parametrize("words", [joins.BITMAP_WORDS, 1])
+def test_key_counts_are_exact_on_odd_rows(spark, monkeypatch, mostly_unique, words):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    single = [(key, "x", "y") for key in range(100, 300)]
+    repeated = [(1, None, None)] * 3 + [(2, "x", "y")] * 2
+    conflicting = [(2, "X", "y"), (3, "x", None), (3, None, "x"), (4, "", "y"), (4, None, "y")]
+    without_key = [(None, None, None)] * 4 + [(None, "x", "y")]
+    rows = table_of(spark, "k, a, b", single + repeated + conflicting + without_key)
+    expected = {
+        "TRUE": (215, 5, 204, 6, 3, 3),
+        "k IS NULL": (5, 5, 0, 3, 0, 0),
+        "a = 'x' AND NOT k <=> 2": (202, 1, 201, 0, 0, 1),
+        "FALSE": (0, 0, 0, 0, 0, 0),
+    }
+    for part, counts in expected.items():
+        assert_same_rows(key_profile(rows.where(part), "k", mostly_unique), [counts])
+
+
 def test_materialized_rows_outlive_every_executors_storage(spark):
     drawn = spark.range(100).repartition(4).selectExpr("reflect('java.lang.Math', 'random')")
     kept = materialize(drawn)
