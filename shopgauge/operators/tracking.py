@@ -9,13 +9,15 @@ from shopgauge.functions.shipping import (
     normalize_carrier,
     scan_time,
 )
-from shopgauge.functions.sql import literal, named
+from shopgauge.functions.sql import literal, named, only_if
 from shopgauge.operators.joins import join_summary, narrowed, prefilter
 from shopgauge.rules import STANDARD, Rules
 
 # A waybill number is unique only at its carrier.
 PARCEL = ("express_id", "express_code")
 USABLE = "ok"
+# Hot waybills are sought in this many buckets, which bounds the list that is broadcast.
+WAYBILL_BUCKETS = 1 << 16
 
 
 def _timed(scans: DataFrame, rules: Rules) -> DataFrame:
@@ -97,26 +99,52 @@ def carrier_spellings(
     )
 
 
+def _sorted_times(scans: DataFrame, rules: Rules) -> DataFrame:
+    """Each parcel's distinct `times` in order: all in one row, or else one row per `slot`.
+
+    Scans are first counted per bucket of waybills. Where a bucket has more of them than the
+    deadline has seconds, its parcels are cut into slots of time as long as the deadline. Either
+    way no row has more times than that, however often one waybill is scanned.
+    """
+    limit = rules.deadline_seconds
+    bucket = f"pmod(xxhash64(express_id), {WAYBILL_BUCKETS})"
+    crowded = scans.groupBy(*named(crowded_bucket=bucket)).count().where(f"count > {limit}")
+    slot = only_if("crowded_bucket IS NOT NULL", f"scanned_at DIV {limit}")
+    return (
+        _timed(scans, rules)
+        .join(F.broadcast(crowded), F.expr(f"crowded_bucket = {bucket}"), "left")
+        .groupBy(*PARCEL, *named(slot=slot))
+        .agg(*named(times="sort_array(collect_set(scanned_at))"))
+    )
+
+
 def stalled_parcels(scans: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Parcels that lay longer than the shipping deadline between two scans.
 
-    Time is cut into slots as long as the deadline. A longer wait must cross from one slot to
-    another, so only each slot's first and last scan are sorted, not a parcel's every scan. A
-    slot's set of times is bounded by its number of seconds.
+    A parcel whose times fit in one row is judged there, and is shuffled again only if it stalled.
+    In one that was cut into slots, so long a wait must cross from one slot to another, so only
+    each slot's first and last scan are brought together.
     """
     limit = rules.deadline_seconds
-    of_slot = named(earliest="array_min(times)", latest="array_max(times)", scans="size(times)")
-    slots = (
-        _timed(scans.where(f"express_id != {literal(PLACEHOLDER_WAYBILL)}"), rules)
-        .groupBy(*PARCEL, *named(slot=f"scanned_at DIV {limit}"))
-        .agg(*named(times="collect_set(scanned_at)"))
-        .select(*PARCEL, "slot", *of_slot)
-        .where("scans > 0")
+    waits = "transform(slice(times, 2, size(times)), (later, i) -> later - times[i])"
+    of_stretch = named(
+        earliest="array_min(times)",
+        latest="array_max(times)",
+        scans="size(times)",
+        inner_gap="array_max(waits)",
+        inner_start="element_at(times, INT(array_position(waits, array_max(waits))))",
+    )
+    stretches = (
+        _sorted_times(scans.where(f"express_id != {literal(PLACEHOLDER_WAYBILL)}"), rules)
+        .selectExpr("*", f"{only_if('slot IS NULL', waits)} AS waits")
+        .where(f"slot IS NOT NULL OR array_max(waits) > {limit}")
+        .select(*PARCEL, "slot", *of_stretch)
     )
     in_order = f"PARTITION BY {', '.join(PARCEL)} ORDER BY slot"
     whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    gap = f"coalesce(inner_gap, lead(earliest) OVER ({in_order}) - latest)"
     return (
-        slots.selectExpr("*", f"lead(earliest) OVER ({in_order}) - latest AS gap")
+        stretches.selectExpr("*", f"{gap} AS gap", "coalesce(inner_start, latest) AS gap_start")
         .selectExpr("*", f"max(gap) OVER ({whole}) AS longest")
         .where(f"longest > {limit}")
         .groupBy(*PARCEL)
@@ -125,7 +153,7 @@ def stalled_parcels(scans: DataFrame, rules: Rules = STANDARD) -> DataFrame:
                 scans="sum(scans)",
                 transit_seconds="max(latest) - min(earliest)",
                 longest_gap="max(gap)",
-                gap_start="min(if(gap = longest, latest, NULL))",
+                gap_start="min(if(gap = longest, gap_start, NULL))",
             )
         )
     )

@@ -4,8 +4,9 @@ import math
 import random
 import re
 import statistics
+from dataclasses import replace
 from datetime import date, timedelta
-from itertools import product
+from itertools import accumulate, pairwise, product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from shopgauge.functions.ratings import SCORES
 from shopgauge.functions.shipping import PLACEHOLDER_WAYBILL
 from shopgauge.functions.sql import literal, named
 from shopgauge.layouts import report_layouts
-from shopgauge.operators import joins
+from shopgauge.operators import joins, tracking
 from shopgauge.operators.audits import key_profile
 from shopgauge.operators.cohorts import refunded_per_day, sold_per_day
 from shopgauge.operators.graphs import connected_components, shortest_distances
@@ -29,7 +30,7 @@ from shopgauge.plans.audits import audit_keys
 from shopgauge.plans.metrics import run_metrics
 from shopgauge.queries.reviews import category_reviews_daily
 from shopgauge.queries.shipping import shipping_sla_daily
-from shopgauge.rules import HOUR
+from shopgauge.rules import HOUR, STANDARD
 from shopgauge.session import materialize
 from shopgauge.sources.tables import Tables
 from tests.support import (
@@ -233,6 +234,52 @@ def test_a_wait_must_exceed_the_deadline_to_stall_a_parcel(tables_of):
     assert_same_rows(stalled, [("tied", "zt", 4, 2 * limit + 12, limit + 1, start + 10)])
 
 
+def _scans_at(waybill: str | None, code: str | None, times: list[int]) -> list[dict]:
+    return [{"express_id": waybill, "express_code": code, "express_time": clock(t)} for t in times]
+
+
+def test_a_parcel_is_shuffled_as_one_row_and_again_only_if_it_stalled(tables_of):
+    moving = [epoch("2015-01-01 05:00:00") + n * 48 * HOUR for n in range(6)]
+    scans = [scan for n in range(500) for scan in _scans_at(f"W{n}", "zt", moving)]
+    tables = tables_of(tracking_scans=scans + _scans_at("stalled", "zt", moving[::2]))
+    parcels, *others = rows_per_shuffle(stalled_parcels(tables.tracking_scans))
+    assert (parcels, others[-1]) == (501, 1)
+
+
+def test_only_a_hot_parcel_is_cut_into_slots(tables_of):
+    start = epoch("2015-01-01 05:00:00")
+    hot = _scans_at("hot", "zt", [*range(start, start + 600), start + 900])
+    tables = tables_of(tracking_scans=hot + _scans_at("calm", "zt", [start, start + 60]))
+    stalled = stalled_parcels(tables.tracking_scans, replace(STANDARD, deadline_seconds=60))
+    assert rows_per_shuffle(stalled)[:2] == [12, 11]
+    assert_same_rows(stalled, [("hot", "zt", 601, 900, 301, start + 599)])
+
+
+@pytest.mark.parametrize("buckets", [tracking.WAYBILL_BUCKETS, 32, 1])
+def test_stalled_parcels_equal_brute_force_cut_or_whole(tables_of, monkeypatch, buckets):
+    monkeypatch.setattr(tracking, "WAYBILL_BUCKETS", buckets)
+    chance, start, limit = random.Random(4), epoch("2015-01-01 05:00:00"), 60
+    # These corrupted times are made up for the test.
+    unreadable = [None, "", "soon", "2015-02-30 00:00:00", "1970-01-01 00:00:00"]
+    waybills = [None, "", PLACEHOLDER_WAYBILL, *(f"W{n}" for n in range(140))]
+    scans, expected = [], []
+    for waybill, code in product(waybills, ["zt", "", None]):
+        steps = chance.choices([0, 1, limit, limit + 1, 3 * limit], k=chance.randrange(8))
+        times = [start + offset for offset in accumulate(steps)]
+        (broken,) = _scans_at(waybill, code, [start])
+        scans += [broken | {"express_time": chance.choice(unreadable)}]
+        scans += _scans_at(waybill, code, times)
+        waits = [(later - earlier, earlier) for earlier, later in pairwise(times)]
+        gap, gap_start = max(waits, key=lambda wait: wait[0], default=(0, None))
+        if gap > limit and waybill not in (None, PLACEHOLDER_WAYBILL) and code is not None:
+            expected.append((waybill, code, len(set(times)), times[-1] - times[0], gap, gap_start))
+    chance.shuffle(scans)
+    rules = replace(STANDARD, deadline_seconds=limit)
+    found = stalled_parcels(tables_of(tracking_scans=scans).tracking_scans, rules)
+    assert_same_rows(found, expected)
+    assert stalled_parcels(tables_of().tracking_scans, rules).isEmpty()
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 400)), (900, 900)]
